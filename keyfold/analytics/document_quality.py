@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions.ids import mark_prefix
-from keyfold.functions.json_values import as_array
+from keyfold.functions.json_values import as_array, typed
 from keyfold.functions.paths import plain_path
 from keyfold.functions.sql import literal
-from keyfold.functions.text import strip
 from keyfold.functions.times import parse_date, parse_instant, utc_day
 from keyfold.operators.gate import freshness_verdicts
 from keyfold.operators.joins import lookup, union_all
-from keyfold.operators.messages import documents, time_text, triage, usable_documents
+from keyfold.operators.messages import PAYLOAD_TEXT, documents, time_text, triage, usable_documents
 from keyfold.operators.shred import HAS_ALL_IDS, shred
 from keyfold.operators.tagged import per_table, table_rows
 from keyfold.plans.catalog import ACCOUNT_KEY, ACCOUNTS, CUSTOMER_MAPPING, CUSTOMERS, DEVICES, USAGE
@@ -44,14 +43,17 @@ def fill_rates(messages: DataFrame, mapping: Mapping) -> DataFrame:
         ],
         "array<struct<name: string, is_text: boolean, is_mapped: boolean>>",
     )
+    is_double = per_table(mapping.tables, lambda table: [c.type == "double" for c in table.columns], "array<boolean>")
+    is_infinite = f"flaw IS NULL AND {is_double}[place] AND {typed('text', 'double')} IS NULL"
     return (
         shred(documents(messages, mapping), mapping)
         .selectExpr("table_name", "texts", "posexplode(flaws) AS (place, flaw)")
-        .selectExpr("table_name", "place", "flaw", "IF(flaw = 'missing_id', NULL, char_length(texts[place])) AS length")
+        .selectExpr("table_name", "place", "flaw", "IF(flaw = 'missing_id', NULL, texts[place]) AS text")
+        .selectExpr("*", "char_length(text) AS length")
         .groupBy("table_name", "place")
         .agg(
             F.expr("count(*) AS row_count"),
-            F.expr("count_if(length IS NULL) AS missing"),
+            F.expr(f"count_if(text IS NULL OR {is_infinite}) AS missing"),
             F.expr("count_if(flaw = 'wrong_type') AS wrong_type"),
             F.expr("count_if(length = 0 AND flaw IS NULL) AS empty"),
             F.expr("count_if(flaw = 'too_long') AS too_long"),
@@ -107,7 +109,7 @@ def document_paths(messages: DataFrame, mapping: Mapping) -> DataFrame:
     schema = "document_type string, path string, json_type string, occurrences long, documents long, first_seq long"
     return (
         documents(messages, mapping)
-        .selectExpr("seq", "document_type", f"{strip('CAST(payload AS string)')} AS text")
+        .selectExpr("seq", "document_type", f"{PAYLOAD_TEXT} AS text")
         .mapInArrow(count_paths, schema)
         .groupBy("document_type", "path", "json_type")
         .agg(*map(F.expr, ["sum(occurrences) occurrences", "sum(documents) documents", "min(first_seq) first_seq"]))
@@ -207,8 +209,8 @@ def unreconciled_customers(marks: DataFrame, customers: DataFrame, accounts: Dat
 def unlisted_devices(messages: DataFrame, devices: DataFrame) -> DataFrame:
     """Stored devices that their account's newest list of devices lacks. Upserts never remove such rows."""
     mapping = CUSTOMER_MAPPING.only(ACCOUNTS.name, DEVICES.name).ids_only()
-    listed_at = plain_path("document", mapping.mapped_tables[-1].items_path)
-    listing = usable_documents(messages, mapping).where(f"{as_array(listed_at)} IS NOT NULL")
+    path = mapping.mapped_tables[-1].items_path
+    listing = usable_documents(messages, mapping, [path]).where(f"{as_array(plain_path('document', path))} IS NOT NULL")
     rows = materialize(shred(listing, mapping, "seq", "document_time"), read_by="table_name")
     newest = (
         table_rows(rows.where(HAS_ALL_IDS), mapping.table(ACCOUNTS.name), "seq", "document_time")

@@ -3,24 +3,22 @@
 from collections.abc import Sequence
 
 from keyfold.functions.json_values import as_text
-from keyfold.functions.sql import let, literal
+from keyfold.functions.sql import literal
 from keyfold.functions.text import strip
 
 KEY_SEPARATOR = "/"
 
-# Variant types of JSON strings, integers and booleans. Integers beyond 64 bits read as decimals.
-_ID_TYPES = literal(r"\A(STRING|BIGINT|BOOLEAN|DECIMAL\((19|[23]\d),0\))\z")
 
-
-def is_id(value: str, text: str) -> str:
-    """Whether a JSON value with this stripped text is an id: a string, integer or boolean, not blank."""
-    return f"coalesce({text} <> '' AND schema_of_variant({value}) RLIKE {_ID_TYPES}, false)"
+def can_be_id(value: str) -> str:
+    """Whether a JSON value is of a kind that an id may have: a string, an integer or a boolean."""
+    kind = f"schema_of_variant({value})"
+    beyond_64_bits = f"{kind} LIKE 'DECIMAL%,0)' AND try_cast({as_text(value)} AS bigint) IS NULL"
+    return f"({kind} IN ('STRING', 'BIGINT', 'BOOLEAN') OR {beyond_64_bits})"
 
 
 def id_text(value: str) -> str:
-    """A JSON value as an id, or null if it is none."""
-    checked = let("_text", strip(as_text("_id")), f"CASE WHEN {is_id('_id', '_text')} THEN _text END")
-    return let("_id", value, checked)
+    """A JSON value as a stripped id; null if it is absent, blank or of another kind."""
+    return f"CASE WHEN {can_be_id(value)} THEN nullif({strip(as_text(value))}, '') END"
 
 
 def made_id(table_name: str, column_name: str, item_position: str, entity_id: str, seq: str) -> str:

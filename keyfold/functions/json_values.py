@@ -2,37 +2,81 @@
 
 Values are Spark variants, and objects are maps from name to variant. In that form an absent name
 is SQL null while a name present as ``null`` is a variant, so the two can be told apart.
+
+Spark's parsers ignore whatever follows the first value. A text is therefore parsed as the first
+element of an array, whose second must be an end mark that no sender can guess.
 """
 
+from __future__ import annotations
+
 import secrets
+from collections.abc import Iterable
 
 from keyfold.functions.numbers import finite
-from keyfold.functions.sql import let, literal
+from keyfold.functions.sql import let, literal, quoted
 from keyfold.functions.times import parse_date, parse_instant
 
 OBJECT = "map<string, variant>"
 ARRAY = "array<variant>"
-ABSENT = "CAST(NULL AS variant)"
 
 COLUMN_TYPES = ("string", "date", "double", "bigint", "boolean", "timestamp")
 
+# The field in which from_json reports that it could not read a text as its schema says.
+UNREAD = "_unread"
+STRICT_OPTIONS = (
+    f"map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '{UNREAD}')"
+)
+
+# from_json gives any value as text without saying what kind it was. A text that begins like this
+# may have been an object, an array, a fraction or an infinite number, and needs a second look.
+MAYBE_NOT_A_STRING = r'(?:[{\["]|-?\d+\.)'
+
 # JSON's own grammar for integers and numbers.
-_INTEGER = literal(r"\A-?(0|[1-9]\d*)\z")
-_NUMBER = literal(r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z")
+_INTEGER = r"-?(?:0|[1-9]\d*)"
+_NUMBER = _INTEGER + r"(?:\.\d+)?(?:[eE][+-]?\d+)?"
+
+_END_MARK = f"end_{secrets.token_hex(8)}"
+_END_ELEMENT = f'{{"{_END_MARK}":"."}}'
+
+
+def matches(text: str, pattern: str) -> str:
+    """Whether the whole text matches a regular expression."""
+    whole = literal(rf"\A(?:{pattern})\z")
+    return f"{text} RLIKE {whole}"
+
+
+def _as_framed_variant(text: str) -> str:
+    return f"try_parse_json(concat('[', {text}, ',{_END_ELEMENT}]'))"
+
 
-_END_MARK = secrets.randbits(62)
+def is_json(text: str) -> str:
+    """Whether a text is exactly one JSON value."""
+    return f"try_variant_get({_as_framed_variant(text)}, '$[1].{_END_MARK}') IS NOT NULL"
 
 
 def parse_json(text: str, data_type: str = "variant") -> str:
-    """The one JSON value in a text, as ``data_type``; null if there is none or it is of another kind.
+    """The one JSON value in a text, as ``data_type``; null if there is none or it is of another kind."""
+    is_whole = f"try_variant_get(_framed, '$[1].{_END_MARK}') IS NOT NULL"
+    return let("_framed", _as_framed_variant(text), f"IF({is_whole}, try_variant_get(_framed, '$[0]', '{data_type}'), NULL)")
 
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
-    first element of an array whose second must be an end mark that no sender can guess.
+
+def read_framed(text: str, members: Iterable[str] | None = None) -> str:
+    """The first half of a cheaper way to parse an object. Select it as a column, and pass that to :func:`unframed`.
+
+    With ``members`` the object becomes a struct of just these, as variants; the others are checked but
+    not built. Without, it becomes a map of its values' texts.
     """
-    framed = f"try_parse_json(concat('[', {text}, ',{_END_MARK}]'))"
-    value = f"""CASE WHEN try_variant_get(_framed, '$[1]', 'bigint') = {_END_MARK}
-                     THEN try_variant_get(_framed, '$[0]', '{data_type}') END"""
-    return let("_framed", framed, value)
+    data_type = "map<string, string>"
+    if members is not None:
+        data_type = f"struct<{', '.join(f'{quoted(name)}: variant' for name in (*sorted(set(members)), _END_MARK))}>"
+    schema = literal(f"framed array<{data_type}>, {UNREAD} string")
+    return f"""from_json(concat('{{"framed":[', {text}, ',{_END_ELEMENT}]}}'), {schema}, {STRICT_OPTIONS})"""
+
+
+def unframed(column: str) -> str:
+    """The object that :func:`read_framed` found; null if the text was anything but one JSON object."""
+    is_whole = f"{column}.{UNREAD} IS NULL AND get({column}.framed, 1)['{_END_MARK}'] IS NOT NULL"
+    return f"IF({is_whole}, get({column}.framed, 0), NULL)"
 
 
 def as_object(value: str) -> str:
@@ -50,6 +94,14 @@ def as_text(value: str) -> str:
     return f"CAST({value} AS string)"
 
 
+def as_column_text(value: str) -> str:
+    """Like :func:`as_text`, but a number keeps its kind: Spark would print 20.0 as 20, and 1e999 as a word."""
+    kind, text = f"schema_of_variant({value})", as_text(value)
+    return f"""CASE WHEN {kind} LIKE 'DECIMAL%,0)' AND try_cast({text} AS bigint) IS NOT NULL THEN concat({text}, '.0')
+                    WHEN {kind} = 'DOUBLE' THEN replace({text}, 'Infinity', '1e999')
+                    ELSE {text} END"""
+
+
 def as_items(value: str) -> str:
     """The items that a value holds: an array's elements, a non-empty object itself, else none."""
     return f"""coalesce({as_array(value)},
@@ -59,26 +111,20 @@ def as_items(value: str) -> str:
 
 def overlay(base: str, winning: str) -> str:
     """The members of two objects together; ``winning`` decides names that both have, and may be null."""
-    merged = f"map_zip_with({base}, {winning}, (_name, _base, _winning) -> coalesce(_winning, _base))"
-    return f"coalesce({merged}, {base})"
-
-
-def fits(value: str, text: str, column_type: str) -> str:
-    """Whether a value, whose text is not null, fits the type that the expression ``column_type`` names.
-
-    Anything fits a string, and numbers may be quoted. The value itself is needed beside its text
-    because the text of ``20.0`` is ``20``, and that of ``1e999`` is ``Infinity``.
-    """
-    kind = f"schema_of_variant({value})"
-    return f"""CASE {column_type}
-        WHEN 'string' THEN true
-        WHEN 'date' THEN {parse_date(text)} IS NOT NULL
-        WHEN 'double' THEN {text} RLIKE {_NUMBER} OR {kind} = 'DOUBLE'
-        WHEN 'bigint' THEN {kind} = 'BIGINT'
-            OR ({kind} = 'STRING' AND {text} RLIKE {_INTEGER} AND try_cast({text} AS bigint) IS NOT NULL)
-        WHEN 'boolean' THEN {text} IN ('true', 'false')
-        WHEN 'timestamp' THEN {parse_instant(text)} IS NOT NULL
-    END"""
+    return f"map_zip_with({base}, coalesce({winning}, map()), (_name, _base, _winning) -> coalesce(_winning, _base))"
+
+
+def misfits(text: str, column_type: str) -> str:
+    """True if a value's text does not fit a column's type. Null always fits, and numbers may be quoted."""
+    fitting = {
+        "string": "true",
+        "date": f"{parse_date(text)} IS NOT NULL",
+        "double": matches(text, _NUMBER),
+        "bigint": f"{matches(text, _INTEGER)} AND try_cast({text} AS bigint) IS NOT NULL",
+        "boolean": f"{text} IN ('true', 'false')",
+        "timestamp": f"{parse_instant(text)} IS NOT NULL",
+    }
+    return f"({text} IS NOT NULL AND NOT ({fitting[column_type]}))"
 
 
 def typed(text: str, column_type: str) -> str:

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 
-from keyfold.functions.json_values import as_object
+from keyfold.functions.json_values import OBJECT, as_object
 from keyfold.functions.sql import array, let, literal
 
 Path = tuple[str, ...]
 
 
+def _member(value: str, name: str, start: str = "$") -> str:
+    if re.fullmatch(r"\w+", name):
+        return f"try_variant_get({value}, {literal(f'{start}.{name}')})"
+    return f"try_variant_get({value}, '{start}', '{OBJECT}')[{literal(name)}]"
+
+
 def plain_path(root: str, path: Path) -> str:
     """The value reached from the object ``root`` by going from object to object."""
     value = f"{root}[{literal(path[0])}]"
     for name in path[1:]:
-        value = f"{as_object(value)}[{literal(name)}]"
+        value = _member(value, name)
     return value
 
 
@@ -22,8 +29,7 @@ def first_element_path(root: str, path: Path) -> str:
     """Like :func:`plain_path`, but an array on the way stands for its first element."""
     value = f"{root}[{literal(path[0])}]"
     for name in path[1:]:
-        holder = as_object("coalesce(try_variant_get(_step, '$[0]'), _step)")
-        value = let("_step", value, f"{holder}[{literal(name)}]")
+        value = let("_step", value, f"coalesce({_member('_step', name)}, {_member('_step', name, '$[0]')})")
     return value
 
 

@@ -31,6 +31,11 @@ def _escape(character: str) -> str:
     return character
 
 
+def quoted(name: str) -> str:
+    """Any text as the name of a field."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def constant(value: object, data_type: str) -> str:
     """A nested constant of the given type. Spark folds it into one literal."""
     return f"from_json({literal(json.dumps(value))}, {literal(data_type)})"
@@ -59,12 +64,3 @@ def switch(selector: str, branches: Mapping[str, str]) -> str:
 def let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` bound to ``value``, which is computed once however often it is used."""
     return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def once(value: str) -> str:
-    """A select item that is computed once per row.
-
-    Spark pushes a filter through a projection by copying the projected expression into it, which
-    would parse a message again for every condition. It pushes nothing through a generator.
-    """
-    return f"explode(array({value}))"

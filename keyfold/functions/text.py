@@ -14,6 +14,13 @@ def strip(text: str) -> str:
     return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
+def strip_each(texts: str) -> str:
+    """An array of texts, each stripped. One look at them all spares most arrays the work."""
+    beside_a_bar = literal(f"[|](?:[{WHITE_SPACE}]|(?<=[{WHITE_SPACE}][|]))")
+    padded = f"concat_ws('|', '', {texts}, '') RLIKE {beside_a_bar}"
+    return f"IF({padded}, transform({texts}, _padded -> {strip('_padded')}), {texts})"
+
+
 def is_blank(text: str) -> str:
     """Whether the text is null, or empty once stripped. Never null itself."""
     return f"(coalesce({strip(text)}, '') = '')"

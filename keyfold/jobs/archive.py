@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.sql import literal
 from keyfold.functions.times import month_of, utc_day
-from keyfold.operators.gate import admit, mark_names, marks_to_advance, raised_marks
+from keyfold.operators.gate import admit, gate_paths, mark_names, marks_to_advance, raised_marks
 from keyfold.operators.joins import union_all
 from keyfold.operators.messages import documents, triage, usable_documents
 from keyfold.operators.shred import IS_VALID, shred
@@ -70,7 +70,7 @@ def gate_by_first_match(messages: DataFrame, mapping: Mapping, store: Store) ->
     """
     mapping = replace(mapping, gate="first_match")
     timed = materialize(
-        documents(messages, mapping)
+        documents(messages, mapping, gate_paths(mapping))
         .where("document_time IS NOT NULL")
         .selectExpr("seq", "document_type", "document_time", f"{mark_names(mapping)} AS mark_names")
     )

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame
 
 from keyfold.functions.ids import joined_key
 from keyfold.operators.capture import as_mods, as_records, named_columns
-from keyfold.operators.changes import IS_SYSTEM, changes_to, distinct_records, flatten_mods, records_of, row_changes
+from keyfold.operators.changes import (
+    CHANGE_DATA,
+    IS_SYSTEM,
+    changes_to,
+    distinct_records,
+    flatten_mods,
+    records_of,
+    row_changes,
+)
 from keyfold.operators.joins import union_all
 from keyfold.operators.replay import apply_changes, net_changes
 from keyfold.plans.catalog import CHANGE_FEED, STAGING
@@ -26,7 +34,7 @@ def stage_changes(records: DataFrame, dataset: Store) -> Snapshot:
     """Append the changes of all tables to the staging log, unchecked, with their data as JSON."""
     commit = dataset.begin().create(STAGING)
     unseen = unseen_records(records.where(f"NOT {IS_SYSTEM}"), commit, STAGING.name)
-    changes = flatten_mods(unseen).where("defect IS NULL").selectExpr("*", "to_json(data) AS data_json")
+    changes = flatten_mods(unseen).where("defect IS NULL").selectExpr("*", f"to_json({CHANGE_DATA}) AS data_json")
     return commit.append(STAGING.name, as_staged(changes)).publish()
 
 

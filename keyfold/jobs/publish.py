@@ -10,8 +10,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from keyfold.functions.json_values import ARRAY, parse_json
-from keyfold.functions.sql import literal, once, struct
+from keyfold.functions.json_values import ARRAY, is_json, parse_json
+from keyfold.functions.sql import literal, struct
+from keyfold.operators.derive import derive
 from keyfold.operators.messages import SENTINEL
 from keyfold.operators.ordered import before, number_rows, scan
 from keyfold.plans.catalog import DOCUMENT_FILES, MESSAGES
@@ -44,11 +45,11 @@ def split_files(files: DataFrame) -> DataFrame:
         ELSE _copy
     END"""
     elements = f"zip_with(_values, from_json(body, 'array<string>'), (_value, _copy) -> {element})"
-    reason = f"CASE WHEN body IS NULL THEN 'bad_utf8' WHEN {parse_json('body')} IS NULL THEN 'bad_json' ELSE 'not_array' END"
-    return (
-        spread(files, "file_name")
-        .selectExpr("*", f"{once(parse_json('body', ARRAY))} AS _values")
-        .selectExpr(*files.columns, f"{elements} AS elements", f"IF(_values IS NULL, {reason}, NULL) AS reason")
+    reason = f"CASE WHEN body IS NULL THEN 'bad_utf8' WHEN {is_json('body')} THEN 'not_array' ELSE 'bad_json' END"
+    return derive(
+        spread(files, "file_name"),
+        {"_values": parse_json("body", ARRAY)},
+        {"elements": elements, "reason": f"IF(_values IS NULL, {reason}, NULL)"},
     )
 
 

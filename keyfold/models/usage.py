@@ -34,7 +34,8 @@ def segments(usage: DataFrame, count: int = 4) -> DataFrame:
     points = accounts.withColumn("features", array_to_vector(F.expr(array(f"log1p({name})" for name in _HABITS))))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=count, seed=seed, maxIter=100, predictionCol="segment").fit(points)
+        # The default solver fails if there are fewer distinct points than segments.
+        return KMeans(k=count, seed=seed, maxIter=100, solver="row", predictionCol="segment").fit(points)
 
     models = concurrently(usage.sparkSession, fit, range(KMEANS_STARTS))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)

@@ -6,10 +6,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from keyfold.functions.json_values import OBJECT, as_text, fits, overlay, parse_json
-from keyfold.functions.sql import array, constant, let, literal, one_of
+from keyfold.functions.json_values import (
+    MAYBE_NOT_A_STRING,
+    OBJECT,
+    as_column_text,
+    matches,
+    misfits,
+    overlay,
+    parse_json,
+    read_framed,
+    unframed,
+)
+from keyfold.functions.sql import array, constant, let, literal, one_of, switch
 from keyfold.functions.text import is_blank
-from keyfold.operators.tagged import table_rows
+from keyfold.operators.derive import derive
+from keyfold.operators.tagged import column_names, table_rows
 from keyfold.plans.catalog import HISTORY_SUFFIX
 from keyfold.plans.tables import Table
 from keyfold.session import prepare
@@ -26,8 +37,11 @@ BOOKKEEPING_NAMES = ("PartitionToken", "State", "ScheduledAt", "RunningAt", "Fin
 
 IS_SYSTEM = f"(startswith(table_name, {literal(SYSTEM_TABLE_PREFIX)}) OR {one_of('lower(table_name)', SYSTEM_TABLE_NAMES)})"
 
-_JSON_NULL = r"\A[ \t\n\r]*null[ \t\n\r]*\z"
-_DECLARATIONS = "map<string, struct<name: string, key_length: int, columns: array<struct<name: string, type: string>>>>"
+# For a flattened change, its new values and keys together as JSON values, the keys winning.
+CHANGE_DATA = overlay(parse_json("new_values_json", OBJECT), parse_json("keys_json", OBJECT))
+
+_JSON_NULL = r"[ \t\n\r]*null[ \t\n\r]*"
+_DECLARATIONS = "map<string, struct<name: string, key_length: int, names: array<string>, types: array<string>>>"
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -41,76 +55,92 @@ def records_of(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 
 def flatten_mods(records: DataFrame) -> DataFrame:
-    """One row per mod of distinct records, parsed.
+    """One row per mod of the records, parsed.
 
-    A mod that is a change has ``data``: its new values and keys together, the keys winning. Any
-    other has a ``defect``: system, blank, bad_json, bookkeeping or bad_keys. ``cut_off`` says that
-    an earlier mod of the record has a defect of its own. ``sent_table`` is the table's name as sent.
+    A mod that is no change has a ``defect``: system, blank, bad_json, bookkeeping or bad_keys.
+    ``keys`` and ``new_values`` map names to texts, and ``sent_table`` is the table's name as sent.
     """
     prepare(records.sparkSession)
-    no_keys = f"{is_blank('_mod.keys_json')} OR _mod.keys_json RLIKE {literal(_JSON_NULL)}"
+    envelope = ("record_id", "commit_timestamp", "mod_type")
+    no_keys = f"{is_blank('keys_json')} OR {matches('keys_json', _JSON_NULL)}"
     defect = f"""CASE
-        WHEN _system THEN 'system'
-        WHEN _values IS NULL THEN IF({is_blank("_mod.new_values_json")}, 'blank', 'bad_json')
-        WHEN arrays_overlap(map_keys(_values), {array(map(literal, BOOKKEEPING_NAMES))}) THEN 'bookkeeping'
-        WHEN _keys IS NULL AND NOT ({no_keys}) THEN 'bad_keys'
+        WHEN is_system THEN 'system'
+        WHEN new_values IS NULL THEN IF({is_blank("new_values_json")}, 'blank', 'bad_json')
+        WHEN arrays_overlap(map_keys(new_values), {array(map(literal, BOOKKEEPING_NAMES))}) THEN 'bookkeeping'
+        WHEN keys IS NULL AND NOT ({no_keys}) THEN 'bad_keys'
     END"""
-    read = f"""named_struct(
-        'mod_position', _position, 'keys_json', _mod.keys_json, 'new_values_json', _mod.new_values_json,
-        'defect', {defect}, 'data', {overlay("_values", "_keys")})"""
-    read = let("_values", parse_json("_mod.new_values_json", OBJECT), let("_keys", parse_json("_mod.keys_json", OBJECT), read))
-    first_defect = "array_min(transform(_read, _mod -> IF(_mod.defect <> 'system', _mod.mod_position, NULL)))"
-    flagged = "transform(_read, _mod -> named_struct('mod', _mod, 'cut_off', coalesce(_mod.mod_position > _end, false)))"
-    mods = let("_read", f"transform(mods, (_mod, _position) -> {read})", let("_end", first_defect, flagged))
-    envelope = ("record_id", "commit_timestamp", "mod_type")
-    return spread(records, "record_id").selectExpr(*envelope, "table_name AS sent_table", f"inline({let('_system', IS_SYSTEM, mods)})").selectExpr(
-        *envelope,
-        "sent_table",
-        "mod.mod_position",
-        "mod.keys_json",
-        "mod.new_values_json",
-        "mod.defect",
-        "IF(mod.defect IS NULL, mod.data, NULL) AS data",
-        "cut_off",
+    mods = (
+        spread(records, "record_id")
+        .selectExpr(*envelope, "table_name sent_table", f"{IS_SYSTEM} is_system", "posexplode(mods) (mod_position, mod)")
+        .selectExpr("* EXCEPT (mod)", "mod.*")
+    )
+    return derive(
+        mods,
+        {"_keys": read_framed("keys_json"), "_new_values": read_framed("new_values_json")},
+        {"keys": unframed("_keys"), "new_values": unframed("_new_values")},
+        {"defect": defect},
     )
 
 
 def check_mods(mods: DataFrame, tables: Sequence[Table], any_mod_type: bool = False) -> DataFrame:
     """Check flattened mods against the tables, making tagged rows of those that belong to one.
 
-    Adds ``table_name`` as declared, ``texts``, ``named`` (per column, whether the data has it, be it
-    as null) and ``verdict``: the mod's defect, else the first that applies of no_destination,
-    bad_mod_type, null_key and wrong_type, else ok. Text is neither stripped nor limited.
+    A change's data is its new values and its keys together, the keys winning. Adds ``table_name`` as
+    declared, ``texts``, ``named`` (per column, whether the data has it, be it as null) and
+    ``verdict``: the mod's defect, else the first that applies of no_destination, bad_mod_type,
+    null_key and wrong_type, else ok. Text is neither stripped nor limited.
     """
-    declarations = {
-        table.name.lower(): {
-            "name": table.name,
-            "key_length": len(table.key),
-            "columns": [{"name": column.name, "type": column.type} for column in table.columns],
-        }
-        for table in tables
-    }
-    misfit = f"_texts[_i] IS NOT NULL AND NOT {fits('_values[_i]', '_texts[_i]', '_column.type')}"
+    names = column_names(tables)
+    given = f"transform({names}, _name -> coalesce(keys[_name], new_values[_name]))"
+    second_look = let("_data", CHANGE_DATA, f"transform({names}, _name -> {as_column_text('_data[_name]')})")
+    has_name = "_text IS NOT NULL OR map_contains_key(new_values, _name) OR map_contains_key(keys, _name) IS TRUE"
+    doubts = switch("table_name", {table.name: _needs_second_look(table) for table in tables})
     verdict = f"""CASE
         WHEN defect IS NOT NULL THEN defect
-        WHEN _table IS NULL THEN 'no_destination'
+        WHEN table_name IS NULL THEN 'no_destination'
         WHEN NOT {"true" if any_mod_type else one_of("mod_type", MOD_TYPES)} THEN 'bad_mod_type'
-        WHEN exists(slice(_texts, 1, _table.key_length), _text -> _text IS NULL) THEN 'null_key'
-        WHEN array_contains(transform(_table.columns, (_column, _i) -> {misfit}), true) THEN 'wrong_type'
-        ELSE 'ok'
+        ELSE {switch("table_name", {table.name: _verdict_on_values(table) for table in tables})}
     END"""
-    checked = f"""named_struct('table_name', _table.name, 'texts', _texts,
-        'named', transform(_values, _value -> _value IS NOT NULL), 'verdict', {verdict})"""
-    checked = let("_texts", f"transform(_values, _value -> {as_text('_value')})", checked)
-    checked = let("_values", "transform(_table.columns, _column -> data[_column.name])", checked)
-    checked = let("_table", f"{constant(declarations, _DECLARATIONS)}[lower(sent_table)]", checked)
-    return mods.selectExpr("*", f"inline(array({checked}))")
+    return derive(
+        mods,
+        {"table_name": f"{constant({t.name.lower(): t.name for t in tables}, 'map<string, string>')}[lower(sent_table)]"},
+        {"_given": given},
+        {"texts": f"IF({doubts} OR exists(map_values(keys), _key -> _key IS NULL), {second_look}, _given)"},
+        {"named": f"zip_with({names}, texts, (_name, _text) -> {has_name})", "verdict": verdict},
+    )
+
+
+def _needs_second_look(table: Table) -> str:
+    """Whether any text may stand for a value that the plain reading of the JSON does not spell as columns do."""
+    beginnings = {"string": MAYBE_NOT_A_STRING, "double": '"'}
+    doubts = (
+        f"get(_given, {index}) RLIKE {literal('^' + beginnings[column.type])}"
+        for index, column in enumerate(table.columns)
+        if column.type in beginnings
+    )
+    return " OR ".join(["false", *doubts])
+
+
+def _verdict_on_values(table: Table) -> str:
+    texts = {f"get(texts, {index})": column for index, column in enumerate(table.columns)}
+    null_key = " OR ".join(["false", *(f"{text} IS NULL" for text, column in texts.items() if column.name in table.key)])
+    wrong_type = " OR ".join(misfits(text, column.type) for text, column in texts.items())
+    return f"CASE WHEN {null_key} THEN 'null_key' WHEN {wrong_type} THEN 'wrong_type' ELSE 'ok' END"
+
+
+def with_cut_off(mods: DataFrame) -> DataFrame:
+    """Add to the mods of distinct records ``cut_off``: whether an earlier mod has a defect of its own.
+
+    A record's mods came from one row, which bounds the window.
+    """
+    earlier = "PARTITION BY record_id ORDER BY mod_position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return mods.selectExpr("*", f"bool_or(defect <> 'system') OVER ({earlier}) IS TRUE AS cut_off")
 
 
 def audit_mods(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Account for every mod of a feed: its verdict, its history table, and whether an earlier mod cuts it off."""
     destination = f"IF(verdict = 'system', NULL, concat(lower(sent_table), {literal(HISTORY_SUFFIX)})) AS destination"
-    mods = check_mods(flatten_mods(distinct_records(records)), tables)
+    mods = with_cut_off(check_mods(flatten_mods(distinct_records(records)), tables))
     return mods.selectExpr("record_id", "mod_position", "verdict", destination, "cut_off")
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions.ids import id_text, joined_key, mark_name, mark_prefix
-from keyfold.functions.paths import first_element_path
-from keyfold.functions.sql import array, literal, switch
+from keyfold.functions.paths import Path, first_element_path
+from keyfold.functions.sql import array, let, literal, switch
 from keyfold.operators.joins import union_all
 from keyfold.operators.messages import by_document_type, usable_documents
 from keyfold.operators.ordered import before, scan
@@ -64,6 +64,12 @@ def gate_keys(mapping: Mapping, kind: DocumentType) -> tuple[GateKey, ...]:
     return (kind.entity,) if kind.entity else ()
 
 
+def gate_paths(mapping: Mapping) -> list[Path]:
+    """The paths that triage must keep for :func:`mark_names`."""
+    keys = [key for kind in mapping.document_types for key in gate_keys(mapping, kind)]
+    return [path for key in keys for path in (*key.paths, key.needs_items_at) if path]
+
+
 def mark_names(mapping: Mapping) -> str:
     """For a triaged document, the array of the mark names it tries. One that it cannot try is null."""
 
@@ -71,7 +77,7 @@ def mark_names(mapping: Mapping) -> str:
         if kind.entity and key.paths == kind.entity.paths:
             name = mark_name(key.table_name, "entity_id")
         else:
-            ids = [id_text(first_element_path("document", path)) for path in key.paths]
+            ids = [let("_id", first_element_path("document", path), id_text("_id")) for path in key.paths]
             name = mark_name(key.table_name, joined_key(ids))
         if key.needs_items_at is None:
             return name
@@ -88,24 +94,20 @@ def admit(documents: DataFrame, mapping: Mapping, marks: DataFrame) -> DataFrame
     changes. Marks of different tables do not affect each other, so each table is one freshness gate
     over the documents that no earlier table admitted.
 
-    Returns ``seq``, ``document_time``, and the admitting ``gate_table``, ``entity_name`` and
-    ``prior_mark``. The input is read once per table and should be materialized; the result is.
+    Adds the admitting ``gate_table``, ``entity_name`` and ``prior_mark``. The input is read once per
+    table, so it should be narrow and materialized; the result is materialized.
     """
-    kept = ("seq", "document_type", "document_time", "mark_names")
+    kept = documents.columns
     keys = {kind.name: gate_keys(mapping, kind) for kind in mapping.document_types}
-    pending = documents.selectExpr(*kept)
-    admitted = []
+    pending, admitted = documents, []
     for turn in range(max(map(len, keys.values()))):
         tables = {name: tried[turn].table_name for name, tried in keys.items() if turn < len(tried)}
         own_marks = marks.where(" OR ".join(f"startswith(entity_name, {mark_prefix(t)})" for t in tables.values()))
         named = pending.selectExpr("*", f"get(mark_names, {turn}) AS entity_name")
         judged = materialize(freshness_verdicts(named.where("entity_name IS NOT NULL"), own_marks))
         gate_table = switch("document_type", {name: literal(table) for name, table in tables.items()})
-        admitted.append(
-            judged.where("verdict = 'admitted'").selectExpr(
-                "seq", "document_time", f"{gate_table} AS gate_table", "entity_name", "prior_mark"
-            )
-        )
+        passed = judged.where("verdict = 'admitted'")
+        admitted.append(passed.selectExpr(*kept, f"{gate_table} AS gate_table", "entity_name", "prior_mark"))
         refused, skipped = judged.where("verdict <> 'admitted'"), named.where("entity_name IS NULL")
         pending = refused.selectExpr(*kept).union(skipped.selectExpr(*kept))
     return union_all(admitted)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
 from keyfold.functions.ids import id_text, joined_key, mark_name
-from keyfold.functions.json_values import OBJECT, as_text, parse_json
-from keyfold.functions.paths import plain_path
-from keyfold.functions.sql import literal, once, one_of, switch
+from keyfold.functions.json_values import as_text, is_json, read_framed, unframed
+from keyfold.functions.paths import Path, plain_path
+from keyfold.functions.sql import literal, one_of, switch
 from keyfold.functions.text import strip
 from keyfold.functions.times import parse_instant
+from keyfold.operators.derive import derive
 from keyfold.plans.mapping import DocumentType, Mapping
 from keyfold.session import prepare
 from keyfold.sources.sizing import spread
@@ -19,6 +20,14 @@ from keyfold.sources.sizing import spread
 # The control message that ends a delivery. It is matched as text, so other spacing makes an ordinary message.
 SENTINEL = '{"done": true}'
 
+TYPE_FIELD = "document_type"
+
+# A payload decoded and stripped; null if it is not valid UTF-8. Few long texts need the costly stripping.
+_DECODED = "CAST(payload AS string)"
+PAYLOAD_TEXT = f"""CASE WHEN NOT is_valid_utf8({_DECODED}) THEN NULL
+                        WHEN startswith({_DECODED}, '{{') AND endswith({_DECODED}, '}}') THEN {_DECODED}
+                        ELSE {strip(_DECODED)} END"""
+
 
 def by_document_type(mapping: Mapping, expression: Callable[[DocumentType], str]) -> str:
     """The expression built for the row's ``document_type``."""
@@ -40,59 +49,49 @@ def _entity_name(kind: DocumentType) -> str:
     return mark_name(kind.entity.table_name, "entity_id") if kind.entity else "CAST(NULL AS string)"
 
 
-def triage(messages: DataFrame, mapping: Mapping) -> DataFrame:
-    """Parse every message's ``payload`` once, and say whether it can be ingested.
+def triage(messages: DataFrame, mapping: Mapping, also: Iterable[Path] = ()) -> DataFrame:
+    """Check every message's ``payload``, and say whether it can be ingested.
 
     Adds ``verdict``, the first that applies of bad_utf8, sentinel, bad_json, not_object, no_type,
     unknown_type, no_entity, bad_time and usable. A message of a mapped type is a document, and also
     gets ``document_type``, ``entity_id``, ``entity_name`` (the name of its mark) and
-    ``document_time``, as far as it has them. ``document`` holds the parsed members.
+    ``document_time``, as far as it has them. ``document`` holds the root's members that these came
+    from, and those on the way to the paths ``also``.
     """
     prepare(messages.sparkSession)
-    stated_type = as_text("document['document_type']")
-    type_names = [kind.name for kind in mapping.document_types]
+    paths = [(TYPE_FIELD,), *also]
+    for kind in mapping.document_types:
+        paths += [kind.time_path, *(kind.entity.paths if kind.entity else ())]
+    is_mapped = one_of("_stated_type", [kind.name for kind in mapping.document_types])
     verdict = f"""CASE
-        WHEN _text IS NULL THEN 'bad_utf8'
-        WHEN _text = {literal(SENTINEL)} THEN 'sentinel'
-        WHEN document IS NULL THEN IF({parse_json("_text")} IS NULL, 'bad_json', 'not_object')
-        WHEN coalesce({stated_type}, '') = '' THEN 'no_type'
-        WHEN NOT {one_of(stated_type, type_names)} THEN 'unknown_type'
+        WHEN document_type IS NOT NULL THEN
+            CASE WHEN entity_id IS NULL THEN 'no_entity' WHEN document_time IS NULL THEN 'bad_time' ELSE 'usable' END
+        WHEN {PAYLOAD_TEXT} IS NULL THEN 'bad_utf8'
+        WHEN {PAYLOAD_TEXT} = {literal(SENTINEL)} THEN 'sentinel'
+        WHEN document IS NULL THEN IF({is_json(PAYLOAD_TEXT)}, 'not_object', 'bad_json')
+        WHEN coalesce(_stated_type, '') = '' THEN 'no_type'
+        ELSE 'unknown_type'
     END"""
-    routed = f"""transform(array({parse_json("_text", OBJECT)}), document ->
-        named_struct('document', document, '_refusal', {verdict}, '_type', {stated_type}))"""
-    identified = f"""array(named_struct(
-        'entity_id', {by_document_type(mapping, _entity_id)},
-        'document_time', {parse_instant(time_text(mapping))}))"""
-    given = messages.columns
-    return (
-        spread(messages, "seq")
-        .selectExpr("*", f"{once(strip('try_validate_utf8(CAST(payload AS string))'))} AS _text")
-        .selectExpr(*given, f"inline({routed})")
-        .selectExpr("*", "IF(_refusal IS NULL, _type, NULL) AS document_type")
-        .selectExpr("*", f"inline({identified})")
-        .selectExpr(
-            *given,
-            """CASE WHEN _refusal IS NOT NULL THEN _refusal
-                    WHEN entity_id IS NULL THEN 'no_entity'
-                    WHEN document_time IS NULL THEN 'bad_time'
-                    ELSE 'usable' END AS verdict""",
-            "document_type",
-            "entity_id",
-            f"{by_document_type(mapping, _entity_name)} AS entity_name",
-            "document_time",
-            "document",
-        )
+    return derive(
+        spread(messages, "seq"),
+        {"_read": read_framed(PAYLOAD_TEXT, (path[0] for path in paths))},
+        {"document": unframed("_read")},
+        {"_stated_type": as_text(plain_path("document", (TYPE_FIELD,)))},
+        {"document_type": f"IF({is_mapped}, _stated_type, NULL)"},
+        {"entity_id": by_document_type(mapping, _entity_id), "_time": time_text(mapping)},
+        {"entity_name": by_document_type(mapping, _entity_name), "document_time": parse_instant("_time")},
+        {"verdict": verdict},
     )
 
 
-def documents(messages: DataFrame, mapping: Mapping) -> DataFrame:
+def documents(messages: DataFrame, mapping: Mapping, also: Iterable[Path] = ()) -> DataFrame:
     """The triaged messages that are documents of the mapping's types, usable or not."""
     # A document spells its type's name either plainly or with an escape. Other messages need no parsing.
-    clues = ["\\", *(kind.name for kind in mapping.document_types)]
-    likely = messages.where(" OR ".join(f"contains(payload, CAST({literal(clue)} AS binary))" for clue in clues))
-    return triage(likely, mapping).where("document_type IS NOT NULL")
+    clues = [*(kind.name for kind in mapping.document_types), "\\"]
+    likely = messages.where(" OR ".join(f"contains(CAST(payload AS string), {literal(clue)})" for clue in clues))
+    return triage(likely, mapping, also).where("document_type IS NOT NULL")
 
 
-def usable_documents(messages: DataFrame, mapping: Mapping) -> DataFrame:
+def usable_documents(messages: DataFrame, mapping: Mapping, also: Iterable[Path] = ()) -> DataFrame:
     """The documents that have an entity and a time."""
-    return documents(messages, mapping).where("entity_id IS NOT NULL AND document_time IS NOT NULL")
+    return documents(messages, mapping, also).where("entity_id IS NOT NULL AND document_time IS NOT NULL")

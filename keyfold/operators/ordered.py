@@ -8,7 +8,7 @@ blocks before it. The result is exactly that of the plain window.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -56,6 +56,11 @@ class Running:
         pick = "min_by" if self.frame == "after" else "max_by"
         return f"{pick}({self.value}, IF(({self.value}) IS NULL, NULL, {struct(order)}))"
 
+    def carried(self, of_block: str) -> str:
+        """What a block is handed by the other blocks of its key."""
+        frame = "before" if self.frame == "through" else self.frame
+        return replace(self, frame=frame).over(of_block, ["_key"], ["_block"])
+
     def combine(self, own: str, carried: str) -> str:
         """The final value, from that within the row's block and that of the other blocks, if any."""
         if self.frame == "whole":
@@ -118,9 +123,7 @@ def _scan_large(rows: DataFrame, keys: Sequence[str], order: Sequence[str], colu
         .groupBy("_key", "_block")
         .agg(*(F.expr(f"{run.of_block(order)} AS {name}") for name, run in columns.items()))
     )
-    carried = totals.selectExpr(
-        "_key", "_block", *(f"{run.over(name, ['_key'], ['_block'])} AS _{name}" for name, run in columns.items())
-    )
+    carried = totals.selectExpr("_key", "_block", *(f"{run.carried(name)} AS _{name}" for name, run in columns.items()))
     within = _scan_plain(blocked.drop("_key"), [*keys, "_block"], order, columns)
     return (
         within.selectExpr("*", f"{struct(keys)} AS _key")

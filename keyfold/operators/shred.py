@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from keyfold.functions.ids import is_id, made_id
-from keyfold.functions.json_values import ABSENT, as_items, as_text, fits
-from keyfold.functions.paths import Path, with_scoped_paths
-from keyfold.functions.sql import array, let, literal
-from keyfold.functions.text import strip
-from keyfold.operators.messages import by_document_type, documents
+from keyfold.functions.ids import made_id
+from keyfold.functions.json_values import misfits
+from keyfold.functions.sql import array, literal, switch
+from keyfold.functions.text import strip_each
+from keyfold.operators.derive import derive
+from keyfold.operators.extract import extract_rows
+from keyfold.operators.messages import documents
 from keyfold.operators.ordered import scan, through, whole
 from keyfold.operators.tagged import column_names, per_table, side_by_side
-from keyfold.plans.mapping import MappedTable, Mapping
-from keyfold.plans.tables import Table
+from keyfold.plans.mapping import Field, MappedTable, Mapping
+from keyfold.plans.tables import Column, Table
 
 # The flaws that make a row invalid. The one other flaw, missing_id, is mended by making an id.
 VIOLATIONS = "array('wrong_type', 'null_key', 'null_value', 'too_long')"
@@ -23,8 +22,6 @@ VIOLATIONS = "array('wrong_type', 'null_key', 'null_value', 'too_long')"
 IS_VALID = f"arrays_overlap(flaws, {VIOLATIONS}) IS NOT TRUE"
 HAS_ALL_IDS = "array_contains(flaws, 'missing_id') IS NOT TRUE"
 
-_RULES = "array<struct<name: string, type: string, max_length: int, is_id: boolean, if_null: string, fallback: string>>"
-
 
 def shred(documents: DataFrame, mapping: Mapping, *kept: str) -> DataFrame:
     """The tagged rows of triaged documents: ``kept``, ``table_name``, ``item_position``, ``texts``, ``flaws``.
@@ -34,74 +31,53 @@ def shred(documents: DataFrame, mapping: Mapping, *kept: str) -> DataFrame:
     checked but not rejected: a value's flaw is missing_id, wrong_type, null_key, null_value,
     too_long or null. All tables are served by one pass and no shuffle.
     """
-    context = list(dict.fromkeys([*kept, "seq", "entity_id"]))
-    raw_rows = by_document_type(mapping, lambda kind: _raw_rows(mapping.tables_of(kind)))
-    rows = documents.selectExpr(*context, f"inline({raw_rows})").selectExpr(
-        *kept, "table_name", "item_position", f"inline(array({_checked(mapping)}))"
-    )
+    found = extract_rows(documents, mapping, *dict.fromkeys([*kept, "seq", "entity_id"]))
+    flaws = switch("table_name", {mapped.name: _flaws(mapped) for mapped in mapping.mapped_tables})
+    # Alone in a step, the checks would be compiled into one method too long for the JVM to optimize.
+    checked = derive(found, {"_texts": strip_each(_with_fallbacks(mapping))}, {"texts": _mended(mapping), "flaws": flaws})
+    rows = checked.selectExpr(*kept, "table_name", "item_position", "texts", "flaws")
     if all(any(field.is_id for field in mapped.fields) for mapped in mapping.mapped_tables):
         return rows
     return rows.where("exists(texts, _text -> _text IS NOT NULL)")
 
 
-def _raw_rows(tables: list[MappedTable]) -> str:
-    """An array with the table, the item position and the JSON values of each row that a document gives."""
-
-    def rows_of(mapped: MappedTable, values: dict[Path, str]) -> str:
-        if not mapped.items_path:
-            return array([_raw_row(mapped, "0", values)])
-        row = with_scoped_paths("document", _paths(mapped), partial(_raw_row, mapped, "_position"), item="_item")
-        items = let("_items", values[mapped.items_path], as_items("_items"))
-        return f"transform({items}, (_item, _position) -> {row})"
+def _with_fallbacks(mapping: Mapping) -> str:
+    """The texts found, with each required field's fallback in place of a null."""
+    fallbacks = {mapped.table: [field.fallback for field in mapped.fields] for mapped in mapping.mapped_tables}
+    if all(fallback is None for listed in fallbacks.values() for fallback in listed):
+        return "found"
+    listed = per_table(mapping.tables, fallbacks.get, "array<string>")
+    return f"zip_with(found, {listed}, (_found, _fallback) -> coalesce(_found, _fallback))"
 
-    def all_rows(values: dict[Path, str]) -> str:
-        return f"concat({', '.join(rows_of(mapped, values) for mapped in tables)})"
 
-    from_root = [path for mapped in tables for path in ([mapped.items_path] if mapped.items_path else _paths(mapped))]
-    return with_scoped_paths("document", from_root, all_rows)
+def _mended(mapping: Mapping) -> str:
+    """The stripped texts, with a made id in place of each missing one."""
+    are_ids = {mapped.table: [field.is_id for field in mapped.fields] for mapped in mapping.mapped_tables}
+    lacks_id = {
+        table.name: " OR ".join(["false", *(_is_empty(f"get(_texts, {i})") for i, is_id in enumerate(flags) if is_id)])
+        for table, flags in are_ids.items()
+    }
+    is_missing = f"{_is_empty('_text')} AND {per_table(mapping.tables, are_ids.get, 'array<boolean>')}[_i]"
+    made = made_id("table_name", f"{column_names(mapping.tables)}[_i]", "item_position", "entity_id", "seq")
+    return f"IF({switch('table_name', lacks_id)}, transform(_texts, (_text, _i) -> IF({is_missing}, {made}, _text)), _texts)"
 
 
-def _paths(mapped: MappedTable) -> list[Path]:
-    return [field.path for field in mapped.fields if field.path]
+def _is_empty(text: str) -> str:
+    return f"coalesce({text}, '') = ''"
 
 
-def _raw_row(mapped: MappedTable, position: str, values: dict[Path, str]) -> str:
-    found = array(values[field.path] if field.path else ABSENT for field in mapped.fields)
-    return f"named_struct('table_name', {literal(mapped.name)}, 'item_position', {position}, '_values', {found})"
+def _flaws(mapped: MappedTable) -> str:
+    def flaw(text: str, column: Column, field: Field) -> str:
+        checks = {
+            "missing_id": field.is_id and _is_empty(text),
+            "null_key" if column.name in mapped.table.key else "null_value": not column.nullable and f"{text} IS NULL",
+            "wrong_type": column.type != "string" and misfits(text, column.type),
+            "too_long": column.max_length is not None and f"char_length({text}) > {column.max_length}",
+        }
+        cases = " ".join(f"WHEN {check} THEN '{name}'" for name, check in checks.items() if check)
+        return f"CASE {cases} END" if cases else "CAST(NULL AS string)"
 
-
-def _checked(mapping: Mapping) -> str:
-    """The ``texts`` and ``flaws`` of a row's JSON ``_values``.
-
-    The columns' rules are data and not code, so the plan is as small for a hundred columns as for one.
-    """
-    fields = {mapped.table: mapped.fields for mapped in mapping.mapped_tables}
-
-    def rules_of(table: Table) -> list[dict]:
-        return [
-            {
-                "name": column.name,
-                "type": column.type,
-                "max_length": column.max_length,
-                "is_id": field.is_id,
-                "if_null": "null_key" if column.name in table.key else None if column.nullable else "null_value",
-                "fallback": field.fallback,
-            }
-            for column, field in zip(table.columns, fields[table])
-        ]
-
-    text = strip(f"coalesce({as_text('_value')}, _rule.fallback)")
-    found = f"zip_with(_values, _rules, (_value, _rule) -> {text})"
-    flaws = f"""transform(_rules, (_rule, _i) -> CASE
-        WHEN _rule.is_id AND NOT {is_id("_values[_i]", "_found[_i]")} THEN 'missing_id'
-        WHEN _found[_i] IS NULL THEN _rule.if_null
-        WHEN NOT {fits("_values[_i]", "_found[_i]", "_rule.type")} THEN 'wrong_type'
-        WHEN _rule.max_length < char_length(_found[_i]) THEN 'too_long'
-    END)"""
-    made = made_id("table_name", "_rules[_i].name", "item_position", "entity_id", "seq")
-    texts = f"transform(_found, (_text, _i) -> IF(_flaws[_i] = 'missing_id', {made}, _text))"
-    row = let("_flaws", flaws, f"named_struct('texts', {texts}, 'flaws', _flaws)")
-    return let("_rules", per_table(mapping.tables, rules_of, _RULES), let("_found", found, row))
+    return array(flaw(f"get(_texts, {i})", *pair) for i, pair in enumerate(zip(mapped.table.columns, mapped.fields)))
 
 
 def preview(messages: DataFrame, mapping: Mapping) -> DataFrame:
@@ -111,9 +87,8 @@ def preview(messages: DataFrame, mapping: Mapping) -> DataFrame:
     """
     place = ("seq", "table_name", "item_position")
     sound = "zip_with(texts, flaws, (_text, _flaw) -> IF(_flaw IN ('missing_id', 'wrong_type'), NULL, _text))"
-    misfits = "cardinality(filter(flaws, _flaw -> _flaw = 'wrong_type'))"
-    rows = shred(documents(messages, mapping), mapping, "seq").selectExpr(*place, f"{sound} texts", f"{misfits} misfits")
-    return side_by_side(rows, mapping.tables, *place, "misfits")
+    rows = shred(documents(messages, mapping), mapping, "seq").selectExpr(*place, f"{sound} AS texts", "flaws")
+    return side_by_side(rows, mapping.tables, *place, "size(filter(flaws, _flaw -> _flaw = 'wrong_type')) AS misfits")
 
 
 def made_id_names(table: Table) -> str:

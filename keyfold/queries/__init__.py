@@ -5,3 +5,28 @@ write tables also take ``out``, the store's folder, by default a new one under
 ``spark.checkpoint.dir``. Those that stream also take ``batches``: by default the exported table is
 streamed where it lies, as one batch, and with more it is first laid out in order.
 """
+
+from __future__ import annotations
+
+import inspect
+import pathlib
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from keyfold.queries import change_feed, documents, ingestion, keyed_tables, monitors, predictions, reports
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made run, by name."""
+    return {
+        name: function
+        for module in (ingestion, documents, keyed_tables, change_feed, monitors, reports, predictions)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def duckdb_sql(name: str) -> str:
+    """The DuckDB statement that computes the same as a run, over views named like the exported tables."""
+    return (pathlib.Path(__file__).parent / f"{name}.sql").read_text(encoding="utf-8")

@@ -89,8 +89,8 @@ def ingest_customer_stream(spark: SparkSession, data_dir: str, out: str | None =
 def ingest_by_timed_panes(spark: SparkSession, data_dir: str, out: str | None = None, batches: int = 1) -> DataFrame:
     """Stream all documents in ten-second panes, writing each entity's rows per table all or nothing.
 
-    Panes go by publish time, so a backlog falls into the same panes as it would have live. Gives one
-    row per write with its outcome.
+    Panes go by publish time, so a backlog is cut as finely as it would have been live. A pane also
+    ends where its batch does. Gives one row per write with its outcome.
     """
     exports, store = open_run(spark, data_dir, out)
     store.seed({MARKS: exports.marks()})

@@ -24,7 +24,7 @@ from keyfold.functions.sql import struct
 from keyfold.plans.tables import Column, Table, schema_text
 from keyfold.session import concurrently, prepare
 from keyfold.sources.folders import Folder, OwnFolder
-from keyfold.sources.sizing import is_small
+from keyfold.sources.sizing import input_bytes, is_small
 
 COMMIT_NUMBER = "commit_number"
 DELETED = "_deleted"
@@ -154,15 +154,23 @@ class Snapshot:
             rows = self.newest(name, parts[:1]).join(changed, list(table.key), "left_anti").unionByName(changed)
         return self._visible(rows, table, hidden)
 
+    def create_views(self) -> None:
+        """Make every table a temporary view under its name, for Spark SQL."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def find(self, name: str, keys: DataFrame, hidden: bool = False) -> DataFrame:
-        """The rows of a keyed table that match a row of ``keys``, which holds some or all key columns."""
+        """At least those rows of a keyed table that match a row of ``keys``, which holds key columns.
+
+        Narrowing a table down pays only if it is large and the keys are few. Otherwise all rows come.
+        """
         return self._visible(self.newest(name, self.parts.get(name, []), keys), self.tables[name], hidden)
 
     def newest(self, name: str, parts: Sequence[int], keys: DataFrame | None = None) -> DataFrame:
         """The newest row of each key among the given parts, deletions included."""
         table = self.tables[name]
         rows = self._scan(table, [_part_name(name, part) for part in parts])
-        if keys is not None and parts:
+        if keys is not None and not is_small(rows) and input_bytes(rows) > input_bytes(keys):
             rows = rows.join(keys.distinct(), keys.columns, "left_semi")
         if len(parts) <= 1:
             return rows.drop(COMMIT_NUMBER)
@@ -210,7 +218,7 @@ class Commit:
         return self._before(name).read(name, hidden)
 
     def find(self, name: str, keys: DataFrame, hidden: bool = False) -> DataFrame:
-        """The rows that a keyed table had for ``keys`` before this commit."""
+        """At least the rows that a keyed table had for ``keys`` before this commit."""
         return self._before(name).find(name, keys, hidden)
 
     def _before(self, name: str) -> Snapshot:

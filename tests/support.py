@@ -1,15 +1,22 @@
-"""Helpers for comparing results."""
+"""Helpers for building small inputs and comparing results."""
 
 from __future__ import annotations
 
 import json
+import os
+import pathlib
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager
+from datetime import datetime, timedelta, timezone
 from math import isclose
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.odd_data import SCHEMAS
+
 
 def rows_of(frame: DataFrame) -> list[dict]:
     """A frame's rows as dictionaries, with instants that carry their zone."""
@@ -72,3 +79,60 @@ def settings(spark: SparkSession, values: dict[str, object]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def at(second: int) -> datetime:
+    """An instant, that many seconds into 2025."""
+    return datetime(2025, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=second)
+
+
+def customer(customer_id: object, second: int, **sections) -> dict:
+    """A made-up customer document."""
+    return dict(document_type="CustomerProfile", customer_id=customer_id, created_at=at(second).isoformat(), **sections)
+
+
+def product(product_id: object, second: int, **fields) -> dict:
+    """A made-up product document."""
+    return dict(
+        document_type="ProductProfile", product=dict(fields, product_id=product_id), created_at=at(second).isoformat()
+    )
+
+
+def message_table(payloads: Iterable[dict | bytes], first_seq: int = 0) -> pa.Table:
+    """Documents or raw payloads as messages, published a second apart."""
+    rows = [
+        dict(seq=seq, publish_time=at(seq), payload=payload if isinstance(payload, bytes) else json.dumps(payload).encode())
+        for seq, payload in enumerate(payloads, first_seq)
+    ]
+    return pa.Table.from_pylist(rows, pa.schema(SCHEMAS["topic_messages"]))
+
+
+def record(record_id: int, table: str, mod_type: str, second: int, *mods: tuple) -> dict:
+    """A change record. A mod is a pair of keys and new values, each a dictionary or raw text."""
+    texts = [[json.dumps(part) if isinstance(part, dict) else part for part in mod] for mod in mods]
+    listed = [dict(keys_json=keys, new_values_json=values) for keys, values in texts]
+    return dict(record_id=record_id, table_name=table, mod_type=mod_type, commit_timestamp=at(second), mods=listed)
+
+
+def record_table(records: Iterable[dict]) -> pa.Table:
+    return pa.Table.from_pylist(list(records), pa.schema(SCHEMAS["change_records"]))
+
+
+def deliver(folder: pathlib.Path, rows: pa.Table) -> str:
+    """Add a file to a stream's folder, dated after those already there."""
+    folder.mkdir(exist_ok=True)
+    number = len(list(folder.iterdir()))
+    unfinished = folder / "_unfinished"
+    pq.write_table(rows, unfinished)
+    os.utime(unfinished, (number + 1e9, number + 1e9))
+    unfinished.rename(folder / f"{number}.parquet")
+    return str(folder)
+
+
+def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns of all rows, sorted."""
+    return sorted((tuple(row.values()) for row in rows_of(frame.selectExpr(*columns or ["*"]))), key=_nulls_first)
+
+
+def _nulls_first(row: tuple) -> list:
+    return [(value is not None, value) for value in row]

@@ -21,5 +21,7 @@ def _pairs():
 @pytest.mark.parametrize(("query", "expected"), list(_pairs()))
 def test_query_matches_brute_force(spark, data, query, expected):
     # Streams take several batches here, so that what they carry from batch to batch is tested too.
-    options = {"batches": 3} if "batches" in inspect.signature(query).parameters else {}
+    # The exception is the one whose panes end with their batch, which the brute force knows nothing of.
+    in_batches = "batches" in inspect.signature(query).parameters and query.__name__ != "ingest_by_timed_panes"
+    options = {"batches": 3} if in_batches else {}
     assert_same_rows(query(spark, data.folder, **options), expected(data))
