@@ -28,7 +28,8 @@ def daily_totals(states: DataFrame, first_day: date, last_day: date) -> DataFram
     first, last = literal(first_day), literal(last_day)
     moves = (
         states.selectExpr(
-            f"greatest({utc_day('commit_timestamp')}, {first}) AS day", "stack(2, before, -1, after, 1) AS (account, sign)"
+            f"greatest({utc_day('commit_timestamp')}, {first}) AS day",
+            "stack(2, before, -1, after, 1) AS (account, sign)",
         )
         .where(f"account IS NOT NULL AND day <= {last}")
         .groupBy("day", F.expr("account.status AS status"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from keyfold.functions.ids import mark_prefix
 from keyfold.functions.json_values import as_array, typed
 from keyfold.functions.paths import plain_path
-from keyfold.functions.sql import literal
 from keyfold.functions.times import parse_date, parse_instant, utc_day
 from keyfold.operators.gate import freshness_verdicts
 from keyfold.operators.joins import lookup, union_all
@@ -88,6 +87,10 @@ def document_paths(messages: DataFrame, mapping: Mapping) -> DataFrame:
                 pending.extend([(f"{path}[]", element) for element in value])
         return [(path, type(value)) for path, value in pending]
 
+    def printable(path: str) -> str:
+        """JSON can spell half of a surrogate pair, which UTF-8 cannot."""
+        return path.encode(errors="replace").decode()
+
     def count_paths(batches):
         for batch in batches:
             tallies: dict[str, tuple[Counter, Counter, dict]] = {}
@@ -99,8 +102,8 @@ def document_paths(messages: DataFrame, mapping: Mapping) -> DataFrame:
                 holders.update(distinct.keys())
                 first_seq.update(distinct)
             rows = [
-                (kind, path.encode(errors="replace").decode(), json_types[cls], count, holders[path, cls], first[path, cls])
-                for kind, (occurrences, holders, first) in tallies.items()
+                (kind, printable(path), json_types[cls], count, holders[path, cls], first_seq[path, cls])
+                for kind, (occurrences, holders, first_seq) in tallies.items()
                 for (path, cls), count in occurrences.items()
             ]
             if rows:
@@ -169,7 +172,10 @@ def repaired_usage(messages: DataFrame) -> DataFrame:
     mapping = CUSTOMER_MAPPING.only(USAGE.name)
     as_utc = parse_instant(f"concat({time_text(mapping)}, 'Z')")
     timed = documents(messages, mapping).withColumns(
-        {"time_repaired": F.expr("document_time IS NULL"), "document_time": F.expr(f"coalesce(document_time, {as_utc})")}
+        {
+            "time_repaired": F.expr("document_time IS NULL"),
+            "document_time": F.expr(f"coalesce(document_time, {as_utc})"),
+        }
     )
     origin = ("seq", "time_repaired", "document_time")
     rows = shred(timed.where("entity_id IS NOT NULL AND document_time IS NOT NULL"), mapping, *origin)
@@ -198,7 +204,11 @@ def unreconciled_customers(marks: DataFrame, customers: DataFrame, accounts: Dat
     return (
         union_all(evidence)
         .groupBy("customer_id")
-        .agg(*map(F.expr, ["max(last_timestamp) last_timestamp", "max(is_stored) is_stored", "count(is_account) accounts"]))
+        .agg(
+            F.expr("max(last_timestamp) AS last_timestamp"),
+            F.expr("max(is_stored) AS is_stored"),
+            F.expr("count(is_account) AS accounts"),
+        )
         .where("(last_timestamp IS NULL) <> (is_stored IS NULL)")
         .selectExpr(
             "customer_id", "IF(is_stored, 'row_without_mark', 'mark_without_row') problem", "last_timestamp", "accounts"

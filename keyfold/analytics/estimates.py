@@ -97,4 +97,5 @@ def profile(rows: DataFrame, table: Table) -> DataFrame:
             'distinct_values', hll_sketch_estimate({_distinct_sketch(column.name)}))"""
         for column in table.columns
     )
-    return rows.selectExpr(f"{columns} AS columns").selectExpr(f"{literal(table.name)} AS table_name", "inline(columns)")
+    summary = rows.selectExpr(f"{columns} AS columns")
+    return summary.selectExpr(f"{literal(table.name)} AS table_name", "inline(columns)")

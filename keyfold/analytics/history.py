@@ -25,11 +25,13 @@ from keyfold.sources.scratch import materialize
 def report_on_tables(
     report: Callable[[DataFrame, Table], DataFrame], contents: dict[Table, DataFrame], records: DataFrame
 ) -> DataFrame:
-    """One of the reports below for several tables together, parsing the feed once."""
+    """A report on the changed rows of several tables together, parsing the feed once."""
     changes = materialize(row_changes(records, list(contents)), read_by="table_name")
 
     def on(table: Table) -> DataFrame:
-        return report(row_states(contents[table], changes_to(changes, table), table), table)
+        own = changes_to(changes, table)
+        touched = contents[table].join(own.selectExpr(*table.key).distinct(), list(table.key), "left_semi")
+        return report(row_states(touched, own, table), table)
 
     return union_all(concurrently(records.sparkSession, on, contents))
 

@@ -26,7 +26,9 @@ def resolution_times(tickets: DataFrame) -> DataFrame:
     )
     group = "PARTITION BY created_month, issue_type"
     return (
-        histogram.selectExpr("*", f"sum(timed) OVER ({group} ORDER BY days) AS so_far", f"sum(timed) OVER ({group}) total")
+        histogram.selectExpr(
+            "*", f"sum(timed) OVER ({group} ORDER BY days) AS so_far", f"sum(timed) OVER ({group}) total"
+        )
         .groupBy("created_month", "issue_type")
         .agg(
             *(F.expr(f"sum({name}) AS {name}") for name in ("tickets", "unresolved", "timed")),

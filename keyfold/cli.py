@@ -105,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     streamed = argparse.ArgumentParser(add_help=False)
     streamed.add_argument("--interval", type=float, default=Schedule.interval_seconds, help="seconds between batches")
     streamed.add_argument("--until-caught-up", action="store_true", help="end once the backlog is worked off")
-    streamed.add_argument("--files-per-batch", type=int, help="the most source files that a batch takes")
+    streamed.add_argument("--files-per-batch", type=int, help="a limit, for sources whose files are each in order")
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--rows", type=int, default=20, help="how many rows to print")
 

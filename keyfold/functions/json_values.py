@@ -13,7 +13,7 @@ import secrets
 from collections.abc import Iterable
 
 from keyfold.functions.numbers import finite
-from keyfold.functions.sql import let, literal, quoted
+from keyfold.functions.sql import array, let, literal, quoted
 from keyfold.functions.times import parse_date, parse_instant
 
 OBJECT = "map<string, variant>"
@@ -35,6 +35,8 @@ MAYBE_NOT_A_STRING = r'(?:[{\["]|-?\d+\.)'
 _INTEGER = r"-?(?:0|[1-9]\d*)"
 _NUMBER = _INTEGER + r"(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
+_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 _END_MARK = f"end_{secrets.token_hex(8)}"
 _END_ELEMENT = f'{{"{_END_MARK}":"."}}'
 
@@ -57,7 +59,8 @@ def is_json(text: str) -> str:
 def parse_json(text: str, data_type: str = "variant") -> str:
     """The one JSON value in a text, as ``data_type``; null if there is none or it is of another kind."""
     is_whole = f"try_variant_get(_framed, '$[1].{_END_MARK}') IS NOT NULL"
-    return let("_framed", _as_framed_variant(text), f"IF({is_whole}, try_variant_get(_framed, '$[0]', '{data_type}'), NULL)")
+    value = f"IF({is_whole}, try_variant_get(_framed, '$[0]', '{data_type}'), NULL)"
+    return let("_framed", _as_framed_variant(text), value)
 
 
 def read_framed(text: str, members: Iterable[str] | None = None) -> str:
@@ -114,6 +117,16 @@ def overlay(base: str, winning: str) -> str:
     return f"map_zip_with({base}, coalesce({winning}, map()), (_name, _base, _winning) -> coalesce(_winning, _base))"
 
 
+def to_json(value: str) -> str:
+    """A struct or array as JSON text, with its nulls written out and its instants to the microsecond."""
+    return f"to_json({value}, map('ignoreNullFields', 'false', 'timestampFormat', {literal(_INSTANT_FORMAT)}))"
+
+
+def json_object(members: Iterable[str]) -> str:
+    """The JSON object made of texts of the form ``"name":value``. A null one is left out."""
+    return f"concat('{{', concat_ws(',', {array(members)}), '}}')"
+
+
 def misfits(text: str, column_type: str) -> str:
     """True if a value's text does not fit a column's type. Null always fits, and numbers may be quoted."""
     fitting = {

@@ -49,6 +49,12 @@ def struct(items: Iterable[str]) -> str:
     return f"struct({', '.join(items)})"
 
 
+def any_of(conditions: Iterable[str]) -> str:
+    """Whether any condition is true. One flat CASE, since a long chain of ORs is slow to optimize."""
+    cases = " ".join(f"WHEN {condition} THEN true" for condition in dict.fromkeys(conditions))
+    return f"CASE {cases} ELSE false END" if cases else "false"
+
+
 def one_of(value: str, choices: Iterable[str]) -> str:
     """Whether ``value`` equals one of the given strings."""
     listed = ", ".join(literal(choice) for choice in choices)

@@ -59,7 +59,8 @@ def merge_feed(records: DataFrame, contents: dict[Table, DataFrame], store: Stor
         routed = route_mods(distinct_records(records_of(records, tables)), tables)
         for table, rows in contents.items():
             commit.replace(table.name, apply_changes(rows, changes_to(routed.where("route = 'ok'"), table), table))
-        quarantine_mods(routed.join(commit.read(REJECTED_MODS.name), ["record_id", "mod_position"], "left_anti"), commit)
+        quarantined = commit.read(REJECTED_MODS.name)
+        quarantine_mods(routed.join(quarantined, ["record_id", "mod_position"], "left_anti"), commit)
         return commit.publish()
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions.sql import array, literal, struct
+from keyfold.functions.json_values import json_object, to_json
+from keyfold.functions.sql import literal, struct
 from keyfold.operators.joins import lookup
 from keyfold.plans.catalog import (
     ACCOUNT_KEY,
@@ -21,26 +22,18 @@ from keyfold.plans.catalog import (
 )
 from keyfold.plans.tables import Table
 
-# Nulls are written out: an absent name would be looked up in the root, where created_at is the document's time.
-_WITH_NULLS = "map('ignoreNullFields', 'false')"
 
-
-def _section(table: Table) -> str:
-    """A table's own columns as a struct, under the names that they have in a document."""
+def _section(table: Table, *nested: str) -> str:
+    """A struct of a table's own columns, under the names they have in a document, and of ``nested`` ones."""
     (mapped,) = CUSTOMER_MAPPING.only(table.name).mapped_tables
     inherited = CUSTOMER_MAPPING.table(table.parent).key if table.parent else table.key
     own = ((name, field.path) for name, field in zip(table.column_names, mapped.fields) if name not in inherited)
-    return struct(f"{name} AS {path[-1]}" for name, path in own if path)
+    return struct([*(f"{name} AS {path[-1]}" for name, path in own if path), *nested])
 
 
-def _json_object(**members: str) -> str:
+def _document(**members: str) -> str:
     """A JSON object of members given as JSON texts. A null one is left out."""
-    named = array(f"""concat('"{name}":', {text})""" for name, text in members.items())
-    return f"concat('{{', array_join({named}, ','), '}}')"
-
-
-def _json(value: str) -> str:
-    return f"to_json({value}, {_WITH_NULLS})"
+    return json_object(f"""concat('"{name}":', {text})""" for name, text in members.items())
 
 
 def account_documents(contents: dict[Table, DataFrame], created_at: str) -> DataFrame:
@@ -48,7 +41,8 @@ def account_documents(contents: dict[Table, DataFrame], created_at: str) -> Data
 
     A document has room for one address, plan, usage row and bill, so the latest of each is chosen,
     and the other columns name those choices. It holds all of the account's devices and tickets,
-    which therefore must fit in one message.
+    which therefore must fit in one message. Null values are written out, since shredding would look
+    for an absent name in the root.
     """
 
     def per_account(rows: DataFrame, *aggregates: str) -> DataFrame:
@@ -57,10 +51,9 @@ def account_documents(contents: dict[Table, DataFrame], created_at: str) -> Data
     addresses = contents[ADDRESS].groupBy("customer_id").agg(
         F.expr("max(address_id) AS address_id"), F.expr(f"max_by({_section(ADDRESS)}, address_id) AS address")
     )
-    person = _section(CUSTOMERS)
-    with_address = f"{person[:-1]}, address)"
+    alone, with_address = to_json(_section(CUSTOMERS)), to_json(_section(CUSTOMERS, "address"))
     people = contents[CUSTOMERS].join(addresses, "customer_id", "left").selectExpr(
-        "customer_id", "address_id", f"IF(address IS NULL, {_json(person)}, {_json(with_address)}) AS personal_info"
+        "customer_id", "address_id", f"IF(address IS NULL, {alone}, {with_address}) AS personal_info"
     )
     plans = contents[PLANS].selectExpr(*PLANS.key, f"{_section(PLANS)} AS plan")
     sections = [
@@ -76,15 +69,15 @@ def account_documents(contents: dict[Table, DataFrame], created_at: str) -> Data
     accounts = contents[ACCOUNTS].selectExpr(*ACCOUNT_KEY, f"{_section(ACCOUNTS)} AS account")
     for section in sections:
         accounts = accounts.join(section, ACCOUNT_KEY, "left")
-    payload = _json_object(
+    payload = _document(
         customer_id="to_json(CAST(customer_id AS variant))",
         personal_info="personal_info",
-        account_info=_json("account"),
-        plan_details=_json("plan"),
-        usage=_json("usage"),
-        billing=_json("bill"),
-        devices=_json("devices"),
-        support_tickets=_json("tickets"),
+        account_info=to_json("account"),
+        plan_details=to_json("plan"),
+        usage=to_json("usage"),
+        billing=to_json("bill"),
+        devices=to_json("devices"),
+        support_tickets=to_json("tickets"),
         document_type=literal(f'"{CUSTOMER_MAPPING.document_types[0].name}"'),
         created_at=literal(f'"{created_at}"'),
     )

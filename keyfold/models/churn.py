@@ -44,10 +44,10 @@ def churn_scores(contents: dict[Table, DataFrame], account_changes: DataFrame, t
     accounts = contents[ACCOUNTS].where("status IS DISTINCT FROM 'Closed'")
     accounts = accounts.join(closed.selectExpr(*ACCOUNT_KEY, "true AS closed").distinct(), ACCOUNT_KEY, "left")
     for table, summaries in _SUMMARIES.items():
-        accounts = accounts.join(contents[table].groupBy(*ACCOUNT_KEY).agg(*map(F.expr, summaries)), ACCOUNT_KEY, "left")
-    examples = materialize(
-        accounts.selectExpr("*", "closed IS TRUE AS churned", f"pmod(xxhash64(customer_id, account_id), {FOLDS}) AS fold")
-    )
+        summary = contents[table].groupBy(*ACCOUNT_KEY).agg(*map(F.expr, summaries))
+        accounts = accounts.join(summary, ACCOUNT_KEY, "left")
+    own_fold = f"pmod(xxhash64(customer_id, account_id), {FOLDS})"
+    examples = materialize(accounts.selectExpr("*", "closed IS TRUE AS churned", f"{own_fold} AS fold"))
 
     def score_of(fold: int) -> str:
         return f"WHEN {fold} THEN {fit_probability(examples.where(f'fold <> {fold}'), _features(today), 'churned')}"

@@ -51,7 +51,7 @@ def forecast(usage: DataFrame, month: date) -> DataFrame:
 
     One model for all accounts learns how a month follows from the account's usual level and from
     the month before. It works on logarithms, so that it aims at the median and one huge month does
-    not carry it away. ``last_gb`` and ``actual_gb`` are there to judge it by.
+    not carry it away. ``last_gb`` and ``actual_gb`` are there to measure it against.
     """
     monthly = materialize(
         usage.where("data_used_gb IS NOT NULL")

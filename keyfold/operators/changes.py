@@ -17,7 +17,7 @@ from keyfold.functions.json_values import (
     read_framed,
     unframed,
 )
-from keyfold.functions.sql import array, constant, let, literal, one_of, switch
+from keyfold.functions.sql import any_of, array, constant, let, literal, one_of, switch
 from keyfold.functions.text import is_blank
 from keyfold.operators.derive import derive
 from keyfold.operators.tagged import column_names, table_rows
@@ -35,13 +35,13 @@ SYSTEM_TABLE_PREFIX = "change_stream_"
 SYSTEM_TABLE_NAMES = ("spanner_sys",)
 BOOKKEEPING_NAMES = ("PartitionToken", "State", "ScheduledAt", "RunningAt", "FinishedAt", "Watermark")
 
-IS_SYSTEM = f"(startswith(table_name, {literal(SYSTEM_TABLE_PREFIX)}) OR {one_of('lower(table_name)', SYSTEM_TABLE_NAMES)})"
+IS_SYSTEM = f"""(startswith(table_name, {literal(SYSTEM_TABLE_PREFIX)})
+                 OR {one_of("lower(table_name)", SYSTEM_TABLE_NAMES)})"""
 
 # For a flattened change, its new values and keys together as JSON values, the keys winning.
 CHANGE_DATA = overlay(parse_json("new_values_json", OBJECT), parse_json("keys_json", OBJECT))
 
 _JSON_NULL = r"[ \t\n\r]*null[ \t\n\r]*"
-_DECLARATIONS = "map<string, struct<name: string, key_length: int, names: array<string>, types: array<string>>>"
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -71,8 +71,8 @@ def flatten_mods(records: DataFrame) -> DataFrame:
     END"""
     mods = (
         spread(records, "record_id")
-        .selectExpr(*envelope, "table_name sent_table", f"{IS_SYSTEM} is_system", "posexplode(mods) (mod_position, mod)")
-        .selectExpr("* EXCEPT (mod)", "mod.*")
+        .selectExpr(*envelope, "table_name AS sent_table", f"{IS_SYSTEM} AS is_system", "posexplode(mods)")
+        .selectExpr("* EXCEPT (pos, col)", "pos AS mod_position", "col.*")
     )
     return derive(
         mods,
@@ -90,6 +90,7 @@ def check_mods(mods: DataFrame, tables: Sequence[Table], any_mod_type: bool = Fa
     ``verdict``: the mod's defect, else the first that applies of no_destination, bad_mod_type,
     null_key and wrong_type, else ok. Text is neither stripped nor limited.
     """
+    spellings = constant({table.name.lower(): table.name for table in tables}, "map<string, string>")
     names = column_names(tables)
     given = f"transform({names}, _name -> coalesce(keys[_name], new_values[_name]))"
     second_look = let("_data", CHANGE_DATA, f"transform({names}, _name -> {as_column_text('_data[_name]')})")
@@ -103,7 +104,7 @@ def check_mods(mods: DataFrame, tables: Sequence[Table], any_mod_type: bool = Fa
     END"""
     return derive(
         mods,
-        {"table_name": f"{constant({t.name.lower(): t.name for t in tables}, 'map<string, string>')}[lower(sent_table)]"},
+        {"table_name": f"{spellings}[lower(sent_table)]"},
         {"_given": given},
         {"texts": f"IF({doubts} OR exists(map_values(keys), _key -> _key IS NULL), {second_look}, _given)"},
         {"named": f"zip_with({names}, texts, (_name, _text) -> {has_name})", "verdict": verdict},
@@ -113,18 +114,17 @@ def check_mods(mods: DataFrame, tables: Sequence[Table], any_mod_type: bool = Fa
 def _needs_second_look(table: Table) -> str:
     """Whether any text may stand for a value that the plain reading of the JSON does not spell as columns do."""
     beginnings = {"string": MAYBE_NOT_A_STRING, "double": '"'}
-    doubts = (
+    return any_of(
         f"get(_given, {index}) RLIKE {literal('^' + beginnings[column.type])}"
         for index, column in enumerate(table.columns)
         if column.type in beginnings
     )
-    return " OR ".join(["false", *doubts])
 
 
 def _verdict_on_values(table: Table) -> str:
     texts = {f"get(texts, {index})": column for index, column in enumerate(table.columns)}
-    null_key = " OR ".join(["false", *(f"{text} IS NULL" for text, column in texts.items() if column.name in table.key)])
-    wrong_type = " OR ".join(misfits(text, column.type) for text, column in texts.items())
+    null_key = any_of(f"{text} IS NULL" for text, column in texts.items() if column.name in table.key)
+    wrong_type = any_of(misfits(text, column.type) for text, column in texts.items())
     return f"CASE WHEN {null_key} THEN 'null_key' WHEN {wrong_type} THEN 'wrong_type' ELSE 'ok' END"
 
 

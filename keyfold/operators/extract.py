@@ -26,7 +26,7 @@ from keyfold.functions.json_values import (
     as_object,
 )
 from keyfold.functions.paths import Path, with_scoped_paths
-from keyfold.functions.sql import array, let, literal, quoted, switch
+from keyfold.functions.sql import any_of, array, let, literal, quoted, switch
 from keyfold.functions.text import strip
 from keyfold.plans.mapping import MappedTable, Mapping
 
@@ -142,8 +142,8 @@ class _SchemaReading:
         for mapped in (mapped for mapped in self.tables if mapped.items_path):
             items = _at(self.column, mapped.items_path)
             doubts += self._may_be_in_root(items, mapped.items_path[1:])
-            doubts.append(f"exists({items}, _item -> {_any(['_item IS NULL', *self._doubts([mapped])])})")
-        return _any(doubts)
+            doubts.append(f"exists({items}, _item -> {any_of(['_item IS NULL', *self._doubts([mapped])])})")
+        return any_of(doubts)
 
     def _doubts(self, tables: Sequence[MappedTable]) -> Iterator[str]:
         by_type = defaultdict(dict)
@@ -182,8 +182,3 @@ def _schema(leaves: set[tuple[tuple, str]]) -> str:
 
 def _at(holder: str, path: Path) -> str:
     return holder + "".join(f"[{literal(name)}]" for name in path)
-
-
-def _any(conditions: Iterable[str]) -> str:
-    # One flat CASE, since a chain of a hundred ORs is slow to optimize.
-    return f"CASE {' '.join(f'WHEN {condition} THEN true' for condition in dict.fromkeys(conditions))} ELSE false END"

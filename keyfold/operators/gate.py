@@ -25,7 +25,7 @@ from keyfold.sources.scratch import materialize
 
 
 def freshness_verdicts(documents: DataFrame, marks: DataFrame | None = None) -> DataFrame:
-    """Judge rows that have ``seq``, ``entity_name`` and ``document_time``, starting from ``marks``.
+    """Gate rows that have ``seq``, ``entity_name`` and ``document_time``, starting from ``marks``.
 
     Adds ``prior_mark``, null for a name not seen before, and ``verdict``: admitted, repeat or stale.
     """
@@ -81,7 +81,8 @@ def mark_names(mapping: Mapping) -> str:
             name = mark_name(key.table_name, joined_key(ids))
         if key.needs_items_at is None:
             return name
-        return f"IF(try_variant_get({first_element_path('document', key.needs_items_at)}, '$[0]') IS NULL, NULL, {name})"
+        items = first_element_path("document", key.needs_items_at)
+        return f"IF(try_variant_get({items}, '$[0]') IS NULL, NULL, {name})"
 
     names = by_document_type(mapping, lambda kind: array(name_under(kind, key) for key in gate_keys(mapping, kind)))
     return f"CAST({names} AS array<string>)"

@@ -84,7 +84,7 @@ def with_missing_ancestor(contents: Contents) -> Contents:
     for table in sorted(contents, key=lambda table: len(ancestors(table, contents))):
         rows = contents[table]
         if not table.parent:
-            traced[table.name] = rows.selectExpr("*", "CAST(NULL AS string) missing_table", "CAST(NULL AS int) levels_up")
+            traced[table.name] = rows.selectExpr("*", "string(NULL) AS missing_table", "int(NULL) AS levels_up")
             continue
         parent = ancestors(table, contents)[0]
         above = traced[parent.name].selectExpr(*parent.key, "struct(missing_table, levels_up) AS _parent")

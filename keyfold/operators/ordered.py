@@ -7,6 +7,7 @@ blocks before it. The result is exactly that of the plain window.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
@@ -14,13 +15,14 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions.sql import array, struct
+from keyfold.functions.json_values import to_json
+from keyfold.functions.sql import struct
 from keyfold.sources.scratch import materialize
 from keyfold.sources.sizing import is_small
 
 BLOCK_ROWS_SETTING = "spark.keyfold.minBlockRows"
 MIN_BLOCK_ROWS = 50_000
-MAX_BLOCKS = 8_192
+MAX_CUTS = 8_192
 
 _SAMPLES_PER_BLOCK = 32
 
@@ -111,56 +113,58 @@ def _scan_plain(rows: DataFrame, keys: Sequence[str], order: Sequence[str], colu
 
 def _scan_large(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]) -> DataFrame:
     rows = materialize(rows)
-    cuts = _cut_points(rows, keys, order)
-    if cuts is None:
+    key = f"{struct(keys)} AS _key"
+    placed = rows.selectExpr("*", f"struct({key}, {struct(order)} AS _order) AS _place")
+    cuts = _cut_points(placed.selectExpr("_place.*"))
+    if not cuts:
         return _scan_plain(rows, keys, order, columns)
 
-    # Both broadcast sides have at most one row per block, and _cut_points has checked the number of blocks.
-    keyed = rows.selectExpr("*", f"{struct(keys)} AS _key").join(F.broadcast(cuts), "_key", "left")
-    blocked = keyed.selectExpr(*rows.columns, "_key", f"{_block_of(struct(order), '_cuts')} AS _block")
-    totals = (
-        blocked.where("_block >= 0")
-        .groupBy("_key", "_block")
-        .agg(*(F.expr(f"{run.of_block(order)} AS {name}") for name, run in columns.items()))
-    )
+    blocked = _with_blocks(placed, cuts)
+    aggregates = (F.expr(f"{run.of_block(order)} AS {name}") for name, run in columns.items())
+    totals = blocked.where("_is_cut").groupBy(F.expr(key), "_block").agg(*aggregates)
     carried = totals.selectExpr("_key", "_block", *(f"{run.carried(name)} AS _{name}" for name, run in columns.items()))
-    within = _scan_plain(blocked.drop("_key"), [*keys, "_block"], order, columns)
+    within = _scan_plain(blocked.selectExpr(*rows.columns, "_block"), [*keys, "_block"], order, columns)
+    # Only blocks beside a cut are carried, so there are at most twice MAX_CUTS rows to broadcast.
     return (
-        within.selectExpr("*", f"{struct(keys)} AS _key")
+        within.selectExpr("*", key)
         .join(F.broadcast(carried), ["_key", "_block"], "left")
         .selectExpr(*rows.columns, *(f"{run.combine(name, f'_{name}')} AS {name}" for name, run in columns.items()))
     )
 
 
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """For each key too large for one task, the sorted places at which to cut it; None without such a key.
+def _cut_points(places: DataFrame) -> list[str]:
+    """At most MAX_CUTS places, as JSON, at which to cut the keys that are too large for one task.
 
-    A sample chooses the places. Any places give the same result, so the sample affects balance alone.
+    A sample chooses them. Any cuts give the same result, so the sample affects nothing but balance.
     """
-    settings = rows.sparkSession.conf
-    total = rows.count()
-    blocks = min(4 * int(settings.get("spark.sql.shuffle.partitions")), MAX_BLOCKS // 2)
-    block_rows = max(int(settings.get(BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS))), -(-total // blocks))
+    settings = places.sparkSession.conf
+    total = places.count()
+    blocks = min(4 * int(settings.get("spark.sql.shuffle.partitions")), MAX_CUTS // 2)
+    block_rows = max(int(settings.get(BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS))), math.ceil(total / blocks))
     if total <= block_rows:
-        return None
+        return []
     step = min(_SAMPLES_PER_BLOCK, block_rows)
-    cuts = materialize(
-        rows.selectExpr(f"{struct(keys)} AS _key", f"{struct(order)} AS _place")
-        .sample(step / block_rows, seed=0)
-        .selectExpr("*", "row_number() OVER (PARTITION BY _key ORDER BY _place) AS _rank")
+    cuts = (
+        places.sample(step / block_rows, seed=0)
+        .selectExpr("*", "row_number() OVER (PARTITION BY _key ORDER BY _order) AS _rank")
         .where(f"_rank % {step} = 0")
-        .groupBy("_key")
-        .agg(F.expr("sort_array(collect_list(_place)) AS _cuts"))
+        .selectExpr(to_json("struct(_key, _order)"))
     )
-    found = cuts.selectExpr("coalesce(sum(cardinality(_cuts)), 0)").first()[0]
-    if found >= MAX_BLOCKS:
-        raise RuntimeError(f"a sample meant for {blocks} blocks gave {found}")
-    return cuts if found else None
-
-
-def _block_of(place: str, cuts: str) -> str:
-    """How many of the sorted ``cuts`` lie before ``place``, by binary search; -1 for an uncut key."""
-    strides = array(str(MAX_BLOCKS >> shift) for shift in range(1, MAX_BLOCKS.bit_length()))
-    ahead = f"get({cuts}, _passed + _stride - 1) < {place}"
-    search = f"aggregate({strides}, 0, (_passed, _stride) -> IF({ahead}, _passed + _stride, _passed))"
-    return f"IF({cuts} IS NULL, -1, {search})"
+    return [cut for (cut,) in cuts.take(MAX_CUTS)]
+
+
+def _with_blocks(placed: DataFrame, cuts: list[str]) -> DataFrame:
+    """Add ``_block``, the number of cuts before a row's place, and whether its key ``_is_cut``.
+
+    The binary search is unrolled into one projection per step, which Spark compiles.
+    """
+    data_type = f"array<{placed.schema['_place'].dataType.simpleString()}>"
+    points = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), data_type))
+    block, place = F.col("_block"), F.col("_place")
+    blocked = placed.withColumn("_block", F.lit(0))
+    for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        passed = F.get(points, block + (stride - 1)) < place
+        blocked = blocked.withColumn("_block", F.when(passed, block + stride).otherwise(block))
+    below, above = (F.get(points, index)["_key"].eqNullSafe(place["_key"]) for index in (block - 1, block))
+    # Through a generator, so that a filter on these columns is not pushed down into every step.
+    return blocked.select(*placed.columns, F.inline(F.array(F.struct(block, (below | above).alias("_is_cut")))))

@@ -80,7 +80,8 @@ def net_changes(changes: DataFrame, table: Table) -> DataFrame:
     """
     # An INSERT writes null to the columns it leaves out, but the net change need not name them.
     naming = [
-        f"max_by(mod_type <> 'DELETE' AND {is_named(table, name)}, {_write_to(table, name, *COMMIT_ORDER)}) _named_{name}"
+        f"max_by(mod_type <> 'DELETE' AND {is_named(table, name)}, {_write_to(table, name, *COMMIT_ORDER)})"
+        f" AS _named_{name}"
         for name in table.value_names
     ]
     written = last_writes(changes, table, "count(*) AS changes", "bool_or(mod_type <> 'UPDATE') AS _replaces", *naming)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from keyfold.functions.ids import made_id
 from keyfold.functions.json_values import misfits
-from keyfold.functions.sql import array, literal, switch
+from keyfold.functions.sql import any_of, array, literal, switch
 from keyfold.functions.text import strip_each
 from keyfold.operators.derive import derive
 from keyfold.operators.extract import extract_rows
@@ -32,9 +32,10 @@ def shred(documents: DataFrame, mapping: Mapping, *kept: str) -> DataFrame:
     too_long or null. All tables are served by one pass and no shuffle.
     """
     found = extract_rows(documents, mapping, *dict.fromkeys([*kept, "seq", "entity_id"]))
+    stripped = strip_each(_with_fallbacks(mapping))
     flaws = switch("table_name", {mapped.name: _flaws(mapped) for mapped in mapping.mapped_tables})
     # Alone in a step, the checks would be compiled into one method too long for the JVM to optimize.
-    checked = derive(found, {"_texts": strip_each(_with_fallbacks(mapping))}, {"texts": _mended(mapping), "flaws": flaws})
+    checked = derive(found, {"_texts": stripped}, {"texts": _mended(mapping), "flaws": flaws})
     rows = checked.selectExpr(*kept, "table_name", "item_position", "texts", "flaws")
     if all(any(field.is_id for field in mapped.fields) for mapped in mapping.mapped_tables):
         return rows
@@ -54,12 +55,13 @@ def _mended(mapping: Mapping) -> str:
     """The stripped texts, with a made id in place of each missing one."""
     are_ids = {mapped.table: [field.is_id for field in mapped.fields] for mapped in mapping.mapped_tables}
     lacks_id = {
-        table.name: " OR ".join(["false", *(_is_empty(f"get(_texts, {i})") for i, is_id in enumerate(flags) if is_id)])
+        table.name: any_of(_is_empty(f"get(_texts, {index})") for index, is_id in enumerate(flags) if is_id)
         for table, flags in are_ids.items()
     }
     is_missing = f"{_is_empty('_text')} AND {per_table(mapping.tables, are_ids.get, 'array<boolean>')}[_i]"
     made = made_id("table_name", f"{column_names(mapping.tables)}[_i]", "item_position", "entity_id", "seq")
-    return f"IF({switch('table_name', lacks_id)}, transform(_texts, (_text, _i) -> IF({is_missing}, {made}, _text)), _texts)"
+    mended = f"transform(_texts, (_text, _i) -> IF({is_missing}, {made}, _text))"
+    return f"IF({switch('table_name', lacks_id)}, {mended}, _texts)"
 
 
 def _is_empty(text: str) -> str:
@@ -93,7 +95,7 @@ def preview(messages: DataFrame, mapping: Mapping) -> DataFrame:
 
 def made_id_names(table: Table) -> str:
     """For a shredded row of the table, the array of the columns whose ids were made."""
-    names = (f"IF(flaws[{index}] = 'missing_id', {literal(name)}, NULL)" for index, name in enumerate(table.column_names))
+    names = (f"IF(flaws[{i}] = 'missing_id', {literal(name)}, NULL)" for i, name in enumerate(table.column_names))
     return f"array_except({array(names)}, array(NULL))"
 
 
@@ -101,7 +103,8 @@ def made_ids(rows: DataFrame, mapping: Mapping) -> DataFrame:
     """One row per id that shredding had to make. The rows must have ``seq`` and ``entity_id``."""
     place = ("seq", "table_name", "item_position")
     missing = rows.selectExpr("*", "posexplode(flaws) AS (_i, _flaw)").where("_flaw = 'missing_id'")
-    return missing.selectExpr(*place, f"{column_names(mapping.tables)}[_i] AS column_name", "entity_id", "texts[_i] made_id")
+    names = column_names(mapping.tables)
+    return missing.selectExpr(*place, f"{names}[_i] AS column_name", "entity_id", "texts[_i] AS made_id")
 
 
 def rank_writes(rows: DataFrame, mapping: Mapping) -> DataFrame:

@@ -116,7 +116,8 @@ def column_change_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old and new value for every change to personal details and addresses."""
     exports = Exports(spark, data_dir)
-    trail = history.report_on_tables(history.audit_trail, exports.tables([CUSTOMERS, ADDRESS]), exports.change_records())
+    personal = exports.tables([CUSTOMERS, ADDRESS])
+    trail = history.report_on_tables(history.audit_trail, personal, exports.change_records())
     return trail.selectExpr(
         *("record_id", "mod_position", "column_name", "table_name", *ADDRESS.key),
         *("mod_type", "commit_timestamp", "old_value", "new_value"),

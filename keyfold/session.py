@@ -22,6 +22,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # One batch of ingestion needs more generated classes than Spark's cache holds by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 MAX_CONCURRENT_JOBS = 12
 
 
@@ -34,8 +41,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def get_session(app_name: str = "keyfold", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A prepared session without a web page. Master and sizes come from ``spark-submit`` or ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return prepare(builder.config(map={"spark.sql.session.timeZone": "UTC", **(settings or {})}).getOrCreate())
+    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    return prepare(builder.getOrCreate())
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

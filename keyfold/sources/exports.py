@@ -46,8 +46,9 @@ class Exports:
         )
         if keep_copies or table.name not in TABLES_WITH_COPIES:
             return rows
-        # Rows with one key are equal throughout. Going by the key lets Spark prune unused columns.
-        return rows.dropDuplicates(list(table.key))
+        # Rows with one key are equal throughout. Leaving the fixed-width values out of the comparison
+        # lets Spark prune them, while leaving a text out would make it sort in place of hashing.
+        return rows.dropDuplicates([c.name for c in table.columns if c.name in table.key or c.type == "string"])
 
     def tables(self, tables: Iterable[Table] = CUSTOMER_TABLES, keep_copies: bool = False) -> dict[Table, DataFrame]:
         return {table: self.table(table, keep_copies) for table in tables}

@@ -7,7 +7,6 @@ chooses a join.
 
 from __future__ import annotations
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,7 +15,6 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.sources.folders import OwnFolder
-from keyfold.sources.sizing import is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -29,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="keyfold-"))
     return context.getCheckpointDir()
@@ -43,16 +41,15 @@ def new_folder(spark: SparkSession, label: str) -> OwnFolder:
 def materialize(rows: DataFrame, read_by: str | None = None) -> DataFrame:
     """Compute the rows once and return them without their lineage.
 
-    ``read_by`` names a column of few values by which readers will filter; a large table is then
-    partitioned by it. The table lasts until the enclosing :func:`scratch_scope`, or else the
-    application, ends.
+    ``read_by`` names a column of few values by which readers will filter, and partitions the table
+    by it. The table lasts until the enclosing :func:`scratch_scope`, or else the application, ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     made = _made_in_scope.get()
     if made is not None:
         made.append(folder)
-    rows.write.parquet(folder.root, partitionBy=read_by if read_by and not is_small(rows) else None)
+    rows.write.parquet(folder.root, partitionBy=read_by)
     if made is None:
         folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.root)

@@ -47,6 +47,15 @@ def _stored_columns(table: Table) -> tuple[Column, ...]:
     return table.columns + table.hidden + ((Column(DELETED, "boolean"),) if table.key else ())
 
 
+def _narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a key. Where keys rise with time, their range lets the scan skip old files."""
+    first, data_type = keys.dtypes[0]
+    if data_type == "bigint":
+        low, high = keys.selectExpr(f"min({first})", f"max({first})").first()
+        rows = rows.where(F.col(first).between(low, high))
+    return rows.join(keys.distinct(), keys.columns, "left_semi")
+
+
 class Store:
     """The tables under one root folder."""
 
@@ -145,7 +154,8 @@ class Snapshot:
         table = self.tables[name]
         parts = self.parts.get(name, [])
         if not table.key:
-            rows = self._scan(table, [name] if self.appended.get(name) else []).where(f"{COMMIT_NUMBER} <= {self.number}")
+            folders = [name] if self.appended.get(name) else []
+            rows = self._scan(table, folders).where(f"{COMMIT_NUMBER} <= {self.number}")
         elif len(parts) <= 1:
             rows = self.newest(name, parts)
         else:
@@ -171,7 +181,7 @@ class Snapshot:
         table = self.tables[name]
         rows = self._scan(table, [_part_name(name, part) for part in parts])
         if keys is not None and not is_small(rows) and input_bytes(rows) > input_bytes(keys):
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
+            rows = _narrowed(rows, keys)
         if len(parts) <= 1:
             return rows.drop(COMMIT_NUMBER)
         values = struct(column.name for column in _stored_columns(table)[len(table.key) :])

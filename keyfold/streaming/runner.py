@@ -29,6 +29,9 @@ class Schedule:
 
     It takes one every ``interval_seconds`` for ever, or with ``until_caught_up`` works off what is
     there and ends. ``stop_when`` is asked after each commit and ends the stream before the next batch.
+
+    A batch takes all new files, so it never splits what was published together. ``files_per_batch``
+    limits it, which keeps messages in order only if each file follows on from the one before.
     """
 
     interval_seconds: float = 10

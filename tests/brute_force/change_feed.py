@@ -8,7 +8,9 @@ from tests.brute_force.model import SPECS, group, joined
 
 
 def _history_row(mod):
-    return dict(mod.values, destination=f"{mod.table.lower()}_changes", record_timestamp=mod.time, mod_type=mod.mod_type)
+    return dict(
+        mod.values, destination=f"{mod.table.lower()}_changes", record_timestamp=mod.time, mod_type=mod.mod_type
+    )
 
 
 def replicate_change_feed(data):
@@ -44,7 +46,9 @@ def apply_changes_to_store(data):
     tables = data.tables()
     for change in data.changes():
         model.apply_change(tables, change)
-    return [dict(row, table_name=name, row_key=joined(key)) for name, rows in tables.items() for key, row in rows.items()]
+    return [
+        dict(row, table_name=name, row_key=joined(key)) for name, rows in tables.items() for key, row in rows.items()
+    ]
 
 
 def compact_change_history(data):

@@ -33,7 +33,9 @@ def first_match_gate(data):
 
 def shred_customer_documents(data):
     for row in (row for m in data.documents(CUSTOMER) for row in m.rows):
-        yield dict(row.place, misfits=list(row.flaws.values()).count("wrong_type"), **model.without_made_ids(row.values))
+        yield dict(
+            row.place, misfits=list(row.flaws.values()).count("wrong_type"), **model.without_made_ids(row.values)
+        )
 
 
 def shred_product_documents(data):
@@ -64,7 +66,9 @@ def order_entity_writes(data):
     for name, messages in group(data.usable(), lambda m: m.name).items():
         rows = [row for m in sorted(messages, key=lambda m: m.time) for row in m.rows]
         for rank, row in enumerate(sorted(rows, key=lambda row: list(SPECS).index(row.table)), 1):
-            yield dict(row.place, entity_name=name, document_time=row.message.time, apply_rank=rank, group_size=len(rows))
+            yield dict(
+                row.place, entity_name=name, document_time=row.message.time, apply_rank=rank, group_size=len(rows)
+            )
 
 
 def latest_non_null_customers(data):
@@ -154,7 +158,9 @@ def reconcile_marks_with_store(data):
     accounts = Counter(customer for customer, _ in data.stored("Accounts"))
     for customer in marked.keys() ^ {key[0] for key in data.stored("Customers")}:
         problem = "mark_without_row" if customer in marked else "row_without_mark"
-        yield dict(customer_id=customer, problem=problem, last_timestamp=marked.get(customer), accounts=accounts[customer])
+        yield dict(
+            customer_id=customer, problem=problem, last_timestamp=marked.get(customer), accounts=accounts[customer]
+        )
 
 
 def unlisted_devices(data):
@@ -174,7 +180,9 @@ def balance_by_account_status(data):
         model.upsert(accounts, row)
     for status, keys in group(accounts, lambda key: accounts[key]["status"]).items():
         balance = sum(model.cents(accounts[key]["balance"]) for key in keys)
-        yield dict(status=status, accounts=len(keys), balance_cents=balance, versions=sum(versions[key] for key in keys))
+        yield dict(
+            status=status, accounts=len(keys), balance_cents=balance, versions=sum(versions[key] for key in keys)
+        )
 
 
 def product_price_changes(data):

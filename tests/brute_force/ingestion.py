@@ -26,7 +26,9 @@ def _write_singly(tables, messages, by_time=False):
 def _write_in_panes(tables, messages, pane_of):
     present = {(table, key) for table, rows in tables.items() for key in rows}
     rows = (row for m in messages for row in m.rows)
-    writes = group(rows, lambda row: (pane_of(row.message.publish_time), list(SPECS).index(row.table), row.message.entity))
+    writes = group(
+        rows, lambda row: (pane_of(row.message.publish_time), list(SPECS).index(row.table), row.message.entity)
+    )
     for (pane, _, entity), rows in sorted(writes.items()):
         orphan = any(row.parent and row.parent not in present for row in rows)
         outcome = "invalid" if any(row.flaws for row in rows) else "orphan" if orphan else "written"
@@ -36,17 +38,22 @@ def _write_in_panes(tables, messages, pane_of):
 
 
 def _final_rows(tables):
-    return [dict(model.without_made_ids(row), table_name=name) for name, rows in tables.items() for row in rows.values()]
+    return [
+        dict(model.without_made_ids(row), table_name=name) for name, rows in tables.items() for row in rows.values()
+    ]
 
 
 def create_declared_tables(data):
     tables = {"marks": (dict(entity_name="string", last_timestamp="timestamp"), 2)}
-    tables["staging"] = dict(table_name="string", mod_type="string", record_timestamp="timestamp", data_json="string"), 3
+    staging = dict(table_name="string", mod_type="string", record_timestamp="timestamp", data_json="string")
+    tables["staging"] = staging, 3
     for table, spec in SPECS.items():
         types = {name: kind if isinstance(kind, str) else "string" for name, kind in spec.kinds.items()}
         tables[table] = types, len(spec.key)
         if table in model.STORED:
-            tables[f"{table.lower()}_changes"] = dict(types, record_timestamp="timestamp", mod_type="string"), len(spec.key)
+            tables[f"{table.lower()}_changes"] = dict(
+                types, record_timestamp="timestamp", mod_type="string"
+            ), len(spec.key)
     for table, (types, required) in tables.items():
         rows = len(data.marks()) if table == "marks" else 0
         for index, (name, kind) in enumerate(types.items()):
@@ -120,7 +127,9 @@ def drain_on_sentinel(data):
     fresh, signals, since = {m.seq for m in data.fresh()}, [], set()
     for m in data.messages:
         if m.verdict == "sentinel":
-            signals.append(dict(seq=m.seq, drain_number=len(signals) + 1, messages=len(since), admitted=len(since & fresh)))
+            signals.append(
+                dict(seq=m.seq, drain_number=len(signals) + 1, messages=len(since), admitted=len(since & fresh))
+            )
             since = set()
         else:
             since.add(m.seq)

@@ -24,7 +24,9 @@ def capture_account_changes(data):
     for key, row in after.items():
         old, new = before.get(key), None if row["status"] == "Closed" else row
         if old != new:
-            written = {name: new[name] for name in SPECS["Accounts"].values if new and (not old or old[name] != new[name])}
+            written = {
+                name: new[name] for name in SPECS["Accounts"].values if new and (not old or old[name] != new[name])
+            }
             mod_type = "INSERT" if not old else "UPDATE" if new else "DELETE"
             names = ",".join(sorted(written))
             yield dict(written, customer_id=key[0], account_id=key[1], mod_type=mod_type, written_columns=names)
@@ -41,7 +43,9 @@ def foreign_key_orphans(data):
 
 
 def duplicate_key_check(data):
-    checks = [(table, "primary", SPECS[table].key) for table in model.STORED] + [("Devices", "device_id", ["device_id"])]
+    checks = [(table, "primary", SPECS[table].key) for table in model.STORED] + [
+        ("Devices", "device_id", ["device_id"])
+    ]
     for table, name, columns in checks:
         for key, rows in group(data.exported[table], lambda row, columns=columns: tuple(map(row.get, columns))).items():
             counts = dict(row_count=len(rows), distinct_rows=len({tuple(row.values()) for row in rows}))
@@ -66,7 +70,9 @@ def cascade_delete(data):
     for table, rows in data.tables().items():
         for key, row in rows.items():
             if key[0] in customers or (key[0], row.get("account_id")) in accounts:
-                yield dict(table_name=table, row_key=joined(key), cause="customer" if key[0] in customers else "account")
+                yield dict(
+                    table_name=table, row_key=joined(key), cause="customer" if key[0] in customers else "account"
+                )
 
 
 def merge_repeated_addresses(data):

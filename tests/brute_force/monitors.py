@@ -13,7 +13,9 @@ def stream_message_health(data):
 
     for (hour, kind), messages in group(data.messages, slot).items():
         sizes = [len(m.payload) for m in messages]
-        yield dict(hour_start=hour, kind=kind, messages=len(sizes), payload_bytes=sum(sizes), max_payload_bytes=max(sizes))
+        yield dict(
+            hour_start=hour, kind=kind, messages=len(sizes), payload_bytes=sum(sizes), max_payload_bytes=max(sizes)
+        )
 
 
 def stream_update_bursts(data):
@@ -45,7 +47,9 @@ def stream_balance_totals(data):
     for status, rows in group(tables["Accounts"].values(), lambda row: row["status"]).items():
         balances = [row["balance"] or 0 for row in rows]
         owing = sum(balance > 0 for balance in balances)
-        yield dict(status=status, accounts=len(rows), accounts_owing=owing, balance_cents=sum(map(model.cents, balances)))
+        yield dict(
+            status=status, accounts=len(rows), accounts_owing=owing, balance_cents=sum(map(model.cents, balances))
+        )
 
 
 def stream_overage_alerts(data):

@@ -13,4 +13,6 @@ def link_duplicate_customers(data):
         for contact in (contact for contact in contacts.items() if contact[1]):
             cluster |= clusters[holder.setdefault(contact, row["customer_id"])]
         clusters.update(dict.fromkeys(cluster, cluster))
-    return [dict(customer_id=own, cluster_id=min(cluster), cluster_size=len(cluster)) for own, cluster in clusters.items()]
+    return [
+        dict(customer_id=own, cluster_id=min(cluster), cluster_size=len(cluster)) for own, cluster in clusters.items()
+    ]

@@ -40,7 +40,7 @@ def spark(tmp_path_factory, pytestconfig):
 
 @pytest.fixture(scope="session")
 def sample() -> Data:
-    """Realistic tables, large enough to judge estimates and models on."""
+    """Realistic tables, large enough to measure estimates and models on."""
     return Data(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

@@ -27,7 +27,9 @@ SCHEMAS = {
         record_id=pa.int64(), table_name=pa.string(), mod_type=pa.string(), commit_timestamp=INSTANT, mods=MODS
     ),
     **{
-        f"stored_{table.lower()}": {name: ARROW_TYPES.get(kind, pa.string()) for name, kind in SPECS[table].kinds.items()}
+        f"stored_{table.lower()}": {
+            name: ARROW_TYPES.get(kind, pa.string()) for name, kind in SPECS[table].kinds.items()
+        }
         for table in STORED
     },
 }
@@ -37,8 +39,12 @@ TEXTS = ["Active", "Closed", "closed", "Paid", "PAID", "Overdue", "pending", "",
 ODD_IDS = [None, "", " ", 0, 42, "42", 7.5, 7.0, "7.5", True, 10**25, [], {"ref": "c1"}, "x" * 70, f"{HARD_SPACE}c1\n"]
 ODD_VALUES = {
     "text": [f"\t padded{WIDE_SPACE}", "x" * 120, 12, 1.25, False, {"b": [1, None], "a": "é"}, [], '{"b": 1}', "\x1f"],
-    "date": ["2025-02", "2025-02-30", "", "1975", "2025-1-5", "2025-01-01T00:00:00Z", 20250101, " 2024-03-01 ", "0000-01-01"],
-    "double": ["12.5", " 3 ", "12,50", "NaN", "Infinity", "1e2", "1e999", "", True, {"amount": 1}, 1e-7, -0.0, "1.", "1d"],
+    "date": [
+        "2025-02", "2025-02-30", "", "1975", "2025-1-5", "2025-01-01T00:00:00Z", 20250101, " 2024-03-01 ", "0000-01-01"
+    ],
+    "double": [
+        "12.5", " 3 ", "12,50", "NaN", "Infinity", "1e2", "1e999", "", True, {"amount": 1}, 1e-7, -0.0, "1.", "1d"
+    ],
     "bigint": ["15", "-3", 1.5, 20.0, "20.0", "007", "+5", 2**63, str(2**63), True, "", 1e20],
 }
 ODD_TIMES = [
@@ -47,11 +53,14 @@ ODD_TIMES = [
     *("2025-01-03T17:05:60Z", "2025-01-03T17:05:47+0100", "1969-12-31T23:59:59.5Z"),
 ]
 ODD_PAYLOADS = [
-    *(b"", b"  ", b"\xff\xfe", b"null", b"17", b'"ping"', b"[1]", b"{}", b"{'a': 1}", b'{"a": NaN}', b"1,2", b"\xed\xa0\x80"),
+    *(b"", b"  ", b"\xff\xfe", b"null", b"17", b'"ping"', b"[1]", b"{}", b"{'a': 1}"),
+    *(b'{"a": NaN}', b"1,2", b"\xed\xa0\x80"),
     *(b'{"done": true}', b'{"done": true}', b' {"done": true}\n', b'{"done":true}', b'{"a":1} x', b'{"a":1},0] x'),
     *(b'{"document_type": 0}', b'{"document_type": null}', b'{"document_type": " CustomerProfile"}', b"\xef\xbb\xbf{}"),
 ]
-ODD_JSON = [None, "", " ", HARD_SPACE, "null", " null ", "{}", "[]", "7", '{"status": "Act', '{"a": 1} x', '{"State": null}']
+ODD_JSON = [
+    None, "", " ", HARD_SPACE, "null", " null ", "{}", "[]", "7", '{"status": "Act', '{"a": 1} x', '{"State": null}'
+]
 
 
 def write_tables(folder, tables: dict[str, list[dict]]) -> str:
@@ -153,15 +162,23 @@ class OddData:
 
     def files(self, count: int) -> list[dict]:
         odd_elements = [None, 'a "text"', 1.5, [1, {"a": None}], {"done": True}, {"done": 1}, {"document_type": 5}]
-        arrays = [[self.document(index / count) for _ in range(6)] + [self.pick(odd_elements)] for index in range(count)]
+        arrays = [
+            [self.document(index / count) for _ in range(6)] + [self.pick(odd_elements)] for index in range(count)
+        ]
         bodies = [json.dumps(array, indent=self.pick([None, 2])) for array in [*arrays, odd_elements]]
-        bodies += [bodies[0], bodies[1][:-5], "", "[]", "{}", "null", "[1] x", '[{"done": 1, "done"' + " " * 200 + ": true}]"]
-        return [dict(file_id=index * 10**12 - 5, file_name=f"{index % 9}.json", body=b) for index, b in enumerate(bodies)]
+        bodies += [
+            bodies[0], bodies[1][:-5], "", "[]", "{}", "null", "[1] x", '[{"done": 1, "done"' + " " * 200 + ": true}]"
+        ]
+        return [
+            dict(file_id=index * 10**12 - 5, file_name=f"{index % 9}.json", body=b) for index, b in enumerate(bodies)
+        ]
 
     def marks(self) -> list[dict]:
         ids = dict(Customers="customer_id", Address="customer_id", Billing="billing_id", ProductsProfile="product_id")
         names = {f"{table}_{self.stored_value(column, 30)}" for table, column in ids.items() for _ in range(6)}
-        return [dict(entity_name=name, last_timestamp=self.instant(0.2)) for name in sorted(names | {"Customers_", "x"})]
+        return [
+            dict(entity_name=name, last_timestamp=self.instant(0.2)) for name in sorted(names | {"Customers_", "x"})
+        ]
 
     def mod(self, table: str) -> dict | None:
         spec = SPECS[table]

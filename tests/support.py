@@ -101,7 +101,11 @@ def product(product_id: object, second: int, **fields) -> dict:
 def message_table(payloads: Iterable[dict | bytes], first_seq: int = 0) -> pa.Table:
     """Documents or raw payloads as messages, published a second apart."""
     rows = [
-        dict(seq=seq, publish_time=at(seq), payload=payload if isinstance(payload, bytes) else json.dumps(payload).encode())
+        dict(
+            seq=seq,
+            publish_time=at(seq),
+            payload=payload if isinstance(payload, bytes) else json.dumps(payload).encode(),
+        )
         for seq, payload in enumerate(payloads, first_seq)
     ]
     return pa.Table.from_pylist(rows, pa.schema(SCHEMAS["topic_messages"]))

@@ -52,7 +52,8 @@ def test_the_steps_can_be_run_one_by_one(folder, capsys):
     for command in (
         f"setup --store {folder}/history {mapping}",
         f"publish --files {folder}/files --topic {folder}/topic",
-        f"ingest --source {folder}/topic/messages --store {folder}/store {mapping} --capture-changes --stop-after-drain",
+        f"ingest --source {folder}/topic/messages --store {folder}/store {mapping}"
+        " --capture-changes --stop-after-drain",
         f"replicate --feed {folder}/store/change_feed --store {folder}/history {mapping} --until-caught-up",
     ):
         main(command.split())

@@ -104,9 +104,13 @@ PATHS = st.lists(st.sampled_from("abcabc0"), min_size=1, max_size=3).map(".".joi
 
 
 @settings(max_examples=20, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(st.lists(PATHS, min_size=1, max_size=3), st.none() | PATHS, st.lists(st.dictionaries(NAMES, VALUES), min_size=40))
+@given(
+    st.lists(PATHS, min_size=1, max_size=3), st.none() | PATHS, st.lists(st.dictionaries(NAMES, VALUES), min_size=40)
+)
 def test_any_mapping_finds_what_walking_the_document_finds(spark, paths, items_path, contents):
-    mapping = mapping_of({f"v{i}": path for i, path in enumerate(paths)}, is_repeated=bool(items_path), repeated_path=items_path)
+    mapping = mapping_of(
+        {f"v{i}": path for i, path in enumerate(paths)}, is_repeated=bool(items_path), repeated_path=items_path
+    )
     expected = []
     for seq, root in enumerate(contents):
         starts = model.items_of(model.scoped(root, items_path, root)) if items_path else [root]

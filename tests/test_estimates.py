@@ -61,7 +61,9 @@ def test_lateness_quantiles(spark, tables):
 
 
 def test_usage_percentiles(spark, tables):
-    readings = [(row["plan_id"], name, row[name]) for row in tables.stored("Usage").values() for name in SPECS["Usage"].values]
+    readings = [
+        (row["plan_id"], name, row[name]) for row in tables.stored("Usage").values() for name in SPECS["Usage"].values
+    ]
     exact = group((reading for reading in readings if reading[2] is not None), lambda reading: reading[:2])
     rows = by_key(reports.approx_usage_percentiles(spark, tables.folder), "plan_id", "measure")
     assert rows.keys() == exact.keys()

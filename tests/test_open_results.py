@@ -23,8 +23,12 @@ def test_published_messages_parse_back_to_the_files_elements(spark, data):
 
 def test_republished_documents_shred_back_to_the_stored_rows(spark, data):
     tables = data.tables()
-    under = {table: group(rows.values(), lambda r: (r["customer_id"], r.get("account_id"))) for table, rows in tables.items()}
-    published = {(r["customer_id"], r["account_id"]): r for r in rows_of(ingestion.republish_stored_accounts(spark, data.folder))}
+    under = {
+        table: group(rows.values(), lambda r: (r["customer_id"], r.get("account_id"))) for table, rows in tables.items()
+    }
+    published = {
+        (r["customer_id"], r["account_id"]): r for r in rows_of(ingestion.republish_stored_accounts(spark, data.folder))
+    }
     assert published.keys() == {key for key in tables["Accounts"] if key[:1] in tables["Customers"]}
 
     def ordered(rows, *names):

@@ -37,7 +37,9 @@ def test_a_point_in_time_reaches_the_scan(plan):
 
 
 def test_key_checks_read_only_keys(plan):
-    read = set(re.findall(r"(\w+):\w+", " ".join(re.findall(r"ReadSchema: (.*)", plan(keyed_tables.foreign_key_orphans)))))
+    read = set(
+        re.findall(r"(\w+):\w+", " ".join(re.findall(r"ReadSchema: (.*)", plan(keyed_tables.foreign_key_orphans))))
+    )
     assert all(name.endswith("_id") or name == "period" for name in read)
 
 

@@ -19,18 +19,25 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 @pytest.mark.parametrize("keys", [["k"], []])
 def test_scan_in_blocks_equals_a_loop(spark, keys):
     pick = random.Random(0).choice
-    rows = [(pick(["hot", "hot", None, str(n)]), pick([None, 1, 1, 2]), n, pick([None] * 9 + [n % 17])) for n in range(600)]
+    rows = [
+        (pick(["hot", "hot", None, str(n)]), pick([None, 1, 1, 2]), n, pick([None] * 9 + [n % 17])) for n in range(600)
+    ]
     expected = []
     for key in {row[0] for row in rows} if keys else [None]:
         run = sorted((row for row in rows if not keys or row[0] == key), key=lambda row: (row[1] or 0, row[2]))
         for index, row in enumerate(run):
             earlier, upto, later, every = (
-                [r[3] for r in part if r[3] is not None] for part in (run[:index], run[: index + 1], run[index + 1 :], run)
+                [r[3] for r in part if r[3] is not None]
+                for part in (run[:index], run[: index + 1], run[index + 1 :], run)
             )
             nearest = (earlier[-1] if earlier else None, later[0] if later else None)
             expected.append((row[2], max(earlier, default=None), sum(upto), *nearest, sum(every)))
     columns = dict(
-        a=before("max", "v"), b=through("sum", "v"), c=before("nearest", "v"), d=after("nearest", "v"), e=whole("sum", "v")
+        a=before("max", "v"),
+        b=through("sum", "v"),
+        c=before("nearest", "v"),
+        d=after("nearest", "v"),
+        e=whole("sum", "v"),
     )
     with settings(spark, LARGE):
         scanned = scan(spark.createDataFrame(rows, "k string, t int, n int, v int"), keys, ["t", "n"], **columns)
@@ -70,7 +77,10 @@ def test_an_interval_join_in_shards_makes_every_pair_once(spark):
     pick = random.Random(0).choice
     events, earlier = ([(pick("aaab"), n, at(pick(range(40)))) for n in range(80)] for _ in range(2))
     expected = [(n, m) for k, n, t in events for j, m, u in earlier if k == j and 0 <= (t - u).total_seconds() <= 10]
-    sides = spark.createDataFrame(events, "k string, n int, t timestamp"), spark.createDataFrame(earlier, "k string, m int, u timestamp")
+    sides = (
+        spark.createDataFrame(events, "k string, n int, t timestamp"),
+        spark.createDataFrame(earlier, "k string, m int, u timestamp"),
+    )
     with settings(spark, {**LARGE, **NO_BROADCAST}):
         assert tuples(interval_join(*sides, ["k"], ("t", "u"), seconds=10, shard_rows=6), "n", "m") == sorted(expected)
 

@@ -29,18 +29,24 @@ def test_triage_puts_every_message_in_one_table(spark, data, store):
 
 def test_validation_puts_every_row_in_one_table(spark, data, store):
     documents.validate_mapped_rows(spark, data.folder, store.folder.root)
-    expected = Counter("rejected_rows" if row.flaws else f"valid_{row.table}" for m in data.documents() for row in m.rows)
+    expected = Counter(
+        "rejected_rows" if row.flaws else f"valid_{row.table}" for m in data.documents() for row in m.rows
+    )
     assert Counter(store.snapshot().appended) == expected
 
 
 def test_a_top_down_load_leaves_no_row_without_its_parent(spark, data, store):
-    assert_each_row_is_stored_or_reported(data, store, keyed_tables.load_store_by_hierarchy(spark, data.folder, store.folder.root))
+    assert_each_row_is_stored_or_reported(
+        data, store, keyed_tables.load_store_by_hierarchy(spark, data.folder, store.folder.root)
+    )
     loaded = {table: store.read(table.name) for table in CUSTOMER_TABLES}
     assert broken_foreign_keys(loaded).where("parent_table <> 'Devices'").isEmpty()
 
 
 def test_a_cascade_keeps_all_other_rows_and_a_rerun_deletes_nothing(spark, data, store):
-    assert_each_row_is_stored_or_reported(data, store, keyed_tables.cascade_delete(spark, data.folder, store.folder.root))
+    assert_each_row_is_stored_or_reported(
+        data, store, keyed_tables.cascade_delete(spark, data.folder, store.folder.root)
+    )
     left = {table: store.read(table.name) for table in CUSTOMER_TABLES}
     assert delete_with_descendants(left, {ACCOUNTS: left[ACCOUNTS].where("status = 'Closed'")}, store).isEmpty()
 
