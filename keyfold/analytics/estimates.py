@@ -50,14 +50,15 @@ def hot_entities(documents: DataFrame, share: float = 0.0015) -> DataFrame:
     Counts are off by less than a quarter of that share of the total, whatever the input's order.
     """
     tracked = int(16 / share)
-    sketches = documents.groupBy(F.expr(f"pmod(spark_partition_id(), {_MERGE_TASKS})")).agg(
-        F.expr(f"approx_top_k_accumulate(entity_name, {tracked}) AS sketch"), F.expr("count(*) AS documents")
+    # Spark cannot combine no sketches at all, so one null name always goes in.
+    names = documents.selectExpr("entity_name").union(documents.sparkSession.sql("SELECT string(NULL)"))
+    sketches = names.groupBy(F.expr(f"pmod(spark_partition_id(), {_MERGE_TASKS})")).agg(
+        F.expr(f"approx_top_k_accumulate(entity_name, {tracked}) AS sketch"), F.expr("count(entity_name) AS documents")
     )
     return (
         sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(documents) AS total_documents")
-        .where("total_documents > 0")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {int(2 / share)}))", "total_documents")
-        .where(f"count >= {share} * total_documents")
+        .where(f"item IS NOT NULL AND count >= {share} * total_documents")
         .selectExpr("item AS entity_name", "count AS estimated_documents", "total_documents")
     )
 

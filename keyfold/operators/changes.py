@@ -28,6 +28,7 @@ from keyfold.sources.sizing import spread
 
 MOD_TYPES = ("INSERT", "UPDATE", "DELETE")
 COMMIT_ORDER = ("commit_timestamp", "record_id", "mod_position")
+ROW_CHANGE = (*COMMIT_ORDER, "mod_type", "table_name", "texts", "named")
 
 # How a feed names its own tables (the prefix in exact case, the names in any), and the columns by
 # which its own bookkeeping rows are known (exact case).
@@ -147,7 +148,7 @@ def audit_mods(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
 def sound_changes(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """The mods of the records that pass every check, as tagged rows. An unsound mod is skipped alone."""
     mods = check_mods(flatten_mods(records), tables)
-    return mods.where("verdict = 'ok'").selectExpr(*COMMIT_ORDER, "mod_type", "table_name", "texts", "named")
+    return mods.where("verdict = 'ok'").selectExpr(*ROW_CHANGE)
 
 
 def row_changes(records: DataFrame, tables: Sequence[Table]) -> DataFrame:

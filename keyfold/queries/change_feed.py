@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.analytics import accounts, history
+from keyfold.analytics import accounts, feed_quality, history
 from keyfold.functions.times import utc_day
 from keyfold.jobs import feed
 from keyfold.operators.changes import audit_mods, table_changes
@@ -69,6 +69,17 @@ def audit_change_mods(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_mods(Exports(spark, data_dir).change_records(), CUSTOMER_TABLES)
 
 
+def change_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each table's records come twice or late, and how late."""
+    return feed_quality.lateness(Exports(spark, data_dir).change_records())
+
+
+def replication_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that end up wrong in a replica for want of the changes that replication cut off."""
+    exports = Exports(spark, data_dir)
+    return feed_quality.drift(exports.tables(), exports.change_records())
+
+
 def backfill_product_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Create and fill history tables for the product tables, and give their rows."""
     exports, dataset = open_run(spark, data_dir, out)

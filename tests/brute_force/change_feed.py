@@ -37,6 +37,20 @@ def audit_change_mods(data):
         yield dict(mod.origin, verdict=mod.verdict(), destination=destination, cut_off=mod.cut_off)
 
 
+def replication_drift(data):
+    source, replica = data.tables(), data.tables()
+    for change in data.changes():
+        for tables in [source] if change.cut_off else [source, replica]:
+            model.apply_change(tables, change)
+    for table in model.STORED:
+        for key in source[table].keys() | replica[table].keys():
+            right, held = source[table].get(key), replica[table].get(key)
+            names = sorted(name for name in SPECS[table].values if right and (not held or held[name] != right[name]))
+            problem = "missing" if not held else "differs" if right else "extra"
+            if right != held:
+                yield dict(table_name=table, row_key=joined(key), problem=problem, columns=",".join(names))
+
+
 def backfill_product_history(data):
     tables = model.TABLES_OF[model.PRODUCT]
     return [_history_row(mod) | mod.origin for mod in data.mods if mod.verdict(tables, mod_types=None) == "ok"]
