@@ -17,6 +17,9 @@ from keyfold.sources.scratch import materialize
 
 HASHED_TERMS = 1 << 16
 
+# The model has a weight per type and hashed term and goes to every task, so many types get fewer terms.
+MAX_WEIGHTS = 1 << 24
+
 _WORD = literal(r"[\p{L}\p{N}]+")
 
 
@@ -40,10 +43,14 @@ def predicted_issue_types(tickets: DataFrame, split: date) -> DataFrame:
         .agg(F.expr("double(count(*)) AS weight"))
         .selectExpr("issue_type", "weight", f"{_terms('text')} AS terms")
     )
-    if examples.isEmpty():
+    type_count = examples.selectExpr("issue_type").distinct().count()
+    if type_count > MAX_WEIGHTS:
+        raise ValueError(f"{type_count} issue types are too many to learn")
+    if not type_count:
         return others.selectExpr(*TICKETS.key, "issue_type", "CAST(NULL AS string) AS predicted_type")
     types = StringIndexer(inputCol="issue_type", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
+    terms = min(HASHED_TERMS, MAX_WEIGHTS // type_count)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=terms, binary=True)
     model = Pipeline(stages=[hashing, NaiveBayes(weightCol="weight", smoothing=0.01)]).fit(types.transform(examples))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels)
     return naming.transform(model.transform(others)).selectExpr(*TICKETS.key, "issue_type", "predicted_type")

@@ -96,7 +96,6 @@ def check_mods(mods: DataFrame, tables: Sequence[Table], any_mod_type: bool = Fa
     given = f"transform({names}, _name -> coalesce(keys[_name], new_values[_name]))"
     second_look = let("_data", CHANGE_DATA, f"transform({names}, _name -> {as_column_text('_data[_name]')})")
     has_name = "_text IS NOT NULL OR map_contains_key(new_values, _name) OR map_contains_key(keys, _name) IS TRUE"
-    doubts = switch("table_name", {table.name: _needs_second_look(table) for table in tables})
     verdict = f"""CASE
         WHEN defect IS NOT NULL THEN defect
         WHEN table_name IS NULL THEN 'no_destination'
@@ -107,19 +106,29 @@ def check_mods(mods: DataFrame, tables: Sequence[Table], any_mod_type: bool = Fa
         mods,
         {"table_name": f"{spellings}[lower(sent_table)]"},
         {"_given": given},
-        {"texts": f"IF({doubts} OR exists(map_values(keys), _key -> _key IS NULL), {second_look}, _given)"},
+        {"texts": f"IF({_needs_second_look(tables)}, {second_look}, _given)"},
         {"named": f"zip_with({names}, texts, (_name, _text) -> {has_name})", "verdict": verdict},
     )
 
 
-def _needs_second_look(table: Table) -> str:
-    """Whether any text may stand for a value that the plain reading of the JSON does not spell as columns do."""
+def _needs_second_look(tables: Sequence[Table]) -> str:
+    """Whether the quick reading of a mod may be wrong, so that it must be parsed again as variants.
+
+    That reading finds the first of repeated names, lets a null key lose to a new value, and spells
+    objects, arrays and fractions in its own way.
+    """
     beginnings = {"string": MAYBE_NOT_A_STRING, "double": '"'}
-    return any_of(
-        f"get(_given, {index}) RLIKE {literal('^' + beginnings[column.type])}"
-        for index, column in enumerate(table.columns)
-        if column.type in beginnings
-    )
+
+    def oddly_spelled(table: Table) -> str:
+        return any_of(
+            f"get(_given, {index}) RLIKE {literal('^' + beginnings[column.type])}"
+            for index, column in enumerate(table.columns)
+            if column.type in beginnings
+        )
+
+    repeats = (f"size(array_distinct(map_keys({part}))) < size({part})" for part in ("keys", "new_values"))
+    spellings = switch("table_name", {table.name: oddly_spelled(table) for table in tables})
+    return any_of([*repeats, "exists(map_values(keys), _key -> _key IS NULL)", spellings])
 
 
 def _verdict_on_values(table: Table) -> str:

@@ -147,9 +147,10 @@ def build_mapping(content: dict) -> Mapping:
     by_type: dict[str, list[_TableEntry]] = {}
     for entry in entries:
         by_type.setdefault(entry.document_type, []).append(entry)
+    mapped = [entry.mapped_table(is_first=entry is _first(by_type[entry.document_type])) for entry in entries]
     mapping = Mapping(
         document_types=tuple(_document_type(name, group) for name, group in by_type.items()),
-        mapped_tables=tuple(sorted((entry.mapped_table() for entry in entries), key=lambda t: t.write_order)),
+        mapped_tables=tuple(sorted(mapped, key=lambda table: table.write_order)),
         gate=content.get("gate", "entity"),
         precedence=content.get("precedence", "arrival"),
     )
@@ -157,10 +158,13 @@ def build_mapping(content: dict) -> Mapping:
     return mapping
 
 
+def _first(entries: list[_TableEntry]) -> _TableEntry:
+    return min(entries, key=lambda entry: entry.write_order)
+
+
 def _document_type(name: str, entries: list[_TableEntry]) -> DocumentType:
-    primary = min(entries, key=lambda entry: entry.write_order)
     gate_keys = tuple(key for entry in entries if (key := entry.gate_key()))
-    return DocumentType(name, primary.gate_key(), primary.time_path(), gate_keys)
+    return DocumentType(name, _first(entries).gate_key(), _first(entries).time_path(), gate_keys)
 
 
 def _check(mapping: Mapping) -> None:
@@ -233,12 +237,12 @@ class _TableEntry:
         needs = self.entry.get("gate_needs_items") or (self.is_repeated and self.entry.get("repeated_path"))
         return GateKey(self.name, paths, _path(needs)) if paths else None
 
-    def mapped_table(self) -> MappedTable:
+    def mapped_table(self, is_first: bool) -> MappedTable:
         # An untyped time field only dates the document. It is stored if it is declared with a type.
         stored = {name: field for name, field in self.fields.items() if name != TIME_FIELD or "type" in field}
         if not stored:
             raise MappingError(f"table {self.name} has no fields")
-        key = self._storage_key(stored)
+        key = self._storage_key(stored, is_first)
         ordered = [stored[name] for name in (*key, *(name for name in stored if name not in key))]
         table = Table(
             name=self.name,
@@ -253,13 +257,13 @@ class _TableEntry:
         fields = tuple(self._field(field) for field in ordered)
         return MappedTable(table, self.document_type, fields, self._items_path(), self.write_order)
 
-    def _storage_key(self, stored: dict) -> tuple[str, ...]:
-        key = _names(self.entry.get("storage_key") or self.entry.get("primary_key"))
-        if all(name in stored for name in key):
-            return key
-        if "storage_key" in self.entry:
+    def _storage_key(self, stored: dict, is_first: bool) -> tuple[str, ...]:
+        """The stated key, else the primary key; a later table may have many rows per mark, so its ids join that."""
+        stated, primary = _names(self.entry.get("storage_key")), _names(self.entry.get("primary_key"))
+        if not stored.keys() >= set(stated):
             raise MappingError(f"the storage_key of {self.name} names a column that it lacks")
-        return ()
+        ids = () if is_first else (name for name, field in stored.items() if self._field(field).is_id)
+        return stated or tuple(dict.fromkeys([*(primary if stored.keys() >= set(primary) else ()), *ids]))
 
     def _items_path(self) -> Path | None:
         if not self.is_repeated:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.analytics import document_quality, from_documents
 from keyfold.jobs import archive
+from keyfold.operators.extract import extract_rows
 from keyfold.operators.gate import freshness_verdicts
 from keyfold.operators.messages import documents, usable_documents
 from keyfold.operators.shred import IS_VALID, made_ids, preview, rank_writes, shred
@@ -75,7 +76,7 @@ def assign_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_entity_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's rows in the order of writing: parents first, then oldest first."""
     usable = usable_documents(Exports(spark, data_dir).messages(), FULL_MAPPING)
-    rows = shred(usable, FULL_MAPPING.ids_only(), "seq", "entity_name", "document_time")
+    rows = extract_rows(usable, FULL_MAPPING.ids_only(), "seq", "entity_name", "document_time")
     places = rows.selectExpr("seq", "table_name", "item_position", "entity_name", "document_time")
     return rank_writes(places, FULL_MAPPING)
 

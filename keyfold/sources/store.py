@@ -56,6 +56,15 @@ def _narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys.distinct(), keys.columns, "left_semi")
 
 
+def _finish(folder: Folder, marker: dict) -> None:
+    """Move a decided commit's rows into place and publish it. Safe to repeat."""
+    number = marker["number"]
+    for name in marker["written"]:
+        if not folder.exists(_part_name(name, number)):
+            folder.rename(f"{marker['staged']}/{name}", _part_name(name, number))
+    folder.rename(_marker_name(number, "decided"), _marker_name(number))
+
+
 class Store:
     """The tables under one root folder."""
 
@@ -80,7 +89,7 @@ class Store:
         """Start a commit, first finishing one that a crash interrupted."""
         decided = _marker_name(self._latest_number() + 1, "decided")
         if self.folder.exists(decided):
-            self._finish(json.loads(self.folder.read_text(decided)))
+            _finish(self.folder, json.loads(self.folder.read_text(decided)))
         return Commit(self.snapshot())
 
     def create(self, tables: Iterable[Table]) -> Snapshot:
@@ -123,14 +132,6 @@ class Store:
                 step //= 2
         return latest
 
-    def _finish(self, marker: dict) -> None:
-        """Move a decided commit's rows into place and publish it. Safe to repeat."""
-        number = marker["number"]
-        for name in marker["written"]:
-            if not self.folder.exists(_part_name(name, number)):
-                self.folder.rename(f"{marker['staged']}/{name}", _part_name(name, number))
-        self.folder.rename(_marker_name(number, "decided"), _marker_name(number))
-
 
 class Snapshot:
     """A store's tables as of one commit.
@@ -278,34 +279,39 @@ class Commit:
         """
         base, store = self.base, self.base.store
         staging = OwnFolder(store.spark, store.path(_STAGING), "commit")
-        counts = concurrently(store.spark, lambda name: self._stage(name, staging), self._writes)
-        written = {name: count for name, count in zip(self._writes, counts) if count}
-        if not written and (self._tables, self._parts, self.progress) == (base.tables, base.parts, base.progress):
+        try:
+            counts = concurrently(store.spark, lambda name: self._stage(name, staging), self._writes)
+            if store.folder.exists(_marker_name(self.number)):
+                raise FileExistsError(f"another writer made commit {self.number} in {store.folder.root}")
+        except Exception:
             staging.remove()
-            return base
-        marker = {
+            raise
+        written = {name: count for name, count in zip(self._writes, counts) if count}
+        published = base
+        if written or (self._tables, self._parts, self.progress) != (base.tables, base.parts, base.progress):
+            for name in (_MARKERS, *(self._tables.keys() - base.tables.keys())):
+                store.folder.make(name)
+            marker = self._marker(written, staged=f"{_STAGING}/{staging.name}")
+            staging.write_text("marker.json", json.dumps(marker))
+            # From this rename on the commit is bound to happen, if need be when the next one begins.
+            store.folder.rename(f"{marker['staged']}/marker.json", _marker_name(self.number, "decided"))
+            _finish(store.folder, marker)
+            published = Snapshot(store, marker)
+        staging.remove()
+        return published
+
+    def _marker(self, written: dict[str, int], staged: str) -> dict:
+        logs = (name for name, table in self._tables.items() if not table.key)
+        return {
             "number": self.number,
             "time": self.time.isoformat(),
             "tables": {name: table.to_dict() for name, table in self._tables.items()},
             "parts": {name: [*parts, self.number] if name in written else parts for name, parts in self._parts.items()},
-            "appended": {
-                name: base.appended.get(name, 0) + written.get(name, 0)
-                for name, table in self._tables.items()
-                if not table.key
-            },
+            "appended": {name: self.base.appended.get(name, 0) + written.get(name, 0) for name in logs},
             "written": written,
             "progress": self.progress,
-            "staged": f"{_STAGING}/{staging.name}",
+            "staged": staged,
         }
-        for name in (_MARKERS, *(self._tables.keys() - base.tables.keys())):
-            store.folder.make(name)
-        if store.folder.exists(_marker_name(self.number)):
-            raise FileExistsError(f"another writer made commit {self.number} in {store.folder.root}")
-        staging.write_text("marker.json", json.dumps(marker))
-        store.folder.rename(f"{marker['staged']}/marker.json", _marker_name(self.number, "decided"))
-        store._finish(marker)
-        staging.remove()
-        return Snapshot(store, marker)
 
     def _stage(self, name: str, staging: Folder) -> int:
         table, rows = self._tables[name], self._writes[name]

@@ -26,6 +26,8 @@ def spark(tmp_path_factory, pytestconfig):
         settings={
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
+            # Tests are many short jobs, which end before the optimizing compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -146,6 +146,7 @@ class OddData:
             f"{WIDE_SPACE}{text}\n",
             text[:-9],
             '{"customer_id": "overruled", "usage": 1, ' + text[1:],
+            text.replace('": {"', '": {"product_id": "repeated", "status": "repeated", "'),
             text.replace("CustomerProfile", "\\" + "u0043ustomerProfile"),
         ]
         return (self.pick(spellings) if self.sometimes(0.1) else text).encode()
@@ -186,6 +187,9 @@ class OddData:
         names = [name for name in spec.kinds if self.sometimes(0.1 if name in spec.key else 0.5)]
         values = {name: self.json_value(name, spec.kinds[name]) for name in names}
         mod = dict(keys_json=json.dumps(keys), new_values_json=json.dumps(values | self.pick([{}, {}, {"Status": 1}])))
+        if self.sometimes(0.1):
+            part = self.pick(list(mod))
+            mod[part] = mod[part].replace('{"', f'{{"{self.pick(list(spec.kinds))}": "repeated", "', 1)
         if self.sometimes(0.1):
             mod[self.pick(list(mod))] = self.pick(ODD_JSON)
         return None if self.sometimes(0.01) else mod

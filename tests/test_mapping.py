@@ -20,6 +20,12 @@ def test_a_mapping_needs_no_types_or_storage_key():
     assert mapping.document_types[0].entity.paths == (("a", "id"),)
 
 
+def test_a_later_table_is_keyed_by_all_its_ids_by_default():
+    fields = {"t_id": "a.id", "part_id": "id", "label": "label"}
+    tables = [entry(name, primary_key="t_id", fields=fields) for name in ("T", "Parts")]
+    assert [table.key for table in build_mapping({"tables": tables}).tables] == [("t_id",), ("t_id", "part_id")]
+
+
 def test_a_primary_key_may_be_several_columns_or_paths():
     mapping = build_mapping({"tables": [entry(primary_key="t_id, b.other", storage_key=["t_id"])]})
     assert mapping.document_types[0].entity.paths == (("a", "id"), ("b", "other"))
@@ -57,7 +63,7 @@ def test_tables_are_written_by_write_order_and_gate_in_file_order():
         ([entry(fields={"a": {"path": "a", "type": "money"}})], "the type must"),
         ([entry(storage_key=["absent"])], "lacks"),
         ([entry("Child", parent="T"), entry()], "after its parent"),
-        ([entry(primary_key="t_id"), entry("Child", parent="T")], "must begin with"),
+        ([entry(primary_key="t_id"), entry("Child", parent="T", fields={"own_id": "id"})], "must begin with"),
         ([entry("a", primary_key="t_id"), entry("a_b", primary_key="t_id")], "could not be told"),
     ],
 )
