@@ -16,6 +16,7 @@ from keyfold.functions.times import parse_date, parse_instant, utc_day
 from keyfold.operators.gate import freshness_verdicts
 from keyfold.operators.joins import lookup, union_all
 from keyfold.operators.messages import PAYLOAD_TEXT, documents, time_text, triage, usable_documents
+from keyfold.operators.ordered import scan, through
 from keyfold.operators.shred import HAS_ALL_IDS, shred
 from keyfold.operators.tagged import per_table, table_rows
 from keyfold.plans.catalog import ACCOUNT_KEY, ACCOUNTS, CUSTOMER_MAPPING, CUSTOMERS, DEVICES, USAGE
@@ -157,14 +158,9 @@ def progress_by_day(messages: DataFrame, marks: DataFrame, mapping: Mapping) ->
         marks.selectExpr("1 AS new_marks"),
     ]
     counts = ("messages", "usable", "admitted", "new_marks")
-    # The stored marks have no day and sort first. The window sees one row per calendar day.
-    return (
-        union_all(events)
-        .groupBy("publish_day")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
-        .selectExpr("*", "sum(new_marks) OVER (ORDER BY publish_day) AS total_marks")
-        .where("publish_day IS NOT NULL")
-    )
+    days = union_all(events).groupBy("publish_day").agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in counts))
+    # The stored marks have no day, so they come before the first.
+    return scan(days, [], ["publish_day"], total_marks=through("sum", "new_marks")).where("publish_day IS NOT NULL")
 
 
 def repaired_usage(messages: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from keyfold.jobs.republish import account_documents
 from keyfold.jobs.setup import create_tables, describe_tables
 from keyfold.operators.joins import union_all
 from keyfold.operators.messages import SENTINEL
+from keyfold.operators.ordered import number_rows
 from keyfold.operators.tagged import stacked
 from keyfold.operators.upsert import latest_non_null
 from keyfold.plans.catalog import (
@@ -176,10 +177,9 @@ def ingest_stop_at_mark_count(
     start_forwarding(messages, FULL_MAPPING, store, schedule).awaitTermination()
     at_stop = store.snapshot()
     made = at_stop.read(ADMITTED_MESSAGES.name).groupBy("entity_name").agg(F.expr("min(seq) AS first_seq"))
-    first = made.orderBy("first_seq").limit(threshold)
-    return first.selectExpr(
-        "*", "row_number() OVER (ORDER BY first_seq) AS mark_number", f"{count_marks(at_stop)}L AS marks_at_stop"
-    )
+    first = number_rows(made.orderBy("first_seq").limit(threshold), ["first_seq"], "number", start=1)
+    saved = count_marks(at_stop)
+    return first.selectExpr("entity_name", "first_seq", "int(number) AS mark_number", f"{saved}L AS marks_at_stop")
 
 
 def mark_table_snapshots(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from keyfold.operators.replay import as_inserts, last_write_columns, last_writes
 from keyfold.plans.catalog import ACCOUNT_KEY, ACCOUNTS, DEVICES, PLANS, TICKETS, USAGE
 from keyfold.plans.tables import Table, optional, required
 from keyfold.sources.scratch import materialize
+from keyfold.sources.sizing import is_small
 from keyfold.sources.store import Commit, Store
 from keyfold.sources.streams import change_stream
 from keyfold.streaming.feed import unseen_records
@@ -181,7 +182,16 @@ def start_tickets_after_device_change(
         return interval_join(tickets, devices, ACCOUNT_KEY, ("ticket_commit", "device_commit"), lookback_seconds)
 
     def kept_for(table: Table, arrived: DataFrame, commit: Commit) -> DataFrame:
-        return lookup(commit.read(table.name), arrived.selectExpr(*ACCOUNT_KEY).distinct(), ACCOUNT_KEY, "left_semi")
+        """The kept events that newly arrived ones of the other side could pair with."""
+        kept = commit.read(table.name)
+        if is_small(kept):
+            return kept
+        # Both sides end with their commit time. Bounding it lets the scan skip most old files.
+        bounds = (f"unix_seconds({bound}({arrived.columns[-1]}))" for bound in ("min", "max"))
+        first, last = map(F.lit, arrived.selectExpr(*bounds).first())
+        near = F.timestamp_seconds(first - lookback_seconds), F.timestamp_seconds(last + lookback_seconds + 1)
+        accounts = arrived.selectExpr(*ACCOUNT_KEY).distinct()
+        return lookup(kept.where(F.col(kept.columns[-1]).between(*near)), accounts, ACCOUNT_KEY, "left_semi")
 
     def match(records: DataFrame, commit: Commit) -> None:
         unseen = unseen_records(records_of(records, [TICKETS, DEVICES]), commit, TICKET_DEVICE_PAIRS.name)

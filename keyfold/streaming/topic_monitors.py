@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyfold.operators.joins import union_all
+from keyfold.operators.joins import lookup, union_all
 from keyfold.operators.messages import triage, usable_documents
 from keyfold.operators.ordered import before, scan, through
 from keyfold.plans.mapping import Mapping
@@ -76,6 +76,13 @@ def _combined(bursts: DataFrame) -> DataFrame:
     )
 
 
+def _within_reach(bursts: DataFrame, singles: DataFrame, gap_seconds: int) -> DataFrame:
+    """The bursts that had not ended for good before their entity's earliest new message."""
+    earliest = singles.groupBy("entity_name").agg(F.expr("min(first_publish_time) AS _earliest"))
+    reachable = f"last_publish_time + INTERVAL {gap_seconds} SECONDS >= _earliest"
+    return lookup(bursts, earliest, ["entity_name"], "inner").where(reachable).drop("_earliest")
+
+
 def start_update_bursts(
     source: str,
     mapping: Mapping,
@@ -98,7 +105,7 @@ def start_update_bursts(
                 "document_time AS newest_document_time",
             )
         )
-        known = commit.find(UPDATE_BURSTS.name, singles.selectExpr("entity_name"))
+        known = _within_reach(commit.find(UPDATE_BURSTS.name, singles.selectExpr("entity_name")), singles, gap_seconds)
         merged = materialize(merge_bursts(union_all([known, singles]), gap_seconds))
         absorbed = known.join(merged, list(UPDATE_BURSTS.key), "left_anti").selectExpr("*", f"true AS {DELETED}")
         commit.put(UPDATE_BURSTS.name, union_all([merged, absorbed]))

@@ -1,27 +1,39 @@
 """Every query with a fixed result gives the rows that plain Python gets, one message or change at a time."""
 
 import inspect
-from importlib import import_module
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from keyfold.queries import named_queries
+from tests.brute_force import change_feed, documents, ingestion, keyed_tables, monitors, reports
 from tests.support import assert_same_rows
 
-MODULES = ("documents", "ingestion", "keyed_tables", "change_feed", "monitors", "reports")
+EXPECTED = {
+    name: function
+    for module in (ingestion, documents, keyed_tables, change_feed, monitors, reports)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
 
 
-def _pairs():
-    for module in MODULES:
-        brute_force, queries = import_module(f"tests.brute_force.{module}"), import_module(f"keyfold.queries.{module}")
-        for name, expected in inspect.getmembers(brute_force, inspect.isfunction):
-            if expected.__module__ == brute_force.__name__ and not name.startswith("_"):
-                yield pytest.param(getattr(queries, name), expected, id=name)
-
-
-@pytest.mark.parametrize(("query", "expected"), list(_pairs()))
-def test_query_matches_brute_force(spark, data, query, expected):
+def compare(spark, data, name):
+    query = named_queries()[name]
     # Streams take several batches here, so that what they carry from batch to batch is tested too.
     # The exception is the one whose panes end with their batch, which the brute force knows nothing of.
-    in_batches = "batches" in inspect.signature(query).parameters and query.__name__ != "ingest_by_timed_panes"
-    options = {"batches": 3} if in_batches else {}
-    assert_same_rows(query(spark, data.folder, **options), expected(data))
+    in_batches = "batches" in inspect.signature(query).parameters and name != "ingest_by_timed_panes"
+    assert_same_rows(query(spark, data.folder, **{"batches": 3} if in_batches else {}), EXPECTED[name](data))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data):
+    """The selected comparisons, a few at a time: on small rows one query leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, spark, data, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", EXPECTED)
+def test_query_matches_brute_force(comparisons, name):
+    comparisons[name].result()

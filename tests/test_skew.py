@@ -105,9 +105,14 @@ def test_components_of_a_long_shuffled_chain_and_a_crowd(spark):
         change_feed.account_version_history,
         change_feed.bills_with_account_state,
         change_feed.staging_change_log,
-        monitors.stream_update_bursts,
     ],
 )
 def test_queries_give_the_same_rows_on_the_paths_for_large_inputs(spark, data, expected):
     with settings(spark, {**LARGE, **NO_BROADCAST}):
         assert_same_rows(named_queries()[expected.__name__](spark, data.folder), expected(data))
+
+
+@pytest.mark.parametrize("expected", [monitors.stream_update_bursts, monitors.stream_tickets_after_device_change])
+def test_streams_lose_nothing_by_narrowing_large_state_to_the_batch(spark, data, expected):
+    with settings(spark, {"spark.keyfold.smallInputBytes": 0}):
+        assert_same_rows(named_queries()[expected.__name__](spark, data.folder, batches=3), expected(data))
