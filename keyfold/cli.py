@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from keyfold.jobs.archive import backfill
 from keyfold.jobs.end_to_end import files_to_history
 from keyfold.jobs.publish import publish_files
+from keyfold.jobs.retry import recovery_report, retry_orphans
 from keyfold.jobs.setup import create_tables, describe_tables
 from keyfold.plans.catalog import MESSAGES
 from keyfold.plans.mapping import GateRule, Mapping, MappingError, Precedence, load_mapping
@@ -63,6 +64,12 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     backfill(messages, _mapping(args), Store(spark, args.store)).show(_ALL_ROWS, False)
 
 
+def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the rejected orphans whose parents have arrived since. Ingestion must be stopped meanwhile."""
+    ingestion = Ingestion(_mapping(args), capture_changes=args.capture_changes)
+    recovery_report(retry_orphans(ingestion, Store(spark, args.store))).show(_ALL_ROWS, False)
+
+
 def _replicate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream a change feed into the history tables that setup made."""
     dataset = Store(spark, args.store)
@@ -106,6 +113,8 @@ def _parser() -> argparse.ArgumentParser:
     streamed.add_argument("--interval", type=float, default=Schedule.interval_seconds, help="seconds between batches")
     streamed.add_argument("--until-caught-up", action="store_true", help="end once the backlog is worked off")
     streamed.add_argument("--files-per-batch", type=int, help="a limit, for sources whose files are each in order")
+    captured = argparse.ArgumentParser(add_help=False)
+    captured.add_argument("--capture-changes", action="store_true", help="write a change feed to STORE/change_feed")
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
@@ -121,14 +130,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_setup, ["store"], mapped)
     command(_publish, ["files", "topic"])
-    ingest = command(_ingest, ["source", "store"], mapped, streamed)
+    ingest = command(_ingest, ["source", "store"], mapped, streamed, captured)
     ingest.add_argument("--pane-seconds", type=int, help="write an entity's rows per pane and table all or nothing")
-    ingest.add_argument("--capture-changes", action="store_true", help="write a change feed to STORE/change_feed")
     ingest.add_argument("--drain-signals", action="store_true", help="write a drain signal for every sentinel")
     stop = ingest.add_mutually_exclusive_group()
     stop.add_argument("--stop-after-drain", action="store_true", help="end with the first batch that holds a sentinel")
     stop.add_argument("--stop-at-marks", type=int, metavar="N", help="end once N marks are saved")
     command(_backfill, ["source", "store"], mapped)
+    command(_retry, ["store"], mapped, captured)
     replicate = command(_replicate, ["feed", "store"], mapped, streamed)
     replicate.add_argument("--start-at", type=_instant, help="leave out records committed before this instant")
     command(_run, ["files", "root"], mapped)

@@ -56,7 +56,8 @@ def validate_documents(messages: DataFrame, mapping: Mapping, store: Store) -> S
     """Shred all documents, with no gate; write valid rows per table and quarantine the others."""
     commit = store.begin().create(REJECTED_ROWS, *map(valid_rows_table, mapping.tables))
     with scratch_scope():
-        rows = materialize(shred(documents(messages, mapping), mapping, "seq", "entity_id"), read_by="table_name")
+        shredded = shred(documents(messages, mapping), mapping, "seq", "entity_id", "document_time")
+        rows = materialize(shredded, read_by="table_name")
         for table in mapping.tables:
             commit.append(valid_rows_table(table).name, table_rows(rows.where(IS_VALID), table, "seq", "item_position"))
         commit.append(REJECTED_ROWS.name, as_rejected(rows.where(f"NOT ({IS_VALID})"), mapping, "'invalid'"))

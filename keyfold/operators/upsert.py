@@ -58,10 +58,12 @@ def upsert(stored: DataFrame, writes: DataFrame, table: Table, precedence: Prece
     if by_time:
         winners = array(f"max(IF({name} IS NULL, NULL, {place}))" for name, place in zip(values, places))
         aggregates.append(f"{winners} AS written_by")
+    # Parquet has no empty struct, so a table of nothing but its key is represented by that.
+    state = struct(table.value_names or table.key)
     versions = union_all(
         [
             writes.selectExpr(*table.key, *values, f"{own_place} AS _place"),
-            stored.selectExpr("*", f"{struct(table.value_names)} AS before"),
+            stored.selectExpr("*", f"{state} AS before"),
         ]
     )
     merged = versions.groupBy(*table.key).agg(
@@ -69,6 +71,6 @@ def upsert(stored: DataFrame, writes: DataFrame, table: Table, precedence: Prece
     )
     action = f"""CASE WHEN before IS NULL THEN 'inserted'
                       WHEN _writes = 0 THEN 'untouched'
-                      WHEN before = {struct(table.value_names)} THEN 'unchanged'
+                      WHEN before = {state} THEN 'unchanged'
                       ELSE 'updated' END AS action"""
-    return merged.selectExpr("*", f"{struct(table.value_names)} AS after", action).drop("_writes")
+    return merged.selectExpr("*", f"{state} AS after", action).drop("_writes")

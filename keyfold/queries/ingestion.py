@@ -15,6 +15,7 @@ from keyfold.jobs import archive
 from keyfold.jobs.end_to_end import files_to_history
 from keyfold.jobs.publish import publish_documents, publish_files, read_published
 from keyfold.jobs.republish import account_documents
+from keyfold.jobs.retry import recovery_report, retry_orphans
 from keyfold.jobs.setup import create_tables, describe_tables
 from keyfold.operators.joins import union_all
 from keyfold.operators.messages import SENTINEL
@@ -115,6 +116,14 @@ def backfill_mixed_documents(spark: SparkSession, data_dir: str, out: str | None
     return archive.backfill(exports.messages(), FULL_MAPPING, store)
 
 
+def retry_orphaned_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load the whole topic, then write the orphans whose parent came later, and count them per table."""
+    exports, store = open_run(spark, data_dir, out)
+    ingestion = Ingestion(FULL_MAPPING)
+    archive.ingest_archive(exports.messages(), ingestion, store)
+    return recovery_report(retry_orphans(ingestion, store))
+
+
 def files_to_history_run(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Run everything from files to history tables, and rebuild each account from its history alone."""
     exports, root = open_run(spark, data_dir, out)

@@ -273,9 +273,10 @@ class Commit:
         return self
 
     def publish(self) -> Snapshot:
-        """Run the writes, starting them in the order they were added, and make them visible at once.
+        """Run the writes and make them visible at once. A commit that would change nothing leaves no trace.
 
-        A commit that would change nothing leaves no trace.
+        The rows are computed side by side, but they land in their tables one table after the other,
+        in the order in which the writes were added.
         """
         base, store = self.base, self.base.store
         staging = OwnFolder(store.spark, store.path(_STAGING), "commit")

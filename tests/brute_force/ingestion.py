@@ -99,6 +99,17 @@ def backfill_mixed_documents(data):
         yield dict(counts, table_name=table, mapped_rows=sum(counts.values()), stored_rows=len(rows))
 
 
+def retry_orphaned_rows(data):
+    admitted = data.fresh(marks={})
+    outcomes, present = _write_singly({}, admitted), {None}
+    for table in SPECS:
+        valid = [row for m in admitted for row in m.rows if row.table == table and not row.flaws]
+        present.update([(table, row.key) for row in valid if row.parent in present])
+        orphans, waiting = outcomes[table, "orphan"], sum(row.parent not in present for row in valid)
+        if orphans:
+            yield dict(table_name=table, orphan_rows=orphans, recovered_rows=orphans - waiting, waiting_rows=waiting)
+
+
 def files_to_history_run(data):
     payloads = (json.dumps(element).encode() for _, _, element in data.file_elements())
     messages = [model.Message(seq, None, payload) for seq, payload in enumerate(payloads)]
