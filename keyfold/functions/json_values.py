@@ -1,6 +1,6 @@
 """Strict JSON parsing, and the rules by which JSON values fit typed columns.
 
-Values are Spark variants, and objects are maps from name to variant. In that form an absent name
+Values are Spark variants, and objects are maps or structs of variants. In that form an absent name
 is SQL null while a name present as ``null`` is a variant, so the two can be told apart.
 
 Spark's parsers ignore whatever follows the first value. A text is therefore parsed as the first
@@ -82,6 +82,11 @@ def unframed(column: str) -> str:
     return f"IF({is_whole}, get({column}.framed, 0), NULL)"
 
 
+def is_string(value: str) -> str:
+    """Whether a JSON value is a string. Objects are ruled out first, as naming their type is costly."""
+    return f"(try_cast({value} AS struct<>) IS NULL AND schema_of_variant({value}) = 'STRING')"
+
+
 def as_object(value: str) -> str:
     """The members of a JSON object; null for any other value."""
     return f"try_cast({value} AS {OBJECT})"

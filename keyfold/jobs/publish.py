@@ -10,7 +10,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from keyfold.functions.json_values import ARRAY, is_json, parse_json
+from keyfold.functions.json_values import ARRAY, is_json, is_string, parse_json
 from keyfold.functions.sql import literal, struct
 from keyfold.operators.derive import derive
 from keyfold.operators.messages import SENTINEL
@@ -40,8 +40,7 @@ def split_files(files: DataFrame) -> DataFrame:
     # therefore copied token by token, and the variant only vouches for the file and quotes strings.
     element = f"""CASE
         WHEN length(_copy) < 100 AND to_json(_value) = '{{"done":true}}' THEN {literal(SENTINEL)}
-        WHEN _copy IS NULL OR try_cast(_value AS struct<>) IS NULL AND schema_of_variant(_value) = 'STRING'
-            THEN to_json(_value)
+        WHEN _copy IS NULL OR {is_string("_value")} THEN to_json(_value)
         ELSE _copy
     END"""
     elements = f"zip_with(_values, from_json(body, 'array<string>'), (_value, _copy) -> {element})"

@@ -1,10 +1,9 @@
 """Find the values that a mapping asks for in a document's JSON text.
 
-Most documents are shaped as the mapping expects, and Spark reads those several times faster with a
-schema than as variants. So each is first read with a schema derived from the mapping. Only where
-that reading could differ from the rules for paths and values, as for a section of another kind or
-a field moved to the root, is the document read again as a variant, to which the rules are applied
-in full.
+Most documents are shaped as the mapping expects, and Spark reads those much faster with a schema
+than as variants. So each is first read with a schema derived from the mapping. Only where that
+reading could differ from the rules for paths and values, as for a section of another kind or a field
+moved to the root, is the document read again as a variant, to which the rules are applied in full.
 """
 
 from __future__ import annotations

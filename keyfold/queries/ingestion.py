@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.functions.json_values import OBJECT, as_text, parse_json
+from keyfold.functions.json_values import OBJECT, as_text, is_string, parse_json
 from keyfold.functions.sql import let, literal
 from keyfold.functions.times import SECONDS_PER_DAY, utc_day
 from keyfold.jobs import archive
@@ -56,7 +56,7 @@ def publish_document_files(spark: SparkSession, data_dir: str, out: str | None =
     exports, topic = open_run(spark, data_dir, out)
     publish_files(exports.document_files(), topic)
     stated = f"{parse_json('payload', OBJECT)}['document_type']"
-    document_type = let("_type", stated, f"IF(schema_of_variant(_type) = 'STRING', {as_text('_type')}, NULL)")
+    document_type = let("_type", stated, f"IF({is_string('_type')}, {as_text('_type')}, NULL)")
     return read_published(topic, "file_id bigint, element_position int").selectExpr(
         "*", f"{document_type} AS document_type", f"payload = {literal(SENTINEL)} AS is_sentinel"
     )
