@@ -178,7 +178,8 @@ class _Batch:
         sizes[unknown] = list(map(len, merged))
         starts[unknown] = len(ids) + bounds(sizes[unknown])[:-1]
         ids = np.concatenate([ids, np.fromiter(chain.from_iterable(merged), np.int32)])
-        for parts, counts in ((self._word_numbers, self._words_per_chunk), (self._chunk_numbers, self._chunks_per_text)):
+        levels = (self._word_numbers, self._words_per_chunk), (self._chunk_numbers, self._chunks_per_text)
+        for parts, counts in levels:
             ids = ids[ranges(starts[parts], sizes[parts])]
             edges = bounds(sizes[parts])[bounds(counts)]
             starts, sizes = edges[:-1], np.diff(edges)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import operator
 import string
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -23,12 +23,16 @@ from xxhash import xxh32_intdigest
 from keyfold.llm.arrays import as_lists, flatten, utf8
 from keyfold.llm.corpus import in_small_batches, text_or_empty
 
-MAX_RATED = 20_000
+MAX_RATED = 10_000
 FEATURES = 1 << 20
 
 # Each shape statistic, a share, sets one feature for every step that it passes. Words hash to the rest.
 _STEPS = np.array([0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.5, 0.7])
-_SHAPE_FEATURES = 6 * len(_STEPS)
+_SHAPE_FEATURES = 7 * len(_STEPS)
+# The few shape features are hardly held back, so that they alone can carry junk below all other text.
+_SHAPE_PENALTY = 0.01
+# Stems let rare words with a common beginning share what is learned about them.
+_STEM_BYTES = 5
 # A word gets a weight only if its G statistic against the grades passes this much per degree of freedom.
 _EVIDENCE = 8.0
 
@@ -62,7 +66,7 @@ class QualityModel:
         return rate(text_or_empty())
 
 
-def fit_quality(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED, l2: float = 0.3) -> QualityModel:
+def fit_quality(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED, l2: float = 0.1) -> QualityModel:
     """Learn from ``ratings`` (``doc_id``, numeric ``grade``, higher is better) what good ``docs`` look like.
 
     At most ``max_rated`` documents, chosen by a hash of their id, are brought together for the fit.
@@ -110,7 +114,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _features_of(text: bytes) -> np.ndarray:
-    """The text's distinct words and runs of punctuation, hashed, and the steps that its shape passes."""
+    """The text's distinct words, their stems and runs of punctuation, hashed, and the steps that its shape passes."""
     words, marks = text.lower().translate(_WORDS_ONLY).split(), text.translate(_PUNCTUATION_ONLY).split()
     lines = text.splitlines()
     shares = [
@@ -121,8 +125,12 @@ def _features_of(text: bytes) -> np.ndarray:
         len(marks) / max(len(words) + len(marks), 1),
         sum(map(operator.eq, words, words[1:])) / max(len(words), 1),
         (len(lines) - len(set(lines))) / max(len(lines), 1),
+        len(words) / (len(words) + 1000),
     ]
-    hashes = np.fromiter(map(xxh32_intdigest, {*words, *marks}), np.int64)
+    terms = {*words, *marks}
+    stems = Counter([term[:_STEM_BYTES] for term in terms if len(term) >= _STEM_BYTES])
+    terms.update([stem + b" once" for stem in stems], [stem + b" again" for stem, count in stems.items() if count > 1])
+    hashes = np.fromiter(map(xxh32_intdigest, terms), np.int64)
     hashed = np.sort(_SHAPE_FEATURES + hashes % (FEATURES - _SHAPE_FEATURES))
     return np.concatenate([np.flatnonzero(np.array(shares)[:, None] > _STEPS), hashed]).astype(np.int32)
 
@@ -134,8 +142,17 @@ def _fit(examples: pa.Table, l2: float) -> QualityModel:
     columns = pc.list_flatten(examples["features"]).to_numpy()
     rows = np.repeat(np.arange(len(levels), dtype=np.int32), pc.list_value_length(examples["features"]).to_numpy())
     telling = _telling(rows, columns, levels)
-    rows, columns = rows[telling[columns]], (np.cumsum(telling) - 1)[columns[telling[columns]]]
-    cuts = len(grades) - 1
+    features, used = np.flatnonzero(telling), telling[columns]
+    penalty = l2 * np.where(features < _SHAPE_FEATURES, _SHAPE_PENALTY, 1)
+    thresholds, weights = _most_likely(rows[used], (np.cumsum(telling) - 1)[columns[used]], levels, penalty)
+    return QualityModel(grades, thresholds, features, weights)
+
+
+def _most_likely(
+    rows: np.ndarray, columns: np.ndarray, levels: np.ndarray, penalty: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The thresholds and weights that best explain the ``levels``, given where the feature matrix has ones."""
+    cuts = levels.max()
 
     def thresholds(values: np.ndarray) -> np.ndarray:
         """The first value is the lowest threshold and the next are logarithms of gaps, so they stay ordered."""
@@ -149,11 +166,11 @@ def _fit(examples: pa.Table, l2: float) -> QualityModel:
         up, down = at_least * (1 - at_least) / likelihood, above * (1 - above) / likelihood
         by_edge = (np.bincount(levels, up, cuts + 2) - np.bincount(levels + 1, down, cuts + 2))[1:-1]
         by_cut = np.cumsum(by_edge[::-1])[::-1] * [1, *np.exp(values[1:cuts])]
-        by_weight = np.bincount(columns, (at_least + above - 1)[rows], len(weights)) + l2 * weights
-        return l2 * weights @ weights / 2 - np.log(likelihood).sum(), np.concatenate([by_cut, by_weight])
+        by_weight = np.bincount(columns, (at_least + above - 1)[rows], len(weights)) + penalty * weights
+        return penalty * weights @ weights / 2 - np.log(likelihood).sum(), np.concatenate([by_cut, by_weight])
 
-    best = _minimize(loss, np.zeros(cuts + np.count_nonzero(telling)))
-    return QualityModel(grades, thresholds(best), np.flatnonzero(telling), best[cuts:])
+    best = _minimize(loss, np.zeros(cuts + len(penalty)))
+    return thresholds(best), best[cuts:]
 
 
 def _telling(rows: np.ndarray, columns: np.ndarray, levels: np.ndarray) -> np.ndarray:

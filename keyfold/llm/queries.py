@@ -47,7 +47,8 @@ def model_from_labels(docs: DataFrame, data_dir: str) -> QualityModel:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, with sources weighing 5, 2, 1 in turn."""
-    return mix_sources(read_table(spark, data_dir, "documents"), cycled_weights(SOURCE_WEIGHTS)).usage().drop("identity")
+    mix = mix_sources(read_table(spark, data_dir, "documents"), cycled_weights(SOURCE_WEIGHTS))
+    return mix.usage().drop("identity")
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

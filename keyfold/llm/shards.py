@@ -76,7 +76,8 @@ class Shards:
         def identified(shard: pa.Table, *replies: np.ndarray) -> pa.Table:
             return pa.table({"identity": shard["identity"], **columns(shard, *replies)})
 
-        return self._apply(identified, StructType([self._texts.schema["identity"], *StructType.fromDDL(schema)]), counts)
+        fields = [self._texts.schema["identity"], *StructType.fromDDL(schema)]
+        return self._apply(identified, StructType(fields), counts)
 
     def _apply(self, work: Callable[..., pa.Table], schema: StructType | str, counts: Sequence[DataFrame]) -> DataFrame:
         shards = self._texts.groupBy("shard")
