@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.json_values import to_json
 from keyfold.functions.sql import struct
-from keyfold.sources.scratch import materialize
+from keyfold.sources.scratch import on_disk
 from keyfold.sources.sizing import is_small
 
 BLOCK_ROWS_SETTING = "spark.keyfold.minBlockRows"
@@ -112,7 +112,7 @@ def _scan_plain(rows: DataFrame, keys: Sequence[str], order: Sequence[str], colu
 
 
 def _scan_large(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]) -> DataFrame:
-    rows = materialize(rows)
+    rows = on_disk(rows)
     key = f"{struct(keys)} AS _key"
     placed = rows.selectExpr("*", f"struct({key}, {struct(order)} AS _order) AS _place")
     cuts = _cut_points(placed.selectExpr("_place.*"))

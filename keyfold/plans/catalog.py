@@ -12,6 +12,8 @@ MAPPINGS_FOLDER = pathlib.Path(__file__).parent / "mappings"
 CUSTOMER_MAPPING_FILE = MAPPINGS_FOLDER / "customers.yml"
 PRODUCT_MAPPING_FILE = MAPPINGS_FOLDER / "products.yml"
 SUPPORT_DESK_MAPPING_FILE = MAPPINGS_FOLDER / "support_desk.yml"
+PREFERENCES_MAPPING_FILE = MAPPINGS_FOLDER / "customer_preferences.yml"
+LAUNCHES_MAPPING_FILE = MAPPINGS_FOLDER / "product_launches.yml"
 
 CUSTOMER_MAPPING = load_mapping(CUSTOMER_MAPPING_FILE)
 PRODUCT_MAPPING = load_mapping(PRODUCT_MAPPING_FILE)
@@ -27,7 +29,7 @@ ACCOUNT_KEY = list(ACCOUNTS.key)
 DOCUMENT_FILES = Table("document_files", required(file_id="bigint", file_name="string", body="string"))
 
 # A topic. seq is a message's offset: unique, and rising in the order of arrival.
-MESSAGES = Table("messages", required(seq="bigint", publish_time="timestamp", payload="binary"))
+MESSAGES = Table("messages", required(seq="bigint", publish_time="timestamp", payload="binary"), ordered_by="seq")
 
 # The latest document time admitted under each name.
 MARKS = Table("marks", required(entity_name="string", last_timestamp="timestamp"), key=("entity_name",))
@@ -59,7 +61,13 @@ STAGING = Table(
 
 
 def history_table(table: Table) -> Table:
-    """The append-only table that holds a keyed table's changes."""
+    """The append-only table that holds a keyed table's changes, partitioned by month and sorted by time."""
     columns = tuple(replace(column, max_length=None, nullable=column.name not in table.key) for column in table.columns)
     envelope = optional(record_timestamp="timestamp", mod_type="string")
-    return Table(table.name.lower() + HISTORY_SUFFIX, columns + envelope, hidden=_ORIGIN)
+    return Table(
+        table.name.lower() + HISTORY_SUFFIX,
+        columns + envelope,
+        hidden=_ORIGIN + optional(record_month="date"),
+        partition_by=("record_month",),
+        cluster_by=("record_timestamp",),
+    )

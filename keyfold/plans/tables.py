@@ -28,7 +28,9 @@ class Table:
 
     The key columns come first, and a child's key begins with its parent's. ``hidden`` columns are
     stored with the rows for the jobs' own use and are read only on request. A log's files are
-    partitioned by ``partition_by`` and sorted by ``cluster_by``.
+    partitioned by ``partition_by`` and sorted by ``cluster_by``, or else follow each other in the
+    column ``ordered_by``. A large keyed table is cut into buckets by a hash of ``bucket_by``, by
+    default its whole key, so that no customer's rows crowd one bucket.
     """
 
     name: str
@@ -39,6 +41,8 @@ class Table:
     hidden: tuple[Column, ...] = ()
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    ordered_by: str | None = None
+    bucket_by: tuple[str, ...] | None = None
 
     def __post_init__(self) -> None:
         if self.column_names[: len(self.key)] != self.key:
@@ -48,6 +52,10 @@ class Table:
     def column_names(self) -> tuple[str, ...]:
         return tuple(column.name for column in self.columns)
 
+    @property
+    def bucket_key(self) -> tuple[str, ...]:
+        return self.key if self.bucket_by is None else self.bucket_by
+
     @property
     def value_columns(self) -> tuple[Column, ...]:
         return self.columns[len(self.key) :]
@@ -70,6 +78,8 @@ class Table:
             hidden=tuple(Column(**column) for column in saved["hidden"]),
             partition_by=tuple(saved["partition_by"]),
             cluster_by=tuple(saved["cluster_by"]),
+            ordered_by=saved.get("ordered_by"),
+            bucket_by=None if saved.get("bucket_by") is None else tuple(saved["bucket_by"]),
         )
 
 

@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 REQUIRED_SETTINGS = {
     # Of repeated names in a JSON object the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The default, INT96, has no statistics, so a filter on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a join's hot partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

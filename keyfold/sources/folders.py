@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -75,6 +76,12 @@ class OwnFolder(Folder):
         self.name = f"{label}-{uuid.uuid4().hex}"
         super().__init__(spark, f"{str(parent).rstrip('/')}/{self.name}")
 
+    def moved_out_to(self, root: str) -> OwnFolder:
+        """A folder that this run made inside this one, at the place it has since been moved to."""
+        moved = copy.copy(self)
+        moved.root = root
+        return moved
+
     def remove(self) -> None:
         self._files.delete(self._at(""), True)
 

@@ -18,6 +18,8 @@ from keyfold.sources.folders import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PLAIN_READ = ("LogicalRelation", "Filter", "Project", "Union")
+
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -55,6 +57,17 @@ def materialize(rows: DataFrame, read_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.root)
 
 
+def on_disk(rows: DataFrame) -> DataFrame:
+    """The rows in a form that is cheap to read several times: as they are if they come straight from files."""
+    pending = [rows._jdf.queryExecution().optimizedPlan()]
+    while pending:
+        step = pending.pop()
+        if step.nodeName() not in _PLAIN_READ or not step.deterministic():
+            return materialize(rows)
+        pending.extend(step.children().apply(index) for index in range(step.children().size()))
+    return rows
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving, the tables materialized inside. Keeps a long-running stream from piling them up."""

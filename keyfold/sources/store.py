@@ -2,10 +2,11 @@
 
 Every table is a folder partitioned by ``commit_number``. A commit writes its rows aside, moves
 them into the tables and then publishes a small marker; readers go by the markers. Nothing is ever
-overwritten, so a snapshot stays readable whatever is committed later.
+overwritten, so a snapshot stays readable until it is expired.
 
 A log is the plain union of its partitions, and any Spark job can read or stream its folder. For a
-keyed table a commit holds only the rows it changed, and the newest row of a key counts.
+keyed table a commit holds only the rows it changed, and the newest row of a key counts. A large
+part is partitioned by a hash of the key, so that finding some keys reads only their buckets.
 
 A store has one writer at a time, and its file system must rename atomically.
 """
@@ -15,6 +16,7 @@ from __future__ import annotations
 import copy
 import json
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,14 +26,17 @@ from keyfold.functions.sql import struct
 from keyfold.plans.tables import Column, Table, schema_text
 from keyfold.session import concurrently, prepare
 from keyfold.sources.folders import Folder, OwnFolder
-from keyfold.sources.sizing import input_bytes, is_small
+from keyfold.sources.layout import KEY_BUCKET, arranged, bucket_count, bucket_of, date_in_order, write_buckets
 
 COMMIT_NUMBER = "commit_number"
 DELETED = "_deleted"
+IS_NEW = "_is_new"
 MAX_PARTS = 12
 
 _MARKERS = "_commits"
+_EXPIRIES = "_expiries"
 _STAGING = "_staging"
+_BUCKETED = ".bucketed"
 _NO_COMMIT = {"number": 0, "time": None, "tables": {}, "parts": {}, "appended": {}, "written": {}, "progress": {}}
 
 
@@ -60,17 +65,28 @@ def _finish(folder: Folder, marker: dict) -> None:
     """Move a decided commit's rows into place and publish it. Safe to repeat."""
     number = marker["number"]
     for name in marker["written"]:
-        if not folder.exists(_part_name(name, number)):
-            folder.rename(f"{marker['staged']}/{name}", _part_name(name, number))
+        part = _part_name(name, number)
+        if not folder.exists(part):
+            folder.rename(f"{marker['staged']}/{name}{_BUCKETED if part in marker.get('buckets', ()) else ''}", part)
     folder.rename(_marker_name(number, "decided"), _marker_name(number))
 
 
+@dataclass(frozen=True)
+class Expiry:
+    """The ``oldest`` snapshot that is kept, the folders that were ``freed``, and those ``left`` to be removed."""
+
+    oldest: int
+    freed: list[str]
+    left: list[str]
+
+
 class Store:
     """The tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
         self.folder = Folder(spark, root)
+        self.own_parts: dict[str, OwnFolder] = {}
 
     def path(self, name: str) -> str:
         """The folder of a table."""
@@ -78,7 +94,10 @@ class Store:
 
     def snapshot(self, number: int | None = None) -> Snapshot:
         """The tables as a commit left them, by default the latest."""
-        number = self._latest_number() if number is None else number
+        if number is None:
+            number = self._latest_number()
+        elif number < self.kept_from():
+            raise LookupError(f"snapshot {number} of {self.folder.root} has expired")
         return Snapshot(self, json.loads(self.folder.read_text(_marker_name(number))) if number else _NO_COMMIT)
 
     def read(self, name: str, hidden: bool = False) -> DataFrame:
@@ -96,17 +115,17 @@ class Store:
         """Create, empty, those of the tables that are absent."""
         return self.begin().create(*tables).publish()
 
-    def load(self, contents: dict[Table, DataFrame]) -> Snapshot:
-        """Set the whole content of keyed tables, creating them if need be."""
-        commit = self.begin().create(*contents)
+    def load(self, contents: dict[Table, DataFrame], also: Iterable[Table] = ()) -> Snapshot:
+        """Set the whole content of keyed tables, creating them, and ``also`` others, if need be."""
+        commit = self.begin().create(*contents, *also)
         for table, rows in contents.items():
             commit.replace(table.name, rows)
         return commit.publish()
 
-    def seed(self, contents: dict[Table, DataFrame]) -> Snapshot:
+    def seed(self, contents: dict[Table, DataFrame], also: Iterable[Table] = ()) -> Snapshot:
         """Give keyed tables their first content. One that exists keeps its own."""
         existing = self.begin().base.tables
-        return self.load({table: rows for table, rows in contents.items() if table.name not in existing})
+        return self.load({table: rows for table, rows in contents.items() if table.name not in existing}, also)
 
     def compact(self, max_parts: int = MAX_PARTS) -> Snapshot:
         """Merge the newest parts of every keyed table that has more than ``max_parts``.
@@ -122,6 +141,34 @@ class Store:
                 commit.merge_parts(name, keep=next(outweighed, len(parts) - 2))
         return commit.publish()
 
+    def expire(self, keep: int, logs: Iterable[str] = ()) -> Expiry:
+        """Keep the ``keep`` newest snapshots, and of ``logs`` only what was appended after the oldest of those.
+
+        Of the parts that nothing needs any more, those written through this very object are removed.
+        The library never deletes what an earlier run wrote, so it lists those for the store's owner.
+        """
+        if keep < 1:
+            raise ValueError("at least one snapshot must be kept")
+        latest, logs = self.begin().base, list(logs)
+        if any(latest.tables[name].key for name in logs):
+            raise ValueError(f"not all of {logs} are logs")
+        oldest = self.snapshot(max(latest.number - keep + 1, self.kept_from(), min(latest.number, 1)))
+        # Readers are turned away before anything is removed.
+        for name, first in {_MARKERS: oldest.number, **dict.fromkeys(logs, oldest.number + 1)}.items():
+            self.folder.make(f"{_EXPIRIES}/{name}/{first}")
+        needed = {**oldest.parts, **dict.fromkeys(logs, ())}
+        stored = ((name, int(part.rpartition("=")[2])) for name in needed for part in self.folder.names(name))
+        unneeded = [_part_name(name, n) for name, n in stored if n <= oldest.number and n not in needed[name]]
+        left = [part for part in unneeded if part not in self.own_parts]
+        freed = [self.own_parts.pop(part) for part in unneeded if part in self.own_parts]
+        for part in freed:
+            part.remove()
+        return Expiry(oldest.number, [part.root for part in freed], list(map(self.path, left)))
+
+    def kept_from(self, log: str = _MARKERS) -> int:
+        """The first commit that has not expired: of the snapshots, or of a log."""
+        return max(map(int, self.folder.names(f"{_EXPIRIES}/{log}")), default=0)
+
     def _latest_number(self) -> int:
         """Commits are numbered without gaps, so the last is found by probing, not by listing them all."""
         latest, step = 0, 1
@@ -138,6 +185,7 @@ class Snapshot:
 
     ``written`` counts the rows that this commit wrote per table, and ``appended`` all rows of each
     log. ``progress`` holds what the writer saved with the commit, such as a stream's batch id.
+    ``buckets`` has the number of buckets of each part that has several.
     """
 
     def __init__(self, store: Store, marker: dict):
@@ -149,6 +197,8 @@ class Snapshot:
         self.appended: dict[str, int] = marker["appended"]
         self.written: dict[str, int] = marker["written"]
         self.progress: dict = marker["progress"]
+        self.buckets: dict[str, int] = marker.get("buckets", {})
+        self.known_counts: dict[str, int] = marker.get("counts", {})
 
     def read(self, name: str, hidden: bool = False) -> DataFrame:
         """A table's rows, with its hidden columns on request."""
@@ -156,7 +206,8 @@ class Snapshot:
         parts = self.parts.get(name, [])
         if not table.key:
             folders = [name] if self.appended.get(name) else []
-            rows = self._scan(table, folders).where(f"{COMMIT_NUMBER} <= {self.number}")
+            kept = F.col(COMMIT_NUMBER).between(self.store.kept_from(name), self.number)
+            rows = self._scan(table, folders).where(kept)
         elif len(parts) <= 1:
             rows = self.newest(name, parts)
         else:
@@ -165,23 +216,27 @@ class Snapshot:
             rows = self.newest(name, parts[:1]).join(changed, list(table.key), "left_anti").unionByName(changed)
         return self._visible(rows, table, hidden)
 
+    def count(self, name: str) -> int:
+        """The number of a table's rows. They are read only if the writers have not kept count."""
+        return self.known_counts[name] if name in self.known_counts else self.read(name).count()
+
     def create_views(self) -> None:
         """Make every table a temporary view under its name, for Spark SQL."""
         for name in self.tables:
             self.read(name).createOrReplaceTempView(name)
 
     def find(self, name: str, keys: DataFrame, hidden: bool = False) -> DataFrame:
-        """At least those rows of a keyed table that match a row of ``keys``, which holds key columns.
-
-        Narrowing a table down pays only if it is large and the keys are few. Otherwise all rows come.
-        """
+        """The rows of a keyed table that match a row of ``keys``, which holds some or all key columns."""
         return self._visible(self.newest(name, self.parts.get(name, []), keys), self.tables[name], hidden)
 
     def newest(self, name: str, parts: Sequence[int], keys: DataFrame | None = None) -> DataFrame:
         """The newest row of each key among the given parts, deletions included."""
         table = self.tables[name]
-        rows = self._scan(table, [_part_name(name, part) for part in parts])
-        if keys is not None and not is_small(rows) and input_bytes(rows) > input_bytes(keys):
+        folders = [_part_name(name, part) for part in parts]
+        rows = self._scan(table, [folder for folder in folders if folder not in self.buckets])
+        if bucketed := [folder for folder in folders if folder in self.buckets]:
+            rows = rows.unionByName(self._scan_buckets(table, bucketed, keys).drop(KEY_BUCKET))
+        if keys is not None and parts:
             rows = _narrowed(rows, keys)
         if len(parts) <= 1:
             return rows.drop(COMMIT_NUMBER)
@@ -189,6 +244,16 @@ class Snapshot:
         newest = rows.groupBy(*table.key).agg(F.expr(f"max_by({values}, {COMMIT_NUMBER}) AS _newest"))
         return newest.selectExpr(*table.key, "_newest.*")
 
+    def _scan_buckets(self, table: Table, parts: list[str], keys: DataFrame | None) -> DataFrame:
+        """The buckets of the parts that could hold the keys. The others are not even listed."""
+        if keys is None or not set(table.bucket_key) <= set(keys.columns):
+            return self._scan(table, parts)
+        finest = keys.selectExpr(bucket_of(table, max(map(self.buckets.get, parts)))).distinct().collect()
+        wanted = sorted({(part, bucket % self.buckets[part]) for (bucket,) in finest for part in parts})
+        folders = list(filter(self.store.folder.exists, (f"{part}/{KEY_BUCKET}={bucket}" for part, bucket in wanted)))
+        listed = ", ".join(map(str, sorted({bucket for _, bucket in wanted})))
+        return self._scan(table, folders).where(f"{KEY_BUCKET} IN ({listed})" if folders else "false")
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         columns = (*_stored_columns(table), Column(COMMIT_NUMBER, "bigint"))
         if not folders:
@@ -214,6 +279,12 @@ class Commit:
         self._tables = dict(base.tables)
         self._parts = dict(base.parts)
         self._writes: dict[str, DataFrame] = {}
+        self._buckets = dict(base.buckets)
+        self._counts = dict(base.known_counts)
+
+    @property
+    def has_writes(self) -> bool:
+        return bool(self._writes)
 
     def create(self, *tables: Table) -> Commit:
         """Declare those of the tables that are absent. An existing table is left as it is."""
@@ -221,34 +292,56 @@ class Commit:
             if table.name not in self._tables:
                 self._tables[table.name] = table
                 if table.key:
-                    self._parts[table.name] = []
+                    self._parts[table.name], self._counts[table.name] = [], 0
+        return self
+
+    def extend(self, table: Table) -> Commit:
+        """Declare further columns at the end of a table. They are null in the rows that it has."""
+        old = self._tables[table.name]
+        kept, added = table.columns[: len(old.columns)], table.columns[len(old.columns) :]
+        if (table.key, kept) != (old.key, old.columns) or not all(column.nullable for column in added):
+            raise ValueError(f"table {table.name} can only gain nullable columns after those that it has")
+        self._tables[table.name] = table
         return self
 
     def read(self, name: str, hidden: bool = False) -> DataFrame:
         """A table as it was before this commit; empty if the commit creates it."""
-        return self._before(name).read(name, hidden)
+        return self._before().read(name, hidden)
 
     def find(self, name: str, keys: DataFrame, hidden: bool = False) -> DataFrame:
-        """At least the rows that a keyed table had for ``keys`` before this commit."""
-        return self._before(name).find(name, keys, hidden)
+        """The rows that a keyed table had for ``keys`` before this commit."""
+        return self._before().find(name, keys, hidden)
 
-    def _before(self, name: str) -> Snapshot:
-        if name in self.base.tables:
-            return self.base
-        return Snapshot(self.base.store, {**_NO_COMMIT, "tables": {name: self._tables[name].to_dict()}})
+    def _before(self) -> Snapshot:
+        """The rows before this commit, under the declarations made in it."""
+        before = copy.copy(self.base)
+        before.tables = self._tables
+        return before
 
     def append(self, name: str, rows: DataFrame) -> Commit:
         """Add rows to a log."""
         return self._write(name, rows, keyed=False)
 
+    def append_new(self, name: str, rows: DataFrame, identity: Sequence[str]) -> Commit:
+        """Add to a log the rows whose ``identity`` columns it does not hold yet, so that a job can be rerun."""
+        if self.base.appended.get(name):
+            rows = rows.join(self.read(name, hidden=True), list(identity), "left_anti")
+        return self.append(name, rows)
+
     def put(self, name: str, rows: DataFrame) -> Commit:
-        """Set whole rows of a keyed table, one per key. A row whose ``_deleted`` is true removes its key."""
+        """Set whole rows of a keyed table, one per key. A row whose ``_deleted`` is true removes its key.
+
+        If the rows say by ``_is_new`` which of them add a key, the table's count is kept up.
+        """
+        if IS_NEW not in rows.columns or DELETED in rows.columns:
+            self._counts.pop(name, None)
         return self._write(name, rows, keyed=True)
 
     def replace(self, name: str, rows: DataFrame) -> Commit:
         """Set the whole content of a keyed table."""
-        self._write(name, rows, keyed=True)
-        self._parts[name] = []
+        is_new = f"{DELETED} IS NOT TRUE" if DELETED in rows.columns else "true"
+        self._write(name, rows.withColumn(IS_NEW, F.expr(is_new)), keyed=True)
+        self._parts[name], self._counts[name] = [], 0
         return self
 
     def merge_parts(self, name: str, keep: int) -> Commit:
@@ -267,8 +360,9 @@ class Commit:
         if name in self._writes:
             raise ValueError(f"table {name} is already written in this commit")
         given = {*rows.columns, *table.column_names}
+        columns = (*_stored_columns(table), Column(IS_NEW, "boolean"))
         self._writes[name] = rows.selectExpr(
-            *(f"CAST({c.name if c.name in given else 'NULL'} AS {c.type}) AS {c.name}" for c in _stored_columns(table))
+            *(f"CAST({c.name if c.name in given else 'NULL'} AS {c.type}) AS {c.name}" for c in columns)
         )
         return self
 
@@ -297,17 +391,23 @@ class Commit:
             # From this rename on the commit is bound to happen, if need be when the next one begins.
             store.folder.rename(f"{marker['staged']}/marker.json", _marker_name(self.number, "decided"))
             _finish(store.folder, marker)
+            for part in (_part_name(name, self.number) for name in written):
+                store.own_parts[part] = staging.moved_out_to(store.path(part))
             published = Snapshot(store, marker)
         staging.remove()
         return published
 
     def _marker(self, written: dict[str, int], staged: str) -> dict:
         logs = (name for name, table in self._tables.items() if not table.key)
+        parts = {name: [*own, self.number] if name in written else own for name, own in self._parts.items()}
+        live = {_part_name(name, part) for name, own in parts.items() for part in own}
         return {
             "number": self.number,
             "time": self.time.isoformat(),
             "tables": {name: table.to_dict() for name, table in self._tables.items()},
-            "parts": {name: [*parts, self.number] if name in written else parts for name, parts in self._parts.items()},
+            "parts": parts,
+            "buckets": {part: count for part, count in self._buckets.items() if part in live},
+            "counts": self._counts,
             "appended": {name: self.base.appended.get(name, 0) + written.get(name, 0) for name in logs},
             "written": written,
             "progress": self.progress,
@@ -315,15 +415,16 @@ class Commit:
         }
 
     def _stage(self, name: str, staging: Folder) -> int:
-        table, rows = self._tables[name], self._writes[name]
-        if table.partition_by:
-            # Rebalancing splits a large partition among tasks, but gives a small input to just one.
-            if is_small(rows):
-                rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *table.partition_by)
-            else:
-                rows = rows.hint("rebalance", *table.partition_by)
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.cluster_by)
-        observation = Observation()
-        counted = rows.observe(observation, F.expr("count(*) AS rows"))
-        counted.write.parquet(staging.path(name), partitionBy=list(table.partition_by) or None)
+        table, spark, observation = self._tables[name], self.base.store.spark, Observation()
+        counts = (F.expr("count(*) AS rows"), F.expr(f"count(nullif({IS_NEW}, false)) AS new"))
+        rows = arranged(self._writes[name], table).observe(observation, *counts).drop(IS_NEW)
+        rows.write.parquet(staging.path(name), partitionBy=list(table.partition_by) or None)
+        if name in self._counts:
+            self._counts[name] += observation.get["new"]
+        if table.ordered_by:
+            date_in_order(Folder(spark, staging.path(name)), int(self.time.timestamp() * 1000))
+        if table.bucket_key and (buckets := bucket_count(spark, staging.size(name))) > 1:
+            staged = spark.read.schema(rows.schema).parquet(staging.path(name))
+            write_buckets(staged, table, buckets, staging.path(name + _BUCKETED))
+            self._buckets[_part_name(name, self.number)] = buckets
         return observation.get["rows"]

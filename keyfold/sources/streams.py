@@ -7,48 +7,65 @@ import posixpath
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyfold.plans.catalog import CHANGE_FEED, MESSAGES
 from keyfold.plans.tables import Table, schema_text
 from keyfold.session import prepare
 from keyfold.sources.folders import Folder
+from keyfold.sources.layout import date_in_order
 from keyfold.sources.sizing import input_bytes
 
 _REPLAY_FILE_BYTES = 32 << 20
 _MAX_REPLAY_FILES = 100_000
 
+# By default Spark silently skips a file dated a week before the newest, as moved and restored ones are.
+_NEVER_TOO_OLD = "36500000d"
 
-def _stream(spark: SparkSession, path: str, table: Table, files_per_batch: int | None) -> DataFrame:
-    reader = prepare(spark).readStream.schema(schema_text(table.columns)).option("recursiveFileLookup", "true")
+
+def _stream(
+    spark: SparkSession, path: str, table: Table, files_per_batch: int | None, bytes_per_batch: int | None
+) -> DataFrame:
+    reader = prepare(spark).readStream.schema(schema_text(table.columns))
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=_NEVER_TOO_OLD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # Written as a pattern, the path may also be a single file, which the file source would refuse.
     parent, name = posixpath.split(str(path).rstrip("/"))
     return reader.parquet(posixpath.join(parent, f"{{{name}}}") if name.endswith(".parquet") else str(path))
 
 
-def message_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The messages under ``path`` as a stream. Files must appear in ``seq`` order; their rows need not be."""
-    return _stream(spark, path, MESSAGES, files_per_batch)
+def message_stream(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The messages under ``path`` as a stream. Files must be dated in ``seq`` order; their rows need not be sorted."""
+    return _stream(spark, path, MESSAGES, files_per_batch, bytes_per_batch)
 
 
-def change_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def change_stream(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
     """The change records under ``path`` as a stream. They may come late, and more than once."""
-    return _stream(spark, path, CHANGE_FEED, files_per_batch)
+    return _stream(spark, path, CHANGE_FEED, files_per_batch, bytes_per_batch)
+
+
+def is_dated_in_order(archive: DataFrame, order: str) -> bool:
+    """Whether each of an archive's files is dated after, and follows in ``order`` on, the one before."""
+    files = archive.groupBy("_metadata.file_path", F.expr("_metadata.file_modification_time AS dated"))
+    follows = "dated > lag(dated) OVER (ORDER BY low) AND low > lag(high) OVER (ORDER BY low) AS follows"
+    ranges = files.agg(F.min(order).alias("low"), F.max(order).alias("high"))
+    return ranges.selectExpr(follows).where("NOT follows").isEmpty()
 
 
 def lay_out_for_replay(archive: DataFrame, order: str, path: str, batches: int) -> int:
     """Write an archive to a new folder so that a stream takes it in order, in about ``batches`` batches.
 
-    Each file holds one range of the column ``order``, and the files are dated in that order, which
-    is how the file source queues them. Returns the ``files_per_batch`` to stream with.
+    Each file holds one range of the column ``order``. Returns the ``files_per_batch`` to stream with.
     """
     files = min(math.ceil(input_bytes(archive) / _REPLAY_FILE_BYTES), _MAX_REPLAY_FILES)
     files_per_batch = max(1, math.ceil(files / batches))
     archive.repartitionByRange(batches * files_per_batch, order).write.parquet(path)
-    folder = Folder(archive.sparkSession, path)
-    names = sorted((name for name in folder.names() if name.startswith("part-")), key=lambda n: int(n.split("-")[1]))
-    first_second = int(time.time()) - len(names)
-    for position, name in enumerate(names):
-        folder.set_modified(name, (first_second + position) * 1000)
+    date_in_order(Folder(archive.sparkSession, path), time.time_ns() // 10**6)
     return files_per_batch

@@ -1,12 +1,15 @@
 """Commits are all or nothing, and snapshots never change."""
 
 import os
+import re
 
 import pytest
 
+from keyfold.plans.catalog import MARKS
 from keyfold.plans.tables import Table, optional, required
 from keyfold.sources.folders import Folder
 from keyfold.sources.scratch import materialize, scratch_scope, shared_folder
+from keyfold.sources.store import Expiry, Store
 from tests.support import settings, tuples
 
 PAIRS = Table("pairs", required(k="bigint") + optional(v="string"), key=("k",))
@@ -101,8 +104,55 @@ def test_compaction_keeps_the_rows_and_spares_a_large_old_part(spark, store, row
 def test_finding_few_keys_narrows_a_large_table(spark, store, rows):
     store.load({PAIRS: spark.range(5_000).selectExpr("id AS k", "'old' AS v")})
     snapshot = store.begin().put("pairs", rows(k1="new", k2=None)).publish()
-    with settings(spark, {"spark.keyfold.smallInputBytes": 0}):
-        assert tuples(snapshot.find("pairs", spark.range(3).toDF("k"))) == [(0, "old"), (1, "new")]
+    for small_input in (0, 1 << 30):
+        with settings(spark, {"spark.keyfold.smallInputBytes": small_input}):
+            assert tuples(snapshot.find("pairs", spark.range(3).toDF("k"))) == [(0, "old"), (1, "new")]
+
+
+def test_few_keys_read_only_their_own_buckets_of_parts_of_any_size(spark, store, capsys):
+    def marks(count, year):
+        return spark.range(count).selectExpr("md5(string(id)) entity_name", f"timestamp('{year}') last_timestamp")
+
+    with settings(spark, {"spark.keyfold.bucketBytes": 20_000}):
+        store.load({MARKS: marks(20_000, 2021)})
+        store.begin().put("marks", marks(2_000, 2022)).publish()
+        snapshot = store.begin().put("marks", marks(1, 2023).coalesce(1)).publish()
+    assert snapshot.buckets["marks/commit_number=1"] > snapshot.buckets["marks/commit_number=2"] > 1
+    found = snapshot.find("marks", spark.range(0, 4_500, 1_500).selectExpr("md5(string(id)) AS entity_name"))
+    assert tuples(found, "year(last_timestamp)") == [(2021,), (2022,), (2023,)]
+    assert len(found.inputFiles()) <= 7 < len(snapshot.read("marks").inputFiles()) / 5
+    found.explain("formatted")
+    assert re.search(r"PartitionFilters: \[key_bucket#\d+ IN", capsys.readouterr().out)
+    assert snapshot.find("marks", marks(0, 2021).select("entity_name")).isEmpty()
+    assert store.compact(max_parts=1).read("marks").count() == snapshot.read("marks").count() == 20_000
+
+
+def test_a_count_is_kept_while_writers_say_which_keys_are_new(store, rows):
+    store.load({PAIRS: rows(k1="a", k2=None)})
+    flagged = rows(k1="b", k3="b").selectExpr("k", "v", "k = 3 AS _is_new")
+    assert store.begin().put("pairs", flagged).publish().known_counts == {"pairs": 2}
+    unflagged = store.begin().put("pairs", rows(k4="c")).publish()
+    assert unflagged.known_counts == {} and unflagged.count("pairs") == 3
+
+
+def test_expiry_frees_what_no_kept_snapshot_needs(store, rows):
+    for write, value in (("replace", "a"), ("replace", "b"), ("put", "c"), ("replace", "d")):
+        commit = store.begin().create(PAIRS, LOG).append("log", rows(k1=value))
+        getattr(commit, write)("pairs", rows(**{f"k{commit.number}": value})).publish()
+    expiry = store.expire(keep=2, logs=["log"])
+    assert (expiry.oldest, len(expiry.freed), expiry.left) == (3, 4, [])
+    assert sorted(os.listdir(store.path("pairs"))) == [f"commit_number={number}" for number in (2, 3, 4)]
+    assert tuples(store.snapshot(3).read("pairs")) == [(2, "b"), (3, "c")] and tuples(store.read("log")) == [(1, "d")]
+    with pytest.raises(LookupError, match="expired"):
+        store.snapshot(2)
+    assert store.expire(keep=2, logs=["log"]) == store.expire(keep=9) == Expiry(3, [], [])
+
+
+def test_expiry_lists_what_an_earlier_run_wrote_and_does_not_remove_it(spark, store, rows):
+    for value in "ab":
+        store.load({PAIRS: rows(k1=value)})
+    expiry = Store(spark, store.folder.root).expire(keep=1)
+    assert expiry == Expiry(2, [], [store.path("pairs/commit_number=1")]) and os.listdir(expiry.left[0])
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
