@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from keyfold.functions.ids import joined_key
 from keyfold.functions.json_values import typed
-from keyfold.functions.sql import constant, literal, switch
+from keyfold.functions.sql import array, constant, literal, switch
 from keyfold.plans.tables import Column, Table, combined_columns
 
 
@@ -29,6 +29,11 @@ def column_names(tables: Iterable[Table]) -> str:
     return per_table(tables, lambda table: table.column_names, "array<string>")
 
 
+def texts_of(table: Table, names: Iterable[str]) -> str:
+    """The array of the texts that a row of the table has in the named columns."""
+    return array(f"get(texts, {table.column_names.index(name)})" for name in names)
+
+
 def typed_columns(columns: Sequence[Column]) -> list[str]:
     """Select items that give a row's first values the names and types of ``columns``."""
     return [f"{typed(f'texts[{index}]', column.type)} AS {column.name}" for index, column in enumerate(columns)]
