@@ -8,13 +8,16 @@ from dataclasses import replace
 from datetime import datetime
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.jobs.archive import backfill
 from keyfold.jobs.end_to_end import files_to_history
+from keyfold.jobs.extend import extend_store
 from keyfold.jobs.publish import publish_files
+from keyfold.jobs.retention import expire_history
 from keyfold.jobs.retry import recovery_report, retry_orphans
 from keyfold.jobs.setup import create_tables, describe_tables
+from keyfold.jobs.upkeep import delete_with_descendants
 from keyfold.plans.catalog import MESSAGES
 from keyfold.plans.mapping import GateRule, Mapping, MappingError, Precedence, load_mapping
 from keyfold.plans.tables import schema_text
@@ -22,7 +25,7 @@ from keyfold.queries import named_queries
 from keyfold.session import get_session
 from keyfold.sources.files import read_document_files
 from keyfold.sources.store import Store
-from keyfold.streaming.ingest import Ingestion, start_ingestion
+from keyfold.streaming.ingest import Ingestion, finish_ingestion, start_ingestion
 from keyfold.streaming.intake import after_drain, at_mark_count
 from keyfold.streaming.replicate import start_replication
 from keyfold.streaming.runner import Schedule
@@ -36,7 +39,12 @@ def _mapping(args: argparse.Namespace) -> Mapping:
 
 
 def _schedule(args: argparse.Namespace) -> Schedule:
-    return Schedule(args.interval, args.until_caught_up, args.files_per_batch)
+    limits = (args.files_per_batch, args.bytes_per_batch)
+    return Schedule(args.interval, args.until_caught_up, *limits, keep_snapshots=args.keep_snapshots)
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.schema(schema_text(MESSAGES.columns)).parquet(args.source, recursiveFileLookup=True)
 
 
 def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -55,13 +63,15 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingestion = Ingestion(_mapping(args), args.pane_seconds, args.capture_changes, args.drain_signals)
     stop_when = after_drain if args.stop_after_drain else args.stop_at_marks and at_mark_count(args.stop_at_marks)
     schedule = replace(_schedule(args), stop_when=stop_when)
-    start_ingestion(args.source, ingestion, Store(spark, args.store), schedule).awaitTermination()
+    store = Store(spark, args.store)
+    start_ingestion(args.source, ingestion, store, schedule).awaitTermination()
+    if args.until_caught_up and not stop_when:
+        finish_ingestion(ingestion, store)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest a whole message archive in one batch, and account for every row."""
-    messages = spark.read.schema(schema_text(MESSAGES.columns)).parquet(args.source, recursiveFileLookup=True)
-    backfill(messages, _mapping(args), Store(spark, args.store)).show(_ALL_ROWS, False)
+    backfill(_archive(spark, args), _mapping(args), Store(spark, args.store)).show(_ALL_ROWS, False)
 
 
 def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,6 +80,23 @@ def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
     recovery_report(retry_orphans(ingestion, Store(spark, args.store))).show(_ALL_ROWS, False)
 
 
+def _extend(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the columns and tables that a mapping has gained, and fill them from a message archive."""
+    print(extend_store(Store(spark, args.store), _mapping(args), _archive(spark, args)).written)
+
+
+def _delete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Delete a table's rows that meet a condition, with all rows under them, and record that in the change feed."""
+    snapshot = Store(spark, args.store).snapshot()
+    chosen = {snapshot.tables[args.table]: snapshot.read(args.table).where(args.where)}
+    delete_with_descendants(chosen, snapshot.store).groupBy("table_name").count().show(_ALL_ROWS, False)
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Expire all but the newest snapshots, and print the folders that can now be removed."""
+    print(*expire_history(Store(spark, args.store), args.keep).left, sep="\n")
+
+
 def _replicate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream a change feed into the history tables that setup made."""
     dataset = Store(spark, args.store)
@@ -112,7 +139,9 @@ def _parser() -> argparse.ArgumentParser:
     streamed = argparse.ArgumentParser(add_help=False)
     streamed.add_argument("--interval", type=float, default=Schedule.interval_seconds, help="seconds between batches")
     streamed.add_argument("--until-caught-up", action="store_true", help="end once the backlog is worked off")
-    streamed.add_argument("--files-per-batch", type=int, help="a limit, for sources whose files are each in order")
+    streamed.add_argument("--files-per-batch", type=int, help="the most files that a batch takes")
+    streamed.add_argument("--bytes-per-batch", type=int, help="the most bytes that a batch takes, in whole files")
+    streamed.add_argument("--keep-snapshots", type=int, metavar="N", help="expire older snapshots while running")
     captured = argparse.ArgumentParser(add_help=False)
     captured.add_argument("--capture-changes", action="store_true", help="write a change feed to STORE/change_feed")
     shown = argparse.ArgumentParser(add_help=False)
@@ -138,6 +167,11 @@ def _parser() -> argparse.ArgumentParser:
     stop.add_argument("--stop-at-marks", type=int, metavar="N", help="end once N marks are saved")
     command(_backfill, ["source", "store"], mapped)
     command(_retry, ["store"], mapped, captured)
+    command(_extend, ["source", "store"], mapped)
+    delete = command(_delete, ["store"])
+    delete.add_argument("--table", required=True)
+    delete.add_argument("--where", required=True, help="a Spark SQL condition")
+    command(_expire, ["store"]).add_argument("--keep", type=int, required=True, help="how many snapshots stay")
     replicate = command(_replicate, ["feed", "store"], mapped, streamed)
     replicate.add_argument("--start-at", type=_instant, help="leave out records committed before this instant")
     command(_run, ["files", "root"], mapped)

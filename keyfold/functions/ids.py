@@ -1,24 +1,31 @@
 """Ids: reading them from documents, making missing ones, and naming things after them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from keyfold.functions.json_values import as_text
+from keyfold.functions.json_values import as_object, as_text, is_marked_number, unmarked, with_exact_numbers
 from keyfold.functions.sql import literal
 from keyfold.functions.text import strip
 
 KEY_SEPARATOR = "/"
 
+_ID_KINDS = "('STRING', 'BIGINT', 'BOOLEAN')"
+
 
 def can_be_id(value: str) -> str:
-    """Whether a JSON value is of a kind that an id may have: a string, an integer or a boolean."""
-    kind = f"schema_of_variant({value})"
-    beyond_64_bits = f"{kind} LIKE 'DECIMAL%,0)' AND try_cast({as_text(value)} AS bigint) IS NULL"
-    return f"({kind} IN ('STRING', 'BIGINT', 'BOOLEAN') OR {beyond_64_bits})"
+    """Whether a value parsed with exact numbers is of a kind that an id may have: string, integer or boolean."""
+    return f"(schema_of_variant({value}) IN {_ID_KINDS} AND NOT {is_marked_number(value, '.*[.]0')})"
+
 
+def id_in(root: str, source: str, find: Callable[[str], str]) -> str:
+    """The stripped id that ``find`` reaches from the object ``root``; null if absent, blank or of another kind.
 
-def id_text(value: str) -> str:
-    """A JSON value as a stripped id; null if it is absent, blank or of another kind."""
-    return f"CASE WHEN {can_be_id(value)} THEN nullif({strip(as_text(value))}, '') END"
+    Beyond 64 bits a parsed number no longer says whether it was an integer, so for such a one the
+    object's ``source`` text is read again.
+    """
+    value, exact = find(root), find(as_object(f"try_parse_json({with_exact_numbers(source)})"))
+    return f"""CASE WHEN schema_of_variant({value}) IN {_ID_KINDS} THEN nullif({strip(as_text(value))}, '')
+                    WHEN abs(try_cast({value} AS double)) > 9e18
+                    THEN IF({is_marked_number(exact, "[^.]*")}, {unmarked(as_text(exact))}, NULL) END"""
 
 
 def made_id(table_name: str, column_name: str, item_position: str, entity_id: str, seq: str) -> str:

@@ -13,7 +13,7 @@ import secrets
 from collections.abc import Iterable
 
 from keyfold.functions.numbers import finite
-from keyfold.functions.sql import array, let, literal, quoted
+from keyfold.functions.sql import any_of, array, let, literal, quoted
 from keyfold.functions.times import parse_date, parse_instant
 
 OBJECT = "map<string, variant>"
@@ -35,10 +35,13 @@ MAYBE_NOT_A_STRING = r'(?:[{\["]|-?\d+\.)'
 _INTEGER = r"-?(?:0|[1-9]\d*)"
 _NUMBER = _INTEGER + r"(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _END_MARK = f"end_{secrets.token_hex(8)}"
 _END_ELEMENT = f'{{"{_END_MARK}":"."}}'
+_NUMBER_MARK = f"number_{secrets.token_hex(8)}:"
 
 
 def matches(text: str, pattern: str) -> str:
@@ -63,6 +66,37 @@ def parse_json(text: str, data_type: str = "variant") -> str:
     return let("_framed", _as_framed_variant(text), value)
 
 
+def over_parser_limit(text: str) -> str:
+    """Whether a text passes a limit of Spark's parsers: depth 1,000, 1,000 digits, or 50,000 characters in a name."""
+    bare = f"regexp_replace({text}, {literal(_STRING)}, '')"
+    spine = f"translate(regexp_replace({bare}, {literal(r'[^\[\]{}]+')}, ''), '{{}}', '[]')"
+    for _ in range(8):
+        spine = f"replace({spine}, '[]', '')"
+    signs = {spine: r"(?<!\[)\[{980}.*?\]{980}", bare: r"(?<!\d)\d{1001}", text: r'"[^"]{50001,}+"\s*:'}
+    return f"(octet_length({text}) > 1000 AND {any_of(f'{own} RLIKE {literal(sign)}' for own, sign in signs.items())})"
+
+
+def with_exact_numbers(text: str) -> str:
+    """A JSON text in which the numbers that a variant would alter are marked strings.
+
+    A variant rounds long integers and cannot tell 7.0 from 7. :func:`unmarked` gives them back.
+    """
+    altered, rest = r"-?(?:[1-9]\d{18,}+|(?:0|[1-9]\d*+)\.0)", r"0*+(?![\d.eE])"
+    others = rf'''(?:[^"\d-]++|{_STRING}|(?!{altered}{rest})[-+.\deE]++)*+'''
+    pattern, marked = rf"\G({others})({altered}){rest}", f'$1"{_NUMBER_MARK}$2"'
+    return f"regexp_replace({text}, {literal(pattern)}, {literal(marked)})"
+
+
+def unmarked(text: str) -> str:
+    """The text of a value from :func:`with_exact_numbers`, with its numbers as they were written."""
+    return f"""regexp_replace({text}, '"?{_NUMBER_MARK}([-.0-9]+)"?', {literal("$1")})"""
+
+
+def is_marked_number(value: str, pattern: str) -> str:
+    """Whether a value is a number that :func:`with_exact_numbers` marked, and was written like that."""
+    return matches(as_text(value), _NUMBER_MARK + pattern)
+
+
 def read_framed(text: str, members: Iterable[str] | None = None) -> str:
     """The first half of a cheaper way to parse an object. Select it as a column, and pass that to :func:`unframed`.
 
@@ -103,11 +137,9 @@ def as_text(value: str) -> str:
 
 
 def as_column_text(value: str) -> str:
-    """Like :func:`as_text`, but a number keeps its kind: Spark would print 20.0 as 20, and 1e999 as a word."""
-    kind, text = f"schema_of_variant({value})", as_text(value)
-    return f"""CASE WHEN {kind} LIKE 'DECIMAL%,0)' AND try_cast({text} AS bigint) IS NOT NULL THEN concat({text}, '.0')
-                    WHEN {kind} = 'DOUBLE' THEN replace({text}, 'Infinity', '1e999')
-                    ELSE {text} END"""
+    """Like :func:`as_text`, but a number from :func:`with_exact_numbers` keeps its kind, as does 1e999."""
+    text = as_text(value)
+    return f"IF(schema_of_variant({value}) = 'DOUBLE', replace({text}, 'Infinity', '1e999'), {unmarked(text)})"
 
 
 def as_items(value: str) -> str:

@@ -13,6 +13,11 @@ def in_units(amount: str, units_per_whole: int) -> str:
     return f"CAST(round({amount} * {units_per_whole}) AS bigint)"
 
 
+def beyond_cents(amount: str) -> str:
+    """Whether an amount has more cents than 64 bits hold. Never null itself."""
+    return f"coalesce(abs({amount} * 100) >= {float(2**63)!r}, false)"
+
+
 def cents(amount: str) -> str:
     """An amount in cents, null counting 0. Sums of cents are exact in any order of adding."""
     return f"coalesce({in_units(amount, 100)}, 0)"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.sql import literal
 from keyfold.functions.times import month_of, utc_day
-from keyfold.operators.gate import admit, gate_paths, mark_names, marks_to_advance, raised_marks
+from keyfold.operators.gate import attempts, gate_paths, judge, marks_to_advance, raised_marks
 from keyfold.operators.joins import union_all
 from keyfold.operators.messages import documents, triage, usable_documents
 from keyfold.operators.shred import IS_VALID, shred
@@ -28,7 +28,7 @@ from keyfold.streaming.intake import set_aside
 def documents_table(document_type: str) -> Table:
     """The table of one type's usable messages. Its folder can be streamed as a topic."""
     columns = MESSAGES.columns + required(entity_id="string", document_time="timestamp")
-    return Table("documents_" + re.sub(r"\W", "_", document_type), columns)
+    return Table("documents_" + re.sub(r"\W", "_", document_type), columns, ordered_by="seq")
 
 
 def valid_rows_table(table: Table) -> Table:
@@ -39,47 +39,48 @@ def valid_rows_table(table: Table) -> Table:
 def sort_messages(messages: DataFrame, mapping: Mapping, store: Store) -> DataFrame:
     """Write usable documents apart by type, sentinels to the control table and the rest to quarantine.
 
-    Returns every message's verdict.
+    Returns every message's verdict. A rerun adds nothing.
     """
-    triaged = materialize(triage(messages, mapping).drop("document", "entity_name"), read_by="verdict")
+    triaged = materialize(triage(messages, mapping).drop("document", "stated_type", "entity_name"), read_by="verdict")
+    usable = {
+        documents_table(kind.name): triaged.where(f"verdict = 'usable' AND document_type = {literal(kind.name)}")
+        for kind in mapping.document_types
+    }
     commit = store.begin()
-    for kind in mapping.document_types:
-        table = documents_table(kind.name)
-        usable = triaged.where(f"verdict = 'usable' AND document_type = {literal(kind.name)}")
-        commit.create(table).append(table.name, usable)
-    set_aside(triaged, commit)
+    for table, rows in (usable | set_aside(triaged)).items():
+        commit.create(table).append_new(table.name, rows, ["seq", "publish_time"])
     commit.publish()
     return triaged.selectExpr("seq", "verdict", "document_type", "entity_id", "document_time")
 
 
 def validate_documents(messages: DataFrame, mapping: Mapping, store: Store) -> Snapshot:
-    """Shred all documents, with no gate; write valid rows per table and quarantine the others."""
+    """Shred all documents, with no gate; write valid rows per table and quarantine the others, each once."""
     commit = store.begin().create(REJECTED_ROWS, *map(valid_rows_table, mapping.tables))
+    place = ("seq", "item_position")
     with scratch_scope():
         shredded = shred(documents(messages, mapping), mapping, "seq", "entity_id", "document_time")
         rows = materialize(shredded, read_by="table_name")
         for table in mapping.tables:
-            commit.append(valid_rows_table(table).name, table_rows(rows.where(IS_VALID), table, "seq", "item_position"))
-        commit.append(REJECTED_ROWS.name, as_rejected(rows.where(f"NOT ({IS_VALID})"), mapping, "'invalid'"))
-        return commit.publish()
+            commit.append_new(valid_rows_table(table).name, table_rows(rows.where(IS_VALID), table, *place), place)
+        rejected = as_rejected(rows.where(f"NOT ({IS_VALID})"), mapping, "'invalid'")
+        return commit.append_new(REJECTED_ROWS.name, rejected, [*place, "table_name"]).publish()
 
 
-def gate_by_first_match(messages: DataFrame, mapping: Mapping, store: Store) -> DataFrame:
-    """Gate documents by the marks of all their tables, and save the raised marks.
-
-    Returns for each document with a time whether it was ``admitted``, and by which table and mark.
-    """
+def first_match_verdicts(messages: DataFrame, mapping: Mapping, marks: DataFrame) -> DataFrame:
+    """Every document's ``entity_id`` and ``document_time``, and how the marks of all its tables judge it."""
     mapping = replace(mapping, gate="first_match")
-    timed = materialize(
-        documents(messages, mapping, gate_paths(mapping))
-        .where("document_time IS NOT NULL")
-        .selectExpr("seq", "document_type", "document_time", f"{mark_names(mapping)} AS mark_names")
+    trying = documents(messages, mapping, gate_paths(mapping)).selectExpr(
+        "seq", "document_type", "entity_id", "document_time", f"{attempts(mapping)} AS attempts"
     )
+    return judge(materialize(trying), mapping, marks).selectExpr("*", "gate_table IS NOT NULL AS admitted")
+
+
+def gate_by_first_match(messages: DataFrame, mapping: Mapping, store: Store) -> DataFrame:
+    """Give the :func:`first_match_verdicts` under a store's marks, and save the marks that they raise."""
     commit = store.begin().create(MARKS)
-    admitted = admit(timed, mapping, commit.read(MARKS.name))
-    commit.put(MARKS.name, raised_marks(admitted)).publish()
-    judged = timed.selectExpr("seq").join(admitted, "seq", "left")
-    return judged.selectExpr("seq", "gate_table IS NOT NULL AS admitted", "gate_table", "entity_name")
+    judged = first_match_verdicts(messages, mapping, commit.read(MARKS.name))
+    commit.put(MARKS.name, raised_marks(judged)).publish()
+    return judged
 
 
 def advance_marks_by_month(messages: DataFrame, mapping: Mapping, store: Store) -> list[Snapshot]:
@@ -122,7 +123,7 @@ def backfill(messages: DataFrame, mapping: Mapping, store: Store) -> DataFrame:
     counted = {
         "mapped_rows": "outcome <> 'stored'",
         "invalid_rows": "outcome = 'invalid'",
-        "orphan_rows": "outcome = 'orphan'",
+        "orphan_rows": "outcome IN ('orphan', 'unknown_reference')",
         "accepted_rows": "outcome = 'written'",
         "stored_rows": "outcome = 'stored'",
     }

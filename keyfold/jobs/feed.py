@@ -7,10 +7,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from keyfold.functions.ids import joined_key
+from keyfold.functions.ids import KEY_SEPARATOR, joined_key
+from keyfold.functions.sql import literal
 from keyfold.operators.capture import as_mods, as_records, named_columns
 from keyfold.operators.changes import (
-    CHANGE_DATA,
+    CHANGE_JSON,
     IS_SYSTEM,
     changes_to,
     distinct_records,
@@ -18,10 +19,12 @@ from keyfold.operators.changes import (
     records_of,
     row_changes,
 )
+from keyfold.operators.enforce import apply_with_cascade, judge_writes
 from keyfold.operators.joins import union_all
 from keyfold.operators.replay import apply_changes, net_changes
+from keyfold.operators.tagged import column_names, per_table
 from keyfold.plans.catalog import CHANGE_FEED, STAGING
-from keyfold.plans.tables import Table
+from keyfold.plans.tables import Table, optional, required
 from keyfold.sources.scratch import materialize, scratch_scope
 from keyfold.sources.store import Snapshot, Store
 from keyfold.streaming.feed import unseen_records
@@ -29,12 +32,19 @@ from keyfold.streaming.replicate import REJECTED_MODS, Replication, as_staged, q
 
 COMPACTED_FEED = replace(CHANGE_FEED, name="compacted_feed", key=("record_id",))
 
+REFUSED_WRITES = Table(
+    "refused_writes",
+    required(record_id="bigint", mod_position="int", table_name="string", row_key="string", reason="string")
+    + optional(missing_key="string")
+    + required(mod_type="string", commit_timestamp="timestamp", raw_values="map<string, string>"),
+)
+
 
 def stage_changes(records: DataFrame, dataset: Store) -> Snapshot:
     """Append the changes of all tables to the staging log, unchecked, with their data as JSON."""
     commit = dataset.begin().create(STAGING)
     unseen = unseen_records(records.where(f"NOT {IS_SYSTEM}"), commit, STAGING.name)
-    changes = flatten_mods(unseen).where("defect IS NULL").selectExpr("*", f"to_json({CHANGE_DATA}) AS data_json")
+    changes = flatten_mods(unseen).where("defect IS NULL").selectExpr("*", f"{CHANGE_JSON} AS data_json")
     return commit.append(STAGING.name, as_staged(changes)).publish()
 
 
@@ -64,6 +74,27 @@ def merge_feed(records: DataFrame, contents: dict[Table, DataFrame], store: Stor
         return commit.publish()
 
 
+def merge_enforcing_constraints(records: DataFrame, contents: dict[Table, DataFrame], store: Store) -> Snapshot:
+    """Like :func:`merge_feed`, but as a database would: declared limits, parents and foreign keys bind each write.
+
+    Deletes cascade, and a refused write changes nothing and is kept in ``refused_writes``.
+    """
+    tables = list(contents)
+    commit = store.begin().create(*tables, REFUSED_WRITES)
+    with scratch_scope():
+        judged = judge_writes(row_changes(records, tables), contents)
+        for table, rows in apply_with_cascade(judged.where("reason IS NULL"), contents).items():
+            commit.replace(table.name, rows)
+        key = f"slice(texts, 1, {per_table(tables, lambda table: len(table.key), 'int')})"
+        entries = f"zip_with({column_names(tables)}, texts, (_name, _text) -> struct(_name, _text))"
+        refused = judged.where("reason IS NOT NULL").selectExpr(
+            "*",
+            f"array_join({key}, {literal(KEY_SEPARATOR)}) AS row_key",
+            f"map_from_entries(filter({entries}, (_entry, _index) -> named[_index])) AS raw_values",
+        )
+        return commit.append_new(REFUSED_WRITES.name, refused, ["record_id", "mod_position"]).publish()
+
+
 def compact_feed(records: DataFrame, tables: Sequence[Table], store: Store) -> DataFrame:
     """Write ``compacted_feed``: one record per changed row, with the same effect as the whole feed.
 

@@ -1,6 +1,7 @@
 """Publish documents to a topic, in the form that ingestion reads.
 
-A topic is a store whose table ``messages`` holds the messages.
+A topic is a store whose table ``messages`` holds the messages. Each file holds one range of
+``seq`` and is dated after the one before, so a stream may take them in batches of any size.
 """
 
 from __future__ import annotations
@@ -9,15 +10,15 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from keyfold.functions.json_values import ARRAY, is_json, is_string, parse_json
+from keyfold.functions.json_arrays import split_array
+from keyfold.functions.json_values import to_json
 from keyfold.functions.sql import literal, struct
-from keyfold.operators.derive import derive
 from keyfold.operators.messages import SENTINEL
 from keyfold.operators.ordered import before, number_rows, scan
 from keyfold.plans.catalog import DOCUMENT_FILES, MESSAGES
 from keyfold.plans.tables import Table, optional, required
-from keyfold.session import prepare
 from keyfold.sources.scratch import materialize, scratch_scope
 from keyfold.sources.sizing import spread
 from keyfold.sources.store import Commit, Snapshot, Store
@@ -33,23 +34,11 @@ REJECTED_FILES = Table("rejected_files", PUBLISHED_FILES.columns + optional(body
 def split_files(files: DataFrame) -> DataFrame:
     """Add to each file its ``elements`` as JSON texts if it is one JSON array, and else a ``reason``.
 
-    An object that holds nothing but ``"done": true`` becomes the sentinel, however it was spaced.
+    Elements stay as they were written, except that an object that holds nothing but ``"done": true``
+    becomes the sentinel.
     """
-    prepare(files.sparkSession)
-    # A variant prints 20.0 as 20, which would pass for an id or a count. Objects and arrays are
-    # therefore copied token by token, and the variant only vouches for the file and quotes strings.
-    element = f"""CASE
-        WHEN length(_copy) < 100 AND to_json(_value) = '{{"done":true}}' THEN {literal(SENTINEL)}
-        WHEN _copy IS NULL OR {is_string("_value")} THEN to_json(_value)
-        ELSE _copy
-    END"""
-    elements = f"zip_with(_values, from_json(body, 'array<string>'), (_value, _copy) -> {element})"
-    reason = f"CASE WHEN body IS NULL THEN 'bad_utf8' WHEN {is_json('body')} THEN 'not_array' ELSE 'bad_json' END"
-    return derive(
-        spread(files, "file_name"),
-        {"_values": parse_json("body", ARRAY)},
-        {"elements": elements, "reason": f"IF(_values IS NULL, {reason}, NULL)"},
-    )
+    split = spread(files, "file_name").withColumn("_split", split_array("body", SENTINEL))
+    return split.select(*files.columns, "_split.*")
 
 
 def publish_files(files: DataFrame, topic: Store) -> Snapshot:
@@ -65,7 +54,6 @@ def publish_files(files: DataFrame, topic: Store) -> Snapshot:
                 *_FILE, "elements", "array_size(elements) AS size", "reason", "IF(reason IS NULL, NULL, body) AS body"
             )
         )
-        # Files are numbered by their sizes alone, so the documents themselves are never sorted.
         starts = scan(split.selectExpr(*_FILE, "size"), [], _FILE, earlier=before("sum", "size"))
         elements = split.join(starts, list(_FILE)).selectExpr(
             "file_id", "earlier", "posexplode(elements) AS (element_position, payload)"
@@ -77,8 +65,14 @@ def publish_files(files: DataFrame, topic: Store) -> Snapshot:
 
 
 def publish_documents(documents: DataFrame, topic: Store, order: Sequence[str]) -> Snapshot:
-    """Publish each row's JSON text ``payload`` as one message, in the order of the ``order`` columns."""
+    """Publish each row's JSON text ``payload`` as one message, in the order of the ``order`` columns.
+
+    A payload that the topic already holds is skipped, so a rerun adds nothing.
+    """
     commit = topic.begin().create(TOPIC)
+    if commit.base.appended.get(TOPIC.name):
+        held = commit.read(TOPIC.name).selectExpr("sha2(payload, 256) AS _held")
+        documents = documents.join(held, F.expr("sha2(payload, 256) = _held"), "left_anti")
     with scratch_scope():
         origin = [name for name in documents.columns if name != "payload"]
         return _append(number_rows(documents, order, "position"), origin, commit).publish()
@@ -89,7 +83,7 @@ def _append(numbered: DataFrame, origin: Sequence[str], commit: Commit) -> Commi
         f"position + {commit.base.appended.get(TOPIC.name, 0)} AS seq",
         f"{literal(commit.time)} AS publish_time",
         "CAST(payload AS binary) AS payload",
-        f"to_json({struct(origin)}) AS origin",
+        f"{to_json(struct(origin))} AS origin",
     )
     return commit.append(TOPIC.name, messages)
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions.json_values import json_object, to_json
 from keyfold.functions.sql import literal, struct
 from keyfold.operators.joins import lookup
+from keyfold.operators.ordered import before, scan
 from keyfold.plans.catalog import (
     ACCOUNT_KEY,
     ACCOUNTS,
@@ -36,13 +39,14 @@ def _document(**members: str) -> str:
     return json_object(f"""concat('"{name}":', {text})""" for name, text in members.items())
 
 
-def account_documents(contents: dict[Table, DataFrame], created_at: str) -> DataFrame:
+def account_documents(contents: dict[Table, DataFrame], first_time: datetime) -> DataFrame:
     """One customer document, as JSON text ``payload``, per account whose customer is stored.
 
     A document has room for one address, plan, usage row and bill, so the latest of each is chosen,
     and the other columns name those choices. It holds all of the account's devices and tickets,
     which therefore must fit in one message. Null values are written out, since shredding would look
-    for an absent name in the root.
+    for an absent name in the root. A customer's documents are dated a microsecond apart from
+    ``first_time`` on, so that the gate admits them all.
     """
 
     def per_account(rows: DataFrame, *aggregates: str) -> DataFrame:
@@ -66,7 +70,9 @@ def account_documents(contents: dict[Table, DataFrame], created_at: str) -> Data
         per_account(contents[DEVICES], f"sort_array(collect_list({_section(DEVICES)})) AS devices"),
         per_account(contents[TICKETS], f"sort_array(collect_list({_section(TICKETS)})) AS tickets"),
     ]
-    accounts = contents[ACCOUNTS].selectExpr(*ACCOUNT_KEY, f"{_section(ACCOUNTS)} AS account")
+    ranked = scan(contents[ACCOUNTS], ["customer_id"], ["account_id"], _rank=before("sum", "1L"))
+    dated = f"timestamp_micros(unix_micros({literal(first_time)}) + _rank) AS document_time"
+    accounts = ranked.selectExpr(*ACCOUNT_KEY, f"{_section(ACCOUNTS)} AS account", dated)
     for section in sections:
         accounts = accounts.join(section, ACCOUNT_KEY, "left")
     payload = _document(
@@ -79,7 +85,7 @@ def account_documents(contents: dict[Table, DataFrame], created_at: str) -> Data
         devices=to_json("devices"),
         support_tickets=to_json("tickets"),
         document_type=literal(f'"{CUSTOMER_MAPPING.document_types[0].name}"'),
-        created_at=literal(f'"{created_at}"'),
+        created_at=f"btrim({to_json('array(document_time)')}, '[]')",
     )
     return lookup(accounts, people, ["customer_id"], "inner").selectExpr(
         *ACCOUNT_KEY,
@@ -90,4 +96,5 @@ def account_documents(contents: dict[Table, DataFrame], created_at: str) -> Data
         "coalesce(array_size(devices), 0L) AS devices",
         "coalesce(array_size(tickets), 0L) AS tickets",
         f"{payload} AS payload",
+        "document_time",
     )

@@ -31,7 +31,7 @@ def retry_orphans(ingestion: Ingestion, store: Store) -> Snapshot:
     orphans = commit.read(REJECTED_ROWS.name, hidden=True).where("reason = 'orphan'")
     waiting = as_shredded(orphans.join(commit.read(RECOVERED_ROWS.name), _PLACE, "left_anti"))
     with scratch_scope():
-        screened = screen(materialize(waiting, read_by="table_name"), ingestion.mapping.tables, commit.find)
+        screened = screen(materialize(waiting, read_by="table_name"), ingestion.mapping.checked_tables, commit.find)
         recovered = materialize(screened.where("outcome = 'written'"), read_by="table_name")
         ingestion.write_rows(recovered, commit)
         return commit.put(RECOVERED_ROWS.name, recovered.selectExpr(*_PLACE).distinct()).publish()

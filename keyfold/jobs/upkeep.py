@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.ids import joined_key
 from keyfold.functions.sql import literal, struct
-from keyfold.operators.capture import as_mods, as_records, capture_changes
+from keyfold.operators.capture import as_deletes, as_mods, as_records, capture_changes
 from keyfold.operators.integrity import Contents, with_cascade, with_missing_ancestor
 from keyfold.operators.joins import lookup, union_all
 from keyfold.operators.upsert import upsert
 from keyfold.plans.catalog import CHANGE_FEED
-from keyfold.plans.tables import Table, required
+from keyfold.plans.tables import Table, ancestors, required
 from keyfold.session import concurrently
 from keyfold.sources.scratch import materialize
-from keyfold.sources.store import Store
+from keyfold.sources.store import DELETED, Store
 
 ORPHANED_ROWS = Table(
     "orphaned_rows",
@@ -46,21 +46,29 @@ def load_top_down(contents: Contents, store: Store) -> DataFrame:
         )
         for table, rows in traced.items()
     )
-    commit.append(ORPHANED_ROWS.name, orphans).publish()
+    commit.append_new(ORPHANED_ROWS.name, orphans, ["table_name", "row_json"]).publish()
     return orphans
 
 
-def delete_with_descendants(contents: Contents, deletions: Contents, store: Store) -> DataFrame:
-    """Write the tables without the rows that ``deletions`` names and without everything under those.
+def delete_with_descendants(deletions: Contents, store: Store) -> DataFrame:
+    """Delete the stored rows that ``deletions`` names by key, and everything under those, in one commit.
 
-    Returns the deleted rows' ``table_name``, ``row_key`` and ``deleted_with``.
+    Each removed row gives a DELETE record in the store's change feed, so replicas lose it too.
+    Returns the rows' ``table_name``, ``row_key`` and ``deleted_with``; none on a rerun.
     """
-    traced = _materialized(with_cascade(contents, _materialized(deletions, store)), store)
-    store.load({table: rows.where("deleted_with IS NULL") for table, rows in traced.items()})
-    return union_all(
-        rows.where("deleted_with IS NOT NULL").selectExpr(*_identity(table), "deleted_with")
-        for table, rows in traced.items()
-    )
+    commit = store.begin().create(CHANGE_FEED)
+    stored = commit.base.tables
+    deletions = _materialized({stored[table.name]: keys.select(*table.key) for table, keys in deletions.items()}, store)
+    reached = [table for table in stored.values() if deletions.keys() & {table, *ancestors(table, stored.values())}]
+    traced = with_cascade({table: commit.read(table.name, hidden=True) for table in reached}, deletions)
+    doomed = {table: rows.where("deleted_with IS NOT NULL").drop(*table.value_names) for table, rows in traced.items()}
+    removed, mods = _materialized(doomed, store), []
+    for table, rows in removed.items():
+        deletes = as_deletes(rows, table)
+        commit.put(table.name, deletes.withColumn(DELETED, F.lit(True)))
+        mods.append(as_mods(deletes, table, f"{literal(commit.time)} AS commit_timestamp"))
+    commit.append(CHANGE_FEED.name, as_records(mods, commit.base.appended.get(CHANGE_FEED.name, 0))).publish()
+    return union_all(rows.selectExpr(*_identity(table), "deleted_with") for table, rows in removed.items())
 
 
 def upsert_rows(writes: DataFrame, table: Table, store: Store) -> DataFrame:

@@ -15,9 +15,9 @@ from keyfold.functions.text import is_blank
 from keyfold.plans.catalog import TICKETS
 from keyfold.sources.scratch import materialize
 
-HASHED_TERMS = 1 << 16
+NUM_FEATURES = 1 << 16
 
-# The model has a weight per type and hashed term and goes to every task, so many types get fewer terms.
+# The model has a weight per type and feature, and goes to every task.
 MAX_WEIGHTS = 1 << 24
 
 _WORD = literal(r"[\p{L}\p{N}]+")
@@ -29,10 +29,11 @@ def _terms(text: str) -> str:
     return let("_words", f"regexp_extract_all({text}, {_WORD}, 0)", f"concat(_words, {pairs})")
 
 
-def predicted_issue_types(tickets: DataFrame, split: date) -> DataFrame:
+def predicted_issue_types(tickets: DataFrame, split: date, num_features: int = NUM_FEATURES) -> DataFrame:
     """Learn from the typed tickets created before ``split``, and predict the type of every other described one.
 
-    The model is naive Bayes over hashed words, which needs one pass and no vocabulary.
+    The model is naive Bayes over words hashed to ``num_features``, which needs one pass and no
+    vocabulary. It is refused if it would have more than MAX_WEIGHTS, by default beyond 256 types.
     """
     is_example = f"coalesce(created_at < {literal(split)}, false) AND NOT {is_blank('issue_type')}"
     described = tickets.where(f"NOT {is_blank('description')}").selectExpr("*", "lower(description) AS text")
@@ -44,13 +45,12 @@ def predicted_issue_types(tickets: DataFrame, split: date) -> DataFrame:
         .selectExpr("issue_type", "weight", f"{_terms('text')} AS terms")
     )
     type_count = examples.selectExpr("issue_type").distinct().count()
-    if type_count > MAX_WEIGHTS:
-        raise ValueError(f"{type_count} issue types are too many to learn")
+    if type_count * num_features > MAX_WEIGHTS:
+        raise ValueError(f"{type_count} issue types are too many to learn with {num_features} features")
     if not type_count:
         return others.selectExpr(*TICKETS.key, "issue_type", "CAST(NULL AS string) AS predicted_type")
     types = StringIndexer(inputCol="issue_type", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-    terms = min(HASHED_TERMS, MAX_WEIGHTS // type_count)
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=terms, binary=True)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=num_features, binary=True)
     model = Pipeline(stages=[hashing, NaiveBayes(weightCol="weight", smoothing=0.01)]).fit(types.transform(examples))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels)
     return naming.transform(model.transform(others)).selectExpr(*TICKETS.key, "issue_type", "predicted_type")

@@ -16,6 +16,8 @@ from keyfold.functions.json_values import (
     parse_json,
     read_framed,
     unframed,
+    unmarked,
+    with_exact_numbers,
 )
 from keyfold.functions.sql import any_of, array, constant, let, literal, one_of, switch
 from keyfold.functions.text import is_blank
@@ -40,7 +42,8 @@ IS_SYSTEM = f"""(startswith(table_name, {literal(SYSTEM_TABLE_PREFIX)})
                  OR {one_of("lower(table_name)", SYSTEM_TABLE_NAMES)})"""
 
 # For a flattened change, its new values and keys together as JSON values, the keys winning.
-CHANGE_DATA = overlay(parse_json("new_values_json", OBJECT), parse_json("keys_json", OBJECT))
+CHANGE_DATA = overlay(*(parse_json(with_exact_numbers(part), OBJECT) for part in ("new_values_json", "keys_json")))
+CHANGE_JSON = unmarked(f"to_json({CHANGE_DATA})")
 
 _JSON_NULL = r"[ \t\n\r]*null[ \t\n\r]*"
 

@@ -23,6 +23,8 @@ from keyfold.functions.json_values import (
     as_column_text,
     as_items,
     as_object,
+    is_string,
+    with_exact_numbers,
 )
 from keyfold.functions.paths import Path, with_scoped_paths
 from keyfold.functions.sql import any_of, array, let, literal, quoted, switch
@@ -75,9 +77,12 @@ def _root_paths(tables: Iterable[MappedTable]) -> list[Path]:
 def _rows_by_rules(text: str, tables: Sequence[MappedTable]) -> str:
     def row(mapped: MappedTable, position: str, values: dict[Path, str]) -> str:
         found = array(values[field.path] if field.path else "CAST(NULL AS variant)" for field in mapped.fields)
-        are_ids = array(literal(field.is_id) for field in mapped.fields)
-        kept = f"IF(_is_id AND NOT {can_be_id('_value')}, NULL, {as_column_text('_value')})"
-        return _row(mapped, position, f"zip_with({found}, {are_ids}, (_value, _is_id) -> {kept})")
+        kinds = array(literal("id" if f.is_id else c.type) for c, f in zip(mapped.table.columns, mapped.fields))
+        # A string keeps its quotes where a boolean is wanted, so that "true" does not pass for one.
+        kept = f"""CASE WHEN _kind = 'id' AND NOT {can_be_id("_value")} THEN NULL
+                        WHEN _kind = 'boolean' AND {is_string("_value")} THEN to_json(_value)
+                        ELSE {as_column_text("_value")} END"""
+        return _row(mapped, position, f"zip_with({found}, {kinds}, (_value, _kind) -> {kept})")
 
     def rows_of(mapped: MappedTable, values: dict[Path, str]) -> str:
         if not mapped.items_path:
@@ -89,7 +94,7 @@ def _rows_by_rules(text: str, tables: Sequence[MappedTable]) -> str:
     def all_rows(values: dict[Path, str]) -> str:
         return f"concat({', '.join(rows_of(mapped, values) for mapped in tables)})"
 
-    root = as_object(f"try_parse_json({strip(text)})")
+    root = as_object(f"try_parse_json({with_exact_numbers(strip(text))})")
     return let("_root", root, with_scoped_paths("_root", _root_paths(tables), all_rows))
 
 
@@ -110,8 +115,9 @@ class _SchemaReading:
         for mapped in tables:
             if not _paths(mapped) or UNREAD in self.root_names:
                 raise _NoSchema
-            for path in _paths(mapped):
-                leaves.add(((*mapped.items_path, _EACH, *path) if self._in_item(mapped, path) else path, "string"))
+            for column, path in ((c, f.path) for c, f in zip(mapped.table.columns, mapped.fields) if f.path):
+                read_as = "boolean" if column.type == "boolean" else "string"
+                leaves.add(((*mapped.items_path, _EACH, *path) if self._in_item(mapped, path) else path, read_as))
                 if mapped.items_path and not self._in_item(mapped, path):
                     leaves.add(((*mapped.items_path, _EACH, path[0]), "variant"))
                 leaves.update(((name,), "string") for name in {*path, *(mapped.items_path or ())} - self.root_names)
@@ -121,7 +127,7 @@ class _SchemaReading:
         return bool(mapped.items_path) and path[0] not in self.root_names
 
     def _value(self, mapped: MappedTable, path: Path) -> str:
-        return _at("_item" if self._in_item(mapped, path) else self.column, path)
+        return f"CAST({_at('_item' if self._in_item(mapped, path) else self.column, path)} AS string)"
 
     def rows(self) -> str:
         """The document's rows, if there is no doubt."""

@@ -8,52 +8,61 @@ maximum, and no document has to wait for the verdict on another.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions.ids import id_text, joined_key, mark_name, mark_prefix
+from keyfold.functions.ids import id_in, joined_key, mark_name, mark_prefix
+from keyfold.functions.json_values import as_text
 from keyfold.functions.paths import Path, first_element_path
-from keyfold.functions.sql import array, let, literal, switch
+from keyfold.functions.sql import array, let, literal, struct, switch
+from keyfold.functions.times import parse_instant
 from keyfold.operators.joins import union_all
-from keyfold.operators.messages import by_document_type, usable_documents
+from keyfold.operators.messages import PAYLOAD_TEXT, by_document_type, usable_documents
 from keyfold.operators.ordered import before, scan
 from keyfold.operators.shred import HAS_ALL_IDS, IS_VALID, shred
 from keyfold.operators.tagged import table_rows
 from keyfold.plans.mapping import DocumentType, GateKey, Mapping
 from keyfold.plans.tables import Table
 from keyfold.sources.scratch import materialize
+from keyfold.sources.store import IS_NEW
+
+_ATTEMPT = "entity_name: string, gate_time: timestamp"
 
 
-def freshness_verdicts(documents: DataFrame, marks: DataFrame | None = None) -> DataFrame:
-    """Gate rows that have ``seq``, ``entity_name`` and ``document_time``, starting from ``marks``.
+def freshness_verdicts(documents: DataFrame, marks: DataFrame | None = None, time: str = "document_time") -> DataFrame:
+    """Gate rows that have ``seq``, ``entity_name`` and the column ``time``, starting from ``marks``.
 
     Adds ``prior_mark``, null for a name not seen before, and ``verdict``: admitted, repeat or stale.
     """
     timeline = documents
     if marks is not None:
         # A stored mark enters as a row without a seq, which sorts before all documents. This saves a join.
-        timeline = union_all([documents, marks.selectExpr("entity_name", "last_timestamp AS document_time")])
+        timeline = union_all([documents, marks.selectExpr("entity_name", f"last_timestamp AS {time}")])
     return (
-        scan(timeline, ["entity_name"], ["seq"], prior_mark=before("max", "document_time"))
+        scan(timeline, ["entity_name"], ["seq"], prior_mark=before("max", time))
         .where("seq IS NOT NULL")
         .selectExpr(
             "*",
-            """CASE WHEN document_time = prior_mark THEN 'repeat'
-                    WHEN document_time < prior_mark THEN 'stale'
-                    ELSE 'admitted' END AS verdict""",
+            f"""CASE WHEN {time} = prior_mark THEN 'repeat'
+                     WHEN {time} < prior_mark THEN 'stale'
+                     ELSE 'admitted' END AS verdict""",
         )
     )
 
 
-def raised_marks(admitted: DataFrame) -> DataFrame:
-    """The marks that admitted documents leave behind."""
-    return admitted.groupBy("entity_name").agg(F.expr("max(document_time) AS last_timestamp"))
+def raised_marks(judged: DataFrame) -> DataFrame:
+    """The marks that the admitted ones of judged documents leave behind, each saying whether it is new."""
+    figures = ("max(gate_time) AS last_timestamp", f"bool_or(prior_mark IS NULL) AS {IS_NEW}")
+    return judged.where("verdict = 'admitted'").groupBy("entity_name").agg(*map(F.expr, figures))
 
 
 def marks_to_advance(documents: DataFrame, marks: DataFrame) -> DataFrame:
     """The marks that the documents create or raise, with their new times. Order does not matter here."""
     stored = marks.selectExpr("entity_name", "last_timestamp AS _stored")
-    compared = raised_marks(documents).join(stored, "entity_name", "left")
+    latest = documents.groupBy("entity_name").agg(F.expr("max(document_time) AS last_timestamp"))
+    compared = latest.join(stored, "entity_name", "left")
     return compared.where("_stored IS NULL OR last_timestamp > _stored").drop("_stored")
 
 
@@ -65,53 +74,67 @@ def gate_keys(mapping: Mapping, kind: DocumentType) -> tuple[GateKey, ...]:
 
 
 def gate_paths(mapping: Mapping) -> list[Path]:
-    """The paths that triage must keep for :func:`mark_names`."""
+    """The paths that triage must keep for :func:`attempts`."""
     keys = [key for kind in mapping.document_types for key in gate_keys(mapping, kind)]
-    return [path for key in keys for path in (*key.paths, key.needs_items_at) if path]
+    return [path for key in keys for path in (*key.paths, key.needs_items_at, key.time_path) if path]
 
 
-def mark_names(mapping: Mapping) -> str:
-    """For a triaged document, the array of the mark names it tries. One that it cannot try is null."""
+def attempts(mapping: Mapping) -> str:
+    """For a triaged document, the marks it tries, each with its table's time. One that it cannot try is null."""
 
     def name_under(kind: DocumentType, key: GateKey) -> str:
         if kind.entity and key.paths == kind.entity.paths:
             name = mark_name(key.table_name, "entity_id")
         else:
-            ids = [let("_id", first_element_path("document", path), id_text("_id")) for path in key.paths]
+            ids = [id_in("document", PAYLOAD_TEXT, partial(first_element_path, path=path)) for path in key.paths]
             name = mark_name(key.table_name, joined_key(ids))
         if key.needs_items_at is None:
             return name
         items = first_element_path("document", key.needs_items_at)
         return f"IF(try_variant_get({items}, '$[0]') IS NULL, NULL, {name})"
 
-    names = by_document_type(mapping, lambda kind: array(name_under(kind, key) for key in gate_keys(mapping, kind)))
-    return f"CAST({names} AS array<string>)"
+    def time_under(kind: DocumentType, key: GateKey) -> str:
+        if key.time_path == kind.time_path:
+            return "document_time"
+        return let("_time", as_text(first_element_path("document", key.time_path)), parse_instant("_time"))
+
+    def of_kind(kind: DocumentType) -> str:
+        pairs = (
+            f"named_struct('entity_name', {name_under(kind, key)}, 'gate_time', {time_under(kind, key)})"
+            for key in gate_keys(mapping, kind)
+        )
+        return f"CAST({array(pairs)} AS array<struct<{_ATTEMPT}>>)"
+
+    whole = "IF(_try.entity_name IS NULL OR _try.gate_time IS NULL, NULL, _try)"
+    return f"transform({by_document_type(mapping, of_kind)}, _try -> {whole})"
 
 
-def admit(documents: DataFrame, mapping: Mapping, marks: DataFrame) -> DataFrame:
-    """The documents that pass the mapping's gate, of rows with ``mark_names`` and a time.
+def judge(documents: DataFrame, mapping: Mapping, marks: DataFrame) -> DataFrame:
+    """Put rows with ``seq``, ``document_type`` and ``attempts`` through the mapping's gate.
 
     A document tries its marks in order, and the first that it can raise admits it; no other mark
     changes. Marks of different tables do not affect each other, so each table is one freshness gate
     over the documents that no earlier table admitted.
 
-    Adds the admitting ``gate_table``, ``entity_name`` and ``prior_mark``. The input is read once per
-    table, so it should be narrow and materialized; the result is materialized.
+    Adds the admitting ``gate_table``, and the ``entity_name``, ``gate_time``, ``prior_mark`` and
+    ``verdict`` of the mark that admitted, else of the first one tried, else null. The input is read
+    once per table, so it should be narrow and materialized; the result is materialized.
     """
-    kept = documents.columns
+    kept, trial = documents.columns, ("entity_name", "gate_time", "prior_mark", "verdict")
     keys = {kind.name: gate_keys(mapping, kind) for kind in mapping.document_types}
-    pending, admitted = documents, []
+    no_trial = f"CAST(NULL AS struct<{_ATTEMPT}, prior_mark: timestamp, verdict: string>)"
+    pending, admitted = documents.selectExpr("*", f"{no_trial} AS _first"), []
     for turn in range(max(map(len, keys.values()))):
         tables = {name: tried[turn].table_name for name, tried in keys.items() if turn < len(tried)}
         own_marks = marks.where(" OR ".join(f"startswith(entity_name, {mark_prefix(t)})" for t in tables.values()))
-        named = pending.selectExpr("*", f"get(mark_names, {turn}) AS entity_name")
-        judged = materialize(freshness_verdicts(named.where("entity_name IS NOT NULL"), own_marks))
+        named = pending.selectExpr("*", *(f"get(attempts, {turn}).{name} AS {name}" for name in trial[:2]))
+        judged = materialize(freshness_verdicts(named.where("entity_name IS NOT NULL"), own_marks, "gate_time"))
         gate_table = switch("document_type", {name: literal(table) for name, table in tables.items()})
-        passed = judged.where("verdict = 'admitted'")
-        admitted.append(passed.selectExpr(*kept, f"{gate_table} AS gate_table", "entity_name", "prior_mark"))
+        admitted.append(judged.where("verdict = 'admitted'").selectExpr(*kept, f"{gate_table} AS gate_table", *trial))
         refused, skipped = judged.where("verdict <> 'admitted'"), named.where("entity_name IS NULL")
-        pending = refused.selectExpr(*kept).union(skipped.selectExpr(*kept))
-    return union_all(admitted)
+        first = f"coalesce(_first, {struct(trial)}) AS _first"
+        pending = refused.selectExpr(*kept, first).union(skipped.selectExpr(*kept, "_first"))
+    return union_all([*admitted, pending.selectExpr(*kept, "string(NULL) AS gate_table", "_first.*")]).drop("attempts")
 
 
 def fresh_rows(

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from keyfold.functions.ids import id_text, joined_key, mark_name
-from keyfold.functions.json_values import as_text, is_json, read_framed, unframed
-from keyfold.functions.paths import Path, plain_path
+from keyfold.functions.ids import id_in, joined_key, mark_name
+from keyfold.functions.json_values import as_text, is_json, over_parser_limit, read_framed, unframed
+from keyfold.functions.paths import Path, first_element_path, plain_path
 from keyfold.functions.sql import literal, one_of, switch
 from keyfold.functions.text import strip
 from keyfold.functions.times import parse_instant
@@ -34,15 +35,20 @@ def by_document_type(mapping: Mapping, expression: Callable[[DocumentType], str]
     return switch("document_type", {kind.name: expression(kind) for kind in mapping.document_types})
 
 
+def _follow(mapping: Mapping) -> Callable[[str, Path], str]:
+    return first_element_path if mapping.through_arrays else plain_path
+
+
 def time_text(mapping: Mapping) -> str:
     """A document's time as it was written."""
-    return by_document_type(mapping, lambda kind: as_text(plain_path("document", kind.time_path)))
+    return by_document_type(mapping, lambda kind: as_text(_follow(mapping)("document", kind.time_path)))
 
 
-def _entity_id(kind: DocumentType) -> str:
+def _entity_id(mapping: Mapping, kind: DocumentType) -> str:
     if kind.entity is None:
         return "CAST(NULL AS string)"
-    return joined_key([id_text(plain_path("document", path)) for path in kind.entity.paths])
+    finders = (partial(_follow(mapping), path=path) for path in kind.entity.paths)
+    return joined_key([id_in("document", PAYLOAD_TEXT, find) for find in finders])
 
 
 def _entity_name(kind: DocumentType) -> str:
@@ -52,8 +58,9 @@ def _entity_name(kind: DocumentType) -> str:
 def triage(messages: DataFrame, mapping: Mapping, also: Iterable[Path] = ()) -> DataFrame:
     """Check every message's ``payload``, and say whether it can be ingested.
 
-    Adds ``verdict``, the first that applies of bad_utf8, sentinel, bad_json, not_object, no_type,
-    unknown_type, no_entity, bad_time and usable. A message of a mapped type is a document, and also
+    Adds ``verdict``, the first that applies of bad_utf8, sentinel, over_limit (too much for Spark's
+    parser), bad_json, not_object, no_type, unknown_type, no_entity, bad_time and usable, and the
+    ``stated_type`` of any object. A message of a mapped type is a document, and also
     gets ``document_type``, ``entity_id``, ``entity_name`` (the name of its mark) and
     ``document_time``, as far as it has them. ``document`` holds the root's members that these came
     from, and those on the way to the paths ``also``.
@@ -62,23 +69,24 @@ def triage(messages: DataFrame, mapping: Mapping, also: Iterable[Path] = ()) ->
     paths = [(TYPE_FIELD,), *also]
     for kind in mapping.document_types:
         paths += [kind.time_path, *(kind.entity.paths if kind.entity else ())]
-    is_mapped = one_of("_stated_type", [kind.name for kind in mapping.document_types])
+    is_mapped = one_of("stated_type", [kind.name for kind in mapping.document_types])
     verdict = f"""CASE
         WHEN document_type IS NOT NULL THEN
             CASE WHEN entity_id IS NULL THEN 'no_entity' WHEN document_time IS NULL THEN 'bad_time' ELSE 'usable' END
         WHEN {PAYLOAD_TEXT} IS NULL THEN 'bad_utf8'
         WHEN {PAYLOAD_TEXT} = {literal(SENTINEL)} THEN 'sentinel'
-        WHEN document IS NULL THEN IF({is_json(PAYLOAD_TEXT)}, 'not_object', 'bad_json')
-        WHEN coalesce(_stated_type, '') = '' THEN 'no_type'
+        WHEN document IS NULL AND {is_json(PAYLOAD_TEXT)} THEN 'not_object'
+        WHEN document IS NULL THEN IF({over_parser_limit(_DECODED)}, 'over_limit', 'bad_json')
+        WHEN coalesce(stated_type, '') = '' THEN 'no_type'
         ELSE 'unknown_type'
     END"""
     return derive(
         spread(messages, "seq"),
         {"_read": read_framed(PAYLOAD_TEXT, (path[0] for path in paths))},
         {"document": unframed("_read")},
-        {"_stated_type": as_text(plain_path("document", (TYPE_FIELD,)))},
-        {"document_type": f"IF({is_mapped}, _stated_type, NULL)"},
-        {"entity_id": by_document_type(mapping, _entity_id), "_time": time_text(mapping)},
+        {"stated_type": as_text(plain_path("document", (TYPE_FIELD,)))},
+        {"document_type": f"IF({is_mapped}, stated_type, NULL)"},
+        {"entity_id": by_document_type(mapping, partial(_entity_id, mapping)), "_time": time_text(mapping)},
         {"entity_name": by_document_type(mapping, _entity_name), "document_time": parse_instant("_time")},
         {"verdict": verdict},
     )

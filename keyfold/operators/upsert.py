@@ -51,7 +51,7 @@ def upsert(stored: DataFrame, writes: DataFrame, table: Table, precedence: Prece
     own_place = struct(TIME_ORDER if by_time else [_NO_TIME, *ARRIVAL_ORDER])
     stamped = by_time and "written_by" in stored.columns
     places = [
-        f"coalesce(_place, {f'written_by[{index}], ' if stamped else ''}{_BEFORE_ALL_WRITES})"
+        f"coalesce(_place, {f'get(written_by, {index}), ' if stamped else ''}{_BEFORE_ALL_WRITES})"
         for index in range(len(values))
     ]
     aggregates = [f"{last_non_null(name, place)} AS {name}" for name, place in zip(values, places)]

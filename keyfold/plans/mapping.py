@@ -35,6 +35,7 @@ RESERVED_NAMES = frozenset(
         *("seq", "table_name", "item_position", "document_time", "entity_id", "entity_name"),
         *("record_id", "mod_position", "mod_type", "commit_timestamp", "record_timestamp", "commit_number"),
         *("made_ids", "written_by", "before", "after", "named", "action", "null", "true", "false"),
+        *("key_bucket", "record_month"),
     }
 )
 
@@ -69,11 +70,12 @@ class MappedTable:
 
 @dataclass(frozen=True)
 class GateKey:
-    """The ids under which a table keeps its marks, and the array a document needs to use them."""
+    """The ids under which a table keeps its marks, the array a document needs to use them, and their time."""
 
     table_name: str
     paths: tuple[Path, ...]
     needs_items_at: Path | None
+    time_path: Path
 
 
 @dataclass(frozen=True)
@@ -92,18 +94,33 @@ class Mapping:
 
     ``gate`` says whether a document is judged by its entity's mark alone, or by the first of its
     tables' marks that it can raise. ``precedence`` says whether the value that arrived last or the
-    one with the latest document time is stored.
+    one with the latest document time is stored. ``pass_over`` names the document types that share the
+    topic but are none of this mapping's business. With ``through_arrays``, an array on the way to a
+    document's entity or time stands for its first element, as it always does for other tables' marks.
     """
 
     document_types: tuple[DocumentType, ...]
     mapped_tables: tuple[MappedTable, ...]
     gate: GateRule = "entity"
     precedence: Precedence = "arrival"
+    pass_over: tuple[str, ...] = ()
+    through_arrays: bool = False
 
     @property
     def tables(self) -> tuple[Table, ...]:
         return tuple(mapped.table for mapped in self.mapped_tables)
 
+    @property
+    def checked_tables(self) -> tuple[Table, ...]:
+        """The tables with only the foreign keys that documents can break: those whose columns they fill."""
+
+        def checked(mapped: MappedTable) -> Table:
+            filled = {name for name, own in zip(mapped.table.column_names, mapped.fields) if own.path or own.is_id}
+            links = tuple(link for link in mapped.table.foreign_keys if filled.issuperset(link.columns))
+            return replace(mapped.table, foreign_keys=links)
+
+        return tuple(map(checked, self.mapped_tables))
+
     def table(self, name: str) -> Table:
         return {table.name: table for table in self.tables}[name]
 
@@ -132,7 +149,8 @@ def load_mapping(*files: str | pathlib.Path, **settings: str) -> Mapping:
     """Read one mapping from one or more YAML files. ``settings`` override ``gate`` and ``precedence``."""
     contents = [yaml.safe_load(pathlib.Path(file).read_text(encoding="utf-8")) or {} for file in files]
     merged = {"tables": [entry for content in contents for entry in content.get("tables", [])]}
-    for name in ("gate", "precedence"):
+    merged["pass_over"] = [name for content in contents for name in _names(content.get("pass_over"))]
+    for name in ("gate", "precedence", "through_arrays"):
         stated = {content[name] for content in contents if name in content}
         if len(stated) > 1 and name not in settings:
             raise MappingError(f"the files disagree on {name}; choose one of {sorted(stated)}")
@@ -147,24 +165,29 @@ def build_mapping(content: dict) -> Mapping:
     by_type: dict[str, list[_TableEntry]] = {}
     for entry in entries:
         by_type.setdefault(entry.document_type, []).append(entry)
-    mapped = [entry.mapped_table(is_first=entry is _first(by_type[entry.document_type])) for entry in entries]
+    mapped = [entry.mapped_table(entry is _primary(by_type[entry.document_type])) for entry in entries]
     mapping = Mapping(
         document_types=tuple(_document_type(name, group) for name, group in by_type.items()),
         mapped_tables=tuple(sorted(mapped, key=lambda table: table.write_order)),
         gate=content.get("gate", "entity"),
         precedence=content.get("precedence", "arrival"),
+        pass_over=tuple(name for name in _names(content.get("pass_over")) if name not in by_type),
+        through_arrays=bool(content.get("through_arrays")),
     )
     _check(mapping)
     return mapping
 
 
-def _first(entries: list[_TableEntry]) -> _TableEntry:
-    return min(entries, key=lambda entry: entry.write_order)
+def _primary(entries: list[_TableEntry]) -> _TableEntry:
+    """The table that names a document's entity. No write order counts as 0 here, though it is written last."""
+    return min(entries, key=lambda table: table.entry.get("write_order", 0))
 
 
 def _document_type(name: str, entries: list[_TableEntry]) -> DocumentType:
-    gate_keys = tuple(key for entry in entries if (key := entry.gate_key()))
-    return DocumentType(name, _first(entries).gate_key(), _first(entries).time_path(), gate_keys)
+    primary = _primary(entries)
+    usual_time = primary.entry.get("time_path") or TIME_FIELD
+    gate_keys = tuple(key for entry in entries if (key := entry.gate_key(usual_time)))
+    return DocumentType(name, primary.gate_key(usual_time), primary.time_path(usual_time), gate_keys)
 
 
 def _check(mapping: Mapping) -> None:
@@ -224,25 +247,25 @@ class _TableEntry:
             field["name"]: field for field in listed if field.get("name") and (field.get("path") or field.get("source"))
         }
 
-    def time_path(self) -> Path:
-        """``time_path`` if stated, else that of an untyped field named like the time, else the root's time."""
+    def time_path(self, usual: str) -> Path:
+        """``time_path`` if stated, else that of an untyped field named like the time, else the usual one."""
         untyped = [] if self.is_repeated else [name for name, field in self.fields.items() if "type" not in field]
         alike = sorted((name for name in untyped if TIME_FIELD in name.lower()), key=lambda name: name != TIME_FIELD)
         inferred = self.fields[alike[0]].get("path") if alike else None
-        return _path(self.entry.get("time_path") or inferred or TIME_FIELD)
+        return _path(self.entry.get("time_path") or inferred or usual)
 
-    def gate_key(self) -> GateKey | None:
+    def gate_key(self, usual_time: str) -> GateKey | None:
         parts = _names(self.entry.get("primary_key"))
         paths = tuple(_path(self.fields.get(part, {}).get("path") or part) for part in parts)
         needs = self.entry.get("gate_needs_items") or (self.is_repeated and self.entry.get("repeated_path"))
-        return GateKey(self.name, paths, _path(needs)) if paths else None
+        return GateKey(self.name, paths, _path(needs), self.time_path(usual_time)) if paths else None
 
-    def mapped_table(self, is_first: bool) -> MappedTable:
+    def mapped_table(self, is_primary: bool) -> MappedTable:
         # An untyped time field only dates the document. It is stored if it is declared with a type.
         stored = {name: field for name, field in self.fields.items() if name != TIME_FIELD or "type" in field}
         if not stored:
             raise MappingError(f"table {self.name} has no fields")
-        key = self._storage_key(stored, is_first)
+        key = self._storage_key(stored, is_primary)
         ordered = [stored[name] for name in (*key, *(name for name in stored if name not in key))]
         table = Table(
             name=self.name,
@@ -257,12 +280,12 @@ class _TableEntry:
         fields = tuple(self._field(field) for field in ordered)
         return MappedTable(table, self.document_type, fields, self._items_path(), self.write_order)
 
-    def _storage_key(self, stored: dict, is_first: bool) -> tuple[str, ...]:
+    def _storage_key(self, stored: dict, is_primary: bool) -> tuple[str, ...]:
         """The stated key, else the primary key; a later table may have many rows per mark, so its ids join that."""
         stated, primary = _names(self.entry.get("storage_key")), _names(self.entry.get("primary_key"))
         if not stored.keys() >= set(stated):
             raise MappingError(f"the storage_key of {self.name} names a column that it lacks")
-        ids = () if is_first else (name for name, field in stored.items() if self._field(field).is_id)
+        ids = () if is_primary else (name for name, field in stored.items() if self._field(field).is_id)
         return stated or tuple(dict.fromkeys([*(primary if stored.keys() >= set(primary) else ()), *ids]))
 
     def _items_path(self) -> Path | None:

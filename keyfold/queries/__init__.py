@@ -2,8 +2,8 @@
 
 Every public function in this package takes ``(spark, data_dir)`` and returns a DataFrame. Those that
 write tables also take ``out``, the store's folder, by default a new one under
-``spark.checkpoint.dir``. Those that stream also take ``batches``: by default the exported table is
-streamed where it lies, as one batch, and with more it is first laid out in order.
+``spark.checkpoint.dir``. Those that stream also take ``batches``, the least number of batches; none
+takes more than about 16 GiB.
 """
 
 from __future__ import annotations

@@ -2,34 +2,43 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.sources.exports import Exports
 from keyfold.sources.scratch import new_folder
+from keyfold.sources.sizing import input_bytes
 from keyfold.sources.store import Store
-from keyfold.sources.streams import lay_out_for_replay
+from keyfold.sources.streams import is_dated_in_order, lay_out_for_replay
 from keyfold.streaming.runner import CATCH_UP, Schedule
 
+BATCH_BYTES = 16 << 30
+
 
 def open_run(spark: SparkSession, data_dir: str, out: str | None) -> tuple[Exports, Store]:
     return Exports(spark, data_dir), Store(spark, out or new_folder(spark, "store").root)
 
 
 def topic_source(exports: Exports, batches: int) -> tuple[str, Schedule]:
-    """Where to stream the exported topic from, and a schedule that ends with it."""
-    return _source(exports.messages(), exports.topic_path, "seq", batches)
+    """Where to stream the exported topic from, in at least so many batches, and a schedule that ends with it."""
+    return _source(exports.messages(), exports.topic_path, "seq", batches, needs_order=True)
 
 
 def feed_source(exports: Exports, batches: int) -> tuple[str, Schedule]:
-    """Where to stream the exported change feed from, and a schedule that ends with it."""
-    return _source(exports.change_records(), exports.feed_path, "record_id", batches)
+    """The same for the exported change feed, whose records may come in any order."""
+    return _source(exports.change_records(), exports.feed_path, "record_id", batches, needs_order=False)
 
 
-def _source(archive: DataFrame, path: str, order: str, batches: int) -> tuple[str, Schedule]:
+def _source(archive: DataFrame, path: str, order: str, batches: int, needs_order: bool) -> tuple[str, Schedule]:
+    """An archive is streamed where it lies, unless its files are too few or out of order for the batches."""
+    size, files = input_bytes(archive), len(archive.inputFiles())
+    batches = max(batches, min(files, math.ceil(size / BATCH_BYTES)))
     if batches == 1:
         return path, CATCH_UP
+    if files >= batches and (not needs_order or is_dated_in_order(archive, order)):
+        return path, replace(CATCH_UP, bytes_per_batch=math.ceil(size / batches))
     folder = new_folder(archive.sparkSession, "replay")
     files_per_batch = lay_out_for_replay(archive, order, folder.root, batches)
     folder.remove_at_exit()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.analytics import document_quality, from_documents
+from keyfold.analytics.gate_rules import cost_of_first_match
 from keyfold.jobs import archive
 from keyfold.operators.extract import extract_rows
 from keyfold.operators.gate import freshness_verdicts
@@ -20,6 +21,7 @@ from keyfold.plans.catalog import (
     CUSTOMERS,
     DEVICES,
     FULL_MAPPING,
+    LAUNCHES_MAPPING_FILE,
     MARKS,
     PRODUCT_MAPPING_FILE,
     SUPPORT_DESK_MAPPING_FILE,
@@ -46,7 +48,25 @@ def first_match_gate(spark: SparkSession, data_dir: str, out: str | None = None)
     """Gate customer documents by the marks of all their tables, and say which mark admitted each."""
     exports, store = open_run(spark, data_dir, out)
     store.seed({MARKS: exports.marks()})
-    return archive.gate_by_first_match(exports.messages(), CUSTOMER_MAPPING, store)
+    judged = archive.gate_by_first_match(exports.messages(), CUSTOMER_MAPPING, store)
+    return judged.where("document_time IS NOT NULL").select("seq", "admitted", "gate_table", "entity_name")
+
+
+def gate_by_table_times(
+    spark: SparkSession, data_dir: str, out: str | None = None, mapping_file: str = str(LAUNCHES_MAPPING_FILE)
+) -> DataFrame:
+    """Gate documents by a mapping whose tables each have their own time, and say which mark admitted each."""
+    exports, store = open_run(spark, data_dir, out)
+    store.seed({MARKS: exports.marks()})
+    judged = archive.gate_by_first_match(exports.messages(), load_mapping(mapping_file), store)
+    return judged.selectExpr("seq", "admitted", "gate_table", "entity_name", "gate_time", "entity_id AS primary_id")
+
+
+def compare_gate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, the documents that its marks admit though the entity gate would not, and the harm they do."""
+    exports = Exports(spark, data_dir)
+    judged = archive.first_match_verdicts(exports.messages(), CUSTOMER_MAPPING, exports.marks())
+    return cost_of_first_match(judged.join(exports.messages(), "seq"), exports.tables(), exports.marks())
 
 
 def shred_customer_documents(spark: SparkSession, data_dir: str) -> DataFrame:

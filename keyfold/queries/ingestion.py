@@ -37,11 +37,11 @@ from keyfold.plans.catalog import (
 from keyfold.queries._run import open_run, topic_source
 from keyfold.sources.streams import message_stream
 from keyfold.streaming.forward import ADMITTED_MESSAGES, start_forwarding
-from keyfold.streaming.ingest import WRITES, Ingestion, read_as_sent, start_ingestion
+from keyfold.streaming.ingest import WRITES, Ingestion, finish_ingestion, read_as_sent, read_ledger, start_ingestion
 from keyfold.streaming.intake import DRAIN_SIGNALS, after_drain, at_mark_count, count_marks
 
 RESTART_AT = datetime(2025, 2, 15, tzinfo=timezone.utc)
-REPUBLISHED_AT = "2025-01-01T00:00:00Z"
+REPUBLISHED_AT = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
 def create_declared_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ def republish_stored_accounts(spark: SparkSession, data_dir: str, out: str | Non
     exports, topic = open_run(spark, data_dir, out)
     nested = account_documents(exports.tables(), REPUBLISHED_AT)
     publish_documents(nested, topic, ACCOUNT_KEY)
-    return read_published(topic, nested.drop("payload").schema.simpleString()).drop("seq")
+    return read_published(topic, nested.drop("payload").schema.simpleString()).select(*nested.columns, "seq")
 
 
 def ingest_product_stream(spark: SparkSession, data_dir: str, out: str | None = None, batches: int = 1) -> DataFrame:
@@ -79,6 +79,17 @@ def ingest_product_stream(spark: SparkSession, data_dir: str, out: str | None =
     return stacked(read_as_sent(store.snapshot(), PRODUCT_TABLES))
 
 
+def ingest_with_message_ledger(
+    spark: SparkSession, data_dir: str, out: str | None = None, batches: int = 1
+) -> DataFrame:
+    """Stream product documents into three empty tables, and say what became of every message."""
+    exports, store = open_run(spark, data_dir, out)
+    store.seed({MARKS: exports.marks()})
+    source, schedule = topic_source(exports, batches)
+    start_ingestion(source, PRODUCT_MAPPING_FILE, store, schedule).awaitTermination()
+    return read_ledger(store.snapshot()).drop("document_type")
+
+
 def ingest_customer_stream(spark: SparkSession, data_dir: str, out: str | None = None, batches: int = 1) -> DataFrame:
     """Stream customer documents into the eight stored tables, and give the rows they end up with."""
     exports, store = open_run(spark, data_dir, out)
@@ -91,14 +102,15 @@ def ingest_customer_stream(spark: SparkSession, data_dir: str, out: str | None =
 def ingest_by_timed_panes(spark: SparkSession, data_dir: str, out: str | None = None, batches: int = 1) -> DataFrame:
     """Stream all documents in ten-second panes, writing each entity's rows per table all or nothing.
 
-    Panes go by publish time, so a backlog is cut as finely as it would have been live. A pane also
-    ends where its batch does. Gives one row per write with its outcome.
+    Panes go by publish time, so a backlog is cut as finely as it would have been live. A sentinel
+    also ends its pane. Gives one row per write with its outcome.
     """
     exports, store = open_run(spark, data_dir, out)
     store.seed({MARKS: exports.marks()})
     source, schedule = topic_source(exports, batches)
-    start_ingestion(source, Ingestion(FULL_MAPPING, pane_seconds=10), store, schedule).awaitTermination()
-    return store.read(WRITES.name)
+    ingestion = Ingestion(FULL_MAPPING, pane_seconds=10)
+    start_ingestion(source, ingestion, store, schedule).awaitTermination()
+    return finish_ingestion(ingestion, store).read(WRITES.name)
 
 
 def isolate_failed_writes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -138,7 +150,7 @@ def stream_freshness_gate(spark: SparkSession, data_dir: str, out: str | None =
     """Forward only ever-newer documents per entity, starting with no marks, and list those that passed."""
     exports, store = open_run(spark, data_dir, out)
     source, schedule = topic_source(exports, batches)
-    messages = message_stream(spark, source, schedule.files_per_batch)
+    messages = message_stream(spark, source, *schedule.limits)
     start_forwarding(messages, FULL_MAPPING, store, schedule).awaitTermination()
     return store.read(ADMITTED_MESSAGES.name).selectExpr("seq", "entity_name", "document_time", "previous_time")
 
@@ -153,7 +165,7 @@ def ingest_restart_from_marks(
     exports, store = open_run(spark, data_dir, out)
     store.seed({MARKS: exports.marks()})
     source, schedule = topic_source(exports, batches)
-    messages = message_stream(spark, source, schedule.files_per_batch)
+    messages = message_stream(spark, source, *schedule.limits)
     deliveries = {"first": messages.where(f"publish_time < {literal(restart_at)}"), "second": messages}
     for run, delivered in deliveries.items():
         start_forwarding(delivered, FULL_MAPPING, store, schedule, run).awaitTermination()
@@ -170,19 +182,19 @@ def drain_on_sentinel(
     store.seed({MARKS: exports.marks()})
     source, schedule = topic_source(exports, batches)
     schedule = replace(schedule, stop_when=after_drain if stop_after_drain else None)
-    messages = message_stream(spark, source, schedule.files_per_batch)
+    messages = message_stream(spark, source, *schedule.limits)
     start_forwarding(messages, FULL_MAPPING, store, schedule, drain_signals=True).awaitTermination()
     return store.read(DRAIN_SIGNALS.name)
 
 
 def ingest_stop_at_mark_count(
-    spark: SparkSession, data_dir: str, out: str | None = None, batches: int = 8, threshold: int = 20
+    spark: SparkSession, data_dir: str, out: str | None = None, batches: int = 1, threshold: int = 20
 ) -> DataFrame:
     """Gate the topic until ``threshold`` marks are saved, and give that many in the order of their making."""
     exports, store = open_run(spark, data_dir, out)
     source, schedule = topic_source(exports, batches)
     schedule = replace(schedule, stop_when=at_mark_count(threshold))
-    messages = message_stream(spark, source, schedule.files_per_batch)
+    messages = message_stream(spark, source, *schedule.limits)
     start_forwarding(messages, FULL_MAPPING, store, schedule).awaitTermination()
     at_stop = store.snapshot()
     made = at_stop.read(ADMITTED_MESSAGES.name).groupBy("entity_name").agg(F.expr("min(seq) AS first_seq"))

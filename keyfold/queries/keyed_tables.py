@@ -5,15 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.functions.sql import switch
-from keyfold.jobs import upkeep
+from keyfold.jobs import feed, retention, upkeep
+from keyfold.jobs.archive import ingest_archive
+from keyfold.jobs.extend import extend_store
+from keyfold.jobs.purge import ERASED_CUSTOMERS, deleted_customers, purge_customers
 from keyfold.operators.capture import named_columns
-from keyfold.operators.changes import table_changes
+from keyfold.operators.changes import row_changes
 from keyfold.operators.gate import fresh_rows
 from keyfold.operators.integrity import broken_foreign_keys, duplicate_keys
+from keyfold.operators.tagged import stacked, table_rows
 from keyfold.operators.upsert import upsert
-from keyfold.plans.catalog import ACCOUNT_KEY, ACCOUNTS, ADDRESS, BILLING, CUSTOMER_MAPPING, CUSTOMERS
+from keyfold.plans.catalog import (
+    ACCOUNT_KEY,
+    ACCOUNTS,
+    ADDRESS,
+    BILLING,
+    CHANGE_FEED,
+    CUSTOMER_MAPPING,
+    CUSTOMER_TABLES,
+    CUSTOMERS,
+    MARKS,
+    PREFERENCES_MAPPING_FILE,
+)
+from keyfold.plans.tables import Table
 from keyfold.queries._run import open_run
 from keyfold.sources.exports import Exports
+from keyfold.sources.scratch import materialize
+from keyfold.sources.store import Store
+from keyfold.streaming.ingest import Ingestion, hide_made_ids
 
 
 def upsert_billing(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -51,16 +70,77 @@ def load_store_by_hierarchy(spark: SparkSession, data_dir: str, out: str | None
     return upkeep.load_top_down(exports.tables(), store).drop("row_json")
 
 
+def _delete_leavers(exports: Exports, store: Store) -> DataFrame:
+    closed = store.read(ACCOUNTS.name).where("status = 'Closed'")
+    leavers = {CUSTOMERS: deleted_customers(exports.change_records()), ACCOUNTS: closed}
+    return upkeep.delete_with_descendants(leavers, store)
+
+
 def cascade_delete(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Remove the customers that the feed deletes and all closed accounts, with everything under them."""
     exports, store = open_run(spark, data_dir, out)
-    deletions = {
-        CUSTOMERS: table_changes(exports.change_records().where("mod_type = 'DELETE'"), CUSTOMERS),
-        ACCOUNTS: exports.table(ACCOUNTS).where("status = 'Closed'"),
-    }
+    store.seed(exports.tables())
     cause = switch("deleted_with", {CUSTOMERS.name: "'customer'", ACCOUNTS.name: "'account'"})
-    deleted = upkeep.delete_with_descendants(exports.tables(), deletions, store)
-    return deleted.selectExpr("table_name", "row_key", f"{cause} AS cause")
+    return _delete_leavers(exports, store).selectExpr("table_name", "row_key", f"{cause} AS cause")
+
+
+def mirror_store_with_deletes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Ingest, delete with cascade, and bring a replica level from the store's own feed alone.
+
+    Gives the replica's rows, and the keys that the feed deleted. Made ids are shown as null.
+    """
+    exports, root = open_run(spark, data_dir, out)
+    store, replica = (Store(spark, root.path(name)) for name in ("store", "replica"))
+    store.seed({**exports.tables(), MARKS: exports.marks()})
+    ingest_archive(exports.messages(), Ingestion(CUSTOMER_MAPPING, capture_changes=True), store)
+    _delete_leavers(exports, store)
+    source = store.snapshot()
+    mirrored = feed.merge_feed(source.read(CHANGE_FEED.name), exports.tables(), replica)
+    deletes = materialize(row_changes(source.read(CHANGE_FEED.name).where("mod_type = 'DELETE'"), CUSTOMER_TABLES))
+
+    def shown(table: Table) -> DataFrame:
+        kept, gone = mirrored.read(table.name), table_rows(deletes, table, "true AS is_deleted")
+        origins = source.newest(table.name, source.parts[table.name]).select(*table.key, "made_ids")
+        rows = kept.selectExpr("false AS is_deleted", "*").union(gone)
+        return hide_made_ids(rows.join(origins.where("size(made_ids) > 0"), list(table.key), "left"), table)
+
+    return stacked({table: shown(table) for table in CUSTOMER_TABLES}, "is_deleted")
+
+
+def enforce_constraints_on_write(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the feed to tables that enforce their declarations at every write, and list the refused writes."""
+    exports, store = open_run(spark, data_dir, out)
+    refused = feed.merge_enforcing_constraints(exports.change_records(), exports.tables(), store)
+    return refused.read(feed.REFUSED_WRITES.name).drop("mod_type", "commit_timestamp", "raw_values")
+
+
+def expire_store_history(spark: SparkSession, data_dir: str, out: str | None = None, keep: int = 2) -> DataFrame:
+    """Apply the feed month by month, keep the newest snapshots, and say what is left of each one ever made."""
+    exports, store = open_run(spark, data_dir, out)
+    store.seed(exports.tables(), also=[retention.APPLIED_CHANGES, retention.APPLIED_COUNTS])
+    retention.apply_by_month(exports.change_records(), CUSTOMER_TABLES, store)
+    retention.expire_history(store, keep)
+    return retention.retention_report(store, CUSTOMER_TABLES)
+
+
+def extend_mapping_and_backfill(
+    spark: SparkSession, data_dir: str, out: str | None = None, mapping_file: str = str(PREFERENCES_MAPPING_FILE)
+) -> DataFrame:
+    """Give the stored customers a new column and a child table, filled from the archive, and read both back."""
+    exports, store = open_run(spark, data_dir, out)
+    store.seed(exports.tables([CUSTOMERS]))
+    extended = extend_store(store, mapping_file, exports.messages())
+    contents = {table: extended.read(name) for name, table in extended.tables.items()}
+    columns = dict.fromkeys(name for table in contents for name in table.column_names)
+    return stacked(contents).select("table_name", *columns)
+
+
+def purge_deleted_customers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Copy the topic, the files and the feed without the customers whom the feed deletes, and count what went."""
+    exports, store = open_run(spark, data_dir, out)
+    records = exports.change_records()
+    purged = purge_customers(deleted_customers(records), exports.messages(), exports.document_files(), records, store)
+    return purged.read(ERASED_CUSTOMERS.name)
 
 
 def merge_repeated_addresses(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

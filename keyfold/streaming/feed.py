@@ -14,7 +14,7 @@ def unseen_records(records: DataFrame, commit: Commit, consumer: str) -> DataFra
 
     A copy may come after any delay, so the ids are kept for good, in a table beside the results.
     """
-    seen = Table(f"{consumer}_seen", required(record_id="bigint"), key=("record_id",))
+    seen = Table(f"{consumer}_seen", required(record_id="bigint"), key=("record_id",), bucket_by=())
     ids = records.selectExpr("record_id")
     known = commit.create(seen).find(seen.name, ids)
     commit.put(seen.name, ids.distinct().join(known, "record_id", "left_anti"))

@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyfold.functions.numbers import cents
-from keyfold.functions.times import SECONDS_PER_DAY
-from keyfold.operators.changes import IS_SYSTEM, changes_to, flatten_mods, records_of, sound_changes
+from keyfold.functions.numbers import beyond_cents, cents
+from keyfold.functions.times import SECONDS_PER_DAY, utc_day
+from keyfold.operators.changes import COMMIT_ORDER, IS_SYSTEM, changes_to, flatten_mods, records_of, sound_changes
 from keyfold.operators.joins import interval_join, lookup, union_all
 from keyfold.operators.replay import as_inserts, last_write_columns, last_writes, live_rows, merge_last_writes
 from keyfold.plans.catalog import ACCOUNT_KEY, ACCOUNTS, DEVICES, PLANS, TICKETS, USAGE
 from keyfold.plans.tables import Table, optional, required
 from keyfold.sources.scratch import materialize
-from keyfold.sources.sizing import is_small
 from keyfold.sources.store import Commit, Store
 from keyfold.sources.streams import change_stream
 from keyfold.streaming.feed import unseen_records
@@ -40,10 +39,20 @@ LIVE_ACCOUNTS = Table(
     hidden=last_write_columns(ACCOUNTS),
 )
 
+# A total beyond 64 bits shows as null, and is right again once it is back within them.
 BALANCE_TOTALS = Table(
     "balance_totals",
-    optional(status="string") + required(accounts="bigint", accounts_owing="bigint", balance_cents="bigint"),
+    optional(status="string") + required(accounts="bigint", accounts_owing="bigint") + optional(balance_cents="bigint"),
     key=("status",),
+    hidden=optional(exact_cents="decimal(38, 0)"),
+)
+
+# Changes that were not applied. A stored row among them has no place in the feed.
+REJECTED_ACCOUNT_CHANGES = Table(
+    "rejected_account_changes",
+    optional(record_id="bigint", mod_position="int", commit_timestamp="timestamp")
+    + required(mod_type="string", reason="string")
+    + ACCOUNTS.columns,
 )
 
 OVERAGE_ALERTS = Table(
@@ -56,9 +65,10 @@ OVERAGE_ALERTS = Table(
 _TICKET_ORIGIN = required(ticket_record_id="bigint", ticket_mod_position="int")
 _DEVICE_ORIGIN = required(device_record_id="bigint", device_mod_position="int")
 _TICKET = required(ticket_id="string") + optional(issue_type="string")
-NEW_TICKETS = Table("new_tickets", _ACCOUNT + _TICKET_ORIGIN + _TICKET + required(ticket_commit="timestamp"))
+_BY_DAY = {"hidden": optional(commit_day="date"), "partition_by": ("commit_day",)}
+NEW_TICKETS = Table("new_tickets", _ACCOUNT + _TICKET_ORIGIN + _TICKET + required(ticket_commit="timestamp"), **_BY_DAY)
 DEVICE_WRITES = Table(
-    "device_writes", _ACCOUNT + _DEVICE_ORIGIN + required(device_id="string", device_commit="timestamp")
+    "device_writes", _ACCOUNT + _DEVICE_ORIGIN + required(device_id="string", device_commit="timestamp"), **_BY_DAY
 )
 TICKET_DEVICE_PAIRS = Table(
     "ticket_device_pairs",
@@ -72,7 +82,7 @@ TICKET_DEVICE_PAIRS = Table(
 
 def _start(feed: str, store: Store, tables: Sequence[Table], step: BatchStep, schedule: Schedule) -> StreamingQuery:
     store.create(tables)
-    records = change_stream(store.spark, feed, schedule.files_per_batch)
+    records = change_stream(store.spark, feed, *schedule.limits)
     return start_stream(records, store, tables[0].name, step, schedule)
 
 
@@ -112,18 +122,23 @@ def _share_of_totals(accounts: DataFrame, sign: int) -> DataFrame:
         "status",
         f"{sign}L AS accounts",
         f"IF(balance > 0, {sign}L, 0L) AS accounts_owing",
-        f"{sign} * {cents('balance')} AS balance_cents",
+        f"CAST({sign} * {cents('balance')} AS decimal(38, 0)) AS balance_cents",
     )
 
 
 def _update_accounts(changes: DataFrame, commit: Commit) -> None:
     """Fold changes into the accounts they touch, and move the totals by the difference that makes."""
-    written = materialize(last_writes(changes, ACCOUNTS))
+    changes, is_absurd = materialize(changes), beyond_cents("balance")
+    absurd = changes.where(is_absurd).distinct().selectExpr("*", "'amount_out_of_range' AS reason")
+    commit.create(REJECTED_ACCOUNT_CHANGES).append_new(REJECTED_ACCOUNT_CHANGES.name, absurd, COMMIT_ORDER)
+    written = materialize(last_writes(changes.where(f"NOT {is_absurd}"), ACCOUNTS))
     old = commit.find(LIVE_ACCOUNTS.name, written.selectExpr(*ACCOUNT_KEY), hidden=True)
     new = materialize(live_rows(merge_last_writes(old, written, ACCOUNTS), ACCOUNTS))
-    shares = [commit.read(BALANCE_TOTALS.name), _share_of_totals(old, -1), _share_of_totals(new, 1)]
-    commit.put(LIVE_ACCOUNTS.name, new)
-    commit.replace(BALANCE_TOTALS.name, _summed(shares, BALANCE_TOTALS).where("accounts > 0"))
+    so_far = commit.read(BALANCE_TOTALS.name, hidden=True)
+    so_far = so_far.withColumn("balance_cents", F.coalesce("exact_cents", "balance_cents"))
+    totals = _summed([so_far, _share_of_totals(old, -1), _share_of_totals(new, 1)], BALANCE_TOTALS)
+    shown = {"exact_cents": F.col("balance_cents"), "balance_cents": F.col("balance_cents").try_cast("bigint")}
+    commit.put(LIVE_ACCOUNTS.name, new).replace(BALANCE_TOTALS.name, totals.where("accounts > 0").withColumns(shown))
 
 
 def start_balance_totals(
@@ -132,7 +147,8 @@ def start_balance_totals(
     """Keep ``live_accounts`` and ``balance_totals`` up to date, the first time starting from ``accounts``.
 
     Each value remembers its place in commit order, so a late change never overrides a later one
-    and a repeated one has no effect.
+    and a repeated one has no effect. A change whose balance is too large to count in cents is set
+    aside in ``rejected_account_changes``.
     """
 
     def update(records: DataFrame, commit: Commit) -> None:
@@ -183,15 +199,12 @@ def start_tickets_after_device_change(
 
     def kept_for(table: Table, arrived: DataFrame, commit: Commit) -> DataFrame:
         """The kept events that newly arrived ones of the other side could pair with."""
-        kept = commit.read(table.name)
-        if is_small(kept):
-            return kept
-        # Both sides end with their commit time. Bounding it lets the scan skip most old files.
-        bounds = (f"unix_seconds({bound}({arrived.columns[-1]}))" for bound in ("min", "max"))
-        first, last = map(F.lit, arrived.selectExpr(*bounds).first())
-        near = F.timestamp_seconds(first - lookback_seconds), F.timestamp_seconds(last + lookback_seconds + 1)
-        accounts = arrived.selectExpr(*ACCOUNT_KEY).distinct()
-        return lookup(kept.where(F.col(kept.columns[-1]).between(*near)), accounts, ACCOUNT_KEY, "left_semi")
+        # Both sides end with their commit time. Only the days within reach of the new events are read.
+        reach = lookback_seconds // SECONDS_PER_DAY + 1
+        days = (f"{bound}({utc_day(arrived.columns[-1])})" for bound in ("min", "max"))
+        first, last = (F.lit(day).cast("date") for day in arrived.selectExpr(*days).first())
+        kept = commit.read(table.name, hidden=True).where(F.col("commit_day").between(first - reach, last + reach))
+        return lookup(kept.drop("commit_day"), arrived.select(ACCOUNT_KEY).distinct(), ACCOUNT_KEY, "left_semi")
 
     def match(records: DataFrame, commit: Commit) -> None:
         unseen = unseen_records(records_of(records, [TICKETS, DEVICES]), commit, TICKET_DEVICE_PAIRS.name)
@@ -201,6 +214,7 @@ def start_tickets_after_device_change(
         of_new_tickets = pairs(tickets, union_all([devices, kept_for(DEVICE_WRITES, tickets, commit)]))
         of_old_tickets = pairs(kept_for(NEW_TICKETS, devices, commit), devices)
         commit.append(TICKET_DEVICE_PAIRS.name, union_all([of_new_tickets, of_old_tickets]))
-        commit.append(NEW_TICKETS.name, tickets).append(DEVICE_WRITES.name, devices)
+        for table, events in ((NEW_TICKETS, tickets), (DEVICE_WRITES, devices)):
+            commit.append(table.name, events.selectExpr("*", f"{utc_day(events.columns[-1])} AS commit_day"))
 
     return _start(feed, store, [TICKET_DEVICE_PAIRS, NEW_TICKETS, DEVICE_WRITES], match, schedule)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from keyfold.functions.sql import literal
 from keyfold.plans.catalog import MARKS, MESSAGES
 from keyfold.plans.mapping import Mapping
 from keyfold.plans.tables import Table, optional, required
@@ -19,6 +18,7 @@ ADMITTED_MESSAGES = Table(
     MESSAGES.columns
     + required(entity_name="string", document_time="timestamp", run="string")
     + optional(previous_time="timestamp"),
+    ordered_by="seq",
 )
 
 
@@ -37,9 +37,8 @@ def start_forwarding(
     """
 
     def forward(batch: DataFrame, commit: Commit) -> None:
-        intake = take_in(batch, mapping, commit)
-        admitted = intake.admitted.withColumnRenamed("prior_mark", "previous_time")
-        commit.append(ADMITTED_MESSAGES.name, batch.join(admitted, "seq").selectExpr("*", f"{literal(run)} AS run"))
+        intake = take_in(batch, mapping, commit, run)
+        commit.append(ADMITTED_MESSAGES.name, intake.documents.withColumnRenamed("prior_mark", "previous_time"))
         if drain_signals:
             signal_drains(intake, commit)
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from keyfold.functions.sql import literal
-from keyfold.functions.times import utc_day
-from keyfold.operators.changes import CHANGE_DATA, COMMIT_ORDER, IS_SYSTEM, check_mods, flatten_mods, with_cut_off
+from keyfold.functions.times import month_of, utc_day
+from keyfold.operators.changes import CHANGE_JSON, COMMIT_ORDER, IS_SYSTEM, check_mods, flatten_mods, with_cut_off
 from keyfold.operators.tagged import stacked, table_rows
 from keyfold.plans.catalog import CUSTOMER_TABLES, STAGING, history_table
 from keyfold.plans.tables import Table, optional, required
@@ -58,7 +58,7 @@ def route_mods(
         .selectExpr(
             *COMMIT_ORDER,
             *("route", "sent_table", "table_name", "mod_type", "texts", "named"),
-            f"IF(route = 'no_destination', to_json({CHANGE_DATA}), NULL) AS data_json",
+            f"IF(route = 'no_destination', {CHANGE_JSON}, NULL) AS data_json",
             f"IF({rejected}, struct(keys_json, new_values_json), NULL) AS rejected",
         ),
         read_by="table_name",
@@ -101,7 +101,8 @@ class Replication:
         unseen = unseen_records(records, commit, self.name)
         routed = route_mods(unseen, self.tables, self.stop_at_defect, self.any_mod_type)
         sound = routed.where("route = 'ok'")
-        envelope = ("record_id", "mod_position", "commit_timestamp AS record_timestamp", "mod_type")
+        month = f"{month_of(utc_day('commit_timestamp'))} AS record_month"
+        envelope = ("record_id", "mod_position", "commit_timestamp AS record_timestamp", "mod_type", month)
         for table in self.tables:
             commit.append(history_table(table).name, table_rows(sound, table, *envelope))
         commit.append(STAGING.name, as_staged(routed.where("route = 'no_destination'")))
@@ -121,7 +122,7 @@ def start_replication(
     nothing, if one is absent.
     """
     replication = Replication(tables, start_at)
-    records = change_stream(dataset.spark, feed, schedule.files_per_batch)
+    records = change_stream(dataset.spark, feed, *schedule.limits)
     return start_stream(records, dataset, replication.name, replication.replicate, schedule)
 
 

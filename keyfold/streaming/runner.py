@@ -30,14 +30,20 @@ class Schedule:
     It takes one every ``interval_seconds`` for ever, or with ``until_caught_up`` works off what is
     there and ends. ``stop_when`` is asked after each commit and ends the stream before the next batch.
 
-    A batch takes all new files, so it never splits what was published together. ``files_per_batch``
-    limits it, which keeps messages in order only if each file follows on from the one before.
+    A batch takes all new files, oldest first, unless ``files_per_batch`` or else ``bytes_per_batch``
+    limits it. With ``keep_snapshots``, older snapshots expire as the stream goes on.
     """
 
     interval_seconds: float = 10
     until_caught_up: bool = False
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
     stop_when: StopRule | None = None
+    keep_snapshots: int | None = None
+
+    @property
+    def limits(self) -> tuple[int | None, int | None]:
+        return self.files_per_batch, self.bytes_per_batch
 
 
 CONTINUOUSLY = Schedule()
@@ -62,11 +68,14 @@ def start_stream(
             # Spark's own stateful operators save their state only when their output is read.
             batch.write.format("noop").mode("append").save()
             return
-        commit.progress[name] = {"query_id": query_id, "batch_id": batch_id}
         with scratch_scope():
             step(batch, commit)
+            if commit.has_writes:
+                commit.progress[name] = {"query_id": query_id, "batch_id": batch_id}
             snapshot = commit.publish()
         store.compact()
+        if schedule.keep_snapshots:
+            store.expire(schedule.keep_snapshots)
         if schedule.stop_when and schedule.stop_when(snapshot):
             _stop_from_within(store.spark.streams.get(query_id))
 

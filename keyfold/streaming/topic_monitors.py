@@ -30,6 +30,7 @@ UPDATE_BURSTS = Table(
     required(entity_name="string", first_publish_time="timestamp", last_publish_time="timestamp")
     + required(messages="bigint", newest_document_time="timestamp"),
     key=("entity_name", "first_publish_time"),
+    bucket_by=("entity_name",),
 )
 
 
@@ -54,7 +55,7 @@ def start_message_health(
         commit.put(MESSAGE_HEALTH.name, changed_hours)
 
     store.create([MESSAGE_HEALTH])
-    hours = message_health(message_stream(store.spark, source, schedule.files_per_batch), mapping)
+    hours = message_health(message_stream(store.spark, source, *schedule.limits), mapping)
     return start_stream(hours, store, MESSAGE_HEALTH.name, update, schedule, output_mode="update")
 
 
@@ -111,5 +112,5 @@ def start_update_bursts(
         commit.put(UPDATE_BURSTS.name, union_all([merged, absorbed]))
 
     store.create([UPDATE_BURSTS])
-    messages = message_stream(store.spark, source, schedule.files_per_batch)
+    messages = message_stream(store.spark, source, *schedule.limits)
     return start_stream(messages, store, UPDATE_BURSTS.name, update, schedule)

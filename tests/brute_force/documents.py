@@ -31,6 +31,41 @@ def first_match_gate(data):
         yield dict(seq=m.seq, admitted=bool(name), gate_table=name and name.split("_")[0], entity_name=name)
 
 
+def gate_by_table_times(data):
+    marks, product_id = data.marks(), model.SHARED_IDS["product_id"]
+    paths = dict(ProductsProfile=(product_id, "created_at"), ProductLaunches=(product_id, "product.created_at"))
+    paths["Manufacturers"] = model.SHARED_IDS["manufacturer_id"], "created_at"
+    for m in data.documents(PRODUCT):
+        row = dict(seq=m.seq, admitted=False)
+        for table, own in paths.items():
+            found, written = (model.plain(m.document, path, into_arrays=True) for path in own)
+            key, time = model.id_of(found), model.time_of(written)
+            if not row["admitted"] and key and time and (name := model.pass_gate(marks, [f"{table}_{key}"], time)):
+                row.update(admitted=True, gate_table=table, entity_name=name, gate_time=time)
+        yield dict(row, primary_id=key)
+
+
+def compare_gate_rules(data):
+    gates = {row["seq"]: row["gate_table"] for row in first_match_gate(data) if row["admitted"]}
+    fresh, marks, documents, turned = {m.seq for m in data.fresh(CUSTOMER)}, data.marks(), Counter(), Counter()
+    held = {
+        (table, key, column): (value, marks.get(f"Customers_{key[0]}"))
+        for table, rows in data.tables().items()
+        for key, row in rows.items()
+        for column, value in row.items()
+    }
+    for m in (m for m in data.messages if m.seq in gates):
+        gate = None if m.seq in fresh else gates[m.seq]
+        documents[gate] += 1
+        for row in (row for row in m.rows if not row.flaws):
+            for column, value in ((column, value) for column, value in row.values.items() if value is not None):
+                old, time = held.get((row.table, row.key, column), (None, None))
+                turned[gate] += old not in (None, value) and time is not None and time > m.time
+                held[row.table, row.key, column] = value, m.time
+    for gate in filter(None, documents):
+        yield dict(gate_table=gate, documents=documents[gate], values_turned_back=turned[gate])
+
+
 def shred_customer_documents(data):
     for row in (row for m in data.documents(CUSTOMER) for row in m.rows):
         yield dict(

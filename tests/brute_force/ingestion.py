@@ -3,31 +3,17 @@
 import json
 from collections import Counter
 from datetime import datetime, timezone
+from itertools import accumulate
 
 from tests.brute_force import model
-from tests.brute_force.model import CUSTOMER, PRODUCT, SPECS, group
-
-
-def _write_singly(tables, messages, by_time=False):
-    """Write the messages' rows into the tables, and count the outcomes per table."""
-    present = {(table, key) for table, rows in tables.items() for key in rows}
-    accepted, outcomes = [], Counter()
-    for row in (row for m in messages for row in m.rows):
-        outcome = "invalid" if row.flaws else "orphan" if row.parent and row.parent not in present else "accepted"
-        outcomes[row.table, outcome] += 1
-        if outcome == "accepted":
-            present.add((row.table, row.key))
-            accepted.append(row)
-    for row in sorted(accepted, key=lambda row: row.message.time) if by_time else accepted:
-        model.upsert(tables.setdefault(row.table, {}), row)
-    return outcomes
+from tests.brute_force.model import CUSTOMER, PRODUCT, SPECS, final_rows, group, write_singly
 
 
 def _write_in_panes(tables, messages, pane_of):
     present = {(table, key) for table, rows in tables.items() for key in rows}
     rows = (row for m in messages for row in m.rows)
     writes = group(
-        rows, lambda row: (pane_of(row.message.publish_time), list(SPECS).index(row.table), row.message.entity)
+        rows, lambda row: (pane_of(row.message), list(SPECS).index(row.table), row.message.entity)
     )
     for (pane, _, entity), rows in sorted(writes.items()):
         orphan = any(row.parent and row.parent not in present for row in rows)
@@ -37,12 +23,6 @@ def _write_in_panes(tables, messages, pane_of):
         yield pane, dict(entity_id=entity, table_name=rows[0].table, row_count=len(rows), outcome=outcome)
 
 
-def _final_rows(tables):
-    return [
-        dict(model.without_made_ids(row), table_name=name) for name, rows in tables.items() for row in rows.values()
-    ]
-
-
 def create_declared_tables(data):
     tables = {"marks": (dict(entity_name="string", last_timestamp="timestamp"), 2)}
     staging = dict(table_name="string", mod_type="string", record_timestamp="timestamp", data_json="string")
@@ -60,40 +40,59 @@ def create_declared_tables(data):
             yield dict(table_name=table, column_name=name, data_type=kind, is_required=index < required, row_count=rows)
 
 
-def ingest_product_stream(data):
-    marks, admitted, tables = data.marks(), [], {}
+def _gated_products(data):
+    """Each product document that tries a mark, with its entry in the ledger."""
+    marks = data.marks()
     for m in (m for m in data.documents(PRODUCT) if m.time):
         features = model.plain(m.document, "product.features")
         maker = model.id_of(model.plain(m.document, model.SHARED_IDS["manufacturer_id"], into_arrays=True))
         ids = (m.entity, isinstance(features, list) and features and m.entity, maker)
         names = [f"{table}_{found}" for table, found in zip(model.TABLES_OF[PRODUCT], ids) if found]
-        if model.pass_gate(marks, names, m.time):
-            admitted.append(m)
-    _write_singly(tables, admitted, by_time=True)
-    return _final_rows(tables)
+        if priors := {name: marks.get(name) for name in names}:
+            passed = model.pass_gate(marks, names, m.time)
+            name = passed or names[0]
+            outcome = "admitted" if passed else "repeat" if priors[name] == m.time else "stale"
+            yield m, dict(outcome=outcome, entity_name=name, prior_mark=priors[name], document_time=m.time)
+
+
+def ingest_product_stream(data):
+    tables = {}
+    write_singly(tables, [m for m, entry in _gated_products(data) if entry["outcome"] == "admitted"], by_time=True)
+    return final_rows(tables)
+
+
+def ingest_with_message_ledger(data):
+    entries = {m.seq: entry for m, entry in _gated_products(data)}
+    rows = write_singly({}, [m for m in data.messages if entries.get(m.seq, {}).get("outcome") == "admitted"])
+    for m in data.messages:
+        other = "sentinel" if m.verdict == "sentinel" else "passed_over" if m.type == CUSTOMER else "quarantined"
+        accepted, rejected = rows[m.seq, "accepted"], rows[m.seq, "invalid"] + rows[m.seq, "orphan"]
+        yield dict(entries.get(m.seq, {"outcome": other}), seq=m.seq, rows_accepted=accepted, rows_rejected=rejected)
 
 
 def ingest_customer_stream(data):
     tables = data.tables()
-    _write_singly(tables, data.fresh(CUSTOMER))
-    return _final_rows(tables)
+    write_singly(tables, data.fresh(CUSTOMER))
+    return final_rows(tables)
 
 
 def ingest_by_timed_panes(data):
-    def pane_of(time):
-        return time.replace(second=time.second // 10 * 10, microsecond=0)
-
-    return [dict(write, pane_start=pane) for pane, write in _write_in_panes({}, data.fresh(), pane_of)]
+    clocks = accumulate((m.publish_time for m in data.messages), max)
+    starts = (clock.replace(second=clock.second // 10 * 10, microsecond=0) for clock in clocks)
+    drains = accumulate(m.verdict == "sentinel" for m in data.messages)
+    panes = dict(zip((m.seq for m in data.messages), zip(starts, drains)))
+    writes = _write_in_panes({}, data.fresh(), lambda m: panes[m.seq])
+    return [dict(write, pane_start=start) for (start, _), write in writes]
 
 
 def isolate_failed_writes(data):
-    writes = _write_in_panes(data.tables(), data.fresh(CUSTOMER), datetime.date)
+    writes = _write_in_panes(data.tables(), data.fresh(CUSTOMER), lambda m: m.publish_time.date())
     return [dict(write, publish_day=day) for day, write in writes]
 
 
 def backfill_mixed_documents(data):
     tables = {table: {} for table in SPECS}
-    outcomes = _write_singly(tables, data.fresh(marks={}), by_time=True)
+    outcomes = write_singly(tables, data.fresh(marks={}), by_time=True)
     for table, rows in tables.items():
         counts = {f"{outcome}_rows": outcomes[table, outcome] for outcome in ("invalid", "orphan", "accepted")}
         yield dict(counts, table_name=table, mapped_rows=sum(counts.values()), stored_rows=len(rows))
@@ -101,7 +100,7 @@ def backfill_mixed_documents(data):
 
 def retry_orphaned_rows(data):
     admitted = data.fresh(marks={})
-    outcomes, present = _write_singly({}, admitted), {None}
+    outcomes, present = write_singly({}, admitted), {None}
     for table in SPECS:
         valid = [row for m in admitted for row in m.rows if row.table == table and not row.flaws]
         present.update([(table, row.key) for row in valid if row.parent in present])
@@ -115,7 +114,7 @@ def files_to_history_run(data):
     messages = [model.Message(seq, None, payload) for seq, payload in enumerate(payloads)]
     usable = [m for m in messages if m.verdict == "usable" and m.type == CUSTOMER]
     marks, tables = {}, {"Accounts": {}}
-    _write_singly(tables, [m for m in usable if model.pass_gate(marks, [m.name], m.time)])
+    write_singly(tables, [m for m in usable if model.pass_gate(marks, [m.name], m.time)])
     return [dict(row, inserts=1) for key, row in tables["Accounts"].items() if not isinstance(key[1], model.MadeId)]
 
 

@@ -1,5 +1,8 @@
 """Expected rows of the queries that check and change keyed tables."""
 
+import json
+from collections import Counter
+
 from tests.brute_force import model
 from tests.brute_force.model import SPECS, group, joined, key_of
 
@@ -75,6 +78,82 @@ def cascade_delete(data):
                 )
 
 
+def _delete_under(tables, table, key):
+    """Remove the row with a key and all rows under it, and give them."""
+    for name, rows in tables.items():
+        if SPECS[name].key[: len(key)] == SPECS[table].key:
+            yield from ((name, rows.pop(own)) for own in [own for own in rows if own[: len(key)] == key])
+
+
+def mirror_store_with_deletes(data):
+    tables = data.tables()
+    model.write_singly(tables, data.fresh(model.CUSTOMER))
+    doomed = [("Customers", change.key) for change in data.changes("Customers") if change.mod_type == "DELETE"]
+    doomed += [("Accounts", key) for key, row in tables["Accounts"].items() if row["status"] == "Closed"]
+    for name, row in [gone for table, key in doomed for gone in _delete_under(tables, table, key)]:
+        key = {column: row[column] for column in SPECS[name].key}
+        yield dict(model.without_made_ids(key), table_name=name, is_deleted=True)
+    yield from (dict(row, is_deleted=False) for row in model.final_rows(tables))
+
+
+def enforce_constraints_on_write(data, tables=None):
+    tables = tables or data.tables()
+    for change in data.changes():
+        spec, values = SPECS[change.table], change.values
+        refused = dict(change.origin, table_name=change.table, row_key=joined(change.key))
+        device = values.get("device_id") if change.table == "Tickets" else None
+        if change.mod_type == "DELETE":
+            list(_delete_under(tables, change.table, change.key))
+        elif any(isinstance(value, str) and len(value) > spec.kinds[name] for name, value in values.items()):
+            yield dict(refused, reason="too_long")
+        elif spec.parent and key_of(spec.parent, values) not in tables[spec.parent]:
+            yield dict(refused, reason="no_parent", missing_key=joined(key_of(spec.parent, values)))
+        elif device is not None and all(key[-1] != device for key in tables["Devices"]):
+            yield dict(refused, reason="unknown_device", missing_key=device)
+        else:
+            model.apply_change(tables, change)
+
+
+def expire_store_history(data):
+    tables, commits = data.tables(), [[], *group(data.changes(), lambda change: model.month(change.time)).values()]
+    oldest = max(len(commits) - 2, 0)
+    for number, changes in enumerate(commits):
+        for change in changes:
+            model.apply_change(tables, change)
+        for table, rows in tables.items():
+            count = sum(change.table == table for change in changes)
+            fate = dict(changes_kept=count * (number > oldest), changes_removed=count * (number <= oldest))
+            left = dict(kept=True, row_count=len(rows)) if number >= oldest else dict(kept=False)
+            yield dict(fate, **left, snapshot_number=number, table_name=table)
+
+
+def extend_mapping_and_backfill(data):
+    customers, channels = {key[0]: dict(row) for key, row in data.stored("Customers").items()}, {}
+    for m in sorted((m for m in data.usable(model.CUSTOMER) if m.entity in customers), key=lambda m: m.time):
+        if isinstance(paperless := model.scoped(m.document, "preferences.paperless", m.document), bool):
+            customers[m.entity]["paperless"] = paperless
+        for item in model.items_of(model.scoped(m.document, "preferences.channels", m.document)):
+            kind, consent = (model.scoped(item, path, m.document) for path in ("kind", "consent.given"))
+            if kind is not None:
+                key = dict(customer_id=m.entity, kind=model.strip(model.text_of(kind)))
+                row = channels.setdefault(tuple(key.values()), dict(key, table_name="Channels"))
+                row.update({"consent": consent} if isinstance(consent, bool) else {})
+    return [*(dict(row, table_name="Customers") for row in customers.values()), *channels.values()]
+
+
+def purge_deleted_customers(data):
+    deletes = [change for change in data.changes("Customers") if change.mod_type == "DELETE"]
+    elements = (model.Message(file_id, None, json.dumps(value).encode()) for file_id, _, value in data.file_elements())
+    in_files = group((m for m in elements if m.type == model.CUSTOMER), lambda m: m.entity)
+    in_topic = Counter(m.entity for m in data.documents(model.CUSTOMER))
+    in_feed = Counter(model.text_of(mod.data.get("customer_id")) for mod in data.mods if not mod.defect)
+    for customer, own in group(deletes, lambda change: change.key[0]).items():
+        files = [m.seq for m in in_files[customer]]
+        counts = dict(messages_removed=in_topic[customer], changes_removed=in_feed[customer])
+        counts.update(elements_removed=len(files), files_affected=len(set(files)))
+        yield dict(counts, customer_id=customer, deleted_at=own[0].time)
+
+
 def merge_repeated_addresses(data):
     compared = ["customer_id", *SPECS["Address"].values]
     for (customer, *_), rows in group(data.exported["Address"], lambda row: tuple(map(row.get, compared))).items():

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 from decimal import ROUND_HALF_UP, Decimal
@@ -285,6 +285,27 @@ def upsert(table_rows, row):
     table_rows[row.key] = {column: old[column] if value is None else value for column, value in row.values.items()}
 
 
+def write_singly(tables, messages, by_time=False):
+    """Write the messages' rows into the tables, and count the outcomes per table and per message."""
+    present = {(table, key) for table, rows in tables.items() for key in rows}
+    accepted, outcomes = [], Counter()
+    for row in (row for m in messages for row in m.rows):
+        outcome = "invalid" if row.flaws else "orphan" if row.parent and row.parent not in present else "accepted"
+        outcomes.update([(row.table, outcome), (row.message.seq, outcome)])
+        if outcome == "accepted":
+            present.add((row.table, row.key))
+            accepted.append(row)
+    for row in sorted(accepted, key=lambda row: row.message.time) if by_time else accepted:
+        upsert(tables.setdefault(row.table, {}), row)
+    return outcomes
+
+
+def final_rows(tables):
+    return [
+        dict(without_made_ids(row), table_name=name) for name, rows in tables.items() for row in rows.values()
+    ]
+
+
 def pass_gate(marks, names, time):
     """Raise the first of the named marks that the time beats, and return its name."""
     for name in names:

@@ -8,6 +8,7 @@ from keyfold.session import get_session
 from keyfold.sources.store import Store
 from tests.brute_force.model import Data
 from tests.odd_data import OddData, write_tables
+from tests.support import folder_named_by
 
 
 def pytest_addoption(parser):
@@ -43,7 +44,7 @@ def spark(tmp_path_factory, pytestconfig):
 @pytest.fixture(scope="session")
 def sample() -> Data:
     """Realistic tables, large enough to measure estimates and models on."""
-    return Data(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return Data(os.path.join(folder_named_by("TEST_DATA_DIR"), "sf0.1"))
 
 
 @pytest.fixture(scope="session")
@@ -52,7 +53,7 @@ def data(tmp_path_factory, pytestconfig) -> Data:
     name, _, seed = pytestconfig.getoption("data", "odd:1").partition(":")
     if seed or name == "empty":
         return Data(write_tables(tmp_path_factory.mktemp("tables"), OddData(int(seed)).tables() if seed else {}))
-    return Data(os.path.join(os.environ["TEST_DATA_DIR"], name))
+    return Data(os.path.join(folder_named_by("TEST_DATA_DIR"), name))
 
 
 @pytest.fixture

@@ -74,6 +74,7 @@ class OddData:
     def __init__(self, seed: int):
         self.random = random.Random(seed)
         self.pick = self.random.choice
+        self.side_random = random.Random(-seed)
 
     def sometimes(self, share: float) -> bool:
         return self.random.random() < share
@@ -136,10 +137,22 @@ class OddData:
             document |= dict(status="Root", name="Root", account_id="a0", address={"city": "Root"}, email=None)
         if self.sometimes(0.1):
             document |= {"extra": {"a.b": [[1, {}], None], "a": {"b": [True]}, "": 1}, "Extra": "x" * 20_000}
+        self.add_late_fields(document)
         zone = timezone(timedelta(minutes=self.pick([0, 0, 330, -300])))
         time = self.instant(progress).astimezone(zone).isoformat().replace("+00:00", self.pick(["Z", "+00:00"]))
         return dict(document, created_at=self.pick(ODD_TIMES) if self.sometimes(0.15) else time)
 
+    def add_late_fields(self, document: dict) -> None:
+        """Add what the shipped mappings do not store: a customer's preferences, or a product's own time."""
+        pick, flags = self.side_random.choice, [True, False, True, False, None, "true", 1, ""]
+        if document["document_type"] == CUSTOMER:
+            kinds = ["email", "sms", " sms ", "", None, 7, ["post"]]
+            channels = [dict(kind=pick(kinds), consent={"given": pick(flags)}) for _ in range(pick([1, 2, 3]))]
+            spellings = [channels, channels, channels[0], [*channels, "sms", {"kind": "fax", "consent": True}], None]
+            document["preferences"] = dict(paperless=pick(flags), channels=pick(spellings))
+        elif isinstance(document["product"], dict):
+            document["product"]["created_at"] = pick([*(f"2024-0{n}-01T00:00:00Z" for n in range(1, 10)), "2024", None])
+
     def payload(self, progress: float) -> bytes:
         text = json.dumps(self.document(progress), ensure_ascii=self.sometimes(0.5))
         spellings = [

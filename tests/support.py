@@ -13,11 +13,17 @@ from math import isclose
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.odd_data import SCHEMAS
 
 
+def folder_named_by(variable: str) -> str:
+    """The folder that an environment variable names. Without one, the test that needs it is skipped."""
+    return os.environ.get(variable) or pytest.skip(f"{variable} is not set")
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     """A frame's rows as dictionaries, with instants that carry their zone."""
     return frame.toArrow().to_pylist()
@@ -122,13 +128,13 @@ def record_table(records: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(records), pa.schema(SCHEMAS["change_records"]))
 
 
-def deliver(folder: pathlib.Path, rows: pa.Table) -> str:
-    """Add a file to a stream's folder, dated after those already there."""
+def deliver(folder: pathlib.Path, rows: pa.Table, days_back: int = 0) -> str:
+    """Add a file to a stream's folder, dated after those already there unless it is set ``days_back``."""
     folder.mkdir(exist_ok=True)
     number = len(list(folder.iterdir()))
     unfinished = folder / "_unfinished"
     pq.write_table(rows, unfinished)
-    os.utime(unfinished, (number + 1e9, number + 1e9))
+    os.utime(unfinished, (number + 1e9 - days_back * 86_400,) * 2)
     unfinished.rename(folder / f"{number}.parquet")
     return str(folder)
 

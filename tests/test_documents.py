@@ -44,6 +44,11 @@ def test_verdicts(spark):
         ({**customer("c", 0), "created_at": "2030-01-02T03:04:05"}, "bad_time"),
         (customer(0, 0), "usable"),
         ({**customer("c", 0), "_unread": 1, "framed": 2}, "usable"),
+        (b'{"a": ' + b"[" * 1500 + b"]" * 1500 + b"}", "over_limit"),
+        ({"n" * 60_000: 1}, "over_limit"),
+        ({"a": 10**1200}, "over_limit"),
+        (b'{"a": ' + b"[" * 1500, "bad_json"),
+        (b'{"a": [' + b"{}," * 1500 + b"]}", "bad_json"),
     ]
     triaged = triage(spark.createDataFrame(message_table(payload for payload, _ in cases)), FULL_MAPPING)
     assert tuples(triaged, "seq", "verdict") == list(enumerate(verdict for _, verdict in cases))
@@ -82,7 +87,7 @@ def test_any_text_can_be_a_name_in_a_path(spark):
         ({"type": "date"}, {'"2024-02-29"': None, '"2025-02-29"': "wrong_type", '"2025-02"': "wrong_type"}),
         ({"type": "bigint"}, {'"15"': None, "20.0": "wrong_type", "1e2": "wrong_type", str(2**63): "wrong_type"}),
         ({"type": "double"}, {'" 1.5 "': None, "1e999": None, '"NaN"': "wrong_type", "true": "wrong_type"}),
-        ({"type": "boolean"}, {"true": None, "1": "wrong_type"}),
+        ({"type": "boolean"}, {"true": None, "1": "wrong_type", '"true"': "wrong_type", '""': "wrong_type"}),
         ({"type": "timestamp"}, {'"2025-01-01T00:00:00+05:30"': None, '"2025-01-01T00:00:00"': "wrong_type"}),
         ({"max_length": 2, "nullable": False}, {'" éé "': None, "7.0": "too_long", "null": "null_value"}),
     ],
@@ -94,6 +99,24 @@ def test_values_must_fit_their_columns(spark, declared, cases):
     assert tuples(rows, "seq", "flaws[0]") == list(enumerate(cases.values()))
 
 
+@pytest.mark.parametrize("other", ["{}", "[]"], ids=["read with a schema", "read as a variant"])
+def test_a_number_is_of_the_kind_it_was_written_as(spark, other):
+    integers, fractions = ["7", str(2**63), str(-(10**38)), "1" * 60], ["7.0", f"{10**20}.0", "-0.0"]
+    text = '{{"document_type": "D", "t_id": {0}, "a": {{"own_id": {0}, "v": {0}}}, "b": {1}}}'
+    mapping = mapping_of({"t_id": "t_id", "own_id": "a.own_id", "v": "a.v", "w": "b.w"}, primary_key="t_id")
+    messages = spark.createDataFrame(message_table(text.format(n, other).encode() for n in integers + fractions))
+    ids = list(enumerate(integers + [None] * len(fractions)))
+    assert tuples(triage(messages, mapping), "seq", "entity_id") == ids
+    rows = tuples(preview(messages, mapping), "seq", "own_id", "v")
+    assert rows == [(*own, written) for own, written in zip(ids, integers + fractions)]
+
+
+def test_numbers_inside_a_value_stored_as_text_keep_their_spelling(spark):
+    nested = {"b": 7.0, "a": [10**40, '" 7.0 \\', 1.5, -2.0]}
+    rows = preview(messages_of(spark, [{"v": nested}]), mapping_of({"v": "v"}))
+    assert tuples(rows, "v") == [(model.text_of(nested),)]
+
+
 NAMES = st.sampled_from("abc")
 VALUES = st.recursive(
     st.sampled_from([None, True, 3, 1.5, "x", " y ", "1.5", "[", ""]),

@@ -49,7 +49,19 @@ def test_tables_are_written_by_write_order_and_gate_in_file_order():
     mapping = build_mapping({"tables": [*tables, entry("Off", enabled=False, write_order=0)]})
     assert [table.name for table in mapping.tables] == ["A", "B", "Last"]
     assert [key.table_name for key in mapping.document_types[0].gate_keys] == ["Last", "B", "A"]
-    assert mapping.document_types[0].entity.table_name == "A"
+
+
+def test_a_table_without_a_write_order_is_the_primary_one():
+    tables = [entry("A", write_order=1, primary_key="t_id"), entry("B", write_order=2), entry("C", primary_key="t_id")]
+    assert [build_mapping({"tables": tables[:n]}).document_types[0].entity.table_name for n in (2, 3)] == ["A", "C"]
+
+
+def test_each_table_gates_by_its_own_time():
+    own_time = entry("B", write_order=1, primary_key="t_id", fields={"t_id": "id", "created_at": "b.at"})
+    for stated, usual in (({}, "created_at"), ({"time_path": "sent"}, "sent")):
+        tables = [entry("A", primary_key="t_id", **stated), own_time, entry("C", write_order=2, primary_key="t_id")]
+        keys = build_mapping({"tables": tables}).document_types[0].gate_keys
+        assert [key.time_path for key in keys] == [(usual,), ("b", "at"), (usual,)]
 
 
 @pytest.mark.parametrize(

@@ -2,11 +2,12 @@
 
 import json
 import re
+from datetime import timedelta
 
 from keyfold.queries import documents, ingestion
 from tests.brute_force import model
 from tests.brute_force.model import SPECS, group
-from tests.support import rows_of
+from tests.support import at, rows_of
 
 
 def test_published_messages_parse_back_to_the_files_elements(spark, data):
@@ -51,7 +52,9 @@ def test_republished_documents_shred_back_to_the_stored_rows(spark, data):
         assert (row["devices"], row["tickets"]) == (len(chosen["Devices"]), len(chosen["Tickets"]))
 
         message = model.Message(0, None, row["payload"].encode())
-        assert message.verdict == "usable"
+        earlier = [other for own, other in published.items() if own[0] == key[0] and own < key]
+        assert message.verdict == "usable" and all(other["seq"] < row["seq"] for other in earlier)
+        assert message.time == row["document_time"] == at(0) + timedelta(microseconds=len(earlier))
         for table, stored_rows in chosen.items():
             assert (model.plain(message.document, SPECS[table].place) is not None) == bool(stored_rows)
             for stored, mapped in zip(stored_rows, (mapped for mapped in message.rows if mapped.table == table)):
@@ -78,7 +81,8 @@ def test_ingestion_stops_soon_after_the_mark_count_is_reached(spark, data):
     first_seqs = {}
     for message in data.usable():
         first_seqs.setdefault(message.name, message.seq)
-    rows = sorted(rows_of(ingestion.ingest_stop_at_mark_count(spark, data.folder)), key=lambda row: row["mark_number"])
+    stopped = ingestion.ingest_stop_at_mark_count(spark, data.folder, batches=8)
+    rows = sorted(rows_of(stopped), key=lambda row: row["mark_number"])
     assert [(row["entity_name"], row["first_seq"]) for row in rows] == list(first_seqs.items())[:20]
     assert [row["mark_number"] for row in rows] == list(range(1, len(rows) + 1))
     assert all(len(rows) <= row["marks_at_stop"] <= len(first_seqs) for row in rows)

@@ -20,8 +20,7 @@ EXPECTED = {
 def compare(spark, data, name):
     query = named_queries()[name]
     # Streams take several batches here, so that what they carry from batch to batch is tested too.
-    # The exception is the one whose panes end with their batch, which the brute force knows nothing of.
-    in_batches = "batches" in inspect.signature(query).parameters and name != "ingest_by_timed_panes"
+    in_batches = "batches" in inspect.signature(query).parameters
     assert_same_rows(query(spark, data.folder, **{"batches": 3} if in_batches else {}), EXPECTED[name](data))
 
 

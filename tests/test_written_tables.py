@@ -1,12 +1,20 @@
 """What batch jobs leave in their store agrees with what they report."""
 
+import json
 from collections import Counter
 
+import pytest
+
+from keyfold.jobs.retention import APPLIED_CHANGES, apply_by_month, expire_history
 from keyfold.jobs.upkeep import delete_with_descendants, merge_repeated_rows
+from keyfold.operators.changes import changes_to
 from keyfold.operators.integrity import broken_foreign_keys
+from keyfold.operators.replay import apply_changes
 from keyfold.plans.catalog import ACCOUNTS, ADDRESS, CUSTOMER_TABLES
 from keyfold.queries import documents, ingestion, keyed_tables
+from keyfold.sources.exports import Exports
 from tests.brute_force import model
+from tests.brute_force.keyed_tables import enforce_constraints_on_write
 from tests.support import assert_same_rows, rows_of
 
 
@@ -47,8 +55,7 @@ def test_a_cascade_keeps_all_other_rows_and_a_rerun_deletes_nothing(spark, data,
     assert_each_row_is_stored_or_reported(
         data, store, keyed_tables.cascade_delete(spark, data.folder, store.folder.root)
     )
-    left = {table: store.read(table.name) for table in CUSTOMER_TABLES}
-    assert delete_with_descendants(left, {ACCOUNTS: left[ACCOUNTS].where("status = 'Closed'")}, store).isEmpty()
+    assert delete_with_descendants({ACCOUNTS: store.read("Accounts").where("status = 'Closed'")}, store).isEmpty()
 
 
 def test_upserting_the_same_bills_again_writes_nothing(spark, data, store):
@@ -70,3 +77,65 @@ def test_setup_keeps_the_declarations_and_a_second_run_changes_nothing(spark, da
     ingestion.create_declared_tables(spark, data.folder, store.folder.root)
     assert store.snapshot().number == first.number
     assert all(first.tables[table.name] == table for table in CUSTOMER_TABLES)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        documents.triage_messages,
+        documents.validate_mapped_rows,
+        keyed_tables.load_store_by_hierarchy,
+        ingestion.republish_stored_accounts,
+        keyed_tables.extend_mapping_and_backfill,
+    ],
+)
+def test_a_rerun_adds_no_rows(spark, data, store, job):
+    sizes = []
+    for _ in range(2):
+        job(spark, data.folder, store.folder.root)
+        snapshot = store.snapshot()
+        sizes.append({**snapshot.appended, **{name: snapshot.count(name) for name in snapshot.parts}})
+    assert sizes[0] == sizes[1]
+
+
+def test_enforcing_constraints_leaves_the_tables_that_writing_one_by_one_does(spark, data, store):
+    keyed_tables.enforce_constraints_on_write(spark, data.folder, store.folder.root)
+    tables = data.tables()
+    assert len(list(enforce_constraints_on_write(data, tables))) == store.snapshot().appended["refused_writes"]
+    for name, rows in tables.items():
+        assert_same_rows(store.read(name), rows.values())
+
+
+def test_the_history_left_by_retention_leads_from_the_oldest_snapshot_to_the_newest(spark, data, store):
+    exports = Exports(spark, data.folder)
+    store.seed(exports.tables([ACCOUNTS]), also=[APPLIED_CHANGES])
+    apply_by_month(exports.change_records(), [ACCOUNTS], store)
+    oldest = store.snapshot(expire_history(store, keep=3).oldest).read("Accounts")
+    replayed = apply_changes(oldest, changes_to(store.read(APPLIED_CHANGES.name), ACCOUNTS), ACCOUNTS)
+    assert_same_rows(replayed.drop("last_commit"), rows_of(store.read("Accounts")))
+    apply_by_month(exports.change_records(), [ACCOUNTS], store)
+    assert expire_history(store, keep=3).freed == []
+
+
+def test_purged_copies_lack_the_erased_customers_and_nothing_else(spark, data, store):
+    listed = keyed_tables.purge_deleted_customers(spark, data.folder, store.folder.root)
+    erased = {row["customer_id"] for row in rows_of(listed)}
+
+    def stays(payload):
+        message = model.Message(0, None, payload)
+        return message.type != model.CUSTOMER or message.entity not in erased
+
+    assert_same_rows(store.read("messages"), [row for row in data.read("topic_messages") if stays(row["payload"])])
+    bodies = {row["file_id"]: row["body"] for row in rows_of(store.read("document_files"))}
+    for file in data.read("document_files"):
+        if isinstance(elements := model.parse(file["body"]), list):
+            assert json.loads(bodies[file["file_id"]]) == [own for own in elements if stays(json.dumps(own).encode())]
+        else:
+            assert bodies[file["file_id"]] == file["body"]
+    records = data.read("change_records")
+    for record in records:
+        owners = (model.text_of((mod.data or {}).get("customer_id")) for mod in model.read_mods(record))
+        record["mods"] = [mod for mod, owner in zip(record["mods"], owners) if owner not in erased]
+    assert Counter(map(repr, rows_of(store.read("change_feed").drop("commit_timestamp")))) == Counter(
+        repr({name: value for name, value in record.items() if name != "commit_timestamp"}) for record in records
+    )
