@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.llm.bpe import Vocabulary, with_token_ids
-from keyfold.llm.corpus import settle, tokenizer_file
+from keyfold.llm.corpus import tokenizer_file
 from keyfold.llm.exact import drop_exact_copies
 from keyfold.llm.jaccard import drop_near_copies
 from keyfold.llm.mixing import cycled_weights, mix_sources
 from keyfold.llm.quality import select_quality
 from keyfold.llm.queries import CLEAN, SOURCE_WEIGHTS, WORD_VOCABULARY, model_from_labels, read_table
+from keyfold.sources.scratch import new_folder, scratch_scope
 from keyfold.sources.sizing import spread
 
 
@@ -59,6 +60,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet in the checkpoint folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        output = new_folder(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(output.root)
+        output.remove_at_exit()
+        docs = spark.read.parquet(output.root)
     return docs
