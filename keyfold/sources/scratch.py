@@ -24,14 +24,16 @@ _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope",
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unnamed."""
+    """The folder that all executors can reach. A local session that names none gets a temporary one."""
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="keyfold-"))
+    temporary = OwnFolder(spark, tempfile.gettempdir(), "keyfold")
+    context.setCheckpointDir(temporary.root)
+    temporary.remove_at_exit()
     return context.getCheckpointDir()
 
 

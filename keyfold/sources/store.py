@@ -155,7 +155,7 @@ class Store:
         oldest = self.snapshot(max(latest.number - keep + 1, self.kept_from(), min(latest.number, 1)))
         # Readers are turned away before anything is removed.
         for name, first in {_MARKERS: oldest.number, **dict.fromkeys(logs, oldest.number + 1)}.items():
-            self.folder.make(f"{_EXPIRIES}/{name}/{first}")
+            self._keep_from(name, first)
         needed = {**oldest.parts, **dict.fromkeys(logs, ())}
         stored = ((name, int(part.rpartition("=")[2])) for name in needed for part in self.folder.names(name))
         unneeded = [_part_name(name, n) for name, n in stored if n <= oldest.number and n not in needed[name]]
@@ -169,6 +169,12 @@ class Store:
         """The first commit that has not expired: of the snapshots, or of a log."""
         return max(map(int, self.folder.names(f"{_EXPIRIES}/{log}")), default=0)
 
+    def _keep_from(self, log: str, first: int) -> None:
+        """The number is the name of an empty folder, so that one rename moves it on."""
+        if first > (so_far := self.kept_from(log)):
+            self.folder.make(f"{_EXPIRIES}/{log}/{so_far}")
+            self.folder.rename(f"{_EXPIRIES}/{log}/{so_far}", f"{_EXPIRIES}/{log}/{first}")
+
     def _latest_number(self) -> int:
         """Commits are numbered without gaps, so the last is found by probing, not by listing them all."""
         latest, step = 0, 1
