@@ -10,10 +10,11 @@ from __future__ import annotations
 import heapq
 import json
 import pathlib
-from collections.abc import Iterator, Sequence
-from itertools import chain, pairwise
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -39,8 +40,8 @@ _NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-# Up to here, text is already composed and all versions of Unicode agree on letters and their cases.
-_BEYOND_LATIN = r"[^\x{0}-\x{24F}]"
+# Latin text is already composed, and but for the dotted I all Unicode tables agree on its letters and cases.
+_BEYOND_LATIN = r"[^\x{0}-\x{12F}\x{131}-\x{24F}]"
 
 
 class Vocabulary:
@@ -57,6 +58,8 @@ class Vocabulary:
         self._word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._inner, self._last = ([ids[letter + end] for letter in _SPELLING] for end in ("", suffix))
         self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(model["merges"])}
+        self._pairs = pd.Index([left << 32 | right for left, right in self._merges])
+        self._merged = np.array([merged for _, merged in self._merges.values()])
         special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._special_ids = {content.encode(): token for content, token in special.items()}
         longest_first = "|".join(map(regex.escape, sorted(special, key=len, reverse=True)))
@@ -66,15 +69,15 @@ class Vocabulary:
 
     def words(self, chunks: pa.Array) -> pa.ListArray:
         """The normalized words, as UTF-8, of each run of text between ASCII white space."""
-        unusual = pc.match_substring_regex(chunks, self._unusual).to_numpy(zero_copy_only=False).tolist()
-        split = (
-            self._any_words(chunk) if odd else self._latin_words(chunk.lower())
-            for chunk, odd in zip(chunks.to_numpy(zero_copy_only=False), unusual)
-        )
-        return pa.array(split, pa.list_(pa.binary()))
-
-    def _latin_words(self, chunk: str) -> Sequence[str]:
-        return (chunk,) if chunk.isalpha() else tuple(self._word.findall(chunk))
+        unusual, lower = pc.match_substring_regex(chunks, self._unusual), pc.utf8_lower(chunks)
+        kinds = pc.if_else(unusual, 2, pc.if_else(pc.utf8_is_alpha(lower), 0, 1)).to_numpy()
+        single, mixed, other = lower.filter(kinds == 0), lower.filter(kinds == 1), chunks.filter(kinds == 2)
+        split = [
+            as_lists(single.cast(pa.binary()), np.ones(len(single))),
+            pa.array(map(self._word.findall, mixed.to_numpy(zero_copy_only=False)), pa.list_(pa.binary())),
+            pa.array(map(self._any_words, other.to_numpy(zero_copy_only=False)), pa.list_(pa.binary())),
+        ]
+        return pa.concat_arrays(split).take(np.argsort(np.argsort(kinds, kind="stable")))
 
     def _any_words(self, chunk: str) -> list[bytes]:
         """Special tokens stay whole. The rest is split by the file's own steps, with their Unicode tables."""
@@ -87,10 +90,49 @@ class Vocabulary:
                 words.extend(bytes(map(_BYTE_OF.get, word)) for word, _ in spelled)
         return words
 
-    def merge(self, word: bytes) -> tuple[int, ...]:
-        """The ids of one word: the best-ranked pair is merged first, the leftmost among equals."""
+    def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has. The best-ranked pair merges first, the leftmost among equals.
+
+        Words with equally many symbols merge in step, as the rows of a matrix, and then join those with one fewer.
+        """
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        codes, edges = np.frombuffer(b"".join(words), np.uint8), bounds(lengths)
+        symbols = np.take(self._inner, codes)
+        symbols[edges[1:] - 1] = np.take(self._last, codes[edges[1:] - 1])
+        alone = [n for n, word in enumerate(words) if len(word) > MAX_WORD_BYTES or word in self._special_ids]
+        sizes, lengths[alone] = lengths.copy(), 0
+        for number in alone:
+            ids = self._merge_alone(words[number])
+            symbols[edges[number] :][: len(ids)], sizes[number] = ids, len(ids)
+        numbers = rows = ranks = np.empty(0, np.int64)
+        for length in range(lengths.max(initial=0), 0, -1):
+            joining = np.flatnonzero(lengths == length)
+            # Each row ends with a symbol that merges with nothing.
+            new = np.pad(symbols[edges[joining, None] + np.arange(length)], [(0, 0), (0, 1)], constant_values=-1)
+            numbers, rows = np.append(numbers, joining), np.append(rows, new).reshape(-1, length + 1)
+            ranks = np.append(ranks, self._rank(new[:, :-1], new[:, 1:])).reshape(-1, length)
+            done = ranks.min(axis=1) == len(self._merged)
+            symbols[edges[numbers[done], None] + np.arange(length)], sizes[numbers[done]] = rows[done, :-1], length
+            numbers, (rows, ranks) = numbers[~done], self._merge_best(rows[~done], ranks[~done])
+        return symbols[ranges(edges[:-1], sizes)].astype(np.int32), sizes
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair; one past the last for a pair that does not merge."""
+        return self._pairs.get_indexer((left << 32 | right).ravel()).reshape(left.shape) % (len(self._pairs) + 1)
+
+    def _merge_best(self, rows: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        each, best = np.arange(len(rows)), ranks.argmin(axis=1)
+        merged = rows[each, best + 1] = self._merged[ranks[each, best]]
+        ranks[each, best - 1], ranks[each, best + 1] = self._rank(
+            np.stack([rows[each, best - 1], merged]), np.stack([merged, rows[each, best + 2]])
+        )
+        stays = np.arange(rows.shape[1]) != best[:, None]
+        return rows[stays], ranks[stays[:, :-1]]
+
+    def _merge_alone(self, word: bytes) -> list[int]:
+        """A special token, or a word so long that its pairs are best kept in a heap."""
         if word in self._special_ids:
-            return (self._special_ids[word],)
+            return [self._special_ids[word]]
         merges = self._merges
         ids = [None, *map(self._inner.__getitem__, word[:-1]), self._last[word[-1]], None]
         before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
@@ -106,7 +148,7 @@ class Vocabulary:
             for left in (before[place], place):
                 if (pair := (ids[left], ids[after[left]])) in merges:
                     heapq.heappush(queue, (merges[pair][0], left, pair))
-        return tuple([token for token in ids if token is not None])
+        return [token for token in ids if token is not None]
 
 
 def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
@@ -125,9 +167,11 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int =
     counts = docs.select(text_or_empty()).mapInArrow(count_words, "word binary, count long")
     totals = counts.where(F.length("word") <= MAX_WORD_BYTES).groupBy("word").agg(F.sum("count").alias("count"))
     frequent = totals.where("count > 1").orderBy(F.desc("count"), "word").limit(lexicon_words).toArrow()["word"]
+    words = frequent.to_pylist()
+    entries = dict(zip(words, map(tuple, as_lists(*vocabulary.merge(words)).to_pylist())))
     folder = new_folder(spark, "lexicon")
     name = f"{folder.name}.fst"
-    folder.write_bytes(name, compile_lexicon({word: vocabulary.merge(word) for word in frequent.to_pylist()}))
+    folder.write_bytes(name, compile_lexicon(entries))
     folder.remove_at_exit()
     spark.sparkContext.addFile(folder.path(name))
 
@@ -174,10 +218,9 @@ class _Batch:
         words = self._words.to_numpy(zero_copy_only=False)
         ids, sizes = lexicon.look_up(words.tolist())
         starts, unknown = bounds(sizes)[:-1], sizes == 0
-        merged = list(map(self._vocabulary.merge, words[unknown]))
-        sizes[unknown] = list(map(len, merged))
+        merged, sizes[unknown] = self._vocabulary.merge(words[unknown].tolist())
         starts[unknown] = len(ids) + bounds(sizes[unknown])[:-1]
-        ids = np.concatenate([ids, np.fromiter(chain.from_iterable(merged), np.int32)])
+        ids = np.concatenate([ids, merged])
         levels = (self._word_numbers, self._words_per_chunk), (self._chunk_numbers, self._chunks_per_text)
         for parts, counts in levels:
             ids = ids[ranges(starts[parts], sizes[parts])]

@@ -13,7 +13,7 @@ from keyfold.sources.scratch import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
