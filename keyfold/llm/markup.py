@@ -13,16 +13,18 @@ from html import unescape
 
 from xxhash import xxh3_64_intdigest
 
-# Kinds of tokens. From FLOW on they open an element: a part of running text, the page's headline, a
-# box that may hold the article, one that says it does, or one that says it does not.
-TEXT, CLOSE, FLOW, HEADLINE, BOX, ARTICLE, FURNITURE = range(7)
+# Kinds of tokens. From FLOW on they open an element: a part of running text, a heading of the second
+# or first rank, a box that may hold the article, two that say they do, or one that says it does not.
+TEXT, CLOSE, FLOW, HEADING, HEADLINE, BOX, MAIN, ARTICLE, FURNITURE = range(9)
 
 _KINDS = {
-    **dict.fromkeys("address blockquote caption dd details dl dt figcaption figure h2 h3 h4 h5 h6".split(), FLOW),
+    **dict.fromkeys("address blockquote caption dd details dl dt figcaption figure h3 h4 h5 h6".split(), FLOW),
     **dict.fromkeys("hgroup li ol p pre summary table tbody tfoot th thead tr ul".split(), FLOW),
-    **dict.fromkeys("body center div fieldset form header html main section td".split(), BOX),
+    **dict.fromkeys("body center div fieldset form header html section td".split(), BOX),
     **dict.fromkeys("aside dialog footer menu nav".split(), FURNITURE),
+    "h2": HEADING,
     "h1": HEADLINE,
+    "main": MAIN,
     "article": ARTICLE,
 }
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -32,7 +34,8 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"
 _ENDS["tr"] = {"tr", "td", "th"}
 
 _FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?"
+    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)"
+    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?"
     r"|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share"
     r"|sidebar|social|sponsor|sponsored|subscribe)(?![a-z])"
 )

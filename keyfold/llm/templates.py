@@ -22,15 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from keyfold.llm.corpus import in_small_batches, settle, text_or_empty
-from keyfold.llm.markup import ARTICLE, CLOSE, FLOW, FURNITURE, HEADLINE, TEXT, Page, tokenize
+from keyfold.llm.markup import ARTICLE, BOX, CLOSE, FLOW, FURNITURE, HEADING, HEADLINE, MAIN, TEXT, Page, tokenize
 from keyfold.operators.joins import lookup
 
 MIN_PAGES = 3
 MIN_SHARE = 0.1
 
-# Prose counts less inside boxes that repeat, as comments and teasers do, and more inside an article element.
+# Prose counts less inside boxes that repeat, as comments and teasers do, and more in a main or article element.
 _REPEATED_WEIGHT = 0.1
-_ARTICLE_WEIGHT = 4.0
+_MARKED_WEIGHT = 4.0
 
 _LONGS = pa.list_(pa.int64())
 _OUTLINE = pa.struct(
@@ -181,53 +181,92 @@ class _Box:
     end: int = 0
     prose: float = 0.0
     article: _Box | None = None
+    in_main: bool = False
 
 
 class _Scope(NamedTuple):
     box: _Box
     weight: float
-    in_headline: bool
+    rank: int = FLOW
+
+
+def _slots(page: Page) -> Iterator[int | None]:
+    """For each token that opens a box, its slot. Boxes with one key are told apart by their order."""
+    seen = Counter()
+    for key, kind in zip(page.keys, page.kinds):
+        if kind >= BOX:
+            seen[key] += 1
+        yield key ^ seen[key] if kind >= BOX else None
 
 
 def _fill_slots(
     page: Page, constant: Container[int], owns_slot: Callable[[int], bool]
 ) -> tuple[list[_Box], dict[int, _Scope]]:
     """The page's boxes that own a slot, and the places of the texts that are neither template nor furniture."""
-    boxes, texts, scopes, seen = [], {}, [_Scope(_Box(0, 0), 1.0, False)], Counter()
-    for place, (key, kind) in enumerate(zip(page.keys, page.kinds)):
-        box, weight, in_headline = scope = scopes[-1]
+    boxes, texts, scopes = [], {}, [_Scope(_Box(0, 0), 1.0)]
+    for place, (key, kind, slot) in enumerate(zip(page.keys, page.kinds, _slots(page))):
+        box, weight, rank = scope = scopes[-1]
         if kind == TEXT:
             if weight and key not in constant:
-                box.prose += weight * max(page.prose[place], 1)
+                box.prose += weight * max(page.prose[place], 1) * (_MARKED_WEIGHT if box.in_main else 1.0)
                 texts[place] = scope
         elif kind == CLOSE:
             scopes.pop().box.end = place
-        elif kind in (FLOW, HEADLINE):
-            scopes.append(scope if kind == FLOW else _Scope(box, weight, True))
+        elif kind < BOX:
+            scopes.append(_Scope(box, weight, max(rank, kind)))
+        elif kind == FURNITURE or not weight:
+            scopes.append(_Scope(box, 0.0))
+        elif not owns_slot(key):
+            scopes.append(_Scope(box, _REPEATED_WEIGHT, rank))
         else:
-            seen[key] += 1
-            if kind == FURNITURE or not weight:
-                weight = 0.0
-            elif not owns_slot(key):
-                weight = _REPEATED_WEIGHT * (_ARTICLE_WEIGHT if box.article else 1.0)
-            else:
-                boxes.append(box := _Box(key ^ seen[key], place, article=box.article))
-                if kind == ARTICLE:
-                    box.article, weight = box, _ARTICLE_WEIGHT
-            scopes.append(_Scope(box, weight, in_headline))
+            boxes.append(box := _Box(slot, place, article=box.article, in_main=box.in_main or kind >= MAIN))
+            if kind == ARTICLE:
+                box.article = box
+            scopes.append(_Scope(box, weight, rank))
     return boxes, texts
 
 
 def _article(page: Page, constant: Container[int], slot: int | None) -> str:
-    """The texts in the slot's box, or in the article element around it, under their headline."""
+    """The texts in the slot's box, or in the article element around it, from their headline on.
+
+    Inside a main element, or where no template singles the box out, boxes like it belong to it.
+    """
+    _clear_way_to(slot, page)
     boxes, texts = _fill_slots(page, constant, lambda key: True)
     if not boxes:
         return ""
     box = max(boxes, key=lambda own: (own.slot == slot, own.prose))
-    box = box.article or box
-    places = [place for place in texts if box.start < place < box.end]
-    headlines = [place for place, scope in texts.items() if scope.in_headline and place < box.end]
-    if headlines and headlines[-1] < box.start:
-        heading = texts[headlines[-1]].box
-        places[:0] = [place for place in texts if headlines[-1] <= place < box.start and texts[place].box is heading]
-    return "\n".join(page.texts[place] for place in places)
+    parts = [box.article or box]
+    if not box.article and (box.in_main or box.slot != slot):
+        parts = [own for own in boxes if page.keys[own.start] == page.keys[box.start]]
+    body = [place for place in texts if parts[0].start < place < parts[-1].end]
+    has_headline = any(texts[place].rank == HEADLINE for place in body)
+    return "\n".join(page.texts[place] for place in ([] if has_headline else _opening(texts, parts[0])) + body)
+
+
+def _clear_way_to(slot: int | None, page: Page) -> None:
+    """The article's slot and the elements around it are no furniture, whatever their markup suggests."""
+    around = []
+    for place, own in enumerate(_slots(page) if slot is not None else ()):
+        if page.kinds[place] == CLOSE:
+            around.pop()
+        elif page.kinds[place] != TEXT:
+            around.append(place)
+        if own == slot:
+            for outer in around:
+                page.kinds[outer] = BOX if page.kinds[outer] == FURNITURE else page.kinds[outer]
+            return
+
+
+def _opening(texts: Mapping[int, _Scope], body: _Box) -> list[int]:
+    """The headline before a box, or else a heading in a box around it, and the lead that follows."""
+    earlier = [(place, scope) for place, scope in texts.items() if place < body.start]
+    titles = [
+        (rank, place)
+        for place, (box, _, rank) in earlier
+        if rank == HEADLINE or (rank == HEADING and box.end > body.end and not body.article)
+    ]
+    if not titles:
+        return []
+    first = max(titles)[1]
+    return [place for place, (box, _, _) in earlier if place >= first and (box is texts[first].box or box.in_main)]

@@ -38,8 +38,15 @@ def extracted(spark, rows):
 
 
 def test_the_template_alone_tells_the_article_from_the_rest(spark):
-    rows = [(n, f"https://{'Site' if n % 2 else 'site'}.example/{n}?x=/y", unmarked_page(n)) for n in range(20)]
-    assert extracted(spark, rows) == ["\n".join(article(n)) for n in range(20)]
+    layouts = {
+        "plain": str,
+        "in-a-form": lambda page: page.replace("<body>", "<form>"),
+        "in-main": lambda page: page.replace("<body>", "<main>"),
+        "nameless": lambda page: re.sub(" class=[a-eh-i]", "", page),
+    }
+    pages = [(host, n, change(unmarked_page(n))) for host, change in layouts.items() for n in range(20)]
+    rows = [(k, f"https://{host.upper() if n % 2 else host}/{n}?x=/y", page) for k, (host, n, page) in enumerate(pages)]
+    assert extracted(spark, rows) == ["\n".join(article(n)) for _, n, _ in pages]
 
 
 def test_classes_nest_and_one_without_a_fixed_order_is_not_valid(spark):
@@ -63,8 +70,11 @@ def test_single_pages_go_by_their_markup(spark):
            <ul><li><a>a</a><li><a>b</a><li><a>c</a></ul><ul><li>x<li>y</ul><table><tr><td>c<td>d</table>
            <section class=comments><article>First!</article></section></article></main><footer>Legal</footer>""":
             "A &amp; B!\nOne bold link\ntwo\n1 < 2\nx\ny\nc\nd",
-        f"<form><div class=with-sidebar><h1>T</h1><p>{LONG}</div><div class=sidebar>s</div></form>": f"T\n{LONG}",
+        f"<form><div class=sidebar-layout><h1>T</h1><p>{LONG}</div><div class=sidebar>s</div></form>": f"T\n{LONG}",
         "<nav>Menu</nav><div class=ad>Buy</div><article></article><footer>Legal</footer>": "",
+        "<div><h2>T</h2><div class=b><div>one</div><div>and two</div></div></div><div>x</div>": "T\none\nand two",
+        "<main><h1>T</h1><div>lead</div><section>the first</section><section>next</section><div class=z>x</div></main>":
+            "T\nlead\nthe first\nnext",
         "<div>" * 5000 + "deep": "deep",
         "just text</div><p>cut <a href='": "just text\ncut",
         "": "",
