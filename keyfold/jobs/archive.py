@@ -67,12 +67,14 @@ def validate_documents(messages: DataFrame, mapping: Mapping, store: Store) -> S
 
 
 def first_match_verdicts(messages: DataFrame, mapping: Mapping, marks: DataFrame) -> DataFrame:
-    """Every document's ``entity_id`` and ``document_time``, and how the marks of all its tables judge it."""
+    """Every document's ``entity_id`` and ``document_time``, whether any table's mark ``admitted`` it, and which."""
     mapping = replace(mapping, gate="first_match")
     trying = documents(messages, mapping, gate_paths(mapping)).selectExpr(
         "seq", "document_type", "entity_id", "document_time", f"{attempts(mapping)} AS attempts"
     )
-    return judge(materialize(trying), mapping, marks).selectExpr("*", "gate_table IS NOT NULL AS admitted")
+    admitted = F.col("gate_table").isNotNull()
+    admitting = {name: F.when(admitted, F.col(name)) for name in ("entity_name", "gate_time")}
+    return judge(materialize(trying), mapping, marks).withColumns({"admitted": admitted, **admitting})
 
 
 def gate_by_first_match(messages: DataFrame, mapping: Mapping, store: Store) -> DataFrame:

@@ -99,10 +99,10 @@ def schema_text(columns: Iterable[Column]) -> str:
 
 
 def ancestors(table: Table, tables: Iterable[Table]) -> list[Table]:
-    """A table's parent, grandparent and so on."""
+    """A table's parent, grandparent and so on, as far as they are among ``tables``."""
     by_name = {other.name: other for other in tables}
     found = []
-    while table.parent:
+    while table.parent in by_name:
         table = by_name[table.parent]
         found.append(table)
     return found

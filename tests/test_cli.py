@@ -61,6 +61,21 @@ def test_the_steps_can_be_run_one_by_one(folder, capsys):
     assert "INSERT Ayr" in capsys.readouterr().out
 
 
+def test_a_filled_store_can_be_extended_pruned_and_expired(spark, folder, capsys):
+    topic, at_store = f"--source {folder}/topic/messages", f"--store {folder}/store"
+    (folder / "wider.yml").write_text(MAPPING + "      sent_at: {path: sent, type: timestamp}\n")
+    main(f"publish --files {folder}/files --topic {folder}/topic".split())
+    main(f"backfill {topic} {at_store} --mapping {folder}/shops.yml".split())
+    main(f"extend {topic} {at_store} --mapping {folder}/wider.yml".split())
+    store = Store(spark, folder / "store")
+    assert tuples(store.read("Shops")) == [("1", "Ayr", at(5))]
+    main(f"delete {at_store} --table Shops --where town='Ayr'".split())
+    assert store.read("Shops").isEmpty() and tuples(store.read("change_feed"), "mod_type") == [("DELETE",)]
+    store.compact(max_parts=1)
+    main(f"expire {at_store} --keep 1".split())
+    assert store.path("Shops/commit_number=2") in capsys.readouterr().out
+
+
 def test_a_bad_mapping_is_reported_plainly(folder, capsys):
     (folder / "shops.yml").write_text("tables: []")
     with pytest.raises(SystemExit):

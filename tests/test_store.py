@@ -8,7 +8,7 @@ import pytest
 from keyfold.plans.catalog import MARKS
 from keyfold.plans.tables import Table, optional, required
 from keyfold.sources.folders import Folder
-from keyfold.sources.scratch import materialize, scratch_scope, shared_folder
+from keyfold.sources.scratch import materialize, on_disk, scratch_scope, shared_folder
 from keyfold.sources.store import Expiry, Store
 from tests.support import settings, tuples
 
@@ -162,3 +162,9 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     with scratch_scope():
         assert materialize(spark.range(3)).count() == 3 and len(set(os.listdir(folder)) - before) == 1
     assert set(os.listdir(folder)) == before
+
+
+def test_rows_that_come_straight_from_files_are_not_written_again(spark):
+    stored = materialize(spark.range(3))
+    plain, grouped = stored.where("id > 0").selectExpr("id + 1").union(stored), stored.groupBy("id").count()
+    assert on_disk(plain) is plain and on_disk(grouped).inputFiles() != stored.inputFiles()
