@@ -65,7 +65,7 @@ class Vocabulary:
         longest_first = "|".join(map(regex.escape, sorted(special, key=len, reverse=True)))
         self._special = regex.compile(f"({longest_first or '(?!)'})")
         self._unusual = "|".join([_BEYOND_LATIN, *(rf"\Q{content}\E" for content in special)])
-        self.tokens = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())), pa.string())
+        self.tokens = list(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
 
     def words(self, chunks: pa.Array) -> pa.ListArray:
         """The normalized words, as UTF-8, of each run of text between ASCII white space."""
@@ -190,16 +190,9 @@ def with_decoded_text(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null ids and those outside the vocabulary are skipped, and a null list gives an empty text. Rows
     are handled one by one, and all columns stay but one already called ``decoded``.
     """
-    tokens = vocabulary.tokens
-
-    @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        ids = pc.list_flatten(lists).fill_null(-1).to_numpy()
-        known = (ids >= 0) & (ids < len(tokens))
-        sizes = np.diff(bounds(known)[bounds(pc.list_value_length(lists).fill_null(0).to_numpy())])
-        return pc.binary_join(as_lists(tokens.take(ids[known]), sizes), " ")
-
-    return in_small_batches(docs).withColumn("decoded", decode("token_ids"))
+    tokens = F.from_json(F.lit(json.dumps(vocabulary.tokens)), "array<string>")
+    spelled = F.transform("token_ids", lambda token_id: F.get(tokens, token_id))
+    return docs.withColumn("decoded", F.concat_ws(" ", spelled))
 
 
 class _Batch:
