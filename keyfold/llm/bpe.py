@@ -35,6 +35,7 @@ _HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _SPELLING = [chr(0x100 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256)]
 _BYTE_OF = {letter: byte for byte, letter in enumerate(_SPELLING)}
 
+_NO_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
 _NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -48,13 +49,13 @@ class Vocabulary:
     """A tokenizer file of the ``tokenizers`` library: lower-casing, byte-level BPE with a word-end suffix."""
 
     def __init__(self, path: str):
-        source = pathlib.Path(path).read_text(encoding="utf-8")
-        spec, tokenizer = json.loads(source), Tokenizer.from_str(source)
+        spec = json.loads(pathlib.Path(path).read_bytes())
         model, suffix = spec["model"], spec["model"].get("end_of_word_suffix")
         if not suffix or spec["decoder"] or (spec["normalizer"] or {}).get("normalizers") != _NORMALIZERS:
             raise ValueError(f"{path} is not a lower-casing BPE vocabulary with word ends")
         ids = model["vocab"]
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        steps = Tokenizer.from_str(json.dumps({**spec, "added_tokens": [], "model": _NO_MODEL}))
+        self._normalizer, self._splitter = steps.normalizer, steps.pre_tokenizer
         self._word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._inner, self._last = ([ids[letter + end] for letter in _SPELLING] for end in ("", suffix))
         self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(model["merges"])}
@@ -65,7 +66,8 @@ class Vocabulary:
         longest_first = "|".join(map(regex.escape, sorted(special, key=len, reverse=True)))
         self._special = regex.compile(f"({longest_first or '(?!)'})")
         self._unusual = "|".join([_BEYOND_LATIN, *(rf"\Q{content}\E" for content in special)])
-        self.tokens = list(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
+        spelled = {token: content for content, token in (ids | special).items()}
+        self.tokens = list(map(spelled.get, range(max(spelled) + 1)))
 
     def words(self, chunks: pa.Array) -> pa.ListArray:
         """The normalized words, as UTF-8, of each run of text between ASCII white space."""
@@ -121,6 +123,7 @@ class Vocabulary:
         return self._pairs.get_indexer((left << 32 | right).ravel()).reshape(left.shape) % (len(self._pairs) + 1)
 
     def _merge_best(self, rows: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge each row's best pair and rank its two new neighbours. Both results are flat and a column short."""
         each, best = np.arange(len(rows)), ranks.argmin(axis=1)
         merged = rows[each, best + 1] = self._merged[ranks[each, best]]
         ranks[each, best - 1], ranks[each, best + 1] = self._rank(
@@ -164,14 +167,17 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int =
         for batch in batches:
             yield _Batch(batch.column(0), vocabulary).word_counts()
 
+    @F.arrow_udf("binary")
+    def compiled(listed: pa.Array) -> pa.Array:
+        words = pc.list_flatten(listed).to_pylist()
+        return pa.array([compile_lexicon(dict(zip(words, map(tuple, as_lists(*vocabulary.merge(words)).to_pylist()))))])
+
     counts = docs.select(text_or_empty()).mapInArrow(count_words, "word binary, count long")
     totals = counts.where(F.length("word") <= MAX_WORD_BYTES).groupBy("word").agg(F.sum("count").alias("count"))
-    frequent = totals.where("count > 1").orderBy(F.desc("count"), "word").limit(lexicon_words).toArrow()["word"]
-    words = frequent.to_pylist()
-    entries = dict(zip(words, map(tuple, as_lists(*vocabulary.merge(words)).to_pylist())))
+    frequent = totals.where("count > 1").orderBy(F.desc("count"), "word").limit(lexicon_words)
     folder = new_folder(spark, "lexicon")
     name = f"{folder.name}.fst"
-    folder.write_bytes(name, compile_lexicon(entries))
+    folder.write_bytes(name, frequent.select(compiled(F.collect_list("word"))).first()[0])
     folder.remove_at_exit()
     spark.sparkContext.addFile(folder.path(name))
 

@@ -69,7 +69,7 @@ class QualityModel:
 def fit_quality(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED, l2: float = 0.1) -> QualityModel:
     """Learn from ``ratings`` (``doc_id``, numeric ``grade``, higher is better) what good ``docs`` look like.
 
-    At most ``max_rated`` documents, chosen by a hash of their id, are brought together for the fit.
+    At most ``max_rated`` documents, chosen by a hash of their id, meet in the task that does the fit.
     Ratings with a null id or grade are ignored, the lowest of an id's ratings counts, and of rows
     with one id the greatest text. A null text is empty. With a single grade the model always gives
     that grade, and without any rated document it has no grades: it expects NaN and rejects nothing.
@@ -89,7 +89,13 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED,
         .agg(F.max("text").alias("text"))
         .select("doc_id", F.col("grade").cast("double"), features("text").alias("features"))
     )
-    return _fit(examples.toArrow().sort_by("doc_id"), l2)
+
+    def fit(rows: pa.Table) -> pa.Table:
+        return pa.table({name: [values] for name, values in vars(_fit(rows.sort_by("doc_id"), l2)).items()})
+
+    schema = "grades array<double>, thresholds array<double>, features array<long>, weights array<double>"
+    fitted = examples.groupBy().applyInArrow(fit, schema).toArrow()
+    return QualityModel(*(pc.list_flatten(part).to_numpy() for part in fitted.columns)) if fitted else _constant(np.nan)
 
 
 def with_quality(docs: DataFrame, model: QualityModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:
@@ -135,10 +141,14 @@ def _features_of(text: bytes) -> np.ndarray:
     return np.concatenate([np.flatnonzero(np.array(shares)[:, None] > _STEPS), hashed]).astype(np.int32)
 
 
+def _constant(grade: float) -> QualityModel:
+    return QualityModel(np.array([grade]), np.empty(0), np.empty(0, np.int64), np.empty(0))
+
+
 def _fit(examples: pa.Table, l2: float) -> QualityModel:
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
-        return QualityModel(grades if len(grades) else np.array([np.nan]), np.empty(0), np.empty(0, int), np.empty(0))
+        return _constant(grades[0])
     columns = pc.list_flatten(examples["features"]).to_numpy()
     rows = np.repeat(np.arange(len(levels), dtype=np.int32), pc.list_value_length(examples["features"]).to_numpy())
     telling = _telling(rows, columns, levels)
