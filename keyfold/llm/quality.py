@@ -1,17 +1,18 @@
 """A quality classifier: cumulative-link (proportional odds) regression on hashed text.
 
-A document's score is the sum of the weights of the features it has. All grades share those weights
-and differ by ordered thresholds: P(grade k or better) = sigmoid(score - threshold k). The model is
-fitted on a bounded sample of rated documents and applied to all.
+A document's score is a weighted sum of which terms it has and how densely. All grades share the
+weights and differ by ordered thresholds: P(grade k or better) = sigmoid(score - threshold k). The
+model is fitted on a bounded sample of rated documents and applied to all.
 """
 
 from __future__ import annotations
 
 import operator
 import string
-from collections import Counter, deque
+from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,47 +30,69 @@ FEATURES = 1 << 20
 # Each shape statistic, a share, sets one feature for every step that it passes. Words hash to the rest.
 _STEPS = np.array([0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.5, 0.7])
 _SHAPE_FEATURES = 7 * len(_STEPS)
-# The few shape features are hardly held back, so that they alone can carry junk below all other text.
-_SHAPE_PENALTY = 0.01
+# The few shape features always get a weight, as freely as a word with this contrast between grades.
+_SHAPE_CONTRAST = 0.5
 # Stems let rare words with a common beginning share what is learned about them.
 _STEM_BYTES = 5
-# A word gets a weight only if its G statistic against the grades passes this much per degree of freedom.
-_EVIDENCE = 8.0
+# The G statistic against the grades, per degree of freedom, that a term needs for its density to get a weight, and
+# for its mere presence. Presence needs more, since chance weights for it would add up in a long text.
+_DENSITY_EVIDENCE, _PRESENCE_EVIDENCE = 4.0, 32.0
+_PRESENCE_VALUE = 0.25
+# As in BM25, a term's value rises towards 1 with its count. It is one half at this count plus this share of the words.
+_HALF_COUNT, _HALF_SHARE = 0.5, 0.02
 
 _PUNCTUATION = string.punctuation.encode()
 _WORDS_ONLY = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
 _PUNCTUATION_ONLY = bytes(code if code in _PUNCTUATION else 0x20 for code in range(256))
 
 
+class _Matrix(NamedTuple):
+    """The cells that are not zero, in a matrix with a row for each document and a column for each feature."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """The ``grades`` in rising order, a threshold for each but the first, and the features that have weights."""
+    """The ``grades`` in rising order, a threshold for each but the first, and the features that have weights.
+
+    A feature adds its weight times its value to a text's score, and its presence weight whatever the value.
+    """
 
     grades: np.ndarray
     thresholds: np.ndarray
     features: np.ndarray
     weights: np.ndarray
+    presence_weights: np.ndarray
+
+    def scores(self, features: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The score of each text, given the features of all, their values, and how many each text has."""
+        by_value, by_presence = np.zeros((2, FEATURES))
+        by_value[self.features], by_presence[self.features] = self.weights, self.presence_weights
+        texts = np.repeat(np.arange(len(sizes)), sizes)
+        return np.bincount(texts, by_value[features] * values + by_presence[features], len(sizes))
 
     def rating(self, min_grade: float) -> Column:
         """The ``expected_grade`` of ``text``, and the ``tail_probability`` of ``min_grade`` or better."""
 
         @F.arrow_udf("expected_grade double, tail_probability double")
         def rate(texts: pa.Array) -> pa.Array:
-            features, sizes = _features(texts)
-            weights = np.zeros(FEATURES)
-            weights[self.features] = self.weights
-            scores = np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights[features], len(sizes))
-            tails = _sigmoid(scores[:, None] - [-np.inf, *self.thresholds, np.inf])
+            tails = _sigmoid(self.scores(*_features(texts))[:, None] - [-np.inf, *self.thresholds, np.inf])
             columns = [-np.diff(tails) @ self.grades, tails[:, np.searchsorted(self.grades, min_grade)]]
             return pa.StructArray.from_arrays(columns, ["expected_grade", "tail_probability"])
 
         return rate(text_or_empty())
 
 
-def fit_quality(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED, l2: float = 0.1) -> QualityModel:
+def fit_quality(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED, l2: float = 0.005) -> QualityModel:
     """Learn from ``ratings`` (``doc_id``, numeric ``grade``, higher is better) what good ``docs`` look like.
 
     At most ``max_rated`` documents, chosen by a hash of their id, meet in the task that does the fit.
+    Every grade weighs the same in it, so a rare one is not traded away, and probabilities are those
+    of equally common grades. Raise ``l2`` for noisy ratings.
+
     Ratings with a null id or grade are ignored, the lowest of an id's ratings counts, and of rows
     with one id the greatest text. A null text is empty. With a single grade the model always gives
     that grade, and without any rated document it has no grades: it expects NaN and rejects nothing.
@@ -77,9 +100,10 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED,
     rated = ratings.dropna(subset=["doc_id", "grade"]).groupBy("doc_id").agg(F.min("grade").alias("grade"))
     sample = rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rated)
 
-    @F.arrow_udf("array<int>")
-    def features(texts: pa.Array) -> pa.Array:
-        return as_lists(*_features(texts))
+    @F.arrow_udf("features array<int>, values array<float>")
+    def vector(texts: pa.Array) -> pa.Array:
+        *parts, sizes = _features(texts)
+        return pa.StructArray.from_arrays([as_lists(part, sizes) for part in parts], ["features", "values"])
 
     examples = (
         in_small_batches(docs)
@@ -87,13 +111,17 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED,
         .join(F.broadcast(sample), "doc_id")
         .groupBy("doc_id", "grade")
         .agg(F.max("text").alias("text"))
-        .select("doc_id", F.col("grade").cast("double"), features("text").alias("features"))
+        .select("doc_id", F.col("grade").cast("double"), vector("text").alias("vector"))
+        .select("doc_id", "grade", "vector.*")
     )
 
     def fit(rows: pa.Table) -> pa.Table:
         return pa.table({name: [values] for name, values in vars(_fit(rows.sort_by("doc_id"), l2)).items()})
 
-    schema = "grades array<double>, thresholds array<double>, features array<long>, weights array<double>"
+    schema = (
+        "grades array<double>, thresholds array<double>, features array<long>,"
+        " weights array<double>, presence_weights array<double>"
+    )
     fitted = examples.groupBy().applyInArrow(fit, schema).toArrow()
     return QualityModel(*(pc.list_flatten(part).to_numpy() for part in fitted.columns)) if fitted else _constant(np.nan)
 
@@ -115,12 +143,18 @@ def select_quality(docs: DataFrame, model: QualityModel, min_grade: float, min_p
     return in_small_batches(docs).where(model.rating(min_grade)["tail_probability"] >= min_probability)
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return flatten([_features_of(text) for text in utf8(texts)], np.int32)
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of all texts, their values, and how many each text has."""
+    vectors = [_features_of(text) for text in utf8(texts)]
+    features, sizes = flatten([features for features, _ in vectors], np.int32)
+    return features, flatten([values for _, values in vectors], np.float32)[0], sizes
+
 
+def _features_of(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The steps that the text's shape passes and its hashed words, stems and runs of punctuation, with their values.
 
-def _features_of(text: bytes) -> np.ndarray:
-    """The text's distinct words, their stems and runs of punctuation, hashed, and the steps that its shape passes."""
+    A term's value follows its density, so one stray word in a long text counts for little.
+    """
     words, marks = text.lower().translate(_WORDS_ONLY).split(), text.translate(_PUNCTUATION_ONLY).split()
     lines = text.splitlines()
     shares = [
@@ -133,58 +167,75 @@ def _features_of(text: bytes) -> np.ndarray:
         (len(lines) - len(set(lines))) / max(len(lines), 1),
         len(words) / (len(words) + 1000),
     ]
-    terms = {*words, *marks}
-    stems = Counter([term[:_STEM_BYTES] for term in terms if len(term) >= _STEM_BYTES])
-    terms.update([stem + b" once" for stem in stems], [stem + b" again" for stem, count in stems.items() if count > 1])
-    hashes = np.fromiter(map(xxh32_intdigest, terms), np.int64)
-    hashed = np.sort(_SHAPE_FEATURES + hashes % (FEATURES - _SHAPE_FEATURES))
-    return np.concatenate([np.flatnonzero(np.array(shares)[:, None] > _STEPS), hashed]).astype(np.int32)
+    steps = np.flatnonzero(np.array(shares)[:, None] > _STEPS)
+    stems = [word[:_STEM_BYTES] + b" " for word in words if len(word) >= _STEM_BYTES]
+    hashes = np.fromiter(map(xxh32_intdigest, words + marks + stems), np.int64)
+    terms, counts = np.unique(_SHAPE_FEATURES + hashes % (FEATURES - _SHAPE_FEATURES), return_counts=True)
+    density = counts / (counts + _HALF_COUNT + _HALF_SHARE * len(words))
+    values = np.concatenate([np.ones(len(steps)), density], dtype=np.float32)
+    return np.concatenate([steps, terms], dtype=np.int32), values
 
 
 def _constant(grade: float) -> QualityModel:
-    return QualityModel(np.array([grade]), np.empty(0), np.empty(0, np.int64), np.empty(0))
+    return QualityModel(np.array([grade]), np.empty(0), np.empty(0, np.int64), np.empty(0), np.empty(0))
 
 
 def _fit(examples: pa.Table, l2: float) -> QualityModel:
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return _constant(grades[0])
-    columns = pc.list_flatten(examples["features"]).to_numpy()
     rows = np.repeat(np.arange(len(levels), dtype=np.int32), pc.list_value_length(examples["features"]).to_numpy())
-    telling = _telling(rows, columns, levels)
+    columns, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("features", "values"))
+    evidence = _evidence(rows, columns, levels)
+    telling = (evidence > _DENSITY_EVIDENCE) | (np.arange(FEATURES) < _SHAPE_FEATURES)
     features, used = np.flatnonzero(telling), telling[columns]
-    penalty = l2 * np.where(features < _SHAPE_FEATURES, _SHAPE_PENALTY, 1)
-    thresholds, weights = _most_likely(rows[used], (np.cumsum(telling) - 1)[columns[used]], levels, penalty)
-    return QualityModel(grades, thresholds, features, weights)
-
-
-def _most_likely(
-    rows: np.ndarray, columns: np.ndarray, levels: np.ndarray, penalty: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The thresholds and weights that best explain the ``levels``, given where the feature matrix has ones."""
-    cuts = levels.max()
-
-    def thresholds(values: np.ndarray) -> np.ndarray:
-        """The first value is the lowest threshold and the next are logarithms of gaps, so they stay ordered."""
-        return np.cumsum([values[0], *np.exp(values[1:cuts])])
-
-    def loss(values: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, edges = values[cuts:], np.array([-np.inf, *thresholds(values), np.inf])
-        scores = np.bincount(rows, weights[columns], len(levels))
+    matrix = _Matrix(rows[used].astype(np.intp), (np.cumsum(telling) - 1)[columns[used]], values[used])
+    # Scaling a column by its contrast eases the penalty on the terms that tell most (Wang and Manning, ACL 2012).
+    scale = np.where(features < _SHAPE_FEATURES, _SHAPE_CONTRAST, _contrast(matrix, len(features), levels))
+    sure = (evidence[features] > _PRESENCE_EVIDENCE) & (features >= _SHAPE_FEATURES)
+    matrix, scale = _with_presence(matrix, sure), np.concatenate([scale, scale[sure] * _PRESENCE_VALUE])
+    matrix = matrix._replace(values=matrix.values * scale[matrix.columns])
+    thresholds, weights = _most_likely(matrix, len(scale), levels, l2)
+    by_presence = np.zeros(len(features))
+    by_value, by_presence[sure] = np.split(weights * scale, [len(features)])
+    return QualityModel(grades, thresholds, features, by_value, by_presence)
+
+
+def _with_presence(matrix: _Matrix, chosen: np.ndarray) -> _Matrix:
+    """Append, for each ``chosen`` column, one that is 1 wherever that column is not zero."""
+    cells = chosen[matrix.columns]
+    columns = (len(chosen) + np.cumsum(chosen) - 1)[matrix.columns[cells]]
+    added = _Matrix(matrix.rows[cells], columns, np.ones(len(columns), np.float32))
+    return _Matrix(*map(np.concatenate, zip(matrix, added)))
+
+
+def _most_likely(matrix: _Matrix, width: int, levels: np.ndarray, l2: float) -> tuple[np.ndarray, np.ndarray]:
+    """The thresholds and the ``width`` weights that best explain the ``levels``, each level weighing the same."""
+    rows, columns, values = matrix
+    cuts, sizes = levels.max(), np.bincount(levels)
+    importance = (sizes.mean() / sizes)[levels]
+
+    def thresholds(point: np.ndarray) -> np.ndarray:
+        """The first number is the lowest threshold and the next are logarithms of gaps, so they stay ordered."""
+        return np.cumsum([point[0], *np.exp(point[1:cuts])])
+
+    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, edges = point[cuts:], np.array([-np.inf, *thresholds(point), np.inf])
+        scores = np.bincount(rows, weights[columns] * values, len(levels))
         at_least, above = _sigmoid(scores - edges[levels]), _sigmoid(scores - edges[levels + 1])
         likelihood = np.maximum(at_least - above, 1e-300)
-        up, down = at_least * (1 - at_least) / likelihood, above * (1 - above) / likelihood
+        up, down = (importance * tail * (1 - tail) / likelihood for tail in (at_least, above))
         by_edge = (np.bincount(levels, up, cuts + 2) - np.bincount(levels + 1, down, cuts + 2))[1:-1]
-        by_cut = np.cumsum(by_edge[::-1])[::-1] * [1, *np.exp(values[1:cuts])]
-        by_weight = np.bincount(columns, (at_least + above - 1)[rows], len(weights)) + penalty * weights
-        return penalty * weights @ weights / 2 - np.log(likelihood).sum(), np.concatenate([by_cut, by_weight])
+        by_cut = np.cumsum(by_edge[::-1])[::-1] * [1, *np.exp(point[1:cuts])]
+        by_weight = np.bincount(columns, (importance * (at_least + above - 1))[rows] * values, width) + l2 * weights
+        return l2 * weights @ weights / 2 - importance @ np.log(likelihood), np.concatenate([by_cut, by_weight])
 
-    best = _minimize(loss, np.zeros(cuts + len(penalty)))
+    best = _minimize(loss, np.zeros(cuts + width))
     return thresholds(best), best[cuts:]
 
 
-def _telling(rows: np.ndarray, columns: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """Which features get a weight. Without this, the chance weights of rare words add up in long texts."""
+def _evidence(rows: np.ndarray, columns: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Each feature's G statistic against the ``levels``, per degree of freedom."""
     having, sizes = np.bincount(columns, minlength=FEATURES), np.bincount(levels)
     seen = np.flatnonzero(having)
     share, evidence = having[seen] / len(levels), np.zeros(FEATURES)
@@ -192,7 +243,18 @@ def _telling(rows: np.ndarray, columns: np.ndarray, levels: np.ndarray) -> np.nd
         count = np.bincount(columns[(levels == level)[rows]], minlength=FEATURES)[seen]
         for observed, expected in ((count, size * share), (size - count, size * (1 - share))):
             evidence[seen] += 2 * observed.clip(0) * np.log(observed.clip(1) / expected.clip(1e-9))
-    return (evidence > _EVIDENCE * (len(sizes) - 1)) | (np.arange(FEATURES) < _SHAPE_FEATURES)
+    return evidence / (len(sizes) - 1)
+
+
+def _contrast(matrix: _Matrix, width: int, levels: np.ndarray) -> np.ndarray:
+    """For each column, the absolute log ratio between its mean values in the best grade and in the others."""
+    rows, columns, values = matrix
+    best = levels == levels.max()
+    within, below = (np.bincount(columns, values * side[rows], width) / side.sum() for side in (best, ~best))
+    # As if three more documents had the term, spread evenly over the grades.
+    usual = (np.bincount(columns, values, width) + 1e-9) / np.bincount(columns, minlength=width).clip(1)
+    prior = 3 * usual / len(levels)
+    return np.abs(np.log((within + prior) / (below + prior)))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
