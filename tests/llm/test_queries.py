@@ -50,7 +50,7 @@ def test_run_matches_its_sql(spark, folder, name):
 
 
 def test_secret_report(spark, folder, library):
-    spans, rows = "assign:10:42,hex:10:42", tuples(queries.secret_spans(spark, folder))
+    spans, rows = "assign:2:42,hex:10:42", tuples(queries.secret_spans(spark, folder))
     assert rows.pop(94) == (94, 1, 0, 1, sha256(spans), spans)
     assert [row[1:] for row in rows] == [(0, 0, 0, sha256(""), "")] * (len(TEXTS) - 1)
 
