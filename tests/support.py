@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import pathlib
+import uuid
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager
@@ -18,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.odd_data import SCHEMAS
 
+# Settings under which a few rows are planned as very many would be.
+AS_IF_LARGE = {"spark.keyfold.smallInputBytes": 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def folder_named_by(variable: str) -> str:
     """The folder that an environment variable names. Without one, the test that needs it is skipped."""
@@ -146,3 +150,19 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def _nulls_first(row: tuple) -> list:
     return [(value is not None, value) for value in row]
+
+
+@contextmanager
+def work_done(spark: SparkSession):
+    """Give a counter that, on leaving, holds the rows ``shuffled`` and the ``memory`` used by the jobs run inside."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    status = context._jsc.sc()
+    status.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, status.statusTracker().getJobIdsForTag(tag))
+    for stage in map(status.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        work.update(shuffled=stage.shuffleWriteRecords(), memory=stage.peakExecutionMemory())
