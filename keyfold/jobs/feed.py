@@ -26,6 +26,7 @@ from keyfold.operators.tagged import column_names, per_table
 from keyfold.plans.catalog import CHANGE_FEED, STAGING
 from keyfold.plans.tables import Table, optional, required
 from keyfold.sources.scratch import materialize, scratch_scope
+from keyfold.sources.sieve import sift
 from keyfold.sources.store import Snapshot, Store
 from keyfold.streaming.feed import unseen_records
 from keyfold.streaming.replicate import REJECTED_MODS, Replication, as_staged, quarantine_mods, route_mods
@@ -68,7 +69,9 @@ def merge_feed(records: DataFrame, contents: dict[Table, DataFrame], store: Stor
     with scratch_scope():
         routed = route_mods(distinct_records(records_of(records, tables)), tables)
         for table, rows in contents.items():
-            commit.replace(table.name, apply_changes(rows, changes_to(routed.where("route = 'ok'"), table), table))
+            changes = changes_to(routed.where("route = 'ok'"), table)
+            touched, untouched = sift(rows, changes.select(*table.key))
+            commit.replace(table.name, union_all([apply_changes(touched, changes, table), untouched]))
         quarantined = commit.read(REJECTED_MODS.name)
         quarantine_mods(routed.join(quarantined, ["record_id", "mod_position"], "left_anti"), commit)
         return commit.publish()

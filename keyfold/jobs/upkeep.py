@@ -15,6 +15,7 @@ from keyfold.plans.catalog import CHANGE_FEED
 from keyfold.plans.tables import Table, ancestors, required
 from keyfold.session import concurrently
 from keyfold.sources.scratch import materialize
+from keyfold.sources.sieve import sift
 from keyfold.sources.store import DELETED, Store
 
 ORPHANED_ROWS = Table(
@@ -60,7 +61,12 @@ def delete_with_descendants(deletions: Contents, store: Store) -> DataFrame:
     stored = commit.base.tables
     deletions = _materialized({stored[table.name]: keys.select(*table.key) for table, keys in deletions.items()}, store)
     reached = [table for table in stored.values() if deletions.keys() & {table, *ancestors(table, stored.values())}]
-    traced = with_cascade({table: commit.read(table.name, hidden=True) for table in reached}, deletions)
+
+    def at_risk(table: Table) -> DataFrame:
+        reaching = (deletions[above] for above in (table, *ancestors(table, stored.values())) if above in deletions)
+        return sift(commit.read(table.name, hidden=True), *reaching)[0]
+
+    traced = with_cascade({table: at_risk(table) for table in reached}, deletions)
     doomed = {table: rows.where("deleted_with IS NOT NULL").drop(*table.value_names) for table, rows in traced.items()}
     removed, mods = _materialized(doomed, store), []
     for table, rows in removed.items():

@@ -13,6 +13,7 @@ from keyfold.operators.capture import named_columns
 from keyfold.operators.changes import row_changes
 from keyfold.operators.gate import fresh_rows
 from keyfold.operators.integrity import broken_foreign_keys, duplicate_keys
+from keyfold.operators.joins import union_all
 from keyfold.operators.tagged import stacked, table_rows
 from keyfold.operators.upsert import upsert
 from keyfold.plans.catalog import (
@@ -29,8 +30,10 @@ from keyfold.plans.catalog import (
 )
 from keyfold.plans.tables import Table
 from keyfold.queries._run import open_run
+from keyfold.session import concurrently
 from keyfold.sources.exports import Exports
 from keyfold.sources.scratch import materialize
+from keyfold.sources.sieve import sift
 from keyfold.sources.store import Store
 from keyfold.streaming.ingest import Ingestion, hide_made_ids
 
@@ -100,11 +103,13 @@ def mirror_store_with_deletes(spark: SparkSession, data_dir: str, out: str | Non
 
     def shown(table: Table) -> DataFrame:
         kept, gone = mirrored.read(table.name), table_rows(deletes, table, "true AS is_deleted")
-        origins = source.newest(table.name, source.parts[table.name]).select(*table.key, "made_ids")
-        rows = kept.selectExpr("false AS is_deleted", "*").union(gone)
-        return hide_made_ids(rows.join(origins.where("size(made_ids) > 0"), list(table.key), "left"), table)
+        # The first commit holds the starting rows, none of which has a made id.
+        written = source.newest(table.name, [part for part in source.parts[table.name] if part > 1])
+        origins = materialize(written.where("size(made_ids) > 0").select(*table.key, "made_ids"))
+        doubtful, clear = sift(kept.selectExpr("false AS is_deleted", "*").union(gone), origins.select(*table.key))
+        return union_all([hide_made_ids(doubtful.join(origins, list(table.key), "left"), table), clear])
 
-    return stacked({table: shown(table) for table in CUSTOMER_TABLES}, "is_deleted")
+    return stacked(dict(zip(CUSTOMER_TABLES, concurrently(spark, shown, CUSTOMER_TABLES))), "is_deleted")
 
 
 def enforce_constraints_on_write(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
