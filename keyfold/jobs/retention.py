@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from keyfold.operators.changes import changes_to, row_changes
 from keyfold.operators.joins import union_all
 from keyfold.operators.replay import as_inserts, last_writes, live_rows
 from keyfold.plans.tables import Table, required
+from keyfold.session import concurrently
 from keyfold.sources.scratch import materialize, scratch_scope
-from keyfold.sources.store import DELETED, Expiry, Store
+from keyfold.sources.store import DELETED, Commit, Expiry, Store
 
 # The tagged row changes that each commit applied.
 APPLIED_CHANGES = Table(
@@ -42,16 +44,19 @@ def apply_by_month(records: DataFrame, tables: Sequence[Table], store: Store) ->
         for month in sorted(row.month for row in changes.select("month").distinct().collect() if str(row.month) > done):
             commit = store.begin().create(APPLIED_CHANGES, APPLIED_COUNTS)
             own = changes.where(f"month = {literal(month)}").withColumn("applied_in", F.lit(commit.number))
-            for table in tables:
-                writes = changes_to(own, table)
-                stored = as_inserts(commit.find(table.name, writes.select(*table.key)))
-                rows = live_rows(last_writes(union_all([writes, stored]), table), table)
-                commit.put(table.name, rows.withColumnRenamed("is_deleted", DELETED))
+            for table, rows in zip(tables, concurrently(store.spark, partial(_changed_rows, own, commit), tables)):
+                commit.put(table.name, rows)
             counts = own.groupBy("applied_in", "table_name").agg(F.count("*").alias("changes"))
             commit.progress[_LAST_MONTH] = str(month)
             commit.append(APPLIED_CHANGES.name, own).append(APPLIED_COUNTS.name, counts).publish()
 
 
+def _changed_rows(changes: DataFrame, commit: Commit, table: Table) -> DataFrame:
+    writes = changes_to(changes, table)
+    stored = as_inserts(commit.find(table.name, writes.select(*table.key)))
+    return live_rows(last_writes(union_all([writes, stored]), table), table).withColumnRenamed("is_deleted", DELETED)
+
+
 def expire_history(store: Store, keep: int) -> Expiry:
     """Keep the ``keep`` newest snapshots, and the applied changes that lead from the oldest of them to the newest."""
     return store.expire(keep, logs=store.snapshot().tables.keys() & {APPLIED_CHANGES.name})
