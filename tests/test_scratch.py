@@ -2,9 +2,18 @@
 
 from keyfold.sources.scratch import materialize
 from keyfold.sources.sizing import input_bytes
+from tests.support import tuples, work_done
 
 
 def test_tagged_rows_take_less_room_than_by_default(spark, tmp_path):
     rows = spark.range(0, 50_000, 1, 1).selectExpr("array(string(xxhash64(id)), 'Active', md5(string(id))) AS texts")
     rows.write.parquet(str(tmp_path / "plain"))
     assert input_bytes(materialize(rows)) < 0.7 * input_bytes(spark.read.parquet(str(tmp_path / "plain")))
+
+
+def test_rows_reach_their_tables_without_a_sort_that_could_spill(spark):
+    rows = spark.range(0, 11_000, 1, 1).selectExpr("id", "concat('table', id % 11) AS table_name")
+    with work_done(spark) as work:
+        written = materialize(rows, read_by="table_name")
+    assert work["memory"] == 0
+    assert [count for _, count in tuples(written.groupBy("table_name").count())] == [1_000] * 11
