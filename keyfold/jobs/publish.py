@@ -19,6 +19,7 @@ from keyfold.operators.messages import SENTINEL
 from keyfold.operators.ordered import before, number_rows, scan
 from keyfold.plans.catalog import DOCUMENT_FILES, MESSAGES
 from keyfold.plans.tables import Table, optional, required
+from keyfold.session import in_small_batches
 from keyfold.sources.scratch import materialize, scratch_scope
 from keyfold.sources.sizing import spread
 from keyfold.sources.store import Commit, Snapshot, Store
@@ -37,7 +38,7 @@ def split_files(files: DataFrame) -> DataFrame:
     Elements stay as they were written, except that an object that holds nothing but ``"done": true``
     becomes the sentinel.
     """
-    split = spread(files, "file_name").withColumn("_split", split_array("body", SENTINEL))
+    split = in_small_batches(spread(files, "file_name")).withColumn("_split", split_array("body", SENTINEL))
     return split.select(*files.columns, "_split.*")
 
 

@@ -13,7 +13,7 @@ from keyfold.operators.joins import lookup, union_all
 from keyfold.operators.messages import documents
 from keyfold.plans.catalog import CHANGE_FEED, CUSTOMER_MAPPING, CUSTOMERS, DOCUMENT_FILES, MESSAGES
 from keyfold.plans.tables import Table, required
-from keyfold.session import concurrently
+from keyfold.session import concurrently, in_small_batches
 from keyfold.sources.scratch import materialize, scratch_scope
 from keyfold.sources.sizing import spread
 from keyfold.sources.store import Snapshot, Store
@@ -46,7 +46,8 @@ def purge_customers(
         return commit.base
     with scratch_scope():
         customers = materialize(customers)
-        split = materialize(spread(files, "file_id").withColumn("elements", split_array("body")["elements"]))
+        files = in_small_batches(spread(files, "file_id"))
+        split = materialize(files.withColumn("elements", split_array("body")["elements"]))
 
         def erased(found: DataFrame) -> DataFrame:
             return materialize(lookup(found, customers, ["customer_id"], "left_semi"))

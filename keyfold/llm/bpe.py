@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from keyfold.llm.arrays import as_lists, bounds, ranges
-from keyfold.llm.corpus import in_small_batches, text_or_empty
+from keyfold.llm.corpus import text_or_empty
 from keyfold.llm.lexicon import MAX_WORD_BYTES, Lexicon, compile_lexicon
+from keyfold.session import in_small_batches
 from keyfold.sources.scratch import new_folder
 
 LEXICON_WORDS = 100_000

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from keyfold.llm.corpus import in_small_batches, settle, text_or_empty
+from keyfold.llm.corpus import settle, text_or_empty
 from keyfold.operators.joins import lookup
 from keyfold.operators.ordered import before, scan
+from keyfold.session import in_small_batches
 
 MAX_TURNS = 64
 

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from keyfold.llm.arrays import as_lists, flatten, utf8
-from keyfold.llm.corpus import in_small_batches, text_or_empty
+from keyfold.llm.corpus import text_or_empty
+from keyfold.session import in_small_batches
 
 MAX_RATED = 10_000
 FEATURES = 1 << 20

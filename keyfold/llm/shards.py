@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyfold.llm.arrays import bounds
-from keyfold.llm.corpus import identity, in_small_batches, text_or_empty
+from keyfold.llm.corpus import identity, text_or_empty
 from keyfold.operators.joins import union_all
+from keyfold.session import in_small_batches
 
 SHARD_BYTES = 4 << 20
 

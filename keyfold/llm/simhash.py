@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.arrays import shingle_hashes, utf8
-from keyfold.llm.corpus import in_small_batches, settle, text_or_empty
+from keyfold.llm.corpus import settle, text_or_empty
 from keyfold.operators.joins import lookup, union_all
+from keyfold.session import in_small_batches
 
 BITS = 64
 RADIUS = 3

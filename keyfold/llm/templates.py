@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from keyfold.llm.corpus import in_small_batches, settle, text_or_empty
+from keyfold.llm.corpus import settle, text_or_empty
 from keyfold.llm.markup import ARTICLE, BOX, CLOSE, FLOW, FURNITURE, HEADING, HEADLINE, MAIN, TEXT, Page, tokenize
 from keyfold.operators.joins import lookup
+from keyfold.session import in_small_batches
 
 MIN_PAGES = 3
 MIN_SHARE = 0.1
