@@ -15,7 +15,9 @@ from keyfold.operators.tagged import table_rows
 from keyfold.operators.upsert import ARRIVAL_ORDER
 from keyfold.plans.catalog import CUSTOMER_MAPPING, CUSTOMERS
 from keyfold.plans.tables import Table
+from keyfold.session import concurrently
 from keyfold.sources.scratch import materialize
+from keyfold.sources.sieve import sift
 
 # The entity's own mark is tried first, so the entity gate admits exactly what that mark does.
 _IS_EXTRA = f"gate_table <> {literal(CUSTOMERS.name)}"
@@ -33,8 +35,12 @@ def cost_of_first_match(judged: DataFrame, contents: Contents, marks: DataFrame)
     mark_times = marks.selectExpr("entity_name", "last_timestamp AS document_time")
 
     def turned_back(table: Table, stored: DataFrame) -> DataFrame:
+        writes = table_rows(rows, table, *ARRIVAL_ORDER, *origin)
+        # Only a key that an extra document writes can lose a value to one.
+        contested = materialize(writes.where(_IS_EXTRA).select(*table.key))
+        stored, writes = (sift(own, contested)[0] for own in (stored, writes))
         named = stored.selectExpr("*", f"{mark_name(CUSTOMERS.name, 'customer_id')} AS entity_name")
-        versions = [lookup(named, mark_times, ["entity_name"]), table_rows(rows, table, *ARRIVAL_ORDER, *origin)]
+        versions = [lookup(named, mark_times, ["entity_name"]), writes]
         held = {
             f"_held_{name}": before("nearest", f"IF({name} IS NULL, NULL, struct({name} AS value, document_time))")
             for name in table.value_names
@@ -47,8 +53,9 @@ def cost_of_first_match(judged: DataFrame, contents: Contents, marks: DataFrame)
         return timeline.selectExpr("gate_table", "0L AS documents", f"{' + '.join(losses)} AS values_turned_back")
 
     counted = admitted.selectExpr("gate_table", "1L AS documents", "0L AS values_turned_back")
+    lost = concurrently(judged.sparkSession, lambda table: turned_back(table, contents[table]), contents)
     return (
-        union_all([counted, *map(turned_back, contents, contents.values())])
+        union_all([counted, *lost])
         .where(_IS_EXTRA)
         .groupBy("gate_table")
         .agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
