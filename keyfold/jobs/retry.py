@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyfold.operators.validation import REJECTED_ROWS, as_shredded, screen
 from keyfold.plans.mapping import MappingError
 from keyfold.plans.tables import Table
-from keyfold.sources.scratch import materialize, scratch_scope
+from keyfold.sources.scratch import materialize, on_disk, scratch_scope
 from keyfold.sources.store import Snapshot, Store
 from keyfold.streaming.ingest import WRITTEN_BY_ARRIVAL, Ingestion
 
@@ -32,7 +32,7 @@ def retry_orphans(ingestion: Ingestion, store: Store) -> Snapshot:
     waiting = as_shredded(orphans.join(commit.read(RECOVERED_ROWS.name), _PLACE, "left_anti"))
     with scratch_scope():
         screened = screen(materialize(waiting, read_by="table_name"), ingestion.mapping.checked_tables, commit.find)
-        recovered = materialize(screened.where("outcome = 'written'"), read_by="table_name")
+        recovered = on_disk(screened.where("outcome = 'written'"), read_by="table_name")
         ingestion.write_rows(recovered, commit)
         return commit.put(RECOVERED_ROWS.name, recovered.selectExpr(*_PLACE).distinct()).publish()
 
