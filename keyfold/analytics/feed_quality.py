@@ -16,7 +16,6 @@ from keyfold.operators.changes import (
     distinct_records,
     flatten_mods,
     records_of,
-    with_cut_off,
 )
 from keyfold.operators.joins import lookup, union_all
 from keyfold.operators.ordered import scan, through
@@ -59,7 +58,7 @@ def drift(contents: dict[Table, DataFrame], records: DataFrame) -> DataFrame:
     Only keys that lost a change are rebuilt, once with all their changes and once without the lost.
     """
     tables = list(contents)
-    mods = with_cut_off(check_mods(flatten_mods(distinct_records(records_of(records, tables))), tables))
+    mods = check_mods(flatten_mods(distinct_records(records_of(records, tables))), tables)
     changes = materialize(mods.where("verdict = 'ok'").selectExpr(*ROW_CHANGE, "cut_off"), read_by="table_name")
     problem = switch("mod_type", {"INSERT": "'missing'", "DELETE": "'extra'", "UPDATE": "'differs'"})
 

@@ -63,29 +63,46 @@ def flatten_mods(records: DataFrame) -> DataFrame:
 
     A mod that is no change has a ``defect``: system, blank, bad_json, bookkeeping or bad_keys.
     ``keys`` and ``new_values`` map names to texts, and ``sent_table`` is the table's name as sent.
+    ``cut_off`` says whether an earlier mod of the record has a defect of its own.
     """
     prepare(records.sparkSession)
     envelope = ("record_id", "commit_timestamp", "mod_type")
-    no_keys = f"{is_blank('keys_json')} OR {matches('keys_json', _JSON_NULL)}"
-    defect = f"""CASE
-        WHEN is_system THEN 'system'
-        WHEN new_values IS NULL THEN IF({is_blank("new_values_json")}, 'blank', 'bad_json')
-        WHEN arrays_overlap(map_keys(new_values), {array(map(literal, BOOKKEEPING_NAMES))}) THEN 'bookkeeping'
-        WHEN keys IS NULL AND NOT ({no_keys}) THEN 'bad_keys'
-    END"""
+    cut_off = "(NOT is_system AND _first_defect BETWEEN 1 AND pos) IS TRUE AS cut_off"
     mods = (
         spread(records, "record_id")
-        .selectExpr(*envelope, "table_name AS sent_table", f"{IS_SYSTEM} AS is_system", "posexplode(mods)")
-        .selectExpr("* EXCEPT (pos, col)", "pos AS mod_position", "col.*")
+        .selectExpr(*envelope, "table_name AS sent_table", f"{IS_SYSTEM} AS is_system", "mods")
+        .selectExpr("*", f"{_first_defect()} AS _first_defect")
+        .selectExpr("* EXCEPT (mods)", "posexplode(mods)")
+        .selectExpr("* EXCEPT (pos, col, _first_defect)", "pos AS mod_position", "col.*", cut_off)
     )
     return derive(
         mods,
         {"_keys": read_framed("keys_json"), "_new_values": read_framed("new_values_json")},
         {"keys": unframed("_keys"), "new_values": unframed("_new_values")},
-        {"defect": defect},
+        {"defect": f"IF(is_system, 'system', {_defect('keys_json', 'new_values_json', 'keys', 'new_values')})"},
     )
 
 
+def _defect(keys_json: str, new_values_json: str, keys: str, new_values: str) -> str:
+    no_keys = f"{is_blank(keys_json)} OR {matches(keys_json, _JSON_NULL)}"
+    return f"""CASE
+        WHEN {new_values} IS NULL THEN IF({is_blank(new_values_json)}, 'blank', 'bad_json')
+        WHEN arrays_overlap(map_keys({new_values}), {array(map(literal, BOOKKEEPING_NAMES))}) THEN 'bookkeeping'
+        WHEN {keys} IS NULL AND NOT ({no_keys}) THEN 'bad_keys'
+    END"""
+
+
+def _first_defect() -> str:
+    """Where a record's first defective mod that has others after it stands, from 1; 0 if there is none.
+
+    Looking within the record parses those mods twice, but spares sorting all parsed mods for a window.
+    """
+    sent = ("_mod.keys_json", "_mod.new_values_json")
+    defect = let("_read", array(map(read_framed, sent)), _defect(*sent, unframed("_read[0]"), unframed("_read[1]")))
+    followed = "slice(mods, 1, greatest(size(mods) - 1, 0))"
+    return f"array_position(transform({followed}, _mod -> {defect} IS NOT NULL), true)"
+
+
 def check_mods(mods: DataFrame, tables: Sequence[Table], any_mod_type: bool = False) -> DataFrame:
     """Check flattened mods against the tables, making tagged rows of those that belong to one.
 
@@ -141,19 +158,10 @@ def _verdict_on_values(table: Table) -> str:
     return f"CASE WHEN {null_key} THEN 'null_key' WHEN {wrong_type} THEN 'wrong_type' ELSE 'ok' END"
 
 
-def with_cut_off(mods: DataFrame) -> DataFrame:
-    """Add to the mods of distinct records ``cut_off``: whether an earlier mod has a defect of its own.
-
-    A record's mods came from one row, which bounds the window.
-    """
-    earlier = "PARTITION BY record_id ORDER BY mod_position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return mods.selectExpr("*", f"bool_or(defect <> 'system') OVER ({earlier}) IS TRUE AS cut_off")
-
-
 def audit_mods(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Account for every mod of a feed: its verdict, its history table, and whether an earlier mod cuts it off."""
     destination = f"IF(verdict = 'system', NULL, concat(lower(sent_table), {literal(HISTORY_SUFFIX)})) AS destination"
-    mods = with_cut_off(check_mods(flatten_mods(distinct_records(records)), tables))
+    mods = check_mods(flatten_mods(distinct_records(records)), tables)
     return mods.selectExpr("record_id", "mod_position", "verdict", destination, "cut_off")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyfold.functions.sql import literal
 from keyfold.functions.times import month_of, utc_day
-from keyfold.operators.changes import CHANGE_JSON, COMMIT_ORDER, IS_SYSTEM, check_mods, flatten_mods, with_cut_off
+from keyfold.operators.changes import CHANGE_JSON, COMMIT_ORDER, IS_SYSTEM, check_mods, flatten_mods
 from keyfold.operators.tagged import stacked, table_rows
 from keyfold.plans.catalog import CUSTOMER_TABLES, STAGING, history_table
 from keyfold.plans.tables import Table, optional, required
@@ -53,7 +53,7 @@ def route_mods(
     cut_off = "cut_off AND defect IS NULL" if stop_at_defect else "false"
     rejected = "route NOT IN ('ok', 'no_destination')"
     return materialize(
-        with_cut_off(check_mods(flatten_mods(records), tables, any_mod_type))
+        check_mods(flatten_mods(records), tables, any_mod_type)
         .selectExpr("*", f"IF({cut_off}, 'cut_off', verdict) AS route")
         .selectExpr(
             *COMMIT_ORDER,
