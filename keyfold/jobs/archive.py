@@ -116,21 +116,26 @@ def ingest_archive(messages: DataFrame, ingestion: Ingestion, store: Store) -> S
 def backfill(messages: DataFrame, mapping: Mapping, store: Store) -> DataFrame:
     """Ingest a whole archive in one commit, and account per table for every row of the admitted documents."""
     commit = store.begin()
-    rows = Ingestion(mapping).ingest(messages, commit)
+    rows, rejected = Ingestion(mapping).ingest(messages, commit)
     snapshot = commit.publish()
     stored = [
         snapshot.read(table.name).selectExpr(f"{literal(table.name)} table_name", "'stored' outcome", "count(*) count")
         for table in mapping.tables
     ]
+    counts = [
+        rows.groupBy("table_name", F.lit("mapped").alias("outcome")).count(),
+        rejected.groupBy("table_name", "outcome").count(),
+    ]
     counted = {
-        "mapped_rows": "outcome <> 'stored'",
+        "mapped_rows": "outcome = 'mapped'",
         "invalid_rows": "outcome = 'invalid'",
         "orphan_rows": "outcome IN ('orphan', 'unknown_reference')",
-        "accepted_rows": "outcome = 'written'",
         "stored_rows": "outcome = 'stored'",
     }
+    accepted = "mapped_rows - invalid_rows - orphan_rows AS accepted_rows"
     return (
-        union_all([rows.groupBy("table_name", "outcome").count(), *stored])
+        union_all([*counts, *stored])
         .groupBy("table_name")
         .agg(*(F.expr(f"sum(IF({condition}, count, 0)) AS {name}") for name, condition in counted.items()))
+        .selectExpr("table_name", "mapped_rows", "invalid_rows", "orphan_rows", accepted, "stored_rows")
     )

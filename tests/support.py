@@ -154,7 +154,7 @@ def _nulls_first(row: tuple) -> list:
 
 @contextmanager
 def work_done(spark: SparkSession):
-    """Give a counter that, on leaving, holds the rows ``shuffled`` and the ``memory`` used by the jobs run inside."""
+    """Give a counter that, on leaving, holds the rows ``read``, ``shuffled`` and ``written`` inside, and ``memory``."""
     context, tag, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -164,5 +164,8 @@ def work_done(spark: SparkSession):
     status = context._jsc.sc()
     status.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, status.statusTracker().getJobIdsForTag(tag))
-    for stage in map(status.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+    # In a long session Spark soon forgets the stages that it skipped. Those did no work.
+    stages = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    for stage in map(status.statusStore().lastStageAttempt, stages):
         work.update(shuffled=stage.shuffleWriteRecords(), memory=stage.peakExecutionMemory())
+        work.update(read=stage.inputRecords(), written=stage.outputRecords())
