@@ -27,6 +27,7 @@ from keyfold.plans.catalog import CHANGE_FEED, STAGING
 from keyfold.plans.tables import Table, optional, required
 from keyfold.sources.scratch import materialize, scratch_scope
 from keyfold.sources.sieve import sift
+from keyfold.sources.sizing import has_known_size, input_bytes, partition_bytes
 from keyfold.sources.store import Snapshot, Store
 from keyfold.streaming.feed import unseen_records
 from keyfold.streaming.replicate import REJECTED_MODS, Replication, as_staged, quarantine_mods, route_mods
@@ -68,12 +69,15 @@ def merge_feed(records: DataFrame, contents: dict[Table, DataFrame], store: Stor
     commit = store.begin().create(*tables, REJECTED_MODS)
     with scratch_scope():
         routed = route_mods(distinct_records(records_of(records, tables)), tables)
+        added_bytes = partition_bytes(routed)
         for table, rows in contents.items():
             changes = changes_to(routed.where("route = 'ok'"), table)
             touched, untouched = sift(rows, changes.select(*table.key))
-            commit.replace(table.name, union_all([apply_changes(touched, changes, table), untouched]))
-        quarantined = commit.read(REJECTED_MODS.name)
-        quarantine_mods(routed.join(quarantined, ["record_id", "mod_position"], "left_anti"), commit)
+            size = input_bytes(rows) + added_bytes.get(table.name, 0) if has_known_size(rows) else 0
+            commit.replace(table.name, union_all([apply_changes(touched, changes, table), untouched]), size)
+        # By this filter Parquet skips every row group of nothing but sound mods.
+        unsound, quarantined = routed.where("route <> 'ok'"), commit.read(REJECTED_MODS.name)
+        quarantine_mods(unsound.join(quarantined, ["record_id", "mod_position"], "left_anti"), commit)
         return commit.publish()
 
 

@@ -15,7 +15,6 @@ from keyfold.plans.catalog import CHANGE_FEED
 from keyfold.plans.tables import Table, ancestors, required
 from keyfold.session import concurrently
 from keyfold.sources.scratch import materialize
-from keyfold.sources.sieve import sift
 from keyfold.sources.store import DELETED, Store
 
 ORPHANED_ROWS = Table(
@@ -63,8 +62,8 @@ def delete_with_descendants(deletions: Contents, store: Store) -> DataFrame:
     reached = [table for table in stored.values() if deletions.keys() & {table, *ancestors(table, stored.values())}]
 
     def at_risk(table: Table) -> DataFrame:
-        reaching = (deletions[above] for above in (table, *ancestors(table, stored.values())) if above in deletions)
-        return sift(commit.read(table.name, hidden=True), *reaching)[0]
+        reaching = [deletions[above] for above in (table, *ancestors(table, stored.values())) if above in deletions]
+        return commit.read(table.name, hidden=True, near=reaching)
 
     traced = with_cascade({table: at_risk(table) for table in reached}, deletions)
     doomed = {table: rows.where("deleted_with IS NOT NULL").drop(*table.value_names) for table, rows in traced.items()}

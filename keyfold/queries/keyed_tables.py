@@ -34,6 +34,7 @@ from keyfold.session import concurrently
 from keyfold.sources.exports import Exports
 from keyfold.sources.scratch import materialize
 from keyfold.sources.sieve import sift
+from keyfold.sources.sizing import fits_broadcast
 from keyfold.sources.store import Store
 from keyfold.streaming.ingest import Ingestion, hide_made_ids
 
@@ -99,14 +100,17 @@ def mirror_store_with_deletes(spark: SparkSession, data_dir: str, out: str | Non
     _delete_leavers(exports, store)
     source = store.snapshot()
     mirrored = feed.merge_feed(source.read(CHANGE_FEED.name), exports.tables(), replica)
-    deletes = materialize(row_changes(source.read(CHANGE_FEED.name).where("mod_type = 'DELETE'"), CUSTOMER_TABLES))
+    deletes = row_changes(source.read(CHANGE_FEED.name).where("mod_type = 'DELETE'"), CUSTOMER_TABLES)
+    deletes = materialize(deletes, read_by="table_name")
 
     def shown(table: Table) -> DataFrame:
         kept, gone = mirrored.read(table.name), table_rows(deletes, table, "true AS is_deleted")
         # The first commit holds the starting rows, none of which has a made id.
         written = source.newest(table.name, [part for part in source.parts[table.name] if part > 1])
         origins = materialize(written.where("size(made_ids) > 0").select(*table.key, "made_ids"))
-        doubtful, clear = sift(kept.selectExpr("false AS is_deleted", "*").union(gone), origins.select(*table.key))
+        rows = kept.selectExpr("false AS is_deleted", "*").union(gone)
+        # Sifting reads the rows twice to spare them a shuffle, which a broadcast join does not have.
+        doubtful, clear = (rows, rows.limit(0)) if fits_broadcast(origins) else sift(rows, origins.select(*table.key))
         return union_all([hide_made_ids(doubtful.join(origins, list(table.key), "left"), table), clear])
 
     return stacked(dict(zip(CUSTOMER_TABLES, concurrently(spark, shown, CUSTOMER_TABLES))), "is_deleted")
