Log writes without rereading all rows in isolate_failed_writes

Symptom: The log of writes sifted and counted every shredded row once more, and each table read its siblings' doubtful rows along with its own.
Evidence: One cold pass over the large input (0.1 GB) read 19.5 million rows in 127 scans and 153 stages. The log alone read 2.0 million rows in 10 stages, although six of the eight tables get exactly one row from each document and the failed writes were already known.
Fix: One flat table is counted for all flat tables of its document type, and outcomes come from the rejected rows, in one hash aggregate per pane and entity. Doubtful rows are kept by table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2667 -> 2526 s, shuffle 6.24 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 4.76 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 210 -> 306 MB; at 6 GB of input CPU 9507 -> 8111 s, shuffle 39.34 -> 35.18 GB, spill 0.00 -> 0.00 GB, read 42.26 -> 28.98 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 509 -> 475 MB; with hot keys, at 1 GB of input CPU 2686 -> 2493 s, shuffle 6.24 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 4.76 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 210 -> 306 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 
 from keyfold.functions.ids import made_id
@@ -87,17 +89,23 @@ def _flaws(mapped: MappedTable) -> str:
     return array(flaw(f"get(_texts, {i})", *pair) for i, pair in enumerate(zip(mapped.table.columns, mapped.fields)))
 
 
-def weighted_for_counting(rows: DataFrame, mapping: Mapping) -> DataFrame:
-    """Some of the shredded rows, each with a ``weight``, such that a document's weights add up to its number of rows.
+def counted_by(mapping: Mapping) -> dict[str, str]:
+    """For each table's name, the name of the table whose rows can be counted in place of its own.
 
     A flat table with an id gets exactly one row from each document, so one such table can stand for all of a type.
     """
-    weights = {table.name: 1 for table in mapping.tables}
+    names = {table.name: table.name for table in mapping.tables}
     for kind in mapping.document_types:
         flat = [m.name for m in mapping.tables_of(kind) if not m.items_path and any(f.is_id for f in m.fields)]
-        weights.update((name, len(flat) if name == flat[0] else 0) for name in flat)
+        names.update((name, flat[0]) for name in flat)
+    return names
+
+
+def weighted_for_counting(rows: DataFrame, mapping: Mapping) -> DataFrame:
+    """Some of the shredded rows, each with a ``weight``. A document's weights add up to its number of rows."""
+    weights = Counter(counted_by(mapping).values())
     weight = per_table(mapping.tables, lambda table: weights[table.name], "bigint")
-    return rows.where(one_of("table_name", filter(weights.get, weights))).selectExpr("*", f"{weight} AS weight")
+    return rows.where(one_of("table_name", weights)).selectExpr("*", f"{weight} AS weight")
 
 
 def preview(messages: DataFrame, mapping: Mapping) -> DataFrame:
